@@ -1,0 +1,72 @@
+"""Orders whose records do not fit together."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidemart.functions.clock import HOUR
+from tidemart.functions.numbers import amount, money_total
+from tidemart.operators.keyed import latest
+from tidemart.operators.time_joins import as_of_join
+from tidemart.plans.facts.order_lines import ACTIVITY, COUPON, DETAIL, MATCH_SECONDS, ORDER, order_records
+from tidemart.session import materialize
+from tidemart.sources.changes import is_insert, is_successful_payment, shop_changes
+from tidemart.sources.topics import CHANGE_TOPIC, read_messages
+
+_PROBLEM = """CASE
+    WHEN line_ct = 0 THEN 'no_lines'
+    WHEN line_amount != total_amount THEN 'line_mismatch'
+    WHEN payment_ct > 1 THEN 'paid_twice'
+    WHEN payment_ct = 1 AND paid_amount != total_amount THEN 'payment_mismatch'
+END"""
+
+
+def order_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The orders whose total disagrees with their lines or payments, each with its first problem."""
+    payment = "payment_info"
+    fields = ["id", "order_id", "total_amount", "split_total_amount", "payment_status"]
+    changes = shop_changes(read_messages(spark, input_dir, CHANGE_TOPIC), [ORDER, DETAIL, payment], fields, ["payment_status"])
+    changes = changes.dropna(subset=["id", "ts"]).where(is_insert(ORDER) | is_insert(DETAIL) | is_successful_payment())
+    records = changes.select(
+        "table",
+        "id",
+        "seq",
+        F.expr(f"IF(table = '{ORDER}', id, order_id) AS order_id"),
+        amount(F.expr(f"IF(table = '{DETAIL}', split_total_amount, total_amount)")).alias("amount"),
+    )
+
+    measures = []
+    for table, count, money in [(ORDER, "order_ct", "total_amount"), (DETAIL, "line_ct", "line_amount"), (payment, "payment_ct", "paid_amount")]:
+        of_table = F.col("table") == table
+        measures += [F.count_if(of_table).alias(count), money_total(F.when(of_table, F.col("amount"))).alias(money)]
+    orders = latest(records, ["table", "id"], "seq").groupBy("order_id").agg(*measures).where("order_ct > 0")
+    return orders.selectExpr(
+        "order_id", f"{_PROBLEM} AS problem", "total_amount", "line_ct", "line_amount", "payment_ct", "paid_amount"
+    ).where("problem IS NOT NULL")
+
+
+def _both_ways(rows: DataFrame) -> DataFrame:
+    """Each row once as it is and once with time reversed, so that one look back finds both neighbours."""
+    mirrored = rows.withColumn("way", F.explode(F.lit([1, -1])))
+    search = F.when(F.col("link").isNotNull(), F.concat_ws(":", "way", "partner_table", "link"))
+    return mirrored.withColumns({"search": search, "ts": F.try_multiply("ts", "way")}).drop("way", "link")
+
+
+def order_join_misses(spark: SparkSession, input_dir: str, match_seconds: int = MATCH_SECONDS) -> DataFrame:
+    """The lines whose order, activity or coupon exists only outside the matching bound, with the nearest gap.
+
+    A line without any order is listed too, with a null gap.
+    """
+    records = materialize(order_records(read_messages(spark, input_dir, CHANGE_TOPIC)).where("ts IS NOT NULL"))
+    lines = latest(records.where(F.col("table") == DETAIL), ["line_id"], "seq").selectExpr(
+        "line_id AS id",
+        "order_id",
+        "ts",
+        f"stack(3, '{ORDER}', order_id, '{ACTIVITY}', line_id, '{COUPON}', line_id) AS (partner_table, link)",
+    )
+    partners = records.where(F.col("table") != DETAIL).selectExpr(
+        "table AS partner_table", "coalesce(line_id, order_id) AS link", "ts"
+    )
+    nearest = as_of_join(_both_ways(lines), _both_ways(partners).selectExpr("search", "ts", "ts AS partner_ts"), "search", "ts", HOUR)
+    gaps = nearest.groupBy("id", "partner_table", "order_id").agg(F.min(F.try_subtract("ts", "partner_ts")).alias("gap_seconds"))
+    orphaned = F.col("gap_seconds").isNull() & (F.col("partner_table") == ORDER)
+    return gaps.where((F.col("gap_seconds") > match_seconds) | orphaned)

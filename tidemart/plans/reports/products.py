@@ -1,0 +1,53 @@
+"""How products are received, and which of them are bought together."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidemart.functions.numbers import share
+from tidemart.operators.baskets import recurring_pairs
+from tidemart.operators.joins import lookup
+from tidemart.operators.keyed import latest, stack, sum_by
+from tidemart.session import materialize
+from tidemart.sources.changes import GOOD_RATING, RATINGS, inserted_rows, shop_changes
+from tidemart.sources.logs import product_views
+from tidemart.sources.topics import CHANGE_TOPIC, LOG_TOPIC, read_messages
+
+_COUNTED_TABLES = {
+    "favor_ct": "favor_info",
+    "cart_ct": "cart_info",
+    "line_ct": "order_detail",
+    "refund_ct": "order_refund_info",
+    "rated_ct": "comment_info",
+}
+
+
+def sku_engagement(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each SKU's views, favourites, cart entries, order lines, refunds and ratings, with its share of good ones."""
+    tables = list(_COUNTED_TABLES.values())
+    changes = shop_changes(read_messages(spark, input_dir, CHANGE_TOPIC), tables, ["id", "sku_id", "appraise"])
+    inserts = changes.where("type = 'insert' AND id IS NOT NULL").select("table", "id", "seq", "sku_id", "appraise")
+    is_comment = F.col("table") == "comment_info"
+    rows = latest(inserts, ["table", "id"], "seq").where(~is_comment | F.col("appraise").isin(*RATINGS))
+    actions = rows.select(
+        "sku_id",
+        *[(F.col("table") == table).cast("bigint").alias(name) for name, table in _COUNTED_TABLES.items()],
+        (is_comment & (F.col("appraise") == GOOD_RATING)).cast("bigint").alias("good_ct"),
+    )
+    views = product_views(read_messages(spark, input_dir, LOG_TOPIC)).selectExpr("sku_id", "1L AS view_ct")
+    skus = sum_by(stack(views, actions).where("sku_id IS NOT NULL"), ["sku_id"])
+    return skus.withColumn("good_rate", share("good_ct", "rated_ct")).drop("good_ct")
+
+
+def basket_rules(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rules "who buys `sku_id` also buys `with_sku_id`" for all SKUs that share at least two orders."""
+    lines = inserted_rows(read_messages(spark, input_dir, CHANGE_TOPIC), "order_detail", "order_id", "sku_id")
+    contents = materialize(lines.selectExpr("order_id AS basket", "sku_id AS item").dropna().distinct())
+    support = contents.groupBy("item").count()
+    basket_ct = contents.agg(F.count_distinct("basket")).scalar()
+
+    rules = recurring_pairs(contents).selectExpr("stack(2, item, other, other, item) AS (sku_id, with_sku_id)", "pair_ct")
+    rules = lookup(rules, support.toDF("sku_id", "own_ct"), "sku_id")
+    rules = lookup(rules, support.toDF("with_sku_id", "other_ct"), "with_sku_id")
+    confidence = share("pair_ct", "own_ct")
+    lift = share(confidence * basket_ct, "other_ct")
+    return rules.select("sku_id", "with_sku_id", "pair_ct", confidence.alias("confidence"), lift.alias("lift"))

@@ -1,0 +1,87 @@
+"""What was sold: by category, by brand and under which promotion."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidemart.functions.clock import shop_day
+from tidemart.functions.numbers import amount, list_value, money_total, quantity, share, total
+from tidemart.operators.joins import join_on, lookup
+from tidemart.operators.keyed import latest, top
+from tidemart.plans.dimensions.products import sku_categories, trademarks
+from tidemart.plans.facts.order_lines import ACTIVITY, COUPON
+from tidemart.sources.changes import inserted_rows, shop_changes
+from tidemart.sources.dimensions import dimension, read_base_cells, read_store_cells
+from tidemart.sources.topics import CHANGE_TOPIC, read_messages
+
+CATEGORY_LEVELS = ("category1_id", "category2_id", "category3_id")
+
+
+def category_sales_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Daily orders, units and sales in total (`depth` 0) and at each of the three category levels."""
+    messages = read_messages(spark, input_dir, CHANGE_TOPIC)
+    lines = inserted_rows(messages, "order_detail", "order_id", "sku_id", "sku_num", "split_total_amount").withColumns({
+        "dt": shop_day("ts"), "units": quantity("sku_num"), "paid": amount("split_total_amount")
+    })
+    depths = [["dt", *CATEGORY_LEVELS[:depth]] for depth in range(len(CATEGORY_LEVELS) + 1)]
+    groups = lookup(lines, sku_categories(spark, input_dir), "sku_id").groupingSets(depths, "dt", *CATEGORY_LEVELS)
+    totals = groups.agg(
+        (len(CATEGORY_LEVELS) - F.bit_count(F.grouping_id())).alias("depth"),
+        F.count_distinct("order_id").alias("order_ct"),
+        total("units").alias("sku_num"),
+        money_total("paid").alias("order_amount"),
+    )
+    return totals.select("dt", "depth", *CATEGORY_LEVELS, "order_ct", "sku_num", "order_amount")
+
+
+def top_skus_per_category(spark: SparkSession, input_dir: str, size: int = 3) -> DataFrame:
+    """Each day's best-selling SKUs in every top-level category, with their share of its sales."""
+    lines = inserted_rows(read_messages(spark, input_dir, CHANGE_TOPIC), "order_detail", "sku_id", "split_total_amount")
+    days = lines.where("sku_id IS NOT NULL").groupBy(shop_day("ts").alias("dt"), "sku_id")
+    sales = days.agg(money_total(amount("split_total_amount")).alias("order_amount"))
+    sales = lookup(sales, sku_categories(spark, input_dir), "sku_id")
+
+    group = ["dt", "category1_id"]
+    totals = sales.groupBy(*group).agg(F.sum("order_amount").alias("group_amount"))
+    leaders = join_on(top(sales, group, size, F.desc("order_amount"), "sku_id"), totals, group)
+    return leaders.select(*group, "rank_no", "sku_id", "order_amount", share("order_amount", "group_amount").alias("amount_share"))
+
+
+def brand_repurchase(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each brand's buyers, and the share of them who bought it in more than one order."""
+    messages = read_messages(spark, input_dir, CHANGE_TOPIC)
+    lines = inserted_rows(messages, "order_detail", "order_id", "sku_id")
+    buyers = inserted_rows(messages, "order_info", "user_id").selectExpr("id AS order_id", "user_id").dropna()
+    brands = dimension(read_store_cells(spark, input_dir), "dim_sku_info", "sku_id", trademark_id="tm_id").dropna()
+
+    purchases = lookup(lines, brands, "sku_id", "inner").select("trademark_id", "order_id").distinct()
+    loyalty = lookup(purchases, buyers, "order_id", "inner").groupBy("trademark_id", "user_id").count()
+    counts = loyalty.groupBy("trademark_id").agg(
+        F.count("*").alias("buyer_ct"), F.count_if(F.col("count") > 1).alias("repeat_buyer_ct")
+    )
+    return lookup(counts, trademarks(read_base_cells(spark, input_dir)), "trademark_id").selectExpr(
+        "trademark_id", "trademark_name", "buyer_ct", "repeat_buyer_ct", "repeat_buyer_ct / buyer_ct AS repeat_rate"
+    )
+
+
+def promotion_subsidy(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The orders and list value under each activity and coupon, and the share of it that was given away."""
+    messages = read_messages(spark, input_dir, CHANGE_TOPIC)
+    lines = inserted_rows(
+        messages, "order_detail", "order_id", "order_price", "sku_num", "split_activity_amount", "split_coupon_amount"
+    )
+    changes = shop_changes(messages, [ACTIVITY, COUPON], ["order_detail_id", "activity_id", "coupon_id"])
+    grants = changes.where("type = 'insert'").selectExpr(
+        "order_detail_id AS id",
+        "seq",
+        f"IF(table = '{ACTIVITY}', 'activity', 'coupon') AS promo_kind",
+        f"IF(table = '{ACTIVITY}', activity_id, coupon_id) AS promo_id",
+    )
+    grants = latest(grants, ["id", "promo_kind"], "seq").where("promo_id IS NOT NULL").drop("seq")
+
+    discount = F.expr("IF(promo_kind = 'activity', split_activity_amount, split_coupon_amount)")
+    promotions = lookup(grants, lines, "id", "inner").groupBy("promo_kind", "promo_id").agg(
+        F.count_distinct("order_id").alias("order_ct"),
+        money_total(list_value("order_price", "sku_num")).alias("original_amount"),
+        money_total(amount(discount)).alias("reduce_amount"),
+    )
+    return promotions.withColumn("subsidy_rate", share("reduce_amount", "original_amount"))

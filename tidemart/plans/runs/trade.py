@@ -1,0 +1,64 @@
+"""The trade side: changes, then cart and order line facts, then paid lines, then a daily summary."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tidemart.functions.clock import shop_day
+from tidemart.functions.numbers import amount, money_total
+from tidemart.operators.keyed import latest, stack, sum_by
+from tidemart.operators.time_joins import interval_join
+from tidemart.plans.facts.interactions import start_cart_add_facts, stored_cart_adds
+from tidemart.plans.facts.order_lines import ORDER_LINE_TABLE, ORDER_LINE_TOPIC, start_order_detail_facts
+from tidemart.plans.facts.payments import CLOCK_SKEW_SECONDS, PAYMENT_SECONDS, successful_payments
+from tidemart.sinks.table import save_table
+from tidemart.sources.order_feed import parse_order_feed
+from tidemart.sources.topics import CHANGE_TOPIC
+from tidemart.streaming.job import Batch, Job, catch_up_layers
+from tidemart.streaming.state import with_order_history
+
+
+def start_paid_lines(job: Job) -> StreamingQuery:
+    """Upsert the table `paid_lines` from the published order lines and the payments that follow them."""
+
+    def step(batch: Batch, upserts: DataFrame, changes: DataFrame) -> None:
+        versions = parse_order_feed(upserts, "id", "order_id", "split_total_amount")
+        versions = versions.selectExpr("id AS line_id", "order_id", "seq", "ts", "split_total_amount")
+        records = with_order_history(batch.state("records"), stack(versions, successful_payments(changes)))
+        lines = latest(records.where("line_id IS NOT NULL"), ["line_id"], "seq")
+        payments = records.where("line_id IS NULL").selectExpr("order_id", "ts", "ts AS paid_ts")
+        lines = interval_join(lines, payments, "order_id", "ts", -CLOCK_SKEW_SECONDS, PAYMENT_SECONDS)
+        lines = lines.selectExpr("line_id AS id", "order_id", "ts", "split_total_amount", "paid_ts")
+        batch.table("paid_lines").upsert(lines, ["id"], live="paid_ts IS NOT NULL")
+
+    return job.start("paid_lines", step, job.output_stream(ORDER_LINE_TOPIC), job.input_stream(CHANGE_TOPIC))
+
+
+def _start_published_order_lines(job: Job) -> StreamingQuery:
+    return start_order_detail_facts(job, publish=True)
+
+
+def _daily_orders(lines: DataFrame, count: str, money: str) -> DataFrame:
+    return lines.groupBy(shop_day("ts").alias("dt")).agg(
+        F.count_distinct("order_id").alias(count), money_total(amount("split_total_amount")).alias(money)
+    )
+
+
+def trade_summary(job: Job) -> DataFrame:
+    """Cart users, orders and paid orders per day, from the stored facts."""
+    carts = stored_cart_adds(job).groupBy(shop_day("ts").alias("dt"))
+    figures = stack(
+        carts.agg(F.count_distinct("user_id").alias("cart_user_ct")),
+        _daily_orders(job.table(ORDER_LINE_TABLE), "order_ct", "order_amount"),
+        _daily_orders(job.table("paid_lines"), "paid_order_ct", "paid_amount"),
+    )
+    return sum_by(figures, ["dt"])
+
+
+def trade_warehouse_run(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, restart_dir: str | None = None
+) -> DataFrame:
+    """Bring the cart, order line and paid line facts up to date, and store their summary in `trade_daily`."""
+    layers = [[start_cart_add_facts, _start_published_order_lines], [start_paid_lines]]
+    job = catch_up_layers(layers, spark, input_dir, output_dir, restart_dir)
+    return save_table(trade_summary(job), job.output_dir, "trade_daily")
