@@ -6,8 +6,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-JSON_OBJECT = "map<string, variant>"
-
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -50,21 +48,20 @@ def json_record(*columns: Column | str) -> Column:
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "true"})
 
 
-def text_field(value: Column | str, name: str) -> Column:
-    """A field of a variant as text, null if the variant is no object or lacks it."""
-    return F.try_variant_get(value, f"$.{name}", "string")
+def fields_of(record: Column | str) -> Column:
+    """A JSON object as a map whose values are text; objects and arrays stay JSON."""
+    return F.from_json(record, "map<string, string>")
 
 
-def without_fields(record: Column, *names: str) -> Column:
-    """A `JSON_OBJECT` without the named fields."""
-    return F.map_filter(record, lambda name, _: ~name.isin(*names))
+def without_fields(record: Column | str, *names: str) -> Column:
+    """A JSON object without the named fields. This rewrites every value, so keep it off the common path."""
+    return F.to_json(F.map_filter(F.from_json(record, "map<string, variant>"), lambda name, _: ~name.isin(*names)))
 
 
-def with_fields(record: Column, **fields: Column) -> Column:
-    """A `JSON_OBJECT` with the given variants set as fields; all its other fields stay."""
-    pairs = [part for name, value in fields.items() for part in (F.lit(name), value)]
-    added = F.create_map(*pairs)
-    return F.coalesce(F.map_concat(without_fields(record, *fields), added), added)
+def with_members(record: Column, members: Column) -> Column:
+    """A compact JSON object with `members`, such as `"a":1,"b":2`, added. Anything else counts as `{}`."""
+    rest = F.when(record.startswith('{"'), F.concat(F.lit(","), F.substr(record, F.lit(2)))).otherwise("}")
+    return F.concat(F.lit("{"), members, rest)
 
 
 def keep_fields(data: Column | str, names: Column | str) -> Column:

@@ -14,8 +14,8 @@ def ascii_lower(text: Column | str) -> Column:
 
 
 def digest(text: Column | str) -> Column:
-    """The SHA-256 of a whole text: 32 bytes that stand in for it in shuffles and state."""
-    return F.unhex(F.sha2(text, 256))
+    """128 bits of the SHA-256 of a whole text, which stand in for it in shuffles and state."""
+    return F.unhex(F.sha2(text, 256).substr(1, 32))
 
 
 def folder_name(name: Column | str) -> Column:

@@ -1,6 +1,6 @@
 """Iterative graph operators. Every step is checkpointed, so a lost executor costs one step."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.functions.numbers import total
@@ -56,11 +56,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     node_count = max(nodes.count(), 1)
 
     inflow = nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
-    even = 1 / node_count
+    even = F.lit(1 / node_count)
     for _ in range(iterations):
         passed = (F.coalesce("inflow", F.lit(0.0)) + even) * F.col("share") * damping
         flows = lookup(shares, inflow, "node").groupBy("dst").agg(F.sum(passed)).toDF("node", "inflow")
-        summary = Observation()
-        inflow = materialize(flows.observe(summary, total("inflow").alias("along_edges")))
-        even = (1 - summary.get["along_edges"]) / node_count
+        inflow = materialize(flows)
+        even = inflow.agg((1 - total("inflow")) / node_count).scalar()
     return lookup(nodes, inflow, "node").withColumn("score", F.coalesce("inflow", F.lit(0.0)) + even).drop("inflow")

@@ -10,7 +10,7 @@ from tidemart.sinks.topics import as_messages
 from tidemart.sources.changes import is_cart_add, shop_changes
 from tidemart.sources.dimensions import read_dictionary
 from tidemart.sources.topics import CHANGE_TOPIC
-from tidemart.streaming.job import Job, catch_up
+from tidemart.streaming.job import Batch, Job, catch_up
 
 COMMENT_TOPIC = "comments"
 COMMENT_FIELDS = (
@@ -41,9 +41,13 @@ def cart_adds(messages: DataFrame) -> DataFrame:
 
 
 def start_comment_facts(job: Job) -> StreamingQuery:
-    """Append to the topic `comments`."""
-    comments = rated_comments(job.input_stream(CHANGE_TOPIC), read_dictionary(job.spark, job.input_dir))
-    return job.start_topic("comment_facts", as_messages(comments, "id", COMMENT_FIELDS), COMMENT_TOPIC)
+    """Append to the topic `comments`. The dictionary is read anew for each batch."""
+
+    def step(batch: Batch, messages: DataFrame) -> None:
+        comments = rated_comments(messages, read_dictionary(batch.spark, job.input_dir))
+        batch.publish(COMMENT_TOPIC, as_messages(comments, "id", COMMENT_FIELDS))
+
+    return job.start("comment_facts", step, job.input_stream(CHANGE_TOPIC))
 
 
 def start_cart_add_facts(job: Job) -> StreamingQuery:

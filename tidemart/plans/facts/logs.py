@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemart.functions.columns import named
-from tidemart.functions.payloads import JSON_OBJECT, text_field, with_fields, without_fields
+from tidemart.functions.payloads import fields_of, with_members, without_fields
 from tidemart.functions.text import digest
 from tidemart.operators.joins import having, lacking
 from tidemart.plans.facts.visitors import remember_first_days, repair_is_new
@@ -20,45 +19,58 @@ LOG_HEADERS = "topic string, pos int, mid string, ts bigint, is_new string, item
 CLEAN_LOG_TOPIC = "clean_log"
 
 _SPLIT_FIELDS = ("arrived", "payload", "is_new", "page_id", "item", "entry", "has_err", "error_code")
+_PAGE_LOG_PARTS = ("common", "page", "ts", "err", "displays", "actions")
+
+# What a log yields. `body` is the part of the record's JSON that is its own.
+_RECORDS = """concat(
+    IF(has_err, array(named_struct('topic', 'err', 'pos', 0, 'body', parts['err'])), array()),
+    array(named_struct('topic', kind, 'pos', 0, 'body', other_parts)),
+    transform(displays, (body, place) -> named_struct('topic', 'display', 'pos', place + 1, 'body', body)),
+    transform(actions, (body, place) -> named_struct('topic', 'action', 'pos', place + 1, 'body', body))
+)"""
+_ITEM = "CASE WHEN topic = 'page' THEN item WHEN pos > 0 THEN get_json_object(body, '$.item') END AS item"
+_DETAIL = """CASE topic
+    WHEN 'err' THEN error_code
+    WHEN 'start' THEN entry
+    WHEN 'action' THEN get_json_object(body, '$.action_id')
+    ELSE page_id
+END AS detail"""
+
+
+def _take_apart(logs: DataFrame) -> DataFrame:
+    """Add the JSON texts from which a log's records are put together."""
+    parts, is_page = F.col("parts"), F.col("kind") == "page"
+    repaired = with_members(without_fields(parts["common"], "is_new"), F.lit('"is_new":"0"'))
+    common = F.when(F.col("repaired"), repaired).otherwise(parts["common"])
+    context = F.concat(F.lit('"common":'), common, F.expr("""concat(',"', kind, '":', parts[kind], ',"ts":', ts)"""))
+
+    def other_than(*usual: str) -> Column:
+        has_others = F.exists(F.map_keys(parts), lambda name: ~name.isin(*usual))
+        return F.when(has_others, without_fields("payload", *usual))
+
+    def elements(name: str) -> Column:
+        return F.coalesce(F.from_json(F.when(is_page, parts[name]), "array<string>"), F.array())
+
+    return logs.withColumn("parts", fields_of("payload")).withColumns({
+        "context": context,
+        "other_parts": F.when(is_page, other_than(*_PAGE_LOG_PARTS)).otherwise(other_than("common", "start", "ts", "err")),
+        "displays": elements("displays"),
+        "actions": elements("actions"),
+    })
 
 
 def split_logs(logs: DataFrame) -> DataFrame:
     """The messages that repaired logs yield, each with its `topic`.
 
-    Payloads are cut from the log's own JSON, so fields that the warehouse does not know yet are kept.
+    Payloads are put together from the log's own JSON, so fields that the warehouse does not know yet
+    are kept. An error record is the error object; all others also carry the log's context.
     """
-    log = F.col("log")
-    common = with_fields(log["common"].try_cast(JSON_OBJECT), is_new=F.lit("0").cast("variant"))
-    logs = logs.withColumn("log", F.from_json("payload", JSON_OBJECT)).withColumn(
-        "log", F.when(F.col("repaired"), with_fields(log, common=F.to_variant_object(common))).otherwise(log)
+    records = _take_apart(logs).selectExpr("*", f"inline({_RECORDS})")
+    payload = F.when(F.col("topic") == "err", F.col("body")).otherwise(with_members(F.col("body"), F.col("context")))
+    return records.withColumn("payload", payload).selectExpr(
+        "seq", "arrived", "mid AS msg_key", "payload", "topic", "pos", "mid", "ts", "is_new", _ITEM, _DETAIL
     )
 
-    error = _record("err", log["err"], F.col("error_code"))
-    launch = _record("start", without_fields(log, "err"), F.col("entry"))
-    page = _record("page", without_fields(log, "err", "displays", "actions"), F.col("page_id"), F.col("item"))
-    displays = _element_records(log, "displays", "display", lambda _: F.col("page_id"))
-    actions = _element_records(log, "actions", "action", lambda action: text_field(action, "action_id"))
-    records = F.concat(
-        F.when(F.col("has_err"), F.array(error)).otherwise(F.array()),
-        F.when(F.col("kind") == "start", F.array(launch)).otherwise(F.concat(F.array(page), displays, actions)),
-    )
-    return logs.select("seq", "arrived", F.col("mid").alias("msg_key"), "mid", "ts", "is_new", F.inline(records))
-
-
-def _record(topic: str, body: Column, detail: Column, item: Column | None = None, pos: Column | int = 0) -> Column:
-    parts = {"topic": F.lit(topic), "pos": F.lit(pos), "item": F.lit(item).cast("string"), "detail": detail}
-    return F.struct(*named(parts), F.to_json(body).alias("payload"))
-
-
-def _element_records(log: Column, field: str, topic: str, detail) -> Column:
-    """One record per element of an array of the log, each with the context in which it happened."""
-
-    def record(element: Column, index: Column) -> Column:
-        body = with_fields(element.try_cast(JSON_OBJECT), common=log["common"], page=log["page"], ts=log["ts"])
-        return _record(topic, body, detail(element), text_field(element, "item"), index + 1)
-
-    return F.coalesce(F.transform(log[field].try_cast("array<variant>"), record), F.array())
-
 
 def start_log_split(job: Job) -> StreamingQuery:
     """Append to the topics `traffic/page`, `start`, `err`, `display` and `action`."""

@@ -34,7 +34,7 @@ LINE_FIELDS = (
 )
 CHANGELOG_FIELDS = ("order_id", "user_id", "activity_id", "coupon_id", "split_total_amount")
 
-_PARTNER_FIELDS = {
+PARTNER_FIELDS = {
     ORDER: ("user_id", "province_id"),
     ACTIVITY: ("activity_id", "activity_rule_id"),
     COUPON: ("coupon_id",),
@@ -45,7 +45,7 @@ def order_records(messages: DataFrame, *fields: str) -> DataFrame:
     """Inserts into the four tables, with the `line_id` and the `order_id` by which they find each other."""
     fields = [field for field in fields if field not in ("id", "order_id")]
     changes = shop_changes(
-        messages.where(may_mention("insert")), [DETAIL, *_PARTNER_FIELDS], ["id", "order_id", "order_detail_id", *fields]
+        messages.where(may_mention("insert")), [DETAIL, *PARTNER_FIELDS], ["id", "order_id", "order_detail_id", *fields]
     )
     records = changes.where("type = 'insert'").selectExpr(
         "table",
@@ -71,7 +71,7 @@ def widen_lines(records: DataFrame, match_seconds: int = MATCH_SECONDS) -> DataF
     """
     partners = {
         table: F.when(_of(table), F.struct("seq", "arrived", *fields)).alias(table)
-        for table, fields in _PARTNER_FIELDS.items()
+        for table, fields in PARTNER_FIELDS.items()
     }
     orders = records.where(_of(ORDER)).select("order_id", "ts", partners[ORDER])
     promotions = records.where(_of(ACTIVITY) | _of(COUPON)).select("line_id", "ts", partners[ACTIVITY], partners[COUPON])
@@ -80,7 +80,7 @@ def widen_lines(records: DataFrame, match_seconds: int = MATCH_SECONDS) -> DataF
     lines = latest(lines.where(F.col(ORDER).isNotNull()), ["line_id"], "seq")
     lines = interval_join(lines, promotions, "line_id", "ts", -match_seconds, match_seconds)
 
-    borrowed = {field: F.col(table)[field] for table, fields in _PARTNER_FIELDS.items() for field in fields}
+    borrowed = {field: F.col(table)[field] for table, fields in PARTNER_FIELDS.items() for field in fields}
     newest = {name: F.greatest(name, *[f"{table}.{name}" for table in partners]) for name in ("seq", "arrived")}
     return lines.withColumns({"id": F.col("line_id")} | borrowed | newest).select(*LINE_FIELDS, "ts", *newest)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemart.functions.payloads import parse_payload
+from tidemart.functions.payloads import fields_of, parse_payload
 from tidemart.operators.joins import join_on
 from tidemart.operators.keyed import stack, sum_by
 from tidemart.operators.routing import apply_rules, rule_periods
@@ -45,7 +45,7 @@ def fact_routing(
 ) -> DataFrame:
     """Send changes to the topics that their table and type are routed to; return each field written."""
     records = catch_up(start_fact_routing, spark, input_dir, output_dir, restart_dir).topic(ROUTED_TOPICS, "topic string")
-    fields = F.explode(F.from_json("payload", "map<string, string>")).alias("field_name", "field_value")
+    fields = F.explode(fields_of("payload")).alias("field_name", "field_value")
     return records.select("seq", F.col("topic").alias("sink_table"), fields)
 
 

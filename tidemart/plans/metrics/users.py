@@ -1,12 +1,13 @@
-"""Users per 10-second window: logins, registrations and first additions to the cart."""
+"""Users per 10-second window: logins, registrations, and first carts, orders and payments."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemart.functions.clock import DAY, day_start, parse_date_time, shop_day, whole_seconds
+from tidemart.operators.keyed import stack
 from tidemart.operators.windows import window_start
-from tidemart.sources.changes import IN_SHOP, is_cart_add, is_insert, parse_change_fields
+from tidemart.sources.changes import IN_SHOP, is_cart_add, is_insert, is_successful_payment, parse_change_fields
 from tidemart.sources.logs import IS_LOGIN, IS_VIEW, parse_logs
 from tidemart.sources.topics import CHANGE_TOPIC, LOG_TOPIC
 from tidemart.streaming.job import Batch, Job, catch_up
@@ -76,3 +77,29 @@ def cart_user_window(
 ) -> DataFrame:
     """Per window, the users who add something to their cart for the first time that day."""
     return catch_up(start_cart_user_window, spark, input_dir, output_dir, restart_dir).table("cart_user_window")
+
+
+def start_buyer_window(job: Job) -> StreamingQuery:
+    """Keep the table `buyer_window`."""
+
+    def counted(deeds: DataFrame, measure: str) -> DataFrame:
+        ones = [F.expr(f"bigint(deed = '{deed}') AS {deed}_{measure}") for deed in ("order", "payment")]
+        return deeds.select(window_start("ts"), *ones)
+
+    def step(batch: Batch, messages: DataFrame) -> None:
+        parsed = parse_change_fields(messages, ["user_id", "payment_status"], old=["payment_status"])
+        deed = F.when(is_insert("order_info"), "order").when(is_successful_payment(), "payment")
+        changes = batch.screen(parsed.withColumn("deed", deed), f"{IN_SHOP} AND deed IS NOT NULL")
+        deeds = changes.select("user_id", "deed", "seq", "ts", shop_day("ts").alias("dt")).dropna()
+        first_today = first_seen(batch.state("daily_buyers", split_by="dt"), deeds, ["dt", "user_id", "deed"])
+        first_ever = first_seen(batch.state("buyers"), first_today, ["user_id", "deed"])
+        add_to_windows(batch, "buyer_window", stack(counted(first_today, "uu_ct"), counted(first_ever, "new_ct")))
+
+    return job.start("buyer_window", step, job.input_stream(CHANGE_TOPIC))
+
+
+def buyer_window(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, restart_dir: str | None = None
+) -> DataFrame:
+    """Per window, the users who order, and who pay, for the first time that day and for the first time ever."""
+    return catch_up(start_buyer_window, spark, input_dir, output_dir, restart_dir).table("buyer_window")

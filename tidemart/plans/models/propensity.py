@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,8 +51,11 @@ def examples(activity: DataFrame, moments: list[int]) -> DataFrame:
     return users.where("seen").drop("seen")
 
 
-def _for_learner(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"features": array_to_vector("features"), "label": F.col("ordered").cast("double")})
+def _area_under_roc(scored: DataFrame) -> float | None:
+    if scored.select("ordered").distinct().count() < 2:
+        return None
+    labelled = scored.selectExpr("score", "double(ordered) AS label")
+    return BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(labelled)
 
 
 def purchase_propensity(
@@ -68,12 +71,13 @@ def purchase_propensity(
     users = materialize(examples(activity, [now - WEEK, now]))
     # One blank example of each outcome is the prior: the fit exists even before anybody has ordered.
     prior = spark.range(2, numPartitions=1).selectExpr(f"array_repeat(0D, {len(SIGNALS)}) AS features", "id = 1 AS ordered")
-    training = _for_learner(stack(users.where(F.col("moment") < now), prior))
+    training = stack(users.where(F.col("moment") < now), prior)
+    training = training.select(array_to_vector("features").alias("features"), F.expr("double(ordered) AS label"))
     model = LogisticRegression(regParam=0.1, maxIter=25, tol=1e-4).fit(training)
 
-    scored = model.transform(_for_learner(users.where(F.col("moment") == now)))
-    both_outcomes = scored.select("ordered").distinct().count() == 2
-    area = BinaryClassificationEvaluator().evaluate(scored) if both_outcomes else None
-    report = {"area_under_roc": area, "weights": dict(zip(SIGNALS, model.coefficients.toArray().tolist()))}
+    weights = model.coefficients.toArray().tolist()
+    margin = sum(F.col("features")[place] * weight for place, weight in enumerate(weights)) + model.intercept
+    scored = users.where(F.col("moment") == now).select("user_id", (1 / (1 + F.exp(-margin))).alias("score"), "ordered")
+    report = {"area_under_roc": _area_under_roc(scored), "weights": dict(zip(SIGNALS, weights))}
     publish_model(spark, output_dir, "purchase_propensity", report, model)
-    return scored.select("user_id", vector_to_array("probability")[1].alias("score"), "ordered")
+    return scored

@@ -2,8 +2,9 @@
 
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,31 +17,30 @@ from tidemart.session import materialize
 from tidemart.sources.changes import RATINGS, inserted_rows
 from tidemart.sources.topics import CHANGE_TOPIC, read_messages
 
-HASHED_TERMS = 2**16
+VOCABULARY_SIZE = 2**18
 
 # A term is one Han character, one pictograph, or a run of other letters and digits.
 _TERM = rf"{HAN}|\p{{So}}|[\p{{L}}\p{{N}}&&[^\p{{IsHan}}]]++"
 
 
-def _with_features(comments: DataFrame) -> DataFrame:
-    """Which terms the whole text holds. Repeating a word adds nothing, so a long rant weighs as one comment."""
-    terms = F.regexp_extract_all(ascii_lower(F.coalesce("comment_txt", F.lit(""))), F.lit(_TERM), 0)
-    hashing = HashingTF(numFeatures=HASHED_TERMS, binary=True, inputCol="terms", outputCol="features")
-    return hashing.transform(comments.withColumn("terms", terms))
+def _with_terms(comments: DataFrame) -> DataFrame:
+    text = ascii_lower(F.coalesce("comment_txt", F.lit("")))
+    return comments.withColumn("terms", F.regexp_extract_all(text, F.lit(_TERM), 0))
 
 
-def train_rating_model(rated: DataFrame) -> NaiveBayesModel:
-    """Fit naive Bayes to comments whose `appraise` is one of the three ratings."""
-    labelled = rated.select("comment_txt", (F.array_position(F.lit(list(RATINGS)), F.col("appraise")) - 1).alias("label"))
+def train_rating_model(rated: DataFrame) -> PipelineModel:
+    """Fit naive Bayes to the terms of comments whose `appraise` is one of the three ratings."""
+    label = F.array_position(F.lit(list(RATINGS)), F.col("appraise")) - 1
     # One blank comment per rating is the prior: all three ratings exist in the model from the start.
-    prior = rated.sparkSession.range(len(RATINGS), numPartitions=1).toDF("label")
-    return NaiveBayes(smoothing=0.1).fit(_with_features(stack(labelled, prior)))
+    prior = rated.sparkSession.range(len(RATINGS), numPartitions=1).selectExpr("id AS label", "array('') AS terms")
+    counter = CountVectorizer(vocabSize=VOCABULARY_SIZE, inputCol="terms", outputCol="features")
+    return Pipeline(stages=[counter, NaiveBayes()]).fit(stack(_with_terms(rated).withColumn("label", label), prior))
 
 
-def predict_ratings(model: NaiveBayesModel, comments: DataFrame) -> DataFrame:
-    """Add the rating code `predicted` from `comment_txt`. Works on streams too."""
+def predict_ratings(model: PipelineModel, comments: DataFrame) -> DataFrame:
+    """Add the rating code `predicted` from the whole of `comment_txt`."""
     code = F.lit(list(RATINGS))[F.col("prediction").cast("int")]
-    return model.transform(_with_features(comments)).select(*comments.columns, code.alias("predicted"))
+    return model.transform(_with_terms(comments)).select(*comments.columns, code.alias("predicted"))
 
 
 def comment_rating_model(

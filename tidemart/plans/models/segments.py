@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.functions.clock import DAY
@@ -30,18 +30,21 @@ def _with_scaled_features(buyers: DataFrame) -> DataFrame:
     scaled = [
         (F.expr(feature) - mean) / spread if spread else F.lit(0.0) for feature, (mean, spread) in zip(_FEATURES, moments)
     ]
-    return buyers.withColumn("scaled", F.array(*scaled)).withColumn("features", array_to_vector("scaled"))
+    return buyers.withColumn("scaled", F.array(*scaled))
 
 
 def _with_segments(buyers: DataFrame, count: int) -> DataFrame:
     """Add k-means clusters, numbered by rising spend so that a number means about the same in every run."""
     if buyers.isEmpty():
         return buyers.withColumn("segment", F.lit(0))
-    model = KMeans(k=count, seed=1, tol=0.01, predictionCol="cluster").fit(buyers)
-    centres = model.clusterCenters()
-    by_spend = sorted(range(len(centres)), key=lambda cluster: centres[cluster][-1])
-    segment = F.array_position(F.lit(by_spend), F.col("cluster")) - 1
-    return model.transform(buyers).withColumn("segment", segment.cast("int"))
+    model = KMeans(k=count, seed=1, tol=0.01).fit(buyers.select(array_to_vector("scaled").alias("features")))
+    centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda centre: centre[-1])
+    distances = F.array(*[_squared_distance(centre) for centre in centres])
+    return buyers.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
+
+
+def _squared_distance(centre: list[float]) -> Column:
+    return sum((F.col("scaled")[place] - coordinate) ** 2 for place, coordinate in enumerate(centre))
 
 
 def customer_segments(spark: SparkSession, input_dir: str, output_dir: str | None = None, count: int = 5) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tidemart.operators.joins import lookup
 from tidemart.session import materialize, scratch_folder
+from tidemart.sinks.editions import publish_edition
 from tidemart.sinks.table import save_table
 from tidemart.sources.changes import IN_SHOP, RELOAD_MARKERS, parse_changes
 from tidemart.sources.logs import LOG_FIELDS, parse_logs
@@ -16,6 +17,7 @@ _LOG_FAULT = """CASE
     WHEN kind IS NULL THEN 'no_body'
     WHEN mid IS NULL THEN 'no_mid'
     WHEN ts IS NULL THEN 'no_ts'
+    ELSE 'none'
 END"""
 
 # The other verdicts are normal: such changes are sound, and simply not meant for a dimension.
@@ -23,21 +25,28 @@ FAULTY_VERDICTS = ("malformed", "no_data", "no_row_key")
 
 
 def log_quarantine(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store valid logs as the typed table `valid_logs`; store and return all others with their first fault."""
-    output_dir = output_dir or scratch_folder(spark)
+    """Store valid logs as a typed table; store and return all others with their first fault.
+
+    One pass writes both under `screened_logs`, as `status=valid` and as `status=quarantined`, which has
+    one folder per reason. They are published only if together they hold as many rows as the input.
+    """
     messages = read_messages(spark, input_dir, LOG_TOPIC)
     fields = [name for name in LOG_FIELDS if name not in ("mid", "ts")]
     logs = parse_logs(messages, "arrived", "msg_key", "payload", *fields).withColumn("reason", F.expr(_LOG_FAULT))
-    logs = materialize(logs.withColumn("payload", F.expr("IF(reason IS NULL, NULL, payload)")).drop("malformed"))
+    logs = logs.drop("malformed").withColumns({
+        "status": F.expr("IF(reason = 'none', 'valid', 'quarantined')"),
+        "payload": F.expr("IF(reason = 'none', NULL, payload)"),
+    })
 
-    valid = save_table(logs.where("reason IS NULL").drop("reason", "payload"), output_dir, "valid_logs")
-    faulty = logs.where("reason IS NOT NULL").select(*MESSAGE_COLUMNS, "reason")
-    rejected = save_table(faulty, output_dir, "log_quarantine", split_by="reason")
+    def write_and_count(path: str) -> None:
+        logs.write.partitionBy("status", "reason").parquet(path)
+        stored_ct, input_ct = spark.read.schema(logs.schema).parquet(path).count(), messages.count()
+        if stored_ct != input_ct:
+            raise RuntimeError(f"{input_ct} logs were read, but {stored_ct} were stored as valid or rejected.")
 
-    stored_ct, input_ct = valid.select("seq").union(rejected.select("seq")).count(), messages.count()
-    if stored_ct != input_ct:
-        raise RuntimeError(f"{input_ct} logs were read, but {stored_ct} were stored as valid or rejected.")
-    return rejected.select("seq", "reason", "payload")
+    edition = publish_edition(spark, f"{output_dir or scratch_folder(spark)}/screened_logs", write_and_count)
+    stored = spark.read.schema(logs.schema).parquet(edition)
+    return stored.where("status = 'quarantined'").select("seq", "reason", "payload")
 
 
 def change_quarantine(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

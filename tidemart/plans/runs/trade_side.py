@@ -1,5 +1,7 @@
 """The trade side: changes, then cart and order line facts, then paid lines, then a daily summary."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +13,7 @@ from tidemart.operators.time_joins import interval_join
 from tidemart.plans.facts.interactions import start_cart_add_facts, stored_cart_adds
 from tidemart.plans.facts.order_lines import ORDER_LINE_TABLE, ORDER_LINE_TOPIC, start_order_detail_facts
 from tidemart.plans.facts.payments import CLOCK_SKEW_SECONDS, PAYMENT_SECONDS, successful_payments
+from tidemart.plans.metrics.sales import start_province_order_window, start_sku_order_window
 from tidemart.sinks.table import save_table
 from tidemart.sources.order_feed import parse_order_feed
 from tidemart.sources.topics import CHANGE_TOPIC
@@ -46,7 +49,7 @@ def _daily_orders(lines: DataFrame, count: str, money: str) -> DataFrame:
 
 def trade_summary(job: Job) -> DataFrame:
     """Cart users, orders and paid orders per day, from the stored facts."""
-    carts = stored_cart_adds(job).groupBy(shop_day("ts").alias("dt"))
+    carts = stored_cart_adds(job).where("ts IS NOT NULL").groupBy(shop_day("ts").alias("dt"))
     figures = stack(
         carts.agg(F.count_distinct("user_id").alias("cart_user_ct")),
         _daily_orders(job.table(ORDER_LINE_TABLE), "order_ct", "order_amount"),
@@ -62,3 +65,17 @@ def trade_warehouse_run(
     layers = [[start_cart_add_facts, _start_published_order_lines], [start_paid_lines]]
     job = catch_up_layers(layers, spark, input_dir, output_dir, restart_dir)
     return save_table(trade_summary(job), job.output_dir, "trade_daily")
+
+
+def shop_sales_run(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, restart_dir: str | None = None
+) -> DataFrame:
+    """Feed the shop's own order lines to the SKU and province metrics, and return the SKU windows.
+
+    The metrics keep their table names, so this run needs another output location than the marketplace's.
+    """
+    metrics = [
+        partial(start, upstream=ORDER_LINE_TOPIC) for start in (start_sku_order_window, start_province_order_window)
+    ]
+    job = catch_up_layers([[_start_published_order_lines], metrics], spark, input_dir, output_dir, restart_dir)
+    return job.table("sku_order_window")

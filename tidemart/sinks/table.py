@@ -8,10 +8,11 @@ Readers see a whole batch or nothing of it.
 
 import json
 import uuid
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ Transform = Callable[[DataFrame], DataFrame]
 class _Version:
     number: int
     schema: dict
+    split_by: list[str]
     added: list[str]
     kept: list[str]
 
@@ -52,7 +54,7 @@ class Table:
         self._split = [split_by] if split_by else []
         numbers = (int(name.removesuffix(".json")) for name in self._folder.names("_versions/*.json"))
         previous = next((number for number in numbers if version is None or number < version), -1)
-        self._previous = self._load_version(previous) if previous >= 0 else _Version(-1, {}, [], [])
+        self._previous = self._load_version(previous) if previous >= 0 else _Version(-1, {}, [], [], [])
         self._number = previous + 1 if version is None else version
 
     def stored(self, like: DataFrame | None = None) -> DataFrame:
@@ -103,7 +105,8 @@ class Table:
         if last.number < 1:
             return []
         needed = set(last.files + Table(self._spark, self._folder.path, version=last.number)._previous.files)
-        return [file for file in self._list("*") if file not in needed and _writer(file) < last.number]
+        files = Table(self._spark, self._folder.path, *last.split_by)._list("*")
+        return [f"{self._folder.path}/{file}" for file in files if file not in needed and _writer(file) < last.number]
 
     def _commit(self, rows: DataFrame, survivors: Callable[[DataFrame], list[str]]) -> DataFrame:
         if self._folder.has(_version_name(self._number)):
@@ -111,7 +114,7 @@ class Table:
         added = self._write(rows)
         stored = self._read(added, rows.schema)
         kept = self._compact(survivors(stored)) if self._previous.files else []
-        version = _Version(self._number, rows.schema.jsonValue(), added, kept)
+        version = _Version(self._number, rows.schema.jsonValue(), self._split, added, kept)
         self._folder.write_text(_version_name(self._number), json.dumps(asdict(version)))
         return stored
 
@@ -133,17 +136,17 @@ class Table:
         return having(stored, wanted, keys)
 
     def _compact(self, files: list[str]) -> list[str]:
-        writers = defaultdict(set)
-        for file in files:
-            writers[_partition(file)].add(_writer(file))
-        crowded = {file for file in files if len(writers[_partition(file)]) > MAX_WRITES_PER_PARTITION}
-        rewritten = self._write(self._read_previous(crowded)) if crowded else []
+        writes = Counter(dirname(folder) for folder in set(map(dirname, files)))
+        crowded = {file for file in files if writes[dirname(dirname(file))] > MAX_WRITES_PER_PARTITION}
+        rewritten = self._write(self._read_previous(crowded).hint("rebalance")) if crowded else []
         return [file for file in files if file not in crowded] + rewritten
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"{self._number}_{uuid.uuid4().hex[:12]}"
-        sized = rows.hint("rebalance", *self._split).withColumn("write", F.lit(write))
-        sized.write.parquet(self._folder.path, mode="append", partitionBy=[*self._split, "write"])
+        # Rebalancing keeps every task from writing to every partition, and still splits a large one.
+        grouped = rows.hint("rebalance", *self._split) if self._split else rows
+        writer = grouped.withColumn("write", F.lit(write)).write.partitionBy(*self._split, "write")
+        writer.mode("append").parquet(self._folder.path)
         return self._list(write)
 
     def _list(self, write: str) -> list[str]:
@@ -197,7 +200,3 @@ def _version_name(number: int) -> str:
 def _writer(file: str) -> int:
     """The version that wrote a file."""
     return int(file.split("/")[-2].removeprefix("write=").split("_")[0])
-
-
-def _partition(file: str) -> str:
-    return "/".join(file.split("/")[:-2])

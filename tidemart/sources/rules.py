@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemart.functions.payloads import parse_payload
 from tidemart.sources.topics import input_path, read_topic
 
 CONFIG_FEED = "config_feed"
@@ -31,6 +32,20 @@ DIMENSION_RULES = RuleKind("table_process_dim", ("source_table",), unused=("sour
 FACT_RULES = RuleKind("table_process_dwd", ("source_table", "source_type"), unused=("sink_row_key",))
 
 
+def copy_rules_from_database(spark: SparkSession, url: str, properties: dict[str, str], input_dir: str) -> None:
+    """Set up a new input folder with the rules that a JDBC database holds now."""
+    for kind in (DIMENSION_RULES, FACT_RULES):
+        spark.read.jdbc(url, kind.table, properties=properties).write.parquet(input_path(input_dir, kind.table))
+
+
+def as_config_feed(messages: DataFrame) -> DataFrame:
+    """Change-capture messages of the rule tables (`op`, `before`, `after`, `source`) as records of the feed."""
+    parsed = parse_payload(messages, f"op: string, before: {_RULE}, after: {_RULE}, source: struct<table: string>")
+    records = parsed.select("seq", "arrived", "body.source.table", "body.op", "body.before", "body.after")
+    feed = records.toDF("seq", "arrived", "config_table", "op", "row_before", "row_after")
+    return feed.dropna(subset=["config_table", "op"])
+
+
 def stored_rule_events(spark: SparkSession, input_dir: str, kind: RuleKind) -> DataFrame:
     """The rules in force before the first message."""
     schema = ", ".join(f"{name} string" for name in RULE_FIELDS)

@@ -14,6 +14,14 @@ from tidemart.sinks.table import Table, read_table
 from tidemart.sinks.topics import append_to_topic, append_to_topics
 from tidemart.sources.topics import MESSAGE_SCHEMA, input_path, read_topic, spread, stream_topic
 
+# Set on a query's own copy of the session. Small batches keep all cores busy, cached results can be
+# coalesced, and a skewed join is split even where that costs a later shuffle.
+BATCH_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
 @dataclass(frozen=True)
 class Job:
@@ -57,6 +65,8 @@ class Job:
         tagged = [stream.withColumn("_stream", F.lit(number)) for number, stream in enumerate(streams)]
 
         def run_step(rows: DataFrame, batch_id: int) -> None:
+            for setting, value in BATCH_SETTINGS.items():
+                rows.sparkSession.conf.set(setting, value)
             rows = spread(rows)
             parts = [rows.where(f"_stream = {number}").selectExpr(*names) for number, names in enumerate(columns)]
             batch = Batch(self, name, rows.sparkSession, batch_id)
@@ -71,11 +81,25 @@ class Job:
         """Append a stream that needs no state to an output topic."""
         return self._launch(name, messages.writeStream.format("parquet").option("path", f"{self.output_dir}/{topic}"))
 
+    def run(self, starters: Sequence[Callable[["Job"], StreamingQuery]]) -> None:
+        """Run queries side by side until all have ended. If one fails, the others are stopped."""
+        running = []
+        try:
+            for start in starters:
+                running.append(start(self))
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
+        finally:
+            for query in running:
+                query.stop()
+
     def _launch(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         # Batch ids count from 0 in a new restart location and would be taken for batches already written.
         output, restart = Folder(self.spark, self.output_dir), Folder(self.spark, self.restart_dir)
         if output.has(f"_jobs/{name}") and not restart.has(name):
             raise ValueError(f"{name} has written to {self.output_dir} with another restart location.")
+        if restart.has(f"{name}/checkpoint") and not output.has(f"_jobs/{name}"):
+            raise ValueError(f"{name} has used {self.restart_dir} for another output location.")
         restart.make(name)
         output.make(f"_jobs/{name}")
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -155,14 +179,5 @@ def catch_up_layers(
     output_dir = output_dir or scratch_folder(spark)
     job = Job(spark, input_dir, output_dir, restart_dir or f"{output_dir}/restart")
     for layer in layers:
-        queries = []
-        try:
-            for start in layer:
-                queries.append(start(job))
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                if query.isActive:
-                    query.stop()
+        job.run(layer)
     return job
