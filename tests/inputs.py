@@ -67,7 +67,8 @@ class Inputs:
         return self.send("topic_log", body | {"ts": round((T0 + at) * 1000)})
 
     def search(self, phrase: str, at: float = 0, **common) -> int:
-        return self.view("m", at, "good_list", {"last_page_id": "search", "item_type": "keyword", "item": phrase}, **common)
+        page = {"last_page_id": "search", "item_type": "keyword", "item": phrase}
+        return self.view("m", at, "good_list", page, **common)
 
     def change(self, table: str, kind: str, at: int, old: dict | None = None, **data) -> int:
         body = {"database": "shop", "table": table, "type": kind, "ts": T0 + at, "data": data}
@@ -81,7 +82,9 @@ class Inputs:
 
     def store(self, where: str, table: str, key: str, **cells: str | None) -> None:
         row = {"dim_table": table, "row_key": key}
-        self.rows[where] += [row | {"cell_name": name, "cell_value": text} for name, text in cells.items() if text is not None]
+        for name, text in cells.items():
+            if text is not None:
+                self.rows[where].append(row | {"cell_name": name, "cell_value": text})
 
     def deliver(self, until: float | None = None) -> str:
         """Write what has been added, or only the messages that arrive before `until`, as new files."""

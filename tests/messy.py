@@ -12,8 +12,11 @@ from tests.inputs import DAY, T0, Inputs
 
 CORRUPT = [None, "", " ", "[]", "null", "502", "timed out", '{"ts": 1', '{"ts": 1} x', '{"ts":1}{"ts":2}', "{'ts': 1}"]
 AMOUNTS = ["10", "10.00", "12.5", "0", "-3.25", "20.00", "7.1", 15, "n/a", "", "1.234", "1e2", " 5", "5\n"]
+SPLIT_AMOUNTS = ("split_total_amount", "split_activity_amount", "split_coupon_amount")
 QUANTITIES = [1, 2, "3", "10", 9, "-1", "2.0", "two", "007"]
-TIMES = ["2024-03-01 00:00:09", "2024-02-29 23:59:50", "2024-03-10 02:30:00", "2023-02-29 10:00:00", "2024-3-1 00:00:00"]
+TIMES = [
+    "2024-03-01 00:00:09", "2024-02-29 23:59:50", "2024-03-10 02:30:00", "2023-02-29 10:00:00", "2024-3-1 00:00:00",
+]
 NAMES = ["lamp", "Lamp", "", " lamp ", '灯 "quoted"\n\\', "📦"]
 PHRASES = ["苹果手机壳", "手机壳 iPhone15", "IPHONE15", " iphone15 ", "", "???", "İx 苹果苹果", "果手机", "a-b_c"]
 LEXICON = ["苹果", "手机", "手机壳", "苹果手", "手机", None, "", " 机壳", "iphone", "果"]
@@ -48,7 +51,7 @@ class _Mess:
             "uid": self.pick([self.key(6), self.key(30), None]),
             "sid": self.pick("ab"),
             "vc": self.pick(["v1", "v2"]),
-            "ch": self.pick(["web", "Web", "", "店 "]),
+            "ch": self.pick(["web", "Web", "", "店\N{LINE SEPARATOR}"]),
             "ar": "1",
             "is_new": self.pick(["0", "1", "1", 1, "2"]),
         }
@@ -74,17 +77,20 @@ class _Mess:
         order = self.key(14)
         line = int(order) * 4 + self.pick([0, 0, 0, 1, 2, 3, 4])
         buyer = {"user_id": self.key(6), "sku_id": self.key(8)}
-        money = {name: self.pick(AMOUNTS) for name in ("split_total_amount", "split_activity_amount", "split_coupon_amount")}
+        money = {name: self.pick(AMOUNTS) for name in SPLIT_AMOUNTS}
+        order_status, payment_type = str(self.random.randint(1001, 1005)), self.pick([1101, 1104, 9])
+        activity = {"activity_id": self.key(3), "activity_rule_id": self.key(9)}
+        refund = {"refund_type": "1501", "refund_amount": self.pick(AMOUNTS)}
         status = self.pick(["1601", "1602", "1602", 1602])
         rows = {
-            "order_info": buyer | {"id": order, "province_id": self.key(3), "order_status": str(self.random.randint(1001, 1005))},
+            "order_info": buyer | {"id": order, "province_id": self.key(3), "order_status": order_status},
             "order_detail": buyer | money | {"id": line, "order_id": order, "order_price": self.pick(AMOUNTS)},
-            "payment_info": buyer | {"order_id": order, "payment_status": status, "payment_type": self.pick([1101, 1104, 9])},
-            "order_detail_activity": {"order_detail_id": line, "activity_id": self.key(3), "activity_rule_id": self.key(9)},
+            "payment_info": buyer | {"order_id": order, "payment_status": status, "payment_type": payment_type},
+            "order_detail_activity": activity | {"order_detail_id": line},
             "order_detail_coupon": {"order_detail_id": line, "coupon_id": self.key(3)},
             "cart_info": buyer | {"cart_price": self.pick(AMOUNTS), "is_ordered": self.pick([0, 0, 1])},
             "comment_info": buyer | {"appraise": self.pick([*CODES, "1204"]), "comment_txt": self.pick(NAMES)},
-            "order_refund_info": buyer | {"order_id": order, "refund_type": "1501", "refund_amount": self.pick(AMOUNTS)},
+            "order_refund_info": buyer | refund | {"order_id": order},
             "refund_payment": {"refund_id": self.key(10), "refund_status": status},
             "favor_info": buyer,
             "user_info": {"nick_name": self.pick(NAMES), "gender": self.pick("FM"), "create_time": self.pick(TIMES)},
@@ -94,7 +100,8 @@ class _Mess:
         }
         table = self.pick([*rows, *list(rows)[:3] * 2])
         data = {"id": self.key(10), "sku_num": self.pick(QUANTITIES), "total_amount": self.pick(AMOUNTS)} | rows[table]
-        former = {"order_status": "1001", "payment_status": "1601", "refund_status": "1601", "sku_num": self.pick(QUANTITIES)}
+        former = {"order_status": "1001", "payment_status": "1601", "refund_status": "1601"}
+        former["sku_num"] = self.pick(QUANTITIES)
         change = {
             "database": "shop" if self.chance(0.95) else "shop_test",
             "table": table,
@@ -106,7 +113,7 @@ class _Mess:
         return self.frayed(change, 0.01)
 
     def version(self, line: int) -> dict:
-        amounts = ("order_price", "split_total_amount", "split_activity_amount", "split_coupon_amount")
+        amounts = ("order_price", *SPLIT_AMOUNTS)
         fields = {"id": line, "order_id": line // 2, "sku_id": self.key(8), "province_id": self.key(3)}
         fields |= {"sku_num": self.pick(QUANTITIES), "ts": self.second(line // 2)}
         return self.frayed(fields | {name: self.pick(AMOUNTS) for name in amounts})
@@ -125,7 +132,8 @@ class _Mess:
         inputs = self.inputs
         for key in map(str, range(1, 7)):
             links = {name: str(self.key(4)) for name in ("spu_id", "tm_id", "category3_id")}
-            inputs.store("dim_store", "dim_sku_info", key, **self.frayed(links, 0.1), sku_name="lamp", price=str(self.pick(AMOUNTS)))
+            cells = self.frayed(links, 0.1) | {"sku_name": "lamp", "price": str(self.pick(AMOUNTS))}
+            inputs.store("dim_store", "dim_sku_info", key, **cells)
             inputs.store("dim_store", "dim_user_info", key, id=key, nick_name=self.pick(NAMES), gender="F")
         for key in "123":
             inputs.store("dim_store", "dim_spu_info", key, spu_name=f"product {key}")
@@ -144,10 +152,11 @@ class _Mess:
 
     def message(self) -> None:
         line = int(self.key(24))
+        line_key = str(line) if self.chance(0.95) else None
         topic, key, payload = self.pick(
             [("topic_log", None, self.log())] * 3
             + [("topic_db", None, self.change())] * 4
-            + [("order_feed", str(line) if self.chance(0.95) else None, self.version(line) if self.chance(0.85) else None)]
+            + [("order_feed", line_key, self.version(line) if self.chance(0.85) else None)]
         )
         earlier = self.inputs.rows[topic]
         if self.chance(0.04):
@@ -166,7 +175,7 @@ def messy_inputs(folder: Path, seed: int = 1, messages: int = 2400) -> Inputs:
     for _ in range(messages):
         mess.inputs.now += mess.pick([0, 0, 0, 0.5, 1, 10, 30]) if mess.chance(0.99) else 1000 * DAY / messages
         if mess.chance(0.015):
-            table = mess.pick(["table_process_dim", "table_process_dim", "table_process_dwd", "table_process_dwd", "other"])
+            table = mess.pick(["table_process_dim", "table_process_dwd"] * 2 + ["other"])
             mess.inputs.configure(table, mess.pick("rcccuud"), mess.rule(), mess.rule() if mess.chance(0.9) else None)
         if mess.chance(0.05):
             mess.inputs.view("crawler", DAY + mess.random.randint(-14, 14) * 5 + mess.pick([0, 0, 0.001]), sid="a")

@@ -1,10 +1,12 @@
 import json
+from datetime import date
+from functools import partial
 
 from tests.compare import assert_rows
 from tests.inputs import DAY, T0
 from tidemart.plans.facts.corrections import start_order_amount_corrections
 from tidemart.plans.facts.interactions import cart_add_facts
-from tidemart.plans.facts.logs import LOG_KINDS, log_deduplication, log_split
+from tidemart.plans.facts.logs import LOG_KINDS, log_deduplication, log_split, start_log_split
 from tidemart.plans.facts.mirrors import order_feed_compaction, source_table_mirror
 from tidemart.plans.facts.order_lines import order_detail_changelog, order_detail_facts
 from tidemart.plans.facts.orders import refund_facts
@@ -33,7 +35,8 @@ def test_split_records_keep_everything_that_belongs_to_them(spark, inputs, outpu
     launch = {"common": common, "start": {"entry": "icon"}, "page": page, "displays": [{}], "ts": T0 * 1000}
     view = {"common": common, "page": page, "ts": (T0 + DAY) * 1000}
     inputs.send("topic_log", launch | {"err": error})
-    inputs.send("topic_log", view | {"trace": "7", "displays": [{"item": 3, "pos": 9}], "actions": [{"action_id": "x"}]})
+    extras = {"trace": "7", "displays": [{"item": 3, "pos": 9}], "actions": [{"action_id": "x"}]}
+    inputs.send("topic_log", view | extras)
     # Corrupted on purpose.
     inputs.send("topic_log", '{"common": {"mid"')
     log_split(spark, inputs.deliver(), output)
@@ -59,6 +62,14 @@ def test_the_first_flag_of_a_device_decides_across_restarts(spark, inputs, outpu
     assert [row.is_new for row in flags] == ["1", "0", "2", "1", "0", "0", "1"]
 
 
+def test_known_devices_seed_the_repair(spark, inputs, output):
+    known = spark.createDataFrame([("old", date(2024, 1, 1)), ("unsure", None)], "mid string, first_dt date")
+    for mid in ("old", "unsure"):
+        inputs.view(mid, 0, is_new="1")
+    catch_up(partial(start_log_split, known_devices=known), spark, inputs.deliver(), output)
+    assert [view["common"]["is_new"] for view in records(spark, f"{output}/traffic/page")] == ["0", "1"]
+
+
 def test_the_clean_topic_gets_each_payload_once(spark, inputs, output):
     for batch in (["a", "a", "b"], ["a", "c"]):
         for page in batch:
@@ -168,14 +179,15 @@ def test_the_mirror_takes_new_fields_and_ignores_older_changes(spark, inputs, ou
     inputs.change("sku", "update", 5, id=1, colour="red")
     inputs.change("sku", "insert", 5, id=2)
     source_table_mirror(spark, inputs.deliver(), output)
-    assert [row.data for row in read_table(spark, f"{output}/source_tables").collect()] == [{"id": "1", "colour": "red"}]
+    (row,) = read_table(spark, f"{output}/source_tables").collect()
+    assert row.data == {"id": "1", "colour": "red"}
 
 
 def test_an_idle_line_is_forgotten(spark, inputs, output):
     for inputs.now, total in ((0, "10"), (9.999, "12"), (19.999, "15")):
         inputs.version("1", 0, sku_id=1, split_total_amount=total)
         inputs.version(f"once at {inputs.now}", 0, sku_id=1)
-        job = catch_up(lambda job: start_order_amount_corrections(job, idle_seconds=10), spark, inputs.deliver(), output)
+        job = catch_up(partial(start_order_amount_corrections, idle_seconds=10), spark, inputs.deliver(), output)
     deltas = job.table("order_amount_corrections").where("id = '1'").select("corrected", "order_delta")
     assert_rows(deltas, [(False, 10), (True, 2), (False, 15)])
     assert read_table(spark, f"{job.restart_dir}/order_amount_corrections/recent_lines").count() == 2

@@ -114,7 +114,8 @@ def test_the_saved_rating_model_reads_whole_texts_in_any_case(spark, inputs, out
 def test_the_forecast_beats_last_week_and_zero(spark, large, output):
     skus = sku_demand_forecast(spark, large, output)
     query = f"""SELECT sku_id, sum(if(week = -1, units, 0)), sum(if(week = 0, units, 0))
-        FROM (SELECT *, floor((ts - {CUTOFF}) / {WEEK}) AS week, greatest(whole['sku_num'], 0) AS units FROM order_lines)
+        FROM (SELECT sku_id, floor((ts - {CUTOFF}) / {WEEK}) AS week, greatest(whole['sku_num'], 0) AS units
+              FROM order_lines)
         WHERE sku_id IS NOT NULL GROUP BY sku_id HAVING min(week) < 0"""
     assert_rows(skus.drop("forecast_units"), select(query, large))
 

@@ -1,6 +1,5 @@
 """Running the warehouse: the command line, the choice of locations, and the bridge to Kafka."""
 
-import json
 import os
 
 import pytest

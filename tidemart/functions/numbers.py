@@ -29,11 +29,6 @@ def amount_or_zero(text: Column | str) -> Column:
     return F.coalesce(amount(text), F.lit(0))
 
 
-def quantity_or_zero(text: Column | str) -> Column:
-    """Like `quantity`, but a null or unreadable text counts as 0."""
-    return F.coalesce(quantity(text), F.lit(0))
-
-
 def list_value(price: Column | str, units: Column | str) -> Column:
     """Price times units, both given as text; 0 if either is unreadable."""
     return F.coalesce((amount(price) * quantity(units)).try_cast(MONEY), F.lit(0))

@@ -43,7 +43,9 @@ def _iterate_in_row(shares: DataFrame, steps: int) -> DataFrame:
                 aggregate(s.exits, 0D, (sum, exit) -> sum + exit.share * coalesce(chance[exit.target], 0D)))))
         ) AS chances""",
     )
-    return solved.selectExpr("chain", "inline(transform(states, s -> struct(s.state, s.total, chances[s.state] AS chance)))")
+    return solved.selectExpr(
+        "chain", "inline(transform(states, s -> struct(s.state, s.total, chances[s.state] AS chance)))"
+    )
 
 
 def _iterate_by_joins(shares: DataFrame, steps: int) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tidemart.functions.text import ascii_lower, digest
 from tidemart.operators.joins import lookup
 
-HAN = r"[一-鿿]"
+# The common Chinese characters, U+4E00 to U+9FFF.
+HAN = "[一-鿿]"
 
 
 def with_dictionary_words(phrases: DataFrame, lexicon: DataFrame) -> DataFrame:

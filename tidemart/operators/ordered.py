@@ -85,7 +85,8 @@ def with_running(
 def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Add `position`, each row's place from 1 in one order over all rows, after a distributed sort."""
     # The generated id counts up within each sorted partition, and holds the partition in its upper bits.
-    in_order = materialize(rows.orderBy(*order).withColumns({"_id": F.monotonically_increasing_id(), "position": F.lit(1)}))
+    in_order = rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+    in_order = materialize(in_order).withColumn("position", F.lit(1))
     return with_running(in_order, [], ["_id"], SUM, ["position"], span=2**33).drop("_id")
 
 

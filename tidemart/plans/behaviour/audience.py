@@ -64,4 +64,5 @@ def dwell_time_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
         F.count("*").alias("view_ct"),
         F.percentile_approx("during_time", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
     )
-    return pages.withColumns({name: F.col("quantiles")[place] for place, name in enumerate(QUANTILES)}).drop("quantiles")
+    quantiles = [F.col("quantiles")[place].alias(name) for place, name in enumerate(QUANTILES)]
+    return pages.select("dt", "page_id", "view_ct", *quantiles)

@@ -104,7 +104,9 @@ def _highest_rates(moments: DataFrame) -> DataFrame:
     return moments.groupBy("mid", "dt", "ts").agg(F.max("view_ct").alias("view_ct"), F.max("rate").alias("rate"))
 
 
-def start_device_burst_alerts(job: Job, limit: int = BURST_VIEWS, span_millis: int = BURST_SPAN_MILLIS) -> StreamingQuery:
+def start_device_burst_alerts(
+    job: Job, limit: int = BURST_VIEWS, span_millis: int = BURST_SPAN_MILLIS
+) -> StreamingQuery:
     """Keep the table `burst_alerts` for devices with more than `limit` views within `span_millis`."""
 
     def step(batch: Batch, messages: DataFrame) -> None:
@@ -114,7 +116,8 @@ def start_device_burst_alerts(job: Job, limit: int = BURST_VIEWS, span_millis: i
 
         # Rates at the edge of what was loaded come out too low. They never fall, so the highest is right.
         nearby = sum_by(stack(new, stored_nearby(history, new, span_millis)), moment)
-        rated = interval_join(nearby, nearby.selectExpr("mid", "ts", "view_ct AS rate"), "mid", "ts", 1 - span_millis, 0, SUM)
+        counts = nearby.selectExpr("mid", "ts", "view_ct AS rate")
+        rated = interval_join(nearby, counts, "mid", "ts", lower=1 - span_millis, upper=0, fold=SUM)
         changed = fast.merge(rated.where(F.col("rate") > limit), moment, _highest_rates)
 
         alerts = stack(changed, lacking(fast.matching(changed, day), changed, moment)).groupBy(*day).agg(

@@ -31,8 +31,10 @@ def top_keywords_daily(spark: SparkSession, input_dir: str, size: int = 20) -> D
     uses = keywords.where("keyword IS NOT NULL").selectExpr("dt", "keyword", "search_ct AS keyword_count")
     counts = sum_by(uses, ["dt", "keyword"])
     day_before = counts.selectExpr("date_add(dt, 1) AS dt", "keyword", "keyword_count AS previous_count")
-    leaders = join_on(top(counts, ["dt"], size, F.desc("keyword_count"), "keyword"), day_before, ["dt", "keyword"], "left")
-    return leaders.selectExpr("dt", "rank_no", "keyword", "keyword_count", "coalesce(previous_count, 0) AS previous_count")
+    leaders = top(counts, ["dt"], size, F.desc("keyword_count"), "keyword")
+    return join_on(leaders, day_before, ["dt", "keyword"], "left").selectExpr(
+        "dt", "rank_no", "keyword", "keyword_count", "coalesce(previous_count, 0) AS previous_count"
+    )
 
 
 def frequent_search_phrases(spark: SparkSession, input_dir: str, one_in: int = 200) -> DataFrame:

@@ -68,7 +68,8 @@ def sku_browse_rank(spark: SparkSession, input_dir: str, iterations: int = 20, d
     steps = materialize(sum_by(linked.selectExpr("item AS src", "next.item AS dst", "1L AS weight"), ["src", "dst"]))
 
     edges = steps.where("src != dst")
-    nodes = sum_by(stack(steps.selectExpr("src AS node"), edges.selectExpr("dst AS node", "weight AS in_weight")), ["node"])
+    ends = stack(steps.selectExpr("src AS node"), edges.selectExpr("dst AS node", "weight AS in_weight"))
+    nodes = sum_by(ends, ["node"])
     return page_rank(nodes, edges, iterations, damping).withColumnRenamed("node", "sku_id")
 
 

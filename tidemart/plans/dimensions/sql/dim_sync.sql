@@ -1,23 +1 @@
-WITH ruled AS (
-    SELECT c.seq, c.arrived, c.kind, c.data, r.op, r.sink_table, r.sink_row_key, string_split(r.sink_columns, ',') AS kept
-    FROM shop c JOIN dimension_events r ON r.source_table = c.tbl AND r.arrived <= c.arrived
-    WHERE coalesce(c.kind, '') NOT IN ('bootstrap-start', 'bootstrap-complete')
-    QUALIFY row_number() OVER (PARTITION BY c.seq ORDER BY r.arrived DESC, r.seq DESC) = 1
-), applied AS (
-    SELECT *, data[sink_row_key] AS row_key FROM ruled
-    WHERE op <> 'd' AND sink_table IS NOT NULL AND list_contains(kept, sink_row_key) AND row_key IS NOT NULL
-), writes AS (
-    SELECT sink_table AS dim_table, row_key, cell_name, data[cell_name] AS cell_value, arrived, seq
-    FROM (SELECT *, unnest(kept) AS cell_name FROM applied WHERE kind IS DISTINCT FROM 'delete')
-    WHERE cell_value IS NOT NULL
-    UNION ALL SELECT dim_table, row_key, cell_name, cell_value, '-infinity'::TIMESTAMPTZ, 0 FROM dim_base
-    UNION ALL SELECT dim_table, row_key, cell_name, cell_value, '-infinity'::TIMESTAMPTZ, 1 FROM dim_store
-)
-SELECT dim_table, row_key, cell_name, cell_value FROM writes w
-WHERE NOT EXISTS (
-    SELECT 1 FROM dimension_events r WHERE r.sink_table = w.dim_table AND r.op NOT IN ('r', 'c') AND r.arrived > w.arrived
-) AND NOT EXISTS (
-    SELECT 1 FROM applied d
-    WHERE d.kind = 'delete' AND d.sink_table = w.dim_table AND d.row_key = w.row_key AND (d.arrived, d.seq) > (w.arrived, w.seq)
-)
-QUALIFY row_number() OVER (PARTITION BY dim_table, row_key, cell_name ORDER BY arrived DESC, seq DESC) = 1
+SELECT * FROM synced_cells

@@ -7,5 +7,6 @@ WITH sinks AS (
     SELECT dim_table AS sink_table, count(DISTINCT row_key) AS row_ct
     FROM (FROM dim_store UNION ALL FROM dim_base) GROUP BY dim_table
 )
-SELECT sinks.*, coalesce(row_ct, 0) AS stored_row_ct, CASE WHEN reset_ct = 0 THEN stored_row_ct ELSE 0 END AS kept_row_ct
+SELECT sinks.*, coalesce(row_ct, 0) AS stored_row_ct,
+    CASE WHEN reset_ct = 0 THEN stored_row_ct ELSE 0 END AS kept_row_ct
 FROM sinks LEFT JOIN sizes USING (sink_table)

@@ -64,7 +64,8 @@ def start_order_amount_corrections(job: Job, idle_seconds: int = IDLE_SECONDS) -
         recent.overwrite(last_versions.where(F.coalesce(F.col("arrived") + idle > now, F.lit(True))))
 
         linked = link_to_earlier(versions, having(remembered, versions, ["id"]), "id", ["arrived", *AMOUNTS])
-        linked = linked.withColumn("previous", F.when(F.col("arrived") < F.col("previous.arrived") + idle, F.col("previous")))
+        in_time = F.col("arrived") < F.col("previous.arrived") + idle
+        linked = linked.withColumn("previous", F.when(in_time, F.col("previous")))
         deltas = [delta.alias(_DELTA_NAMES[name]) for name, delta in _minus_previous(AMOUNTS).items()]
         corrections = linked.select("seq", "id", "sku_id", "ts", F.expr("previous IS NOT NULL AS corrected"), *deltas)
         batch.table("order_amount_corrections").append(corrections)

@@ -20,6 +20,7 @@ CLEAN_LOG_TOPIC = "clean_log"
 
 _SPLIT_FIELDS = ("arrived", "payload", "is_new", "page_id", "item", "entry", "has_err", "error_code")
 _PAGE_LOG_PARTS = ("common", "page", "ts", "err", "displays", "actions")
+_START_LOG_PARTS = ("common", "start", "ts", "err")
 
 # What a log yields. `body` is the part of the record's JSON that is its own.
 _RECORDS = """concat(
@@ -53,7 +54,7 @@ def _take_apart(logs: DataFrame) -> DataFrame:
 
     return logs.withColumn("parts", fields_of("payload")).withColumns({
         "context": context,
-        "other_parts": F.when(is_page, other_than(*_PAGE_LOG_PARTS)).otherwise(other_than("common", "start", "ts", "err")),
+        "other_parts": F.when(is_page, other_than(*_PAGE_LOG_PARTS)).otherwise(other_than(*_START_LOG_PARTS)),
         "displays": elements("displays"),
         "actions": elements("actions"),
     })
@@ -72,12 +73,15 @@ def split_logs(logs: DataFrame) -> DataFrame:
     )
 
 
-def start_log_split(job: Job) -> StreamingQuery:
-    """Append to the topics `traffic/page`, `start`, `err`, `display` and `action`."""
+def start_log_split(job: Job, known_devices: DataFrame | None = None) -> StreamingQuery:
+    """Append to the topics `traffic/page`, `start`, `err`, `display` and `action`.
+
+    `known_devices`, such as the table `device_first_visit`, seeds the repair of the new-visitor flag.
+    """
 
     def step(batch: Batch, messages: DataFrame) -> None:
         logs = batch.screen(parse_logs(messages, *_SPLIT_FIELDS), IS_VALID)
-        repaired = repair_is_new(logs, remember_first_days(batch, logs))
+        repaired = repair_is_new(logs, remember_first_days(batch, logs, known_devices))
         batch.route(LOG_TOPICS, split_logs(repaired), LOG_KINDS)
 
     return job.start("log_split", step, job.input_stream(LOG_TOPIC))

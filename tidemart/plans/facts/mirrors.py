@@ -61,7 +61,14 @@ def start_source_table_mirror(job: Job) -> StreamingQuery:
 
     def step(batch: Batch, messages: DataFrame) -> None:
         versions = row_changes(parse_changes(messages)).withColumn("mirror", folder_name("table")).selectExpr(
-            "mirror", "table AS source_table", "id", "seq", "ts", "type AS change_type", "data", "type = 'delete' AS deleted"
+            "mirror",
+            "table AS source_table",
+            "id",
+            "seq",
+            "ts",
+            "type AS change_type",
+            "data",
+            "type = 'delete' AS deleted",
         )
         apply_versions(batch, "source_tables", versions, ["mirror", "source_table", "id"], ["ts", "seq"], "mirror")
 

@@ -74,7 +74,8 @@ def widen_lines(records: DataFrame, match_seconds: int = MATCH_SECONDS) -> DataF
         for table, fields in PARTNER_FIELDS.items()
     }
     orders = records.where(_of(ORDER)).select("order_id", "ts", partners[ORDER])
-    promotions = records.where(_of(ACTIVITY) | _of(COUPON)).select("line_id", "ts", partners[ACTIVITY], partners[COUPON])
+    promotions = records.where(_of(ACTIVITY) | _of(COUPON))
+    promotions = promotions.select("line_id", "ts", partners[ACTIVITY], partners[COUPON])
 
     lines = interval_join(records.where(_of(DETAIL)), orders, "order_id", "ts", -match_seconds, match_seconds)
     lines = latest(lines.where(F.col(ORDER).isNotNull()), ["line_id"], "seq")
@@ -132,11 +133,15 @@ def line_changelog(records: DataFrame) -> DataFrame:
         .selectExpr("*", "explode(array('-', '+')) AS op")
         .where("fresh AND (seq > issued.seq OR (seq = issued.seq AND op = '+'))")
     )
-    shown = {
-        f"{part}_id": F.expr(f"IF({part}.cause.seq < seq OR ({part}.cause.seq = seq AND op = '+'), {part}.{part}_id, NULL)")
-        for part in ("activity", "coupon")
-    }
-    steps = steps.withColumns(shown).select("*", "placed.user_id", "detail.split_total_amount")
+    # An issue shows the records up to its own; a retraction repeats the issue before it.
+    shown_until = F.expr("IF(op = '+', seq, seq - 1)")
+    steps = steps.select(
+        "*",
+        "placed.user_id",
+        "detail.split_total_amount",
+        F.when(F.col("activity.cause.seq") <= shown_until, F.col("activity.activity_id")).alias("activity_id"),
+        F.when(F.col("coupon.cause.seq") <= shown_until, F.col("coupon.coupon_id")).alias("coupon_id"),
+    )
     return steps.withColumn("record", json_record("id", *CHANGELOG_FIELDS)).selectExpr(
         "seq",
         "arrived",

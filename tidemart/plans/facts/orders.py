@@ -31,6 +31,9 @@ _STATUS_TIMES = {
 }
 MILESTONES = ("created_ts", *_STATUS_TIMES)
 
+_CANCELLED_LINE_FIELDS = ("sku_id", "sku_num", "split_total_amount")
+_CANCELLATION_FIELDS = ("user_id", "province_id")
+
 
 def _accumulate(steps: DataFrame) -> DataFrame:
     firsts = [F.min(milestone).alias(milestone) for milestone in MILESTONES]
@@ -42,7 +45,8 @@ def order_milestones(messages: DataFrame) -> DataFrame:
     fields = ["id", "user_id", "order_status", "total_amount"]
     changes = shop_changes(messages, ["order_info"], fields, ["order_status"]).dropna(subset=["id", "ts"])
     reached = {name: changed_to("order_info", "order_status", status) for name, status in _STATUS_TIMES.items()}
-    times = {name: F.when(hit, F.col("ts")) for name, hit in ({"created_ts": is_insert("order_info")} | reached).items()}
+    reached["created_ts"] = is_insert("order_info")
+    times = {name: F.when(reached[name], F.col("ts")) for name in MILESTONES}
     newest = F.struct(
         "ts",
         F.expr("type = 'update' AS is_update"),
@@ -72,34 +76,45 @@ def order_lifecycle(
     return orders.select("order_id", "newest.user_id", "newest.order_status", "newest.total_amount", *MILESTONES)
 
 
+def cancel_records(messages: DataFrame) -> DataFrame:
+    """Order lines, which have a `line_id`, and cancellations of whole orders, which have none."""
+    fields = ["id", "order_id", "order_status", *_CANCELLED_LINE_FIELDS, *_CANCELLATION_FIELDS]
+    changes = shop_changes(messages, ["order_detail", "order_info"], fields, old=["order_status"])
+    is_line, is_cancellation = is_insert("order_detail"), changed_to("order_info", "order_status", ORDER_CANCELLED)
+    return changes.dropna(subset=["id", "ts"]).where(is_line | is_cancellation).select(
+        F.when(is_line, F.col("id")).alias("line_id"),
+        F.when(is_line, F.col("order_id")).otherwise(F.col("id")).alias("order_id"),
+        "seq",
+        "ts",
+        F.col("old_order_status").alias("previous_status"),
+        *_CANCELLED_LINE_FIELDS,
+        *_CANCELLATION_FIELDS,
+    )
+
+
+def with_cancellations(records: DataFrame) -> DataFrame:
+    """Each line with its order's first cancellation; `cancel_ts` is null if there is none."""
+    lines = records.where("line_id IS NOT NULL").select("line_id", "seq", "order_id", *_CANCELLED_LINE_FIELDS)
+    cancellations = records.where("line_id IS NULL").drop("line_id", *_CANCELLED_LINE_FIELDS)
+    first_cancellations = earliest(cancellations, ["order_id"], "ts", "seq").drop("seq")
+    return lookup(latest(lines, ["line_id"], "seq"), first_cancellations, "order_id").select(
+        F.col("line_id").alias("id"),
+        "order_id",
+        *_CANCELLATION_FIELDS,
+        "sku_id",
+        quantity("sku_num").alias("sku_num"),
+        amount("split_total_amount").alias("split_total_amount"),
+        "previous_status",
+        F.col("ts").alias("cancel_ts"),
+    )
+
+
 def start_order_cancel_facts(job: Job) -> StreamingQuery:
     """Upsert the table `cancelled_lines`."""
 
     def step(batch: Batch, messages: DataFrame) -> None:
-        fields = ["id", "order_id", "user_id", "province_id", "order_status", "sku_id", "sku_num", "split_total_amount"]
-        changes = shop_changes(messages, ["order_detail", "order_info"], fields, ["order_status"])
-        is_line, is_cancellation = is_insert("order_detail"), changed_to("order_info", "order_status", ORDER_CANCELLED)
-        records = changes.dropna(subset=["id", "ts"]).where(is_line | is_cancellation).withColumns({
-            "line_id": F.when(is_line, F.col("id")),
-            "order_id": F.when(is_line, F.col("order_id")).otherwise(F.col("id")),
-        })
-        records = with_order_history(batch.state("records"), records.drop("arrived", "table", "type", "order_status"))
-
-        lines = records.where("line_id IS NOT NULL").select("id", "seq", "order_id", "sku_id", "sku_num", "split_total_amount")
-        cancellations = records.where("line_id IS NULL").select("order_id", "ts", "seq", "user_id", "province_id", "old_order_status")
-        first_cancellations = earliest(cancellations, ["order_id"], "ts", "seq").drop("seq")
-        facts = lookup(latest(lines, ["id"], "seq"), first_cancellations, "order_id").select(
-            "id",
-            "order_id",
-            "user_id",
-            "province_id",
-            "sku_id",
-            quantity("sku_num").alias("sku_num"),
-            amount("split_total_amount").alias("split_total_amount"),
-            F.col("old_order_status").alias("previous_status"),
-            F.col("ts").alias("cancel_ts"),
-        )
-        batch.table("cancelled_lines").upsert(facts, ["id"], live="cancel_ts IS NOT NULL")
+        records = with_order_history(batch.state("records"), cancel_records(messages))
+        batch.table("cancelled_lines").upsert(with_cancellations(records), ["id"], live="cancel_ts IS NOT NULL")
 
     return job.start("order_cancel_facts", step, job.input_stream(CHANGE_TOPIC))
 

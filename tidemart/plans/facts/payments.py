@@ -28,10 +28,10 @@ _LINE_FIELDS = (
 
 def successful_payments(messages: DataFrame, *fields: str) -> DataFrame:
     """Payments at the moment they succeed: order_id, seq, ts and `fields`."""
-    changes = shop_changes(
-        messages.where(may_mention("update")), ["payment_info"], ["order_id", "payment_status", *fields], ["payment_status"]
-    )
-    return changes.where(is_successful_payment()).select("order_id", "seq", "ts", *fields).dropna(subset=["order_id", "ts"])
+    updates = messages.where(may_mention("update"))
+    changes = shop_changes(updates, ["payment_info"], ["order_id", "payment_status", *fields], old=["payment_status"])
+    payments = changes.where(is_successful_payment()).dropna(subset=["order_id", "ts"])
+    return payments.select("order_id", "seq", "ts", *fields)
 
 
 def paid_lines(records: DataFrame, dictionary: DataFrame, seconds_before: int, seconds_after: int) -> DataFrame:

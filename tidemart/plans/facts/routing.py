@@ -44,7 +44,8 @@ def fact_routing(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, restart_dir: str | None = None
 ) -> DataFrame:
     """Send changes to the topics that their table and type are routed to; return each field written."""
-    records = catch_up(start_fact_routing, spark, input_dir, output_dir, restart_dir).topic(ROUTED_TOPICS, "topic string")
+    job = catch_up(start_fact_routing, spark, input_dir, output_dir, restart_dir)
+    records = job.topic(ROUTED_TOPICS, "topic string")
     fields = F.explode(fields_of("payload")).alias("field_name", "field_value")
     return records.select("seq", F.col("topic").alias("sink_table"), fields)
 

@@ -3,7 +3,8 @@ WITH firsts AS (
     FROM inserts WHERE link IS NOT NULL QUALIFY seq = min(seq) OVER (PARTITION BY tbl, link)
 ), joined AS (
     SELECT d.id, o.id AS order_id, o.data['user_id'] AS user_id, d.data['split_total_amount'] AS split_total_amount,
-        greatest(d.seq, o.seq) AS issued, a.seq AS activity_seq, a.data AS activity, c.seq AS coupon_seq, c.data AS coupon
+        greatest(d.seq, o.seq) AS issued, a.seq AS activity_seq, a.data AS activity, c.seq AS coupon_seq,
+        c.data AS coupon
     FROM firsts d
     JOIN firsts o ON o.tbl = 'order_info' AND o.link = d.data['order_id']
     LEFT JOIN firsts a ON a.tbl = 'order_detail_activity' AND a.link = d.id

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.operators.joins import lookup
+from tidemart.operators.keyed import stack
 from tidemart.sinks.table import save_table
 from tidemart.sources.logs import valid_logs
 from tidemart.sources.topics import LOG_TOPIC, read_messages
@@ -19,10 +20,15 @@ _FLAGGED = "is_new IN ('0', '1')"
 _FIRST_DAY = "IF(is_new = '1', dt, date_sub(dt, 1))"
 
 
-def remember_first_days(batch: Batch, logs: DataFrame) -> DataFrame:
-    """The first day `first_dt` of each device that carries a flag in this batch's valid logs."""
+def remember_first_days(batch: Batch, logs: DataFrame, known_devices: DataFrame | None = None) -> DataFrame:
+    """The first day `first_dt` of each device that carries a flag in this batch's valid logs.
+
+    A job that starts in the middle of the log can be given the devices from before, with `mid` and `first_dt`.
+    """
     first_days = batch.state("first_days")
     flags = logs.where(_FLAGGED).selectExpr("mid", "seq", f"{_FIRST_DAY} AS first_dt")
+    if known_devices is not None and batch.id == 0:
+        flags = stack(flags, known_devices.select("mid", "first_dt").dropna())
     return first_seen(first_days, flags, ["mid"]).unionByName(first_days.matching(flags, ["mid"])).drop("seq")
 
 

@@ -45,7 +45,8 @@ def _join_nearby(lines: DataFrame, partners: DataFrame, key: str, how: str) -> D
     partners = partners.withColumn("partner_block", blocks).drop("ts")
     partners = partners.withColumnsRenamed({key: "partner_key", "time": "partner_time"})
     bound = f"INTERVAL {MATCH_SECONDS} SECONDS"
-    close = f"{key} = partner_key AND block = partner_block AND partner_time >= time - {bound} AND partner_time <= time + {bound}"
+    close = f"""{key} = partner_key AND block = partner_block
+        AND partner_time >= time - {bound} AND partner_time <= time + {bound}"""
     joined = lines.withColumn("block", block(0)).join(partners, F.expr(close), how)
     return joined.drop("block", "partner_block", "partner_key", "partner_time")
 

@@ -43,7 +43,8 @@ def start_live_traffic_window(job: Job, delay_seconds: int = TRAFFIC_DELAY_SECON
     def step(batch: Batch, rows: DataFrame) -> None:
         rows = drained(batch, rows)
         counts = rows.where("first_today IS NULL")
-        visits = having(earliest(counts, ["dt", "mid"], "window_start", "seq"), rows.where("first_today"), ["dt", "mid"])
+        first_windows = earliest(counts, ["dt", "mid"], "window_start", "seq")
+        visits = having(first_windows, rows.where("first_today"), ["dt", "mid"])
         measures = stack(
             visits.selectExpr("window_start", *_KEYS, "1L AS uv_ct"),
             counts.select("window_start", *_KEYS, "sv_ct", "pv_ct", "dur_sum"),

@@ -31,5 +31,7 @@ def export_metric(metric: DataFrame, path: str) -> DataFrame:
 def metric_json_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export page views and time spent per 10-second window and channel to `channel_window_export`."""
     views = page_views(read_messages(spark, input_dir, LOG_TOPIC), "ch", "during_time")
-    counts = views.select(window_start(whole_seconds("ts")), "ch", F.expr("1L AS pv_ct"), F.expr("during_time AS dur_sum"))
+    counts = views.select(
+        window_start(whole_seconds("ts")), "ch", F.expr("1L AS pv_ct"), F.expr("during_time AS dur_sum")
+    )
     return export_metric(window_sums(counts, ["ch"]), f"{output_dir or scratch_folder(spark)}/channel_window_export")

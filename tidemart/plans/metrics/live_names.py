@@ -64,11 +64,11 @@ def start_sku_order_window_live_dims(job: Job) -> StreamingQuery:
 
         def describe(sums: DataFrame) -> DataFrame:
             rows = sums.withColumn("known_at", parse_date_time("edt"))
-            rows = _with_cells_as_of(batch, rows, skus, changes.where("table = 'sku_info'"), "sku_id", ["sku_name", "tm_id"])
-            rows = _with_cells_as_of(batch, rows, brands, changes.where("table = 'base_trademark'"), "tm_id", ["tm_name"])
-            return rows.selectExpr(
-                *WINDOW_COLUMNS, "sku_id", "sku_name", "tm_id AS trademark_id", "tm_name AS trademark_name", "order_amount"
-            )
+            sku_changes, brand_changes = changes.where("table = 'sku_info'"), changes.where("table = 'base_trademark'")
+            rows = _with_cells_as_of(batch, rows, skus, sku_changes, "sku_id", ["sku_name", "tm_id"])
+            rows = _with_cells_as_of(batch, rows, brands, brand_changes, "tm_id", ["tm_name"])
+            names = ["sku_name", "tm_id AS trademark_id", "tm_name AS trademark_name"]
+            return rows.selectExpr(*WINDOW_COLUMNS, "sku_id", *names, "order_amount")
 
         add_to_windows(batch, _TABLE, stack(amounts, reopened), ["sku_id"], finish=describe)
 

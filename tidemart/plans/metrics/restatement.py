@@ -28,9 +28,10 @@ def load_views(messages: DataFrame, output_dir: str) -> None:
     loading a day again, also after a crash, changes nothing.
     """
     spark = messages.sparkSession
-    visitors, loads, days = (
-        Table(spark, f"{output_dir}/{name}", split_by="dt") for name in ("daily_visitors", "traffic_loads", "daily_traffic")
-    )
+    visitors = Table(spark, f"{output_dir}/daily_visitors", split_by="dt")
+    loads = Table(spark, f"{output_dir}/traffic_loads", split_by="dt")
+    days = Table(spark, f"{output_dir}/daily_traffic", split_by="dt")
+
     views = page_views(messages, "arrived").withColumn("load_dt", shop_day(F.unix_seconds("arrived")))
     visits = materialize(views.groupBy(*_LOAD_KEY, "mid").agg(F.count("*").alias("added_pv_ct")))
 

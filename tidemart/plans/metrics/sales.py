@@ -9,6 +9,7 @@ from tidemart.functions.numbers import MONEY, amount_or_zero
 from tidemart.operators.joins import lookup
 from tidemart.operators.keyed import latest, stack, sum_by
 from tidemart.operators.windows import WINDOW_COLUMNS, window_start
+from tidemart.plans.dimensions.catalog import DIMENSIONS
 from tidemart.plans.dimensions.products import wide_skus
 from tidemart.plans.facts.corrections import AMOUNTS, differences, priced_versions
 from tidemart.sources.dimensions import dimension, read_base_cells, read_store_cells
@@ -23,12 +24,23 @@ _SKU_COLUMNS = (
 )
 
 
-def start_sku_order_window(job: Job, upstream: str | None = None) -> StreamingQuery:
-    """Keep the table `sku_order_window`, from the order feed or from an `upstream` topic of order lines."""
+def _dimension_cells(job: Job, synced: bool) -> tuple[DataFrame, DataFrame]:
+    """The growing and the small dimensions: as `dim_sync` keeps them in the output, or as the input has them."""
+    if synced:
+        cells = job.table(DIMENSIONS).withColumn("dim_table", F.col("dimension"))
+        return cells, cells
+    return read_store_cells(job.spark, job.input_dir), read_base_cells(job.spark, job.input_dir)
+
+
+def start_sku_order_window(job: Job, upstream: str | None = None, synced: bool = False) -> StreamingQuery:
+    """Keep the table `sku_order_window`, from the order feed or from an `upstream` topic of order lines.
+
+    Names are looked up anew for each batch; with `synced`, in the dimensions that `dim_sync` keeps current.
+    """
 
     def step(batch: Batch, messages: DataFrame) -> None:
         deltas = differences(batch, priced_versions(batch, messages, "sku_id"), AMOUNTS)
-        skus = wide_skus(read_store_cells(batch.spark, job.input_dir), read_base_cells(batch.spark, job.input_dir))
+        skus = wide_skus(*_dimension_cells(job, synced))
 
         def describe(sums: DataFrame) -> DataFrame:
             return lookup(sums, skus, "sku_id").select(*WINDOW_COLUMNS, *_SKU_COLUMNS, *AMOUNTS)
@@ -46,8 +58,8 @@ def sku_order_window(
     return catch_up(start_sku_order_window, spark, input_dir, output_dir, restart_dir).table("sku_order_window")
 
 
-def start_province_order_window(job: Job, upstream: str | None = None) -> StreamingQuery:
-    """Keep the table `province_order_window`, from the order feed or from an `upstream` topic of order lines."""
+def start_province_order_window(job: Job, upstream: str | None = None, synced: bool = False) -> StreamingQuery:
+    """Keep the table `province_order_window`; `upstream` and `synced` are as for the SKU metric."""
 
     def step(batch: Batch, messages: DataFrame) -> None:
         versions = priced_versions(batch, messages, "order_id", "province_id").select("*", window_start("ts"))
@@ -55,7 +67,7 @@ def start_province_order_window(job: Job, upstream: str | None = None) -> Stream
         key = ["dt", "window_start", "province_id", "order_id"]
         mentions = versions.withColumn("dt", shop_day("ts")).select(*key, "seq")
         orders = first_seen(batch.state("orders", split_by="dt"), mentions, key)
-        base = read_base_cells(batch.spark, job.input_dir)
+        _, base = _dimension_cells(job, synced)
         provinces = dimension(base, "dim_base_province", "province_id", province_name="name")
 
         def describe(sums: DataFrame) -> DataFrame:

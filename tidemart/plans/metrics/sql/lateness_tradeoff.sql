@@ -7,5 +7,6 @@ WITH records AS (
         max(ts) OVER (PARTITION BY topic ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS stream_time
     FROM records WHERE ts IS NOT NULL
 )
-SELECT topic, delay_seconds, count(*) AS record_ct, count(*) FILTER (stream_time >= window_end + delay_seconds * 1000) AS late_ct
+SELECT topic, delay_seconds, count(*) AS record_ct,
+    count(*) FILTER (stream_time >= window_end + delay_seconds * 1000) AS late_ct
 FROM (SELECT *, unnest([0, 3, 5, 60, 900, 3600, 86400]) AS delay_seconds FROM timed) GROUP BY ALL

@@ -1,6 +1,8 @@
 WITH counts AS (
-    SELECT time_bucket(INTERVAL 10 MINUTE, window_time) - to_minutes(shift) AS hour_start, item AS sku_id, count(*) AS view_ct
-    FROM (SELECT *, unnest(range(0, 60, 10)) AS shift FROM page_views WHERE page_id = 'good_detail' AND item IS NOT NULL)
+    SELECT time_bucket(INTERVAL 10 MINUTE, window_time) - to_minutes(shift) AS hour_start, item AS sku_id,
+        count(*) AS view_ct
+    FROM (SELECT *, unnest(range(0, 60, 10)) AS shift FROM page_views
+        WHERE page_id = 'good_detail' AND item IS NOT NULL)
     GROUP BY ALL
 )
 SELECT hour_start::VARCHAR AS stt, (hour_start + INTERVAL 1 HOUR)::VARCHAR AS edt,

@@ -48,7 +48,8 @@ def start_register_window(job: Job) -> StreamingQuery:
     def step(batch: Batch, messages: DataFrame) -> None:
         users = batch.screen(parse_change_fields(messages, ["id", "create_time"]), is_insert("user_info"))
         registered = users.select("id", parse_date_time("create_time").alias("created")).dropna()
-        add_to_windows(batch, "register_window", registered.select(window_start("created"), F.expr("1L AS register_ct")))
+        counts = registered.select(window_start("created"), F.expr("1L AS register_ct"))
+        add_to_windows(batch, "register_window", counts)
 
     return job.start("register_window", step, job.input_stream(CHANGE_TOPIC))
 
@@ -66,7 +67,8 @@ def start_cart_user_window(job: Job) -> StreamingQuery:
     def step(batch: Batch, messages: DataFrame) -> None:
         parsed = parse_change_fields(messages, ["user_id", "sku_num"], old=["sku_num"])
         adds = batch.screen(parsed, F.expr(IN_SHOP) & is_cart_add()).select("user_id", "seq", "ts").dropna()
-        users = first_seen(batch.state("users", split_by="dt"), adds.withColumn("dt", shop_day("ts")), ["dt", "user_id"])
+        adds = adds.withColumn("dt", shop_day("ts"))
+        users = first_seen(batch.state("users", split_by="dt"), adds, ["dt", "user_id"])
         add_to_windows(batch, "cart_user_window", users.select(window_start("ts"), F.expr("1L AS cart_add_uu_ct")))
 
     return job.start("cart_user_window", step, job.input_stream(CHANGE_TOPIC))

@@ -28,7 +28,8 @@ def demand_at(days: DataFrame, now: int) -> DataFrame:
     """For each SKU sold before the midnight `now`: what is known by then, and the `actual_units` after it."""
     age = now - day_start("dt")
     in_history = age.between(1, HISTORY_WEEKS * WEEK)
-    trading_days, usual_size = days.where(in_history).selectExpr("count(DISTINCT dt)", "sum(units) / sum(lines)").first()
+    history = days.where(in_history)
+    trading_days, usual_size = history.selectExpr("count(DISTINCT dt)", "sum(units) / sum(lines)").first()
 
     lines, units = (total(F.when(in_history, F.col(name))) for name in ("lines", "units"))
     skus = days.groupBy("sku_id").agg(
@@ -60,13 +61,17 @@ def sku_demand_forecast(
     now = midnight(cutoff)
     lines = inserted_rows(read_messages(spark, input_dir, CHANGE_TOPIC), "order_detail", "sku_id", "sku_num")
     sold = lines.where("sku_id IS NOT NULL").select(
-        "sku_id", shop_day("ts").alias("dt"), F.expr("1L AS lines"), F.greatest(quantity("sku_num"), F.lit(0)).alias("units")
+        "sku_id",
+        shop_day("ts").alias("dt"),
+        F.expr("1L AS lines"),
+        F.greatest(quantity("sku_num"), F.lit(0)).alias("units"),
     )
     days = materialize(sum_by(sold, ["sku_id", "dt"]))
 
     trial_errors = demand_at(days, now - WEEK).agg(*[_error(_forecast(option)) for option in LINE_DISCOUNTS]).first()
     _, discount = min(zip(trial_errors, LINE_DISCOUNTS))
-    skus = demand_at(days, now).select("sku_id", "last_week_units", "actual_units", _forecast(discount).alias("forecast_units"))
+    forecast = _forecast(discount).alias("forecast_units")
+    skus = demand_at(days, now).select("sku_id", "last_week_units", "actual_units", forecast)
     errors = skus.agg(
         _error(F.col("forecast_units")).alias("error"),
         _error(F.col("last_week_units")).alias("last_week_error"),

@@ -70,7 +70,8 @@ def purchase_propensity(
     activity = daily_activity(*[read_messages(spark, input_dir, topic) for topic in (LOG_TOPIC, CHANGE_TOPIC)])
     users = materialize(examples(activity, [now - WEEK, now]))
     # One blank example of each outcome is the prior: the fit exists even before anybody has ordered.
-    prior = spark.range(2, numPartitions=1).selectExpr(f"array_repeat(0D, {len(SIGNALS)}) AS features", "id = 1 AS ordered")
+    blank = f"array_repeat(0D, {len(SIGNALS)}) AS features"
+    prior = spark.range(2, numPartitions=1).selectExpr(blank, "id = 1 AS ordered")
     training = stack(users.where(F.col("moment") < now), prior)
     training = training.select(array_to_vector("features").alias("features"), F.expr("double(ordered) AS label"))
     model = LogisticRegression(regParam=0.1, maxIter=25, tol=1e-4).fit(training)

@@ -56,7 +56,9 @@ def comment_rating_model(
     is_training = is_rated & (F.col("ts") < midnight(cutoff))
 
     model = train_rating_model(comments.where(is_training))
-    predictions = materialize(predict_ratings(model, comments.where(~is_training)).select("id", "appraise", "predicted"))
-    held_out = predictions.where(is_rated).selectExpr("count(*) AS comments", "avg(int(predicted = appraise)) AS accuracy")
-    publish_model(spark, output_dir, "comment_rating_model", held_out.first().asDict(), model)
+    predictions = predict_ratings(model, comments.where(~is_training))
+    predictions = materialize(predictions.select("id", "appraise", "predicted"))
+    held_out = predictions.where(is_rated)
+    report = held_out.selectExpr("count(*) AS comments", "avg(int(predicted = appraise)) AS accuracy").first()
+    publish_model(spark, output_dir, "comment_rating_model", report.asDict(), model)
     return predictions

@@ -28,7 +28,8 @@ _PAIR = ("user_id", "sku_id")
 def related_skus(seen: DataFrame) -> DataFrame:
     """Each SKU's nearest neighbours `related_id`, with their `share` of the products discovered around it."""
     trail = with_running(seen.withColumn("step", F.lit(1)), ["user_id"], ["ts", "sku_id"], SUM, ["step"], HOUR * 1000)
-    later = trail.selectExpr("user_id", "sku_id AS later_id", f"explode(sequence(step - {CONTEXT_SIZE}, step - 1)) AS step")
+    steps_before = f"explode(sequence(step - {CONTEXT_SIZE}, step - 1)) AS step"
+    later = trail.selectExpr("user_id", "sku_id AS later_id", steps_before)
     links = join_on(trail, later, ["user_id", "step"]).selectExpr(
         "stack(2, sku_id, later_id, later_id, sku_id) AS (sku_id, related_id)", "1L AS weight"
     )
@@ -40,8 +41,9 @@ def related_skus(seen: DataFrame) -> DataFrame:
 
 def popular_unseen(seen: DataFrame, popularity: DataFrame) -> DataFrame:
     """Each user's most popular unseen SKUs. They lie within as many further places as the user has seen SKUs."""
-    past_seen = seen.groupBy("user_id").count().selectExpr("user_id", f"explode(sequence(1L, count + {SUGGESTIONS})) AS position")
-    unseen = lacking(lookup(past_seen, popularity, "position", "inner"), seen, _PAIR)
+    users = seen.groupBy("user_id").count()
+    places = users.selectExpr("user_id", f"explode(sequence(1L, count + {SUGGESTIONS})) AS position")
+    unseen = lacking(lookup(places, popularity, "position", "inner"), seen, _PAIR)
     return top(unseen, ["user_id"], SUGGESTIONS, "position").select(*_PAIR)
 
 

@@ -19,7 +19,9 @@ def buyer_profiles(messages: DataFrame) -> DataFrame:
     """Each buyer's orders, money spent, and whole days from their last order to the shop's last."""
     orders = inserted_rows(messages, "order_info", "user_id", "total_amount")
     spent = money_total(F.greatest(amount("total_amount"), F.lit(0)))
-    buyers = orders.groupBy("user_id").agg(F.max("ts").alias("ts"), F.count("*").alias("order_ct"), spent.alias("order_amount"))
+    buyers = orders.groupBy("user_id").agg(
+        F.max("ts").alias("ts"), F.count("*").alias("order_ct"), spent.alias("order_amount")
+    )
     buyers = materialize(buyers)
     recency = F.floor((buyers.agg(F.max("ts")).scalar() - F.col("ts").cast("double")) / DAY).alias("recency_days")
     return buyers.where("user_id IS NOT NULL").select("user_id", recency, "order_ct", "order_amount")
@@ -28,7 +30,8 @@ def buyer_profiles(messages: DataFrame) -> DataFrame:
 def _with_scaled_features(buyers: DataFrame) -> DataFrame:
     moments = buyers.selectExpr(*[f"struct(avg({feature}), stddev_pop({feature}))" for feature in _FEATURES]).first()
     scaled = [
-        (F.expr(feature) - mean) / spread if spread else F.lit(0.0) for feature, (mean, spread) in zip(_FEATURES, moments)
+        (F.expr(feature) - mean) / spread if spread else F.lit(0.0)
+        for feature, (mean, spread) in zip(_FEATURES, moments)
     ]
     return buyers.withColumn("scaled", F.array(*scaled))
 

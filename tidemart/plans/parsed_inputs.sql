@@ -1,7 +1,8 @@
 -- The input tables, parsed. A `body` is null unless the payload is one JSON object.
 WITH RECURSIVE
 log_bodies AS MATERIALIZED (
-    SELECT *, CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload::JSON END END AS body
+    SELECT *,
+        CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload::JSON END END AS body
     FROM topic_log
 ),
 logs AS MATERIALIZED (
@@ -51,11 +52,13 @@ search_keywords AS (
     FROM searches JOIN phrase_words USING (item)
 ),
 change_bodies AS MATERIALIZED (
-    SELECT *, CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload::JSON END END AS body
+    SELECT *,
+        CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload::JSON END END AS body
     FROM topic_db
 ),
 changes AS MATERIALIZED (
-    SELECT seq, arrived, payload, body, body ->> '$.database' AS db, body ->> '$.table' AS tbl, body ->> '$.type' AS kind,
+    SELECT seq, arrived, payload, body, body ->> '$.database' AS db, body ->> '$.table' AS tbl,
+        body ->> '$.type' AS kind,
         CASE WHEN json_type(body, '$.ts') LIKE '%BIGINT' THEN TRY_CAST(body ->> '$.ts' AS BIGINT) END AS ts,
         epoch_ms((ts + 28800) * 1000)::DATE AS dt,
         CASE WHEN json_type(body, '$.data') = 'OBJECT' THEN (body -> '$.data')::MAP(VARCHAR, VARCHAR) END AS data,
@@ -73,24 +76,29 @@ shop AS (
 ),
 row_changes AS (
     SELECT * FROM shop
-    WHERE tbl IS NOT NULL AND ts IS NOT NULL AND id IS NOT NULL AND kind IN ('insert', 'update', 'delete', 'bootstrap-insert')
+    WHERE tbl IS NOT NULL AND ts IS NOT NULL AND id IS NOT NULL
+        AND kind IN ('insert', 'update', 'delete', 'bootstrap-insert')
 ),
 inserts AS (SELECT * FROM shop WHERE kind = 'insert'),
 last_inserts AS (
     SELECT * FROM inserts WHERE id IS NOT NULL AND ts IS NOT NULL QUALIFY seq = max(seq) OVER (PARTITION BY tbl, id)
 ),
-order_lines AS (SELECT *, data['order_id'] AS order_id, data['sku_id'] AS sku_id FROM last_inserts WHERE tbl = 'order_detail'),
+order_lines AS (
+    SELECT *, data['order_id'] AS order_id, data['sku_id'] AS sku_id FROM last_inserts WHERE tbl = 'order_detail'
+),
 placed_orders AS (SELECT *, data['user_id'] AS user_id FROM last_inserts WHERE tbl = 'order_info'),
 payments AS (
     SELECT *, data['order_id'] AS order_id FROM shop
-    WHERE tbl = 'payment_info' AND kind = 'update' AND former['payment_status'] IS NOT NULL AND data['payment_status'] = '1602'
+    WHERE tbl = 'payment_info' AND kind = 'update' AND former['payment_status'] IS NOT NULL
+        AND data['payment_status'] = '1602'
 ),
 cart_adds AS (
     SELECT *, whole['sku_num'] - TRY_CAST(regexp_extract(former['sku_num'], '^-?\d+$') AS BIGINT) AS raised_by
     FROM shop WHERE tbl = 'cart_info' AND (kind = 'insert' OR (kind = 'update' AND raised_by > 0))
 ),
 feed_bodies AS MATERIALIZED (
-    SELECT *, CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload::JSON END END AS body
+    SELECT *,
+        CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload::JSON END END AS body
     FROM order_feed
 ),
 feed AS MATERIALIZED (
@@ -102,7 +110,8 @@ feed AS MATERIALIZED (
     FROM feed_bodies
 ),
 line_versions AS (
-    SELECT seq, arrived, id, ts, data['sku_id'] AS sku_id, data['order_id'] AS order_id, data['province_id'] AS province_id,
+    SELECT seq, arrived, id, ts, data['sku_id'] AS sku_id, data['order_id'] AS order_id,
+        data['province_id'] AS province_id,
         coalesce(money['order_price'] * units, 0) AS original, coalesce(money['split_activity_amount'], 0) AS activity,
         coalesce(money['split_coupon_amount'], 0) AS coupon, coalesce(money['split_total_amount'], 0) AS paid,
         floor(ts / 10)::BIGINT * 10 AS window_start, epoch_ms((window_start + 28800) * 1000) AS window_time,
@@ -134,13 +143,46 @@ skus AS (
 ),
 -- Stored rules, as snapshots from before all time, and the changes to them.
 rule_events AS (
-    SELECT 'table_process_dim' AS config_table, 'r' AS op, '-infinity'::TIMESTAMPTZ AS arrived, 0 AS seq, * FROM table_process_dim
+    SELECT 'table_process_dim' AS config_table, 'r' AS op, '-infinity'::TIMESTAMPTZ AS arrived, 0 AS seq, *
+    FROM table_process_dim
     UNION ALL BY NAME
-    SELECT 'table_process_dwd' AS config_table, 'r' AS op, '-infinity'::TIMESTAMPTZ AS arrived, 0 AS seq, * FROM table_process_dwd
+    SELECT 'table_process_dwd' AS config_table, 'r' AS op, '-infinity'::TIMESTAMPTZ AS arrived, 0 AS seq, *
+    FROM table_process_dwd
     UNION ALL BY NAME
-    SELECT config_table, op, arrived, seq, unnest(CASE WHEN op = 'd' THEN row_before ELSE row_after END) FROM config_feed
+    SELECT config_table, op, arrived, seq, unnest(CASE WHEN op = 'd' THEN row_before ELSE row_after END)
+    FROM config_feed
 ),
 dimension_events AS (SELECT * FROM rule_events WHERE config_table = 'table_process_dim' AND source_table IS NOT NULL),
 fact_events AS (
-    SELECT * FROM rule_events WHERE config_table = 'table_process_dwd' AND source_table IS NOT NULL AND source_type IS NOT NULL
+    SELECT * FROM rule_events
+    WHERE config_table = 'table_process_dwd' AND source_table IS NOT NULL AND source_type IS NOT NULL
+),
+-- The dimensions after all changes and rule changes.
+synced_cells AS (
+    WITH ruled AS (
+        SELECT c.seq, c.arrived, c.kind, c.data, r.op, r.sink_table, r.sink_row_key,
+            string_split(r.sink_columns, ',') AS kept
+        FROM shop c JOIN dimension_events r ON r.source_table = c.tbl AND r.arrived <= c.arrived
+        WHERE coalesce(c.kind, '') NOT IN ('bootstrap-start', 'bootstrap-complete')
+        QUALIFY row_number() OVER (PARTITION BY c.seq ORDER BY r.arrived DESC, r.seq DESC) = 1
+    ), applied AS (
+        SELECT *, data[sink_row_key] AS row_key FROM ruled
+        WHERE op <> 'd' AND sink_table IS NOT NULL AND list_contains(kept, sink_row_key) AND row_key IS NOT NULL
+    ), writes AS (
+        SELECT sink_table AS dim_table, row_key, cell_name, data[cell_name] AS cell_value, arrived, seq
+        FROM (SELECT *, unnest(kept) AS cell_name FROM applied WHERE kind IS DISTINCT FROM 'delete')
+        WHERE cell_value IS NOT NULL
+        UNION ALL SELECT dim_table, row_key, cell_name, cell_value, '-infinity'::TIMESTAMPTZ, 0 FROM dim_base
+        UNION ALL SELECT dim_table, row_key, cell_name, cell_value, '-infinity'::TIMESTAMPTZ, 1 FROM dim_store
+    )
+    SELECT dim_table, row_key, cell_name, cell_value FROM writes w
+    WHERE NOT EXISTS (
+        SELECT 1 FROM dimension_events r
+        WHERE r.sink_table = w.dim_table AND r.op NOT IN ('r', 'c') AND r.arrived > w.arrived
+    ) AND NOT EXISTS (
+        SELECT 1 FROM applied d
+        WHERE d.kind = 'delete' AND d.sink_table = w.dim_table AND d.row_key = w.row_key
+            AND (d.arrived, d.seq) > (w.arrived, w.seq)
+    )
+    QUALIFY row_number() OVER (PARTITION BY dim_table, row_key, cell_name ORDER BY arrived DESC, seq DESC) = 1
 )

@@ -18,7 +18,13 @@ def column_change_log(spark: SparkSession, input_dir: str) -> DataFrame:
     messages = read_messages(spark, input_dir, CHANGE_TOPIC).where(may_mention("update"))
     updates = parse_changes(messages).where(f"{IN_SHOP} AND type = 'update'")
     fields = updates.selectExpr("*", "explode(old) AS (field_name, old_value)").selectExpr(
-        "seq", "field_name", "table AS source_table", "data['id'] AS id", "ts", "old_value", "data[field_name] AS new_value"
+        "seq",
+        "field_name",
+        "table AS source_table",
+        "data['id'] AS id",
+        "ts",
+        "old_value",
+        "data[field_name] AS new_value",
     )
     order = compare_decimals(F.col("new_value"), F.col("old_value"))
     return fields.withColumn("direction", F.get(F.lit(["down", "same", "up"]), order + 1))

@@ -1,6 +1,6 @@
 """Orders whose records do not fit together."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.functions.clock import HOUR
@@ -22,9 +22,9 @@ END"""
 
 def order_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     """The orders whose total disagrees with their lines or payments, each with its first problem."""
-    payment = "payment_info"
+    messages = read_messages(spark, input_dir, CHANGE_TOPIC)
     fields = ["id", "order_id", "total_amount", "split_total_amount", "payment_status"]
-    changes = shop_changes(read_messages(spark, input_dir, CHANGE_TOPIC), [ORDER, DETAIL, payment], fields, ["payment_status"])
+    changes = shop_changes(messages, [ORDER, DETAIL, "payment_info"], fields, old=["payment_status"])
     changes = changes.dropna(subset=["id", "ts"]).where(is_insert(ORDER) | is_insert(DETAIL) | is_successful_payment())
     records = changes.select(
         "table",
@@ -34,14 +34,18 @@ def order_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
         amount(F.expr(f"IF(table = '{DETAIL}', split_total_amount, total_amount)")).alias("amount"),
     )
 
-    measures = []
-    for table, count, money in [(ORDER, "order_ct", "total_amount"), (DETAIL, "line_ct", "line_amount"), (payment, "payment_ct", "paid_amount")]:
+    def tally(table: str, count: str, money: str) -> list[Column]:
         of_table = F.col("table") == table
-        measures += [F.count_if(of_table).alias(count), money_total(F.when(of_table, F.col("amount"))).alias(money)]
-    orders = latest(records, ["table", "id"], "seq").groupBy("order_id").agg(*measures).where("order_ct > 0")
+        return [F.count_if(of_table).alias(count), money_total(F.when(of_table, F.col("amount"))).alias(money)]
+
+    orders = latest(records, ["table", "id"], "seq").groupBy("order_id").agg(
+        *tally(ORDER, "order_ct", "total_amount"),
+        *tally(DETAIL, "line_ct", "line_amount"),
+        *tally("payment_info", "payment_ct", "paid_amount"),
+    )
     return orders.selectExpr(
         "order_id", f"{_PROBLEM} AS problem", "total_amount", "line_ct", "line_amount", "payment_ct", "paid_amount"
-    ).where("problem IS NOT NULL")
+    ).where("order_ct > 0 AND problem IS NOT NULL")
 
 
 def _both_ways(rows: DataFrame) -> DataFrame:
@@ -66,7 +70,9 @@ def order_join_misses(spark: SparkSession, input_dir: str, match_seconds: int =
     partners = records.where(F.col("table") != DETAIL).selectExpr(
         "table AS partner_table", "coalesce(line_id, order_id) AS link", "ts"
     )
-    nearest = as_of_join(_both_ways(lines), _both_ways(partners).selectExpr("search", "ts", "ts AS partner_ts"), "search", "ts", HOUR)
-    gaps = nearest.groupBy("id", "partner_table", "order_id").agg(F.min(F.try_subtract("ts", "partner_ts")).alias("gap_seconds"))
+    partners = _both_ways(partners).selectExpr("search", "ts", "ts AS partner_ts")
+    nearest = as_of_join(_both_ways(lines), partners, "search", "ts", span=HOUR)
+    gap = F.min(F.try_subtract("ts", "partner_ts"))
+    gaps = nearest.groupBy("id", "partner_table", "order_id").agg(gap.alias("gap_seconds"))
     orphaned = F.col("gap_seconds").isNull() & (F.col("partner_table") == ORDER)
     return gaps.where((F.col("gap_seconds") > match_seconds) | orphaned)

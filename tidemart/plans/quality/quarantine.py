@@ -64,7 +64,8 @@ def change_quarantine(spark: SparkSession, input_dir: str, output_dir: str | Non
         .otherwise("accepted")
     )
     kept = F.when(F.col("verdict").isin(*FAULTY_VERDICTS), F.struct(*MESSAGE_COLUMNS))
-    judged = materialize(changes.withColumn("verdict", verdict).select("verdict", "table", "seq", kept.alias("message")))
+    judged = changes.withColumn("verdict", verdict).select("verdict", "table", "seq", kept.alias("message"))
+    judged = materialize(judged)
 
     faulty = judged.where("message IS NOT NULL").select("message.*", "verdict")
     save_table(faulty, output_dir, "change_quarantine", split_by="verdict")

@@ -45,7 +45,8 @@ def basket_rules(spark: SparkSession, input_dir: str) -> DataFrame:
     support = contents.groupBy("item").count()
     basket_ct = contents.agg(F.count_distinct("basket")).scalar()
 
-    rules = recurring_pairs(contents).selectExpr("stack(2, item, other, other, item) AS (sku_id, with_sku_id)", "pair_ct")
+    both_ways = "stack(2, item, other, other, item) AS (sku_id, with_sku_id)"
+    rules = recurring_pairs(contents).selectExpr(both_ways, "pair_ct")
     rules = lookup(rules, support.toDF("sku_id", "own_ct"), "sku_id")
     rules = lookup(rules, support.toDF("with_sku_id", "other_ct"), "with_sku_id")
     confidence = share("pair_ct", "own_ct")

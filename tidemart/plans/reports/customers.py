@@ -49,7 +49,7 @@ def conversion_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def registration_retention(spark: SparkSession, input_dir: str, days: int = 7) -> DataFrame:
     """Of each day's new users, how many log in on each of the following seven days."""
-    changes = shop_changes(read_messages(spark, input_dir, CHANGE_TOPIC).where(may_mention("insert")), ["user_info"], ["id"])
+    changes = shop_changes(read_messages(spark, input_dir, CHANGE_TOPIC), ["user_info"], ["id"])
     registrations = changes.where("type = 'insert'").dropna(subset=["id", "ts"])
     cohorts = registrations.groupBy(F.col("id").alias("uid")).agg(shop_day(F.min("ts")).alias("cohort_dt"))
     logins = page_views(_signed_in_logs(spark, input_dir), "uid", "last_page_id").where(IS_LOGIN)
@@ -67,13 +67,20 @@ def search_order_attribution(spark: SparkSession, input_dir: str, lookback_secon
     """Each order with its buyer's last search in the 24 hours before it, if there was one."""
     orders = inserted_rows(read_messages(spark, input_dir, CHANGE_TOPIC), "order_info", "user_id", "total_amount")
     typed = searches(_signed_in_logs(spark, input_dir), "uid", "ch").select(
-        F.col("uid").alias("user_id"), whole_seconds("ts").alias("ts"), F.struct("ts", "seq", "phrase", "ch").alias("search")
+        F.col("uid").alias("user_id"),
+        whole_seconds("ts").alias("ts"),
+        F.struct("ts", "seq", "phrase", "ch").alias("search"),
     )
     recent = whole_seconds("search.ts") + lookback_seconds >= F.col("ts")
-    credited = as_of_join(orders.drop("seq"), typed, "user_id", "ts", HOUR).withColumns({
-        "search": F.when(recent, F.col("search")), "total_amount": amount("total_amount")
-    })
-    return credited.selectExpr("id AS order_id", "user_id", "total_amount", "search.phrase", "search.ch", "search.ts AS search_ts")
+    credited = as_of_join(orders.drop("seq"), typed, "user_id", "ts", span=HOUR)
+    return credited.withColumn("search", F.when(recent, F.col("search"))).select(
+        F.col("id").alias("order_id"),
+        "user_id",
+        amount("total_amount").alias("total_amount"),
+        "search.phrase",
+        "search.ch",
+        F.col("search.ts").alias("search_ts"),
+    )
 
 
 def user_activity_summary(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -83,8 +90,12 @@ def user_activity_summary(spark: SparkSession, input_dir: str) -> DataFrame:
 
     # Consecutive days stay the same distance ahead of their place in the user's list of days.
     streak = F.date_sub("dt", F.row_number().over(Window.partitionBy("user_id").orderBy("dt")))
-    streaks = sum_by(counts.drop("ch"), ["user_id", "dt"]).withColumn("streak", streak).groupBy("user_id", "streak").agg(
-        F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"), F.count("*").alias("days"), F.sum("pv_ct").alias("pv_ct")
+    days = sum_by(counts.drop("ch"), ["user_id", "dt"]).withColumn("streak", streak)
+    streaks = days.groupBy("user_id", "streak").agg(
+        F.min("dt").alias("first_dt"),
+        F.max("dt").alias("last_dt"),
+        F.count("*").alias("days"),
+        F.sum("pv_ct").alias("pv_ct"),
     )
     channels = counts.groupBy("user_id", "ch").agg(F.sum("pv_ct").alias("channel_ct"))
     orders = inserted_rows(read_messages(spark, input_dir, CHANGE_TOPIC), "order_info", "user_id", "total_amount")

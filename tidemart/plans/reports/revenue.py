@@ -43,7 +43,8 @@ def top_skus_per_category(spark: SparkSession, input_dir: str, size: int = 3) ->
     group = ["dt", "category1_id"]
     totals = sales.groupBy(*group).agg(F.sum("order_amount").alias("group_amount"))
     leaders = join_on(top(sales, group, size, F.desc("order_amount"), "sku_id"), totals, group)
-    return leaders.select(*group, "rank_no", "sku_id", "order_amount", share("order_amount", "group_amount").alias("amount_share"))
+    amount_share = share("order_amount", "group_amount").alias("amount_share")
+    return leaders.select(*group, "rank_no", "sku_id", "order_amount", amount_share)
 
 
 def brand_repurchase(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH grants AS (
-    SELECT replace(tbl, 'order_detail_', '') AS promo_kind, data[promo_kind || '_id'] AS promo_id, data['order_detail_id'] AS line_id
+    SELECT replace(tbl, 'order_detail_', '') AS promo_kind, data[promo_kind || '_id'] AS promo_id,
+        data['order_detail_id'] AS line_id
     FROM inserts WHERE tbl IN ('order_detail_activity', 'order_detail_coupon')
     QUALIFY seq = max(seq) OVER (PARTITION BY tbl, line_id)
 )

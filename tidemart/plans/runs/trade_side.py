@@ -10,6 +10,7 @@ from tidemart.functions.clock import shop_day
 from tidemart.functions.numbers import amount, money_total
 from tidemart.operators.keyed import latest, stack, sum_by
 from tidemart.operators.time_joins import interval_join
+from tidemart.plans.dimensions.sync import start_dim_sync
 from tidemart.plans.facts.interactions import start_cart_add_facts, stored_cart_adds
 from tidemart.plans.facts.order_lines import ORDER_LINE_TABLE, ORDER_LINE_TOPIC, start_order_detail_facts
 from tidemart.plans.facts.payments import CLOCK_SKEW_SECONDS, PAYMENT_SECONDS, successful_payments
@@ -70,12 +71,15 @@ def trade_warehouse_run(
 def shop_sales_run(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, restart_dir: str | None = None
 ) -> DataFrame:
-    """Feed the shop's own order lines to the SKU and province metrics, and return the SKU windows.
+    """Run all three layers from the change stream: dimensions and order lines, then SKU and province sales.
 
-    The metrics keep their table names, so this run needs another output location than the marketplace's.
+    Returns the SKU windows, named from the dimensions as they are now. A line that is revised between
+    two runs stays in its window, and the difference goes to the window of the revision. The metrics keep
+    their table names, so this run needs another output location than the marketplace's.
     """
     metrics = [
-        partial(start, upstream=ORDER_LINE_TOPIC) for start in (start_sku_order_window, start_province_order_window)
+        partial(start, upstream=ORDER_LINE_TOPIC, synced=True)
+        for start in (start_sku_order_window, start_province_order_window)
     ]
-    job = catch_up_layers([[_start_published_order_lines], metrics], spark, input_dir, output_dir, restart_dir)
-    return job.table("sku_order_window")
+    layers = [[start_dim_sync, _start_published_order_lines], metrics]
+    return catch_up_layers(layers, spark, input_dir, output_dir, restart_dir).table("sku_order_window")

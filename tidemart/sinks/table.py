@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from posixpath import dirname
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from tidemart.sinks.files import Folder
 # A partition whose files come from more writes than this is rewritten into fewer, larger files.
 MAX_WRITES_PER_PARTITION = 50
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -68,13 +71,17 @@ class Table:
 
     def matching(self, wanted: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> DataFrame:
         """The stored rows whose `keys` occur in `wanted`, with the columns of `like` or of `wanted`."""
-        stored = self.stored(wanted if like is None else like)
-        return self._narrow(stored, wanted, keys) if self._previous.files else stored
+        like = wanted if like is None else like
+        if not self._previous.files:
+            return self.stored(like)
+        return having(self._read_previous(self._files_for(wanted, keys)), wanted, keys).select(*like.columns)
 
     def append(self, rows: DataFrame) -> DataFrame:
+        """Add `rows` to the stored ones."""
         return self._commit(rows, lambda _: self._previous.files)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole table."""
         return self._commit(rows, lambda _: [])
 
     def replace(self, rows: DataFrame, outdated: DataFrame) -> DataFrame:
@@ -122,18 +129,20 @@ class Table:
         """The stored files, with those that hold an outdated row rewritten without it."""
         keys = outdated.columns
         with self._reused(outdated):
-            located = self.stored().select(*keys, F.input_file_name().alias("_file"))
-            hits = self._narrow(located, outdated, keys).select("_file").distinct().collect()
-            touched = {self._relative(hit["_file"]) for hit in hits}
+            candidates = self._read_previous(self._files_for(outdated, keys)).withColumn("_file", F.input_file_name())
+            hits = having(candidates, outdated, keys).select("_file").distinct().collect()
+            touched = {self._relative(unquote(hit["_file"])) for hit in hits}
             rewritten = self._write(lacking(self._read_previous(touched), outdated, keys)) if touched else []
         return [file for file in self._previous.files if file not in touched] + rewritten
 
-    def _narrow(self, stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """A semi join that first skips the partitions that `wanted` does not name."""
-        for split in set(self._split) & set(keys):
-            label = F.coalesce(F.col(split).cast("string"), F.lit(""))
-            stored = stored.where(label.isin([row[0] for row in wanted.select(label).distinct().collect()]))
-        return having(stored, wanted, keys)
+    def _files_for(self, wanted: DataFrame, keys: Sequence[str]) -> list[str]:
+        """The stored files, less those of the partitions that `wanted` does not name."""
+        if not set(self._split) & set(keys):
+            return self._previous.files
+        (split,) = self._split
+        values = wanted.select(F.col(split).cast("string")).distinct().collect()
+        folders = {f"{split}={value or _NULL_PARTITION}" for (value,) in values}
+        return [file for file in self._previous.files if unquote(file.split("/")[0]) in folders]
 
     def _compact(self, files: list[str]) -> list[str]:
         writes = Counter(dirname(folder) for folder in set(map(dirname, files)))
@@ -161,7 +170,8 @@ class Table:
         if not files:
             return self._spark.createDataFrame([], schema).limit(0)
         paths = [f"{self._folder.path}/{file}" for file in files]
-        return self._spark.read.schema(schema).option("basePath", self._folder.path).parquet(*paths).select(*schema.names)
+        reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
+        return reader.parquet(*paths).selectExpr(*schema.names)
 
     def _read_previous(self, files: Sequence[str]) -> DataFrame:
         return self._read(sorted(files), StructType.fromJson(self._previous.schema))

@@ -41,7 +41,8 @@ def start_landing(job: Job, topic: str, records: DataFrame, convert: Transform |
         )
         batch.publish(f"{topic}.parquet", convert(messages) if convert else messages)
 
-    return job.start(f"landing_{topic}", step, records.selectExpr("timestamp", "partition", "offset AS seq", "key", "value"))
+    records = records.selectExpr("timestamp", "partition", "offset AS seq", "key", "value")
+    return job.start(f"landing_{topic}", step, records)
 
 
 def as_kafka_records(messages: DataFrame, topic: str) -> DataFrame:
