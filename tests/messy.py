@@ -18,7 +18,7 @@ TIMES = [
     "2024-03-01 00:00:09", "2024-02-29 23:59:50", "2024-03-10 02:30:00", "2023-02-29 10:00:00", "2024-3-1 00:00:00",
 ]
 NAMES = ["lamp", "Lamp", "", " lamp ", '灯 "quoted"\n\\', "📦"]
-PHRASES = ["苹果手机壳", "手机壳 iPhone15", "IPHONE15", " iphone15 ", "", "???", "İx 苹果苹果", "果手机", "a-b_c"]
+PHRASES = ["苹果手机壳", "手机壳 iPhone15", "IPHONE15", " iphone15 ", "", "???", "İx 苹果苹果", "红色手机", "红色", "a-b_c"]
 LEXICON = ["苹果", "手机", "手机壳", "苹果手", "手机", None, "", " 机壳", "iphone", "果"]
 PAGES = ["home", "good_detail", "good_detail", "good_list", "cart", "payment", "Home"]
 CODES = {"1101": "wallet", "1104": None, "1201": "good", "1202": "middling", "1203": "bad", "1501": "money only"}
@@ -93,6 +93,8 @@ class _Mess:
             "order_refund_info": buyer | refund | {"order_id": order},
             "refund_payment": {"refund_id": self.key(10), "refund_status": status},
             "favor_info": buyer,
+            "ware_stock": buyer,
+            "coupon_use": buyer | {"coupon_id": self.key(2), "get_time": TIMES[1], "used_time": self.pick(TIMES)},
             "user_info": {"nick_name": self.pick(NAMES), "gender": self.pick("FM"), "create_time": self.pick(TIMES)},
             "sku_info": {"price": self.pick(AMOUNTS), "sku_name": self.pick(NAMES[:2]), "tm_id": self.key(3)},
             "base_trademark": {"id": self.key(3), "tm_name": self.pick(NAMES)},
@@ -168,7 +170,7 @@ class _Mess:
         self.inputs.send(topic, payload, key)
 
 
-def messy_inputs(folder: Path, seed: int = 1, messages: int = 2400) -> Inputs:
+def messy_inputs(folder: Path, seed: int = 1, messages: int = 2800) -> Inputs:
     """Messages that arrive over ten days, not yet delivered."""
     mess = _Mess(folder, seed)
     mess.stored_tables()
@@ -178,6 +180,6 @@ def messy_inputs(folder: Path, seed: int = 1, messages: int = 2400) -> Inputs:
             table = mess.pick(["table_process_dim", "table_process_dwd"] * 2 + ["other"])
             mess.inputs.configure(table, mess.pick("rcccuud"), mess.rule(), mess.rule() if mess.chance(0.9) else None)
         if mess.chance(0.05):
-            mess.inputs.view("crawler", DAY + mess.random.randint(-14, 14) * 5 + mess.pick([0, 0, 0.001]), sid="a")
+            mess.inputs.view("crawler", 8 * DAY + mess.random.randint(-14, 14) * 5 + mess.pick([0, 0, 0.001]), sid="a")
         mess.message()
     return mess.inputs

@@ -8,7 +8,7 @@ from tidemart.plans.facts.corrections import start_order_amount_corrections
 from tidemart.plans.facts.interactions import cart_add_facts
 from tidemart.plans.facts.logs import LOG_KINDS, log_deduplication, log_split, start_log_split
 from tidemart.plans.facts.mirrors import order_feed_compaction, source_table_mirror
-from tidemart.plans.facts.order_lines import order_detail_changelog, order_detail_facts
+from tidemart.plans.facts.order_lines import order_detail_changelog, order_detail_facts, start_order_detail_facts
 from tidemart.plans.facts.orders import refund_facts
 from tidemart.plans.facts.payments import start_payment_success_facts, start_payment_timeouts
 from tidemart.plans.facts.routing import fact_routing
@@ -35,7 +35,7 @@ def test_split_records_keep_everything_that_belongs_to_them(spark, inputs, outpu
     launch = {"common": common, "start": {"entry": "icon"}, "page": page, "displays": [{}], "ts": T0 * 1000}
     view = {"common": common, "page": page, "ts": (T0 + DAY) * 1000}
     inputs.send("topic_log", launch | {"err": error})
-    extras = {"trace": "7", "displays": [{"item": 3, "pos": 9}], "actions": [{"action_id": "x"}]}
+    extras = {"trace": "7", "displays": [{"item": 3, "pos": 9}], "actions": [{"action_id": "x", "ts": 5}]}
     inputs.send("topic_log", view | extras)
     # Corrupted on purpose.
     inputs.send("topic_log", '{"common": {"mid"')
@@ -112,6 +112,18 @@ def test_partners_that_come_later_update_their_line(spark, inputs, output):
     assert_rows(lines(), [("1", "9", "2", None)])
 
 
+def test_a_limited_history_forgets_lines_that_waited_too_long(spark, inputs, output):
+    job = Job(spark, str(inputs.folder), output, f"{output}/restart", history_days=2)
+    for inputs.now in (-1, 0):
+        inputs.change("order_detail", "insert", 0, id=inputs.now, order_id=5)
+    inputs.now = 2 * DAY
+    inputs.change("order_info", "insert", 0, id=5)
+    for until in (DAY, None):
+        inputs.deliver(until)
+        job.run([start_order_detail_facts])
+    assert_rows(job.table("order_lines").select("id"), [("0",)])
+
+
 def test_a_late_coupon_retracts_and_reissues_its_line(spark, inputs, output):
     inputs.change("order_info", "insert", 0, id=5)
     inputs.change("order_detail", "insert", 0, id=1, order_id=5)

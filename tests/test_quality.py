@@ -1,6 +1,8 @@
 from pathlib import Path
 
 from tests.compare import assert_rows
+from tests.inputs import DAY
+from tidemart.plans.quality.deliveries import traffic_anomalies
 from tidemart.plans.quality.mismatches import order_join_misses
 from tidemart.plans.quality.quarantine import change_quarantine, log_quarantine
 from tidemart.sinks.editions import current_edition
@@ -46,3 +48,10 @@ def test_a_miss_names_the_nearest_partner_on_either_side(spark, inputs):
         order_join_misses(spark, inputs.deliver()).drop("order_id"),
         [("far", "order_info", 7200), ("far", "order_detail_coupon", 6), ("orphan", "order_info", None)],
     )
+
+
+def test_an_hour_without_any_view_is_a_drop(spark, inputs):
+    for day in list(range(7)) * 20:
+        inputs.view("m", day * DAY)
+    inputs.view("m", 7 * DAY + 3600)
+    assert_rows(traffic_anomalies(spark, inputs.deliver()).drop("dt"), [(0, "drop", 0, 20.0)])

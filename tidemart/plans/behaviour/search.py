@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.functions.text import ascii_lower
-from tidemart.operators.joins import join_on
+from tidemart.operators.joins import join_on, lookup
 from tidemart.operators.keyed import sum_by, top
-from tidemart.operators.keywords import explode_keywords
+from tidemart.operators.keywords import HAN, explode_keywords, longest_match_keywords
 from tidemart.operators.segmentation import smart_keywords
 from tidemart.session import materialize
 from tidemart.sources.dimensions import read_lexicon
@@ -20,7 +20,7 @@ def _phrase_counts(spark: SparkSession, input_dir: str, *keys: str) -> DataFrame
 
 
 def search_phrase_keywords(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How each distinct phrase is cut, and how often it was searched: the place to find gaps in the lexicon."""
+    """How each distinct phrase is cut into keywords, and how often it was searched."""
     keywords = explode_keywords(_phrase_counts(spark, input_dir), read_lexicon(spark, input_dir))
     return keywords.selectExpr("phrase", "keyword", "int(array_position(keywords, keyword)) AS first_pos", "search_ct")
 
@@ -56,3 +56,23 @@ def keyword_smart_segmentation(spark: SparkSession, input_dir: str) -> DataFrame
     """
     keywords = smart_keywords(_phrase_counts(spark, input_dir), read_lexicon(spark, input_dir))
     return keywords.groupBy("keyword").agg(F.sum("search_ct").alias("keyword_count"), F.count("*").alias("phrase_ct"))
+
+
+def lexicon_candidates(spark: SparkSession, input_dir: str, min_contexts: int = 2) -> DataFrame:
+    """Words that the lexicon seems to lack: stretches of Han text that the cut leaves as single characters.
+
+    A stretch must turn up in `min_contexts` different runs of Han text, which a slip of the finger does not.
+    """
+    typed = _phrase_counts(spark, input_dir)
+    runs = typed.withColumn("phrase", F.explode(F.regexp_extract_all("phrase", F.lit(f"{HAN}+"), 0)))
+    runs = sum_by(runs, ["phrase"])
+    cut = lookup(runs, longest_match_keywords(runs, read_lexicon(spark, input_dir)), "phrase", "inner")
+
+    unmatched = F.expr("array_join(transform(keywords, word -> IF(length(word) = 1, word, ' ')), '')")
+    stretches = F.array_distinct(F.regexp_extract_all(unmatched, F.lit(f"{HAN}{{2,}}"), 0))
+    candidates = cut.withColumn("word", F.explode(stretches)).groupBy("word").agg(
+        F.sum("search_ct").alias("use_ct"),
+        F.count("*").alias("context_ct"),
+        F.expr("sum(IF(word = phrase, search_ct, 0)) AS alone_ct"),
+    )
+    return candidates.where(F.col("context_ct") >= min_contexts)

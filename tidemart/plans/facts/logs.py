@@ -19,7 +19,8 @@ LOG_HEADERS = "topic string, pos int, mid string, ts bigint, is_new string, item
 CLEAN_LOG_TOPIC = "clean_log"
 
 _SPLIT_FIELDS = ("arrived", "payload", "is_new", "page_id", "item", "entry", "has_err", "error_code")
-_PAGE_LOG_PARTS = ("common", "page", "ts", "err", "displays", "actions")
+_CONTEXT_PARTS = ("common", "page", "ts")
+_PAGE_LOG_PARTS = (*_CONTEXT_PARTS, "err", "displays", "actions")
 _START_LOG_PARTS = ("common", "start", "ts", "err")
 
 # What a log yields. `body` is the part of the record's JSON that is its own.
@@ -67,7 +68,10 @@ def split_logs(logs: DataFrame) -> DataFrame:
     are kept. An error record is the error object; all others also carry the log's context.
     """
     records = _take_apart(logs).selectExpr("*", f"inline({_RECORDS})")
-    payload = F.when(F.col("topic") == "err", F.col("body")).otherwise(with_members(F.col("body"), F.col("context")))
+    body = F.col("body")
+    repeats_context = (F.col("pos") > 0) & body.rlike(f'"({"|".join(_CONTEXT_PARTS)})":')
+    own = F.when(repeats_context, without_fields(body, *_CONTEXT_PARTS)).otherwise(body)
+    payload = F.when(F.col("topic") == "err", body).otherwise(with_members(own, F.col("context")))
     return records.withColumn("payload", payload).selectExpr(
         "seq", "arrived", "mid AS msg_key", "payload", "topic", "pos", "mid", "ts", "is_new", _ITEM, _DETAIL
     )

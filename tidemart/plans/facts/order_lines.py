@@ -92,7 +92,7 @@ def start_order_detail_facts(job: Job, match_seconds: int = MATCH_SECONDS, publi
     def step(batch: Batch, messages: DataFrame) -> None:
         records = order_records(messages, *LINE_FIELDS).where("ts IS NOT NULL")
         records = latest(records, ["table", "line_id", "order_id", "ts"], "seq")
-        lines = widen_lines(with_order_history(batch.state("records"), records), match_seconds)
+        lines = widen_lines(with_order_history(batch, records), match_seconds)
         written = batch.table(ORDER_LINE_TABLE).upsert(lines, ["id"])
         if publish:
             batch.publish(ORDER_LINE_TOPIC, as_messages(written, "id", [*LINE_FIELDS, "ts"]))
@@ -156,7 +156,7 @@ def start_order_detail_changelog(job: Job) -> StreamingQuery:
 
     def step(batch: Batch, messages: DataFrame) -> None:
         records = earliest(order_records(messages, *CHANGELOG_FIELDS), ["table", "line_id", "order_id"], "seq")
-        batch.publish(CHANGELOG_TOPIC, line_changelog(with_order_history(batch.state("records"), records)))
+        batch.publish(CHANGELOG_TOPIC, line_changelog(with_order_history(batch, records)))
 
     return job.start("order_detail_changelog", step, job.input_stream(CHANGE_TOPIC))
 

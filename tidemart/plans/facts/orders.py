@@ -85,6 +85,7 @@ def cancel_records(messages: DataFrame) -> DataFrame:
         F.when(is_line, F.col("id")).alias("line_id"),
         F.when(is_line, F.col("order_id")).otherwise(F.col("id")).alias("order_id"),
         "seq",
+        "arrived",
         "ts",
         F.col("old_order_status").alias("previous_status"),
         *_CANCELLED_LINE_FIELDS,
@@ -113,7 +114,7 @@ def start_order_cancel_facts(job: Job) -> StreamingQuery:
     """Upsert the table `cancelled_lines`."""
 
     def step(batch: Batch, messages: DataFrame) -> None:
-        records = with_order_history(batch.state("records"), cancel_records(messages))
+        records = with_order_history(batch, cancel_records(messages))
         batch.table("cancelled_lines").upsert(with_cancellations(records), ["id"], live="cancel_ts IS NOT NULL")
 
     return job.start("order_cancel_facts", step, job.input_stream(CHANGE_TOPIC))
@@ -141,6 +142,7 @@ def refund_records(messages: DataFrame) -> DataFrame:
         "CASE table WHEN 'order_refund_info' THEN id WHEN 'refund_payment' THEN refund_id END AS line_id",
         "CASE table WHEN 'order_refund_info' THEN order_id WHEN 'order_info' THEN id END AS order_id",
         "seq",
+        "arrived",
         "ts",
         *kept,
     )
@@ -165,7 +167,7 @@ def start_refund_facts(job: Job) -> StreamingQuery:
     """Upsert all requests into the table `refunds`, and the repaid ones into `repaid_refunds`."""
 
     def step(batch: Batch, messages: DataFrame) -> None:
-        records = with_order_history(batch.state("records"), refund_records(messages))
+        records = with_order_history(batch, refund_records(messages))
         refunds = widen_refunds(records, read_dictionary(batch.spark, job.input_dir))
         written = batch.table("refunds").upsert(refunds, ["id"])
         batch.table("repaid_refunds").upsert(written.where("refunded_ts IS NOT NULL"), ["id"])

@@ -27,11 +27,11 @@ _LINE_FIELDS = (
 
 
 def successful_payments(messages: DataFrame, *fields: str) -> DataFrame:
-    """Payments at the moment they succeed: order_id, seq, ts and `fields`."""
+    """Payments at the moment they succeed: order_id, seq, arrived, ts and `fields`."""
     updates = messages.where(may_mention("update"))
     changes = shop_changes(updates, ["payment_info"], ["order_id", "payment_status", *fields], old=["payment_status"])
     payments = changes.where(is_successful_payment()).dropna(subset=["order_id", "ts"])
-    return payments.select("order_id", "seq", "ts", *fields)
+    return payments.select("order_id", "seq", "arrived", "ts", *fields)
 
 
 def paid_lines(records: DataFrame, dictionary: DataFrame, seconds_before: int, seconds_after: int) -> DataFrame:
@@ -66,10 +66,10 @@ def start_payment_success_facts(
     def step(batch: Batch, changes: DataFrame, feed: DataFrame) -> None:
         versions = parse_order_feed(feed, "id", "order_id", *_LINE_FIELDS).dropna(subset=["id", "order_id", "ts"])
         records = stack(
-            versions.selectExpr("id AS line_id", "order_id", "seq", "ts", *_LINE_FIELDS),
+            versions.selectExpr("id AS line_id", "order_id", "seq", "arrived", "ts", *_LINE_FIELDS),
             successful_payments(changes, "user_id", "payment_type", "callback_time"),
         )
-        records = with_order_history(batch.state("records"), latest(records, ["line_id", "order_id", "ts"], "seq"))
+        records = with_order_history(batch, latest(records, ["line_id", "order_id", "ts"], "seq"))
         lines = paid_lines(records, read_dictionary(batch.spark, job.input_dir), seconds_before, seconds_after)
         batch.table("marketplace_paid_lines").upsert(lines, ["id"])
 

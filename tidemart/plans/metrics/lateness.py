@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemart.functions.clock import DAY, HOUR, MINUTE, whole_seconds
-from tidemart.functions.payloads import parse_payload
 from tidemart.operators.joins import having
 from tidemart.operators.keyed import stack
 from tidemart.operators.ordered import MAX, with_running
 from tidemart.operators.windows import WINDOW_SECONDS, window_start
 from tidemart.session import materialize
 from tidemart.sources.logs import IS_VIEW, page_views, parse_logs
-from tidemart.sources.topics import CHANGE_TOPIC, LOG_TOPIC, ORDER_FEED, read_messages
+from tidemart.sources.topics import LOG_TOPIC, read_event_times
 from tidemart.streaming.job import Batch, Job, catch_up
 from tidemart.streaming.state import add_to_windows, high_water
 
@@ -64,17 +63,11 @@ def page_window_with_lateness(
 
 def lateness_tradeoff(spark: SparkSession, input_dir: str, delays: Sequence[int] = CANDIDATE_DELAYS) -> DataFrame:
     """How many records of each topic a watermark with each of these delays, in seconds, would lose."""
-    event_seconds = {LOG_TOPIC: whole_seconds("body.ts"), CHANGE_TOPIC: F.col("body.ts"), ORDER_FEED: F.col("body.ts")}
-    topics = [
-        parse_payload(read_messages(spark, input_dir, topic), "ts: bigint")
-        .select(F.lit(topic).alias("topic"), "seq", second.alias("second"))
-        .where("second IS NOT NULL")
-        for topic, second in event_seconds.items()
-    ]
+    records = read_event_times(spark, input_dir).where("second IS NOT NULL").drop("arrived")
     losses = [
         F.struct(F.lit(delay).alias("delay_seconds"), F.count_if(F.col("overdue") >= delay).alias("late_ct"))
         for delay in delays
     ]
-    records = with_overdue_seconds(materialize(stack(*topics)))
+    records = with_overdue_seconds(materialize(records))
     counts = records.groupBy("topic").agg(F.count("*").alias("record_ct"), F.array(*losses).alias("losses"))
     return counts.select("*", F.inline("losses")).select("topic", "delay_seconds", "record_ct", "late_ct")

@@ -16,7 +16,7 @@ from tidemart.plans.facts import (
 from tidemart.plans.live import live_orders, live_traffic
 from tidemart.plans.metrics import export, interest, lateness, live_names, restatement, sales, traffic, users
 from tidemart.plans.models import demand, propensity, ratings, recommendations, segments
-from tidemart.plans.quality import changes, errors, mismatches, quarantine
+from tidemart.plans.quality import changes, deliveries, errors, mismatches, orphans, quarantine
 from tidemart.plans.reports import assortment, customers, revenue
 from tidemart.plans.runs import trade_side, traffic_side
 
@@ -83,6 +83,7 @@ _BATCH = (
     search.top_keywords_daily,
     search.frequent_search_phrases,
     search.keyword_smart_segmentation,
+    search.lexicon_candidates,
     audience.rolling_visitors_approx,
     audience.channel_overlap_approx,
     audience.dwell_time_quantiles,
@@ -91,8 +92,10 @@ _BATCH = (
     revenue.top_skus_per_category,
     revenue.brand_repurchase,
     revenue.promotion_subsidy,
+    revenue.coupon_redemption,
     assortment.sku_engagement,
     assortment.basket_rules,
+    assortment.stock_cover,
     customers.conversion_funnel,
     customers.registration_retention,
     customers.search_order_attribution,
@@ -105,6 +108,9 @@ _BATCH = (
     changes.change_field_profile,
     mismatches.order_reconciliation,
     mismatches.order_join_misses,
+    orphans.dimension_orphans,
+    deliveries.topic_freshness,
+    deliveries.traffic_anomalies,
     errors.app_error_rates,
     propensity.purchase_propensity,
     recommendations.sku_recommendations,

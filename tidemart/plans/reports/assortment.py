@@ -1,14 +1,15 @@
-"""How products are received, and which of them are bought together."""
+"""How products are received, which are bought together, and how long their stock lasts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.functions.numbers import share
+from tidemart.functions.clock import DAY
+from tidemart.functions.numbers import quantity, share
 from tidemart.operators.baskets import recurring_pairs
 from tidemart.operators.joins import lookup
 from tidemart.operators.keyed import latest, stack, sum_by
 from tidemart.session import materialize
-from tidemart.sources.changes import GOOD_RATING, RATINGS, inserted_rows, shop_changes
+from tidemart.sources.changes import GOOD_RATING, RATINGS, current_rows, inserted_rows, shop_changes
 from tidemart.sources.logs import product_views
 from tidemart.sources.topics import CHANGE_TOPIC, LOG_TOPIC, read_messages
 
@@ -52,3 +53,19 @@ def basket_rules(spark: SparkSession, input_dir: str) -> DataFrame:
     confidence = share("pair_ct", "own_ct")
     lift = share(confidence * basket_ct, "other_ct")
     return rules.select("sku_id", "with_sku_id", "pair_ct", confidence.alias("confidence"), lift.alias("lift"))
+
+
+def stock_cover(spark: SparkSession, input_dir: str, days: int = 7) -> DataFrame:
+    """Each stocked SKU's units in all warehouses, and for how many days they last at the pace of the last week.
+
+    The week ends with the newest order line. A SKU that sold nothing in it has a null cover.
+    """
+    messages = read_messages(spark, input_dir, CHANGE_TOPIC)
+    units = F.greatest(quantity("sku_num"), F.lit(0))
+    shelves = current_rows(messages, "ware_stock", "sku_id", "sku_num").where("sku_id IS NOT NULL")
+    stock = shelves.groupBy("sku_id").agg(F.sum(units).alias("stock_units"))
+
+    lines = materialize(inserted_rows(messages, "order_detail", "sku_id", "sku_num"))
+    recent = lines.where(F.col("ts") > lines.agg(F.max("ts")).scalar() - days * DAY)
+    skus = lookup(stock, recent.groupBy("sku_id").agg(F.sum(units).alias("sold_units")), "sku_id")
+    return skus.fillna({"sold_units": 0}).withColumn("cover_days", share("stock_units", "sold_units") * days)

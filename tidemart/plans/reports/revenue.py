@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.functions.clock import shop_day
+from tidemart.functions.clock import parse_date_time, shop_day
 from tidemart.functions.numbers import amount, list_value, money_total, quantity, share, total
 from tidemart.operators.joins import join_on, lookup
 from tidemart.operators.keyed import latest, top
 from tidemart.plans.dimensions.products import sku_categories, trademarks
 from tidemart.plans.facts.order_lines import ACTIVITY, COUPON
-from tidemart.sources.changes import inserted_rows, shop_changes
+from tidemart.sources.changes import current_rows, inserted_rows, shop_changes
 from tidemart.sources.dimensions import dimension, read_base_cells, read_store_cells
 from tidemart.sources.topics import CHANGE_TOPIC, read_messages
 
@@ -86,3 +86,18 @@ def promotion_subsidy(spark: SparkSession, input_dir: str) -> DataFrame:
         money_total(amount(discount)).alias("reduce_amount"),
     )
     return promotions.withColumn("subsidy_rate", share("reduce_amount", "original_amount"))
+
+
+def coupon_redemption(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per coupon and day of claiming: how many were claimed, by how many users, and how many were used how soon."""
+    uses = current_rows(
+        read_messages(spark, input_dir, CHANGE_TOPIC), "coupon_use", "coupon_id", "user_id", "get_time", "used_time"
+    )
+    uses = uses.withColumns({"claimed": parse_date_time("get_time"), "used": parse_date_time("used_time")})
+    return uses.dropna(subset=["coupon_id", "claimed"]).groupBy("coupon_id", shop_day("claimed").alias("dt")).agg(
+        F.count("*").alias("claimed_ct"),
+        F.count_distinct("user_id").alias("user_ct"),
+        F.count("used").alias("used_ct"),
+        share(F.count("used"), F.count("*")).alias("redemption_rate"),
+        F.avg(F.col("used") - F.col("claimed")).alias("avg_seconds_to_use"),
+    )

@@ -27,8 +27,8 @@ def start_paid_lines(job: Job) -> StreamingQuery:
 
     def step(batch: Batch, upserts: DataFrame, changes: DataFrame) -> None:
         versions = parse_order_feed(upserts, "id", "order_id", "split_total_amount")
-        versions = versions.selectExpr("id AS line_id", "order_id", "seq", "ts", "split_total_amount")
-        records = with_order_history(batch.state("records"), stack(versions, successful_payments(changes)))
+        versions = versions.selectExpr("id AS line_id", "order_id", "seq", "arrived", "ts", "split_total_amount")
+        records = with_order_history(batch, stack(versions, successful_payments(changes)))
         lines = latest(records.where("line_id IS NOT NULL"), ["line_id"], "seq")
         payments = records.where("line_id IS NULL").selectExpr("order_id", "ts", "ts AS paid_ts")
         lines = interval_join(lines, payments, "order_id", "ts", -CLOCK_SKEW_SECONDS, PAYMENT_SECONDS)
@@ -73,9 +73,9 @@ def shop_sales_run(
 ) -> DataFrame:
     """Run all three layers from the change stream: dimensions and order lines, then SKU and province sales.
 
-    Returns the SKU windows, named from the dimensions as they are now. A line that is revised between
-    two runs stays in its window, and the difference goes to the window of the revision. The metrics keep
-    their table names, so this run needs another output location than the marketplace's.
+    Returns the SKU windows, each with the names that were current when it was last written. A line that
+    is revised between two runs stays in its window, and the difference goes to the window of the revision.
+    The metrics keep their table names, so this run needs another output location than the marketplace's.
     """
     metrics = [
         partial(start, upstream=ORDER_LINE_TOPIC, synced=True)

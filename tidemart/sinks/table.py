@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from itertools import groupby
 from posixpath import dirname
 from urllib.parse import unquote
 
@@ -23,7 +24,7 @@ from tidemart.operators.joins import having, lacking
 from tidemart.session import scratch_folder
 from tidemart.sinks.files import Folder
 
-# A partition whose files come from more writes than this is rewritten into fewer, larger files.
+# Once this many writes of one tier have piled up in a partition, they are merged into fewer, larger files.
 MAX_WRITES_PER_PARTITION = 50
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -145,13 +146,19 @@ class Table:
         return [file for file in self._previous.files if unquote(file.split("/")[0]) in folders]
 
     def _compact(self, files: list[str]) -> list[str]:
-        writes = Counter(dirname(folder) for folder in set(map(dirname, files)))
-        crowded = {file for file in files if writes[dirname(dirname(file))] > MAX_WRITES_PER_PARTITION}
-        rewritten = self._write(self._read_previous(crowded).hint("rebalance")) if crowded else []
-        return [file for file in files if file not in crowded] + rewritten
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        write = f"{self._number}_{uuid.uuid4().hex[:12]}"
+        """Merge piled-up writes into one of the next tier, so that old rows are rewritten ever more rarely."""
+        result = []
+        for tier, group in groupby(sorted(files, key=_tier), key=_tier):
+            group = set(group)
+            writes = Counter(dirname(folder) for folder in set(map(dirname, group)))
+            crowded = {file for file in group if writes[dirname(dirname(file))] >= MAX_WRITES_PER_PARTITION}
+            result += sorted(group - crowded)
+            if crowded:
+                result += self._write(self._read_previous(crowded).hint("rebalance"), tier + 1)
+        return result
+
+    def _write(self, rows: DataFrame, tier: int = 0) -> list[str]:
+        write = f"{self._number}_{uuid.uuid4().hex[:12]}_{tier}"
         # Rebalancing keeps every task from writing to every partition, and still splits a large one.
         grouped = rows.hint("rebalance", *self._split) if self._split else rows
         writer = grouped.withColumn("write", F.lit(write)).write.partitionBy(*self._split, "write")
@@ -210,3 +217,8 @@ def _version_name(number: int) -> str:
 def _writer(file: str) -> int:
     """The version that wrote a file."""
     return int(file.split("/")[-2].removeprefix("write=").split("_")[0])
+
+
+def _tier(file: str) -> int:
+    """How many merges a file's rows have been through."""
+    return int(dirname(file).rpartition("_")[2])

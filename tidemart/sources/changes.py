@@ -66,6 +66,13 @@ def inserted_rows(messages: DataFrame, table: str, *fields: str) -> DataFrame:
     return latest(timed.select("id", "seq", "ts", *fields), ["id"], "seq")
 
 
+def current_rows(messages: DataFrame, table: str, *fields: str) -> DataFrame:
+    """The rows that a shop table holds now: id, seq, ts and `fields`, from each id's newest change."""
+    changes = shop_changes(messages, [table], ["id", *fields]).dropna(subset=["id", "ts"])
+    changes = changes.where(F.col("type").isin(*ROW_CHANGES)).select("id", "seq", "ts", "type", *fields)
+    return latest(changes, ["id"], "ts", "seq").where("type != 'delete'").drop("type")
+
+
 def is_insert(table: str) -> Column:
     return (F.col("table") == table) & (F.col("type") == "insert")
 

@@ -1,7 +1,11 @@
 """Topics: Parquet files of messages, each with its position, arrival time, key and payload."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemart.functions.clock import whole_seconds
+from tidemart.functions.payloads import parse_payload
+from tidemart.operators.keyed import stack
 from tidemart.sinks.files import Folder
 
 LOG_TOPIC = "topic_log"
@@ -11,6 +15,8 @@ ORDER_FEED = "order_feed"
 MESSAGE_SCHEMA = "seq bigint, arrived timestamp, msg_key string, payload string"
 MESSAGE_COLUMNS = ("seq", "arrived", "msg_key", "payload")
 
+MAX_TASKS_PER_SPLIT = 8
+
 
 def input_path(input_dir: str, name: str) -> str:
     """Where an input lies. It may be one Parquet file or a folder of them."""
@@ -27,6 +33,16 @@ def read_messages(spark: SparkSession, input_dir: str, topic: str) -> DataFrame:
     return spread(read_topic(spark, input_path(input_dir, topic)))
 
 
+def read_event_times(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The messages of all three topics: topic, seq, arrived, and the payload's time in `second`, which may be null."""
+    seconds = {LOG_TOPIC: whole_seconds("body.ts"), CHANGE_TOPIC: F.col("body.ts"), ORDER_FEED: F.col("body.ts")}
+    topics = []
+    for topic, second in seconds.items():
+        parsed = parse_payload(read_messages(spark, input_dir, topic), "ts: bigint")
+        topics.append(parsed.select(F.lit(topic).alias("topic"), "seq", "arrived", second.alias("second")))
+    return stack(*topics)
+
+
 def stream_topic(
     spark: SparkSession, path: str, schema: str = MESSAGE_SCHEMA, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -41,5 +57,7 @@ def stream_topic(
 
 def spread(messages: DataFrame) -> DataFrame:
     """Deal out an input with few splits, so that every core parses. Larger inputs are not shuffled."""
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    return messages.repartition(cores, "seq") if 2 * messages.rdd.getNumPartitions() <= cores else messages
+    cores, splits = messages.sparkSession.sparkContext.defaultParallelism, messages.rdd.getNumPartitions()
+    if not 0 < splits <= cores / 2:
+        return messages
+    return messages.repartition(min(cores, splits * MAX_TASKS_PER_SPLIT), "seq")

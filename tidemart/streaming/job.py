@@ -29,7 +29,8 @@ class Job:
 
     Several jobs may share the three locations. Without an `interval`, such as "1 minute", a query
     works off the messages that are there and stops. `files_per_batch` cuts a backlog into batches; it
-    needs input files that landed in the order of their messages.
+    needs input files that landed in the order of their messages. Jobs that join the records of an order
+    look back without limit, or with `history_days` only at those that arrived so many days before a batch.
     """
 
     spark: SparkSession
@@ -38,6 +39,7 @@ class Job:
     restart_dir: str
     interval: str | None = None
     files_per_batch: int | None = None
+    history_days: int | None = None
 
     def input_stream(self, topic: str, schema: str = MESSAGE_SCHEMA) -> DataFrame:
         return stream_topic(self.spark, input_path(self.input_dir, topic), schema, self.files_per_batch)
@@ -112,25 +114,25 @@ class Batch:
     def __init__(self, job: Job, name: str, spark: SparkSession, batch_id: int):
         self.spark = spark
         self.id = batch_id
-        self._job = job
+        self.job = job
         self._name = name
         self._cached: list[DataFrame] = []
 
     def table(self, name: str, split_by: str | None = None) -> Table:
         """An output table."""
-        return Table(self.spark, f"{self._job.output_dir}/{name}", split_by, self.id)
+        return Table(self.spark, f"{self.job.output_dir}/{name}", split_by, self.id)
 
     def state(self, name: str, split_by: str | None = None) -> Table:
         """A table in the restart location that only this job uses."""
-        return Table(self.spark, f"{self._job.restart_dir}/{self._name}/{name}", split_by, self.id)
+        return Table(self.spark, f"{self.job.restart_dir}/{self._name}/{name}", split_by, self.id)
 
     def publish(self, topic: str, messages: DataFrame) -> DataFrame:
         """Append to an output topic and return the messages as stored."""
-        return append_to_topic(messages, f"{self._job.output_dir}/{topic}", self.id)
+        return append_to_topic(messages, f"{self.job.output_dir}/{topic}", self.id)
 
     def route(self, group: str, messages: DataFrame, expected: Sequence[str] = ()) -> None:
         """Append each message to the output topic `<group>/<its topic column>`."""
-        append_to_topics(messages, f"{self._job.output_dir}/{group}", self.id, expected)
+        append_to_topics(messages, f"{self.job.output_dir}/{group}", self.id, expected)
 
     def screen(self, parsed: DataFrame, wanted: Column | str) -> DataFrame:
         """Report malformed messages in the topic `malformed/<job>`; return the `wanted` others, cached."""

@@ -7,6 +7,7 @@ topic is cut into batches, as long as the batches follow the topic's order.
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,15 +55,20 @@ def add_to_windows(
     batch.table(name, split_by="cur_date").merge(sums, row_key, lambda both: sum_by(both, row_key), finish)
 
 
-def with_order_history(history: Table, records: DataFrame) -> DataFrame:
+def with_order_history(batch: Batch, records: DataFrame) -> DataFrame:
     """Store a batch's records, and return them with all earlier ones about the lines that they affect.
 
     A record is about a line if it has a `line_id`, and otherwise about the whole order in `order_id`.
     Whatever a job derives for a line from the result is complete, whichever part came first.
     `fresh` is true for the records of this batch.
     """
+    history = batch.state("records")
     new = history.append(records)
     stored = history.stored(new)
+    if batch.job.history_days is not None:
+        # Files hold records that arrived together, so Parquet statistics let the scan skip the older ones.
+        horizon = new.agg(F.min("arrived") - timedelta(days=batch.job.history_days)).scalar()
+        stored = stored.where(F.col("arrived") >= horizon)
     stored_lines, stored_orders = stored.where("line_id IS NOT NULL"), stored.where("line_id IS NULL")
     new_lines, new_orders = new.where("line_id IS NOT NULL"), new.where("line_id IS NULL")
 
