@@ -1,13 +1,14 @@
-"""Iterative graph operators. Every step is checkpointed, so a lost executor costs one step."""
+"""Iterative graph operators. They are checkpointed as they go, so a lost executor costs a few steps."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.functions.numbers import total
-from tidemart.operators.joins import lookup
+from tidemart.operators.joins import join_on, lookup
 from tidemart.operators.keyed import stack, sum_by
 from tidemart.session import materialize
 
+STEPS_PER_CHECKPOINT = 5
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of the undirected edges (`src`, `dst`) that is not the least of its component, with that `root`.
@@ -47,19 +48,29 @@ def _are_stars(links: DataFrame) -> bool:
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The weighted PageRank `score` of each `node`, given distinct edges (`src`, `dst`, `weight`).
 
-    A node without edges passes its score to all nodes evenly. Like the random jump, that adds the same
-    amount everywhere, so only the flow along edges is kept per node; the even part is one number.
+    Random jumps and nodes without edges add the same amount to every node. That even part of all scores
+    is kept once, under the null node, so an iteration is one join and one sum.
     """
-    out_weights = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
-    shares = lookup(edges, out_weights, "src", "inner")
-    shares = materialize(shares.selectExpr("src AS node", "dst", "weight / out_weight AS share"))
     node_count = max(nodes.count(), 1)
-
-    inflow = nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
-    even = F.lit(1 / node_count)
-    for _ in range(iterations):
-        passed = (F.coalesce("inflow", F.lit(0.0)) + even) * F.col("share") * damping
-        flows = lookup(shares, inflow, "node").groupBy("dst").agg(F.sum(passed)).toDF("node", "inflow")
-        inflow = materialize(flows)
-        even = inflow.agg((1 - total("inflow")) / node_count).scalar()
-    return lookup(nodes, inflow, "node").withColumn("score", F.coalesce("inflow", F.lit(0.0)) + even).drop("inflow")
+    shares = materialize(_score_shares(nodes, edges, damping, node_count))
+    scores = shares.where("node IS NULL AND dst IS NULL").select("node", F.lit(1 / node_count).alias("score"))
+    for remaining in reversed(range(iterations)):
+        flows = join_on(shares, scores, ["node"]).groupBy("dst").agg(F.sum(F.col("share") * F.col("score")))
+        scores = flows.toDF("node", "score")
+        if remaining % STEPS_PER_CHECKPOINT == 0:
+            scores = materialize(scores)
+    even = scores.where("node IS NULL").agg(F.sum("score")).scalar()
+    return lookup(nodes, scores, "node").withColumn("score", F.coalesce("score", F.lit(0.0)) + even)
+
+
+def _score_shares(nodes: DataFrame, edges: DataFrame, damping: float, node_count: int) -> DataFrame:
+    """The `share` of its score that each `node` passes to each `dst`; null stands for the even part."""
+    out_weights = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
+    along_edges = lookup(edges, out_weights, "src", "inner").select(
+        "src", "dst", (damping * F.col("weight") / F.col("out_weight")).alias("share")
+    )
+    jump = F.when(F.col("out_weight").isNull(), 1).otherwise(1 - damping) / node_count
+    jumps = lookup(nodes.selectExpr("node AS src"), out_weights, "src").select("src", jump.alias("share"))
+    own = stack(along_edges, jumps).withColumnRenamed("src", "node")
+    # Every node holds the even part, so it moves as all nodes together do.
+    return stack(own, sum_by(own.drop("node"), ["dst"]))
