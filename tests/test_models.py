@@ -71,11 +71,13 @@ def test_suggestions_are_unseen_complete_and_beat_popularity(spark, datasets, la
     assert hits >= (2 if dataset == "large" else 1) * baseline_hits
 
 
-def test_five_segments_explain_most_of_the_variance(spark, large, output):
-    buyers = customer_segments(spark, large, output)
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_five_segments_explain_most_of_the_variance(spark, data_dir, output, size):
+    folder = str(data_dir / size)
+    buyers = customer_segments(spark, folder, output)
     query = """SELECT user_id, ((SELECT max(ts) FROM placed_orders) - max(ts)) // 86400, count(*),
         sum(greatest(money['total_amount'], 0)) FROM placed_orders WHERE user_id IS NOT NULL GROUP BY user_id"""
-    assert_rows(buyers.drop("segment"), select(query, large))
+    assert_rows(buyers.drop("segment"), select(query, folder))
 
     table = np.array(rows_of(buyers.drop("user_id")), dtype=float)
     features = np.column_stack([table[:, 0], np.log1p(table[:, 1:3])])

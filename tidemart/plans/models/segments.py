@@ -1,5 +1,7 @@
 """Segments of buyers by recency, frequency and money spent."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +14,8 @@ from tidemart.sinks.table import save_table
 from tidemart.sources.changes import inserted_rows
 from tidemart.sources.topics import CHANGE_TOPIC, read_messages
 
+BUYERS_PER_PARTITION = 100_000
+
 _FEATURES = ("recency_days", "log1p(order_ct)", "log1p(order_amount)")
 
 
@@ -38,9 +42,12 @@ def _with_scaled_features(buyers: DataFrame) -> DataFrame:
 
 def _with_segments(buyers: DataFrame, count: int) -> DataFrame:
     """Add k-means clusters, numbered by rising spend so that a number means about the same in every run."""
-    if buyers.isEmpty():
+    partitions = math.ceil(buyers.count() / BUYERS_PER_PARTITION)
+    if not partitions:
         return buyers.withColumn("segment", F.lit(0))
-    model = KMeans(k=count, seed=1, tol=0.01).fit(buyers.select(array_to_vector("scaled").alias("features")))
+    # The starting centres are drawn per partition. A fixed layout gives the same segments on any cluster.
+    points = buyers.repartition(partitions, "user_id").sortWithinPartitions("user_id")
+    model = KMeans(k=count, seed=1, tol=0.01).fit(points.select(array_to_vector("scaled").alias("features")))
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda centre: centre[-1])
     distances = F.array(*[_squared_distance(centre) for centre in centres])
     return buyers.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))

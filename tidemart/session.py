@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One micro-batch generates more classes than the default cache holds, and would compile them every time.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The jobs add no artifacts. Without a class loader per query, they all share that cache.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column slows down the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
