@@ -31,6 +31,16 @@ def test_a_visitor_counts_once_a_day_in_the_window_delivered_first(spark, inputs
     )
 
 
+def test_absurd_times_and_durations_do_not_stop_the_stream(spark, inputs, output):
+    for _ in range(2):
+        for ts in (2**63 - 1, -(2**63), 0):
+            inputs.send("topic_log", {"common": {"mid": "broken"}, "page": {"during_time": 2**63 - 1}, "ts": ts})
+        inputs.view("m", 0, page={"during_time": 5})
+        windows = traffic_window(spark, inputs.deliver(), output)
+    assert_rows(windows.where("cur_date = '20240301'").select("pv_ct", "dur_sum"), [(2, 10)])
+    assert sum(row.pv_ct for row in windows.collect()) == 8
+
+
 def test_a_comeback_takes_more_than_seven_days_from_midnight(spark, inputs, output):
     for uid in ("exactly", "longer"):
         inputs.view("m", 3600, uid=uid)

@@ -12,6 +12,7 @@ from tidemart.plans.registry import JOBS, STARTERS
 from tidemart.session import build_session
 from tidemart.sinks.table import Table, read_table, save_table
 from tidemart.streaming.job import Job
+from tidemart.views import register_views
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -37,6 +38,11 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", required=True, help="the folder for tables and topics")
         command.add_argument("--restart", help="the folder for offsets and state (default: OUTPUT/restart)")
 
+    sql = commands.add_parser("sql", help="print the answer to a SQL query on the parsed inputs")
+    sql.add_argument("statement")
+    sql.add_argument("--input", required=True, help="the folder of topics and stored tables")
+    sql.set_defaults(action=_sql)
+
     for name, action, purpose in [
         ("show", _show, "print the first rows of a table"),
         ("unused", _unused, "list the files of a table that can be removed"),
@@ -66,6 +72,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job.run([STARTERS[name] for name in args.jobs])
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    register_views(spark, args.input)
+    spark.sql(args.statement).show(truncate=40)
+
+
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     read_table(spark, args.table).show(truncate=40)
 

@@ -35,8 +35,8 @@ def list_value(price: Column | str, units: Column | str) -> Column:
 
 
 def total(numbers: Column | str) -> Column:
-    """The sum of a group, 0 if it holds only nulls."""
-    return F.coalesce(F.sum(numbers), F.lit(0))
+    """The sum of a group, 0 if it holds only nulls. An overflow gives null instead of stopping a stream."""
+    return F.when(F.count(numbers) > 0, F.try_sum(numbers)).otherwise(0)
 
 
 def money_total(amounts: Column | str) -> Column:

@@ -34,9 +34,12 @@ def top(rows: DataFrame, keys: Sequence[str], count: int, *order: Column | str)
 
 
 def sum_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key in which every other column is summed and keeps its type; nulls count as 0."""
+    """One row per key in which every other column is summed and keeps its type.
+
+    Nulls count as 0. A sum that overflows is null, so that one absurd value cannot stop a stream for good.
+    """
     sums = [
-        F.expr(f"try_cast(coalesce(sum(`{name}`), 0) AS {data_type}) AS `{name}`")
+        F.expr(f"try_cast(try_sum(coalesce(`{name}`, 0)) AS {data_type}) AS `{name}`")
         for name, data_type in rows.dtypes
         if name not in keys
     ]

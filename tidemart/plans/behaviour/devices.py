@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemart.functions.clock import MINUTE
 from tidemart.functions.numbers import total
 from tidemart.functions.text import digest
-from tidemart.operators.joins import lacking, lookup
+from tidemart.operators.joins import having, lacking, lookup
 from tidemart.operators.keyed import stack, sum_by
 from tidemart.operators.ordered import SUM, with_next
 from tidemart.operators.time_joins import interval_join
@@ -100,6 +100,18 @@ def bounce_events(
     return catch_up(start_bounce_events, spark, input_dir, output_dir, restart_dir).table("bounces")
 
 
+def fast_moments(counts: DataFrame, limit: int, span: int) -> DataFrame:
+    """The moments at which a device's `rate`, its views in the last `span` milliseconds, is above `limit`."""
+    # Such a span overlaps two slots, so one of them holds over half the limit. Most devices stop here.
+    slotted = counts.withColumn("slot", F.floor(F.col("ts") / span))
+    busy = sum_by(slotted.select("mid", "slot", "view_ct"), ["mid", "slot"]).where(F.col("view_ct") * 2 > limit)
+    around = busy.selectExpr("mid", "explode(array(slot - 1, slot, slot + 1)) AS slot")
+    moments = sum_by(having(slotted, around, ["mid", "slot"]).drop("slot"), ["mid", "dt", "ts"])
+
+    views = moments.selectExpr("mid", "ts", "view_ct AS rate")
+    return interval_join(moments, views, "mid", "ts", lower=1 - span, upper=0, fold=SUM).where(F.col("rate") > limit)
+
+
 def _highest_rates(moments: DataFrame) -> DataFrame:
     return moments.groupBy("mid", "dt", "ts").agg(F.max("view_ct").alias("view_ct"), F.max("rate").alias("rate"))
 
@@ -115,10 +127,8 @@ def start_device_burst_alerts(
         new = history.append(page_views(messages).groupBy(*moment).agg(F.count("*").alias("view_ct")))
 
         # Rates at the edge of what was loaded come out too low. They never fall, so the highest is right.
-        nearby = sum_by(stack(new, stored_nearby(history, new, span_millis)), moment)
-        counts = nearby.selectExpr("mid", "ts", "view_ct AS rate")
-        rated = interval_join(nearby, counts, "mid", "ts", lower=1 - span_millis, upper=0, fold=SUM)
-        changed = fast.merge(rated.where(F.col("rate") > limit), moment, _highest_rates)
+        nearby = stack(new, stored_nearby(history, new, span_millis))
+        changed = fast.merge(fast_moments(nearby, limit, span_millis), moment, _highest_rates)
 
         alerts = stack(changed, lacking(fast.matching(changed, day), changed, moment)).groupBy(*day).agg(
             F.min("ts").alias("first_ts"), F.sum("view_ct").alias("fast_ct"), F.max("rate").alias("peak_rate")

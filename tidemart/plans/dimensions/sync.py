@@ -11,7 +11,7 @@ from tidemart.operators.routing import apply_rules
 from tidemart.plans.dimensions.catalog import CATALOG, DIMENSIONS, dimension_catalog, initial_cells
 from tidemart.sources.changes import IN_SHOP, RELOAD_MARKERS, parse_changes
 from tidemart.sources.dimensions import CELL_KEY
-from tidemart.sources.rules import CONFIG_FEED, CONFIG_SCHEMA, DIMENSION_RULES
+from tidemart.sources.rules import DIMENSION_RULES
 from tidemart.sources.topics import CHANGE_TOPIC
 from tidemart.streaming.job import Batch, Job, catch_up
 from tidemart.streaming.state import rule_history
@@ -42,7 +42,7 @@ def start_dim_sync(job: Job) -> StreamingQuery:
     """Maintain `dimensions`, with one folder per dimension table, and the `dimension_catalog`."""
 
     def step(batch: Batch, messages: DataFrame, feed: DataFrame) -> None:
-        events = rule_history(batch, job.input_dir, feed, DIMENSION_RULES)
+        events = rule_history(batch, feed, DIMENSION_RULES)
         catalog_table, cells = batch.table(CATALOG), batch.table(DIMENSIONS, split_by="dimension")
         catalog = catalog_table.overwrite(dimension_catalog(events))
 
@@ -58,7 +58,7 @@ def start_dim_sync(job: Job) -> StreamingQuery:
         rows = fold_cells(stack(writes, emptied, cells.matching(writes, _ROW_KEY)), catalog)
         cells.replace(rows, stack(writes, emptied).select(*_ROW_KEY))
 
-    return job.start("dim_sync", step, job.input_stream(CHANGE_TOPIC), job.input_stream(CONFIG_FEED, CONFIG_SCHEMA))
+    return job.start("dim_sync", step, job.input_stream(CHANGE_TOPIC), job.config_stream())
 
 
 def _with_folder(rows: DataFrame) -> DataFrame:

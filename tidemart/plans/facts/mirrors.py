@@ -60,7 +60,8 @@ def start_source_table_mirror(job: Job) -> StreamingQuery:
     """Merge into `source_tables`, one folder per source table. Fields are a map, so new ones just appear."""
 
     def step(batch: Batch, messages: DataFrame) -> None:
-        versions = row_changes(parse_changes(messages)).withColumn("mirror", folder_name("table")).selectExpr(
+        changes = row_changes(parse_changes(messages).withColumn("id", F.col("data")["id"]))
+        versions = changes.withColumn("mirror", folder_name("table")).selectExpr(
             "mirror",
             "table AS source_table",
             "id",

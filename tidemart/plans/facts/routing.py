@@ -10,15 +10,7 @@ from tidemart.operators.keyed import stack, sum_by
 from tidemart.operators.routing import apply_rules, rule_periods
 from tidemart.sinks.table import save_table
 from tidemart.sources.changes import parse_changes
-from tidemart.sources.rules import (
-    CONFIG_FEED,
-    CONFIG_SCHEMA,
-    DIMENSION_RULES,
-    FACT_RULES,
-    RULE_FIELDS,
-    RuleKind,
-    read_rule_events,
-)
+from tidemart.sources.rules import DIMENSION_RULES, FACT_RULES, RULE_FIELDS, RuleKind, read_rule_events
 from tidemart.sources.topics import CHANGE_TOPIC, read_messages
 from tidemart.streaming.job import Batch, Job, catch_up
 from tidemart.streaming.state import rule_history
@@ -30,14 +22,13 @@ def start_fact_routing(job: Job) -> StreamingQuery:
     """Append each routed change, as a JSON record of its kept fields, to the topic `routed/<sink_table>`."""
 
     def step(batch: Batch, messages: DataFrame, feed: DataFrame) -> None:
-        events = rule_history(batch, job.input_dir, feed, FACT_RULES)
+        events = rule_history(batch, feed, FACT_RULES)
         parsed = parse_changes(messages).drop("payload", "database", "ts", "old")
         routed = apply_rules(batch.screen(parsed, "table IS NOT NULL"), events, FACT_RULES)
         records = routed.selectExpr("seq", "arrived", "msg_key", "to_json(data) AS payload", "sink_table AS topic")
         batch.route(ROUTED_TOPICS, records)
 
-    streams = job.input_stream(CHANGE_TOPIC), job.input_stream(CONFIG_FEED, CONFIG_SCHEMA)
-    return job.start("fact_routing", step, *streams)
+    return job.start("fact_routing", step, job.input_stream(CHANGE_TOPIC), job.config_stream())
 
 
 def fact_routing(

@@ -26,7 +26,7 @@ def closed_device_windows(views: DataFrame) -> DataFrame:
         F.min("seq").alias("seq"),
         F.count_if(F.col("last_page_id").isNull()).alias("sv_ct"),
         F.count("*").alias("pv_ct"),
-        F.sum("during_time").alias("dur_sum"),
+        F.try_sum("during_time").alias("dur_sum"),
     )
     start = F.unix_seconds("window.start")
     windows = windows.withColumns({"window_start": start, "dt": shop_day(start)})

@@ -29,7 +29,7 @@ def demand_at(days: DataFrame, now: int) -> DataFrame:
     age = now - day_start("dt")
     in_history = age.between(1, HISTORY_WEEKS * WEEK)
     history = days.where(in_history)
-    trading_days, usual_size = history.selectExpr("count(DISTINCT dt)", "sum(units) / sum(lines)").first()
+    trading_days, usual_size = history.selectExpr("count(DISTINCT dt)", "sum(double(units)) / sum(lines)").first()
 
     lines, units = (total(F.when(in_history, F.col(name))) for name in ("lines", "units"))
     skus = days.groupBy("sku_id").agg(

@@ -34,7 +34,7 @@ def buyer_profiles(messages: DataFrame) -> DataFrame:
 def _with_scaled_features(buyers: DataFrame) -> DataFrame:
     moments = buyers.selectExpr(*[f"struct(avg({feature}), stddev_pop({feature}))" for feature in _FEATURES]).first()
     scaled = [
-        (F.expr(feature) - mean) / spread if spread else F.lit(0.0)
+        F.coalesce((F.expr(feature) - mean) / spread, F.lit(0.0)) if spread else F.lit(0.0)
         for feature, (mean, spread) in zip(_FEATURES, moments)
     ]
     return buyers.withColumn("scaled", F.array(*scaled))

@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 from tidemart.functions.clock import HOUR
 from tidemart.functions.numbers import compare_decimals
 from tidemart.functions.payloads import may_mention
-from tidemart.functions.text import digest
-from tidemart.operators.keyed import earliest
 from tidemart.operators.ordered import with_previous
-from tidemart.sources.changes import IN_SHOP, parse_changes, row_changes
+from tidemart.sources.changes import IN_SHOP, parse_change_fields, parse_changes, row_changes
 from tidemart.sources.topics import CHANGE_TOPIC, read_messages
 
 
@@ -32,13 +30,15 @@ def column_change_log(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def change_gap_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Former values in updates that differ from the row's previous change: the trace of a lost record."""
-    changes = row_changes(parse_changes(read_messages(spark, input_dir, CHANGE_TOPIC)))
-    changes = changes.withColumn("digest", digest("payload")).selectExpr(
-        "digest", "table", "id", "ts", "seq", "data", "IF(type = 'update', old, NULL) AS old"
-    )
-    distinct = earliest(changes, ["digest"], "seq").drop("digest")
-    linked = with_previous(distinct, ["table", "id"], ["ts", "seq"], ["seq", "data"], HOUR)
-    claims = linked.where("previous IS NOT NULL").selectExpr("*", "explode(old) AS (field_name, claimed_value)")
+    parsed = parse_change_fields(read_messages(spark, input_dir, CHANGE_TOPIC), ["id"], carry=["payload"])
+    # Payloads go through the shuffles as text, which is far smaller than their parsed fields.
+    changes = row_changes(parsed).groupBy("table", "id", "ts", "type", "payload").agg(F.min("seq").alias("seq"))
+    linked = with_previous(changes, ["table", "id"], ["ts", "seq"], ["seq", "payload"], span=HOUR)
+    updates = linked.where("type = 'update' AND previous IS NOT NULL").withColumns({
+        "known": F.from_json("previous.payload", "data map<string, string>")["data"],
+        "claimed": F.from_json("payload", "old map<string, string>")["old"],
+    })
+    claims = updates.selectExpr("*", "explode(claimed) AS (field_name, claimed_value)")
     return claims.selectExpr(
         "seq",
         "field_name",
@@ -46,7 +46,7 @@ def change_gap_audit(spark: SparkSession, input_dir: str) -> DataFrame:
         "id",
         "previous.seq AS previous_seq",
         "claimed_value",
-        "previous.data[field_name] AS known_value",
+        "known[field_name] AS known_value",
     ).where("claimed_value IS DISTINCT FROM known_value")
 
 

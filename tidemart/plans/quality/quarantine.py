@@ -8,7 +8,7 @@ from tidemart.session import materialize, scratch_folder
 from tidemart.sinks.editions import publish_edition
 from tidemart.sinks.table import save_table
 from tidemart.sources.changes import IN_SHOP, RELOAD_MARKERS, parse_changes
-from tidemart.sources.logs import LOG_FIELDS, parse_logs
+from tidemart.sources.logs import OPTIONAL_FIELDS, parse_logs
 from tidemart.sources.rules import DIMENSION_RULES, stored_rule_events
 from tidemart.sources.topics import CHANGE_TOPIC, LOG_TOPIC, MESSAGE_COLUMNS, read_messages
 
@@ -31,9 +31,8 @@ def log_quarantine(spark: SparkSession, input_dir: str, output_dir: str | None =
     one folder per reason. They are published only if together they hold as many rows as the input.
     """
     messages = read_messages(spark, input_dir, LOG_TOPIC)
-    fields = [name for name in LOG_FIELDS if name not in ("mid", "ts")]
-    logs = parse_logs(messages, "arrived", "msg_key", "payload", *fields).withColumn("reason", F.expr(_LOG_FAULT))
-    logs = logs.drop("malformed").withColumns({
+    logs = parse_logs(messages, "arrived", "msg_key", "payload", *OPTIONAL_FIELDS)
+    logs = logs.withColumn("reason", F.expr(_LOG_FAULT)).drop("malformed").withColumns({
         "status": F.expr("IF(reason = 'none', 'valid', 'quarantined')"),
         "payload": F.expr("IF(reason = 'none', NULL, payload)"),
     })

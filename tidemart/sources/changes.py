@@ -35,16 +35,20 @@ def parse_changes(messages: DataFrame) -> DataFrame:
 
 
 def row_changes(changes: DataFrame) -> DataFrame:
-    """Of parsed changes, those that write or delete a known row of the live shop at a known time, with its `id`."""
-    rows = changes.where(IN_SHOP).where(F.col("type").isin(*ROW_CHANGES)).withColumn("id", F.col("data")["id"])
-    return rows.dropna(subset=["table", "id", "ts"])
+    """Of parsed changes with their row's `id`, those that write or delete a row of the live shop at a known time."""
+    return changes.where(IN_SHOP).where(F.col("type").isin(*ROW_CHANGES)).dropna(subset=["table", "id", "ts"])
 
 
-def parse_change_fields(messages: DataFrame, fields: Sequence[str], old: Sequence[str] = ()) -> DataFrame:
-    """One row per message with chosen fields as text columns; former values are named `old_<field>`."""
+def parse_change_fields(
+    messages: DataFrame, fields: Sequence[str], old: Sequence[str] = (), carry: Sequence[str] = ("arrived",)
+) -> DataFrame:
+    """One row per message with chosen fields as text columns; former values are named `old_<field>`.
+
+    Of the message's own columns, `seq` and those in `carry` are kept.
+    """
     schema = f"{_ENVELOPE}, data: {_text_struct(fields)}, old: {_text_struct(old)}"
     columns = [f"body.data.{name}" for name in fields] + [f"body.old.{name} AS old_{name}" for name in old]
-    return parse_payload(messages, schema).selectExpr("seq", "arrived", "malformed", *_ENVELOPE_COLUMNS, *columns)
+    return parse_payload(messages, schema).selectExpr("seq", *carry, "malformed", *_ENVELOPE_COLUMNS, *columns)
 
 
 def _text_struct(fields: Sequence[str]) -> str:

@@ -30,6 +30,7 @@ LOG_FIELDS = {
     "displays": ("displays", "array<variant>"),
     "actions": ("actions", "array<struct<action_id: string, item: string>>"),
 }
+OPTIONAL_FIELDS = tuple(name for name in LOG_FIELDS if name not in ("mid", "ts"))
 
 # Columns that take more than picking a field. Displays are typed one by one, so a bad one spoils no other.
 _DERIVED = {

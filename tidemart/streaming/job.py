@@ -12,15 +12,18 @@ from tidemart.session import scratch_folder
 from tidemart.sinks.files import Folder
 from tidemart.sinks.table import Table, read_table
 from tidemart.sinks.topics import append_to_topic, append_to_topics
+from tidemart.sources.rules import CONFIG_FEED, CONFIG_SCHEMA
 from tidemart.sources.topics import MESSAGE_SCHEMA, input_path, read_topic, spread, stream_topic
 
-# Set on a query's own copy of the session. Small batches keep all cores busy, cached results can be
-# coalesced, and a skewed join is split even where that costs a later shuffle.
-BATCH_SETTINGS = {
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
+
+def _batch_settings(cores: int) -> dict[str, str]:
+    """Settings for a query's own copy of the session."""
+    return {
+        # Cutting a small batch finely keeps a few cores busy. On thousands it would only make tiny files.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": f"{min(16 * cores, 32_000)}k",
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    }
 
 
 @dataclass(frozen=True)
@@ -41,8 +44,13 @@ class Job:
     files_per_batch: int | None = None
     history_days: int | None = None
 
-    def input_stream(self, topic: str, schema: str = MESSAGE_SCHEMA) -> DataFrame:
-        return stream_topic(self.spark, input_path(self.input_dir, topic), schema, self.files_per_batch)
+    def input_stream(self, topic: str) -> DataFrame:
+        """One of the three input topics."""
+        return stream_topic(self.spark, input_path(self.input_dir, topic), files_per_batch=self.files_per_batch)
+
+    def config_stream(self) -> DataFrame:
+        """The changes to the rules. They are never held back, so a backlog meets the rules of its time."""
+        return stream_topic(self.spark, input_path(self.input_dir, CONFIG_FEED), CONFIG_SCHEMA)
 
     def output_stream(self, topic: str) -> DataFrame:
         """A topic that an earlier layer writes."""
@@ -67,7 +75,7 @@ class Job:
         tagged = [stream.withColumn("_stream", F.lit(number)) for number, stream in enumerate(streams)]
 
         def run_step(rows: DataFrame, batch_id: int) -> None:
-            for setting, value in BATCH_SETTINGS.items():
+            for setting, value in _batch_settings(self.spark.sparkContext.defaultParallelism).items():
                 rows.sparkSession.conf.set(setting, value)
             rows = spread(rows)
             parts = [rows.where(f"_stream = {number}").selectExpr(*names) for number, names in enumerate(columns)]
@@ -138,7 +146,8 @@ class Batch:
         """Report malformed messages in the topic `malformed/<job>`; return the `wanted` others, cached."""
         wanted = F.expr(wanted) if isinstance(wanted, str) else wanted
         parsed = self.cache(parsed.where(wanted | F.col("malformed").isNotNull()))
-        self.publish(f"malformed/{self._name}", parsed.where("malformed IS NOT NULL").select("malformed.*"))
+        malformed = parsed.where("malformed IS NOT NULL").select("malformed.*")
+        self.publish(f"malformed/{self._name}", malformed.hint("rebalance"))
         return parsed.where("malformed IS NULL").drop("malformed")
 
     def cache(self, rows: DataFrame) -> DataFrame:

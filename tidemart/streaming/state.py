@@ -88,11 +88,11 @@ def stored_nearby(history: Table, views: DataFrame, reach: int) -> DataFrame:
     return having(same_days.select("*", slot), wanted, ["mid", "slot"]).drop("slot")
 
 
-def rule_history(batch: Batch, input_dir: str, feed: DataFrame, kind: RuleKind) -> DataFrame:
+def rule_history(batch: Batch, feed: DataFrame, kind: RuleKind) -> DataFrame:
     """The stored rules and all changes to them, up to those in this batch's part of the feed."""
     history = batch.state("rule_events")
     new = history.append(feed_rule_events(feed, kind))
-    return stack(stored_rule_events(batch.spark, input_dir, kind), history.stored(new), new)
+    return stack(stored_rule_events(batch.spark, batch.job.input_dir, kind), history.stored(new), new)
 
 
 def high_water(mark: Table, rows: DataFrame, column: str) -> tuple[int | None, int | None]:
