@@ -69,6 +69,7 @@ def test_phrases_are_cut_at_the_longest_word_to_their_very_end(spark, inputs):
         (["白天鹅", "天鹅"], "白 天鹅 天鹅"),
         (["三斤苹果 1.5升牛奶 ２５６ ＧＢ", "二十五公斤的苹果"], "三斤 苹果 1.5升 牛奶 256gb 二十五公斤 苹果"),
         (["The case for X-45", "5 green", "???", "苹果和苹果"], "case x-45 5 green 苹果"),
+        pytest.param(["一" * 100_000 + "苹果"], "一" * 100_000 + " 苹果", id="long"),
     ],
 )
 def test_smart_segmentation(spark, inputs, phrases, keywords):

@@ -100,6 +100,11 @@ def test_components_of_long_chains_stars_and_loops(spark):
     assert_rows(found, [(node, root) for node, root in roots.items() if node != root])
 
 
+def test_a_very_long_chain_is_one_component(spark):
+    edges = spark.range(20_000).selectExpr("id AS src", "id + 1 AS dst")
+    assert_rows(connected_components(edges).groupBy("root").count(), [(0, 20_000)])
+
+
 def test_page_rank_spreads_the_score_of_dead_ends(spark):
     weights = {("a", "b"): 3, ("a", "c"): 1, ("b", "a"): 1, ("d", "c"): 2}
     nodes = spark.createDataFrame([(node,) for node in "abcde"], "node string")

@@ -1,6 +1,6 @@
 """Counting the items that share baskets, for baskets of any size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemart.operators.joins import having, join_on, lacking
@@ -13,22 +13,45 @@ BULK_BASKET_ITEMS = 200
 def recurring_pairs(contents: DataFrame, bulk_size: int = BULK_BASKET_ITEMS) -> DataFrame:
     """All pairs `item` < `other` that share two or more baskets, with the exact number in `pair_ct`.
 
-    `contents` holds distinct rows of `basket` and `item`, and is read several times. A basket of up to
-    `bulk_size` items lists its pairs. A larger one never does, since nearly all of its pairs occur only
-    there. It is searched for the pairs that can recur: those that a small basket lists, and those that
-    it has in common with another large one.
+    `contents` holds distinct rows of `basket` and `item`, and is read several times. An ordinary basket
+    lists its pairs. A large one never does, since nearly all of its pairs occur only there. It is searched
+    for the pairs that can recur: those that an ordinary basket lists, and those that it has in common with
+    another large one.
     """
     repeated = having(contents, contents.groupBy("item").count().where("count > 1"), ["item"])
-    large = materialize(repeated.groupBy("basket").count().where(F.col("count") > bulk_size))
+    large = _large_baskets(repeated, bulk_size)
     listed = _listed_pairs(lacking(repeated, large, ["basket"]))
     if large.isEmpty():
         return listed.where("pair_ct > 1")
 
     listed, bulk = materialize(listed), materialize(having(repeated, large, ["basket"]))
     candidates = stack(listed, _common_pairs(bulk)).select("item", "other").distinct()
-    found = having(join_on(candidates, bulk, ["item"]), bulk.withColumnRenamed("item", "other"), ["basket", "other"])
-    counts = stack(listed, found.selectExpr("item", "other", "1L AS pair_ct"))
-    return sum_by(counts, ["item", "other"]).where("pair_ct > 1")
+    return sum_by(stack(listed, _occurrences(candidates, bulk)), ["item", "other"]).where("pair_ct > 1")
+
+
+def _large_baskets(contents: DataFrame, bulk_size: int) -> DataFrame:
+    """The baskets with over `bulk_size` items that also have more items than there are baskets as large.
+
+    For the others, listing their pairs is less work than comparing them with each other.
+    """
+    sizes = contents.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > bulk_size)
+    # There are at most as many different sizes as the square root of twice the number of rows.
+    as_large = F.sum("count").over(Window.orderBy(F.desc("size")))
+    standing_out = sizes.groupBy("size").count().withColumn("as_large", as_large).where("size > as_large")
+    return materialize(having(sizes, standing_out, ["size"]))
+
+
+def _occurrences(pairs: DataFrame, bulk: DataFrame) -> DataFrame:
+    """One row per pair and large basket that holds it, found among the baskets of its rarer item."""
+    support = bulk.groupBy("item").count()
+    pairs = join_on(pairs, support.toDF("item", "item_ct"), ["item"])
+    pairs = join_on(pairs, support.toDF("other", "other_ct"), ["other"]).withColumns({
+        "rare": F.expr("IF(item_ct <= other_ct, item, other)"),
+        "common": F.expr("IF(item_ct <= other_ct, other, item)"),
+    })
+    with_rare = join_on(pairs, bulk.withColumnRenamed("item", "rare"), ["rare"])
+    with_both = having(with_rare, bulk.withColumnRenamed("item", "common"), ["basket", "common"])
+    return with_both.selectExpr("item", "other", "1L AS pair_ct")
 
 
 def _listed_pairs(contents: DataFrame) -> DataFrame:

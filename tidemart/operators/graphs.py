@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidemart.operators.joins import join_on, lookup
 from tidemart.operators.keyed import stack, sum_by
-from tidemart.session import materialize
+from tidemart.session import materialize, write_out
 
 STEPS_PER_CHECKPOINT = 5
 
@@ -17,9 +17,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and Beyond" (2014). The number of edges never grows, and a chain takes a logarithmic number of steps.
     """
     links = edges.where("src != dst").selectExpr("greatest(src, dst) AS node", "least(src, dst) AS other")
-    links = materialize(links.distinct())
+    links = write_out(links.distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = write_out(_small_star(_large_star(links)))
     return links.withColumnRenamed("other", "root")
 
 

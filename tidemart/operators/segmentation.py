@@ -29,12 +29,13 @@ _NUMBER = r"[0-9]++(?:\.[0-9]++)?"
 _MEASURE = rf"{_NUMBER} ?{_any_of(LATIN_UNITS)}(?![a-z0-9])"
 _CODE = r"[a-z]++-[0-9][a-z0-9]*+|[a-z0-9]++(?:\.[0-9]++)?"
 _PIECE = rf"{_MEASURE}|(?:{_NUMBER})?{HAN}++|{_CODE}"
-# In a list of words that are separated by spaces: a number, in digits or numerals, and a unit behind it.
-_SPLIT_QUANTITY = rf"(?:{_NUMBER} |(?:[{HAN_NUMERALS}]++ )++){_any_of([' ?'.join(unit) for unit in HAN_UNITS])}(?!\S)"
+# In a list of words that each end with a space: a number, in digits or numerals, and the unit behind it.
+_SPLIT_UNIT = _any_of([" ?".join(unit) for unit in HAN_UNITS])
+_SPLIT_QUANTITY = rf"(?:{_NUMBER} |(?:[{HAN_NUMERALS}]++ )++)(?:{_SPLIT_UNIT} )?"
 
 
 def _join_quantities(words: Column) -> Column:
-    found = F.regexp_extract_all(F.concat_ws(" ", words), F.lit(rf"{_SPLIT_QUANTITY}|\S++"), 0)
+    found = F.regexp_extract_all(F.concat_ws(" ", words, F.lit("")), F.lit(rf"{_SPLIT_QUANTITY}|\S++"), 0)
     return F.transform(found, lambda word: F.replace(word, F.lit(" ")))
 
 
