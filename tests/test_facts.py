@@ -157,6 +157,9 @@ def test_a_running_job_alerts_after_the_deadline_and_withdraws_when_paid_in_time
 
     try:
         assert alerts() == []
+        inputs.change("order_info", "insert", 400 * DAY, id="dated by a wrong clock")
+        assert alerts() == []
+        inputs.now = 901
         inputs.change("order_info", "insert", 901, id=2)
         assert alerts() == ["1"]
         pay(inputs, 1, 900)

@@ -9,19 +9,21 @@ from tidemart.operators.joins import lacking, lookup
 from tidemart.operators.keyed import latest, stack
 from tidemart.operators.routing import apply_rules
 from tidemart.plans.dimensions.catalog import CATALOG, DIMENSIONS, dimension_catalog, initial_cells
-from tidemart.sources.changes import IN_SHOP, RELOAD_MARKERS, parse_changes
+from tidemart.sources.changes import IN_SHOP, RELOAD_MARKERS
 from tidemart.sources.dimensions import CELL_KEY
 from tidemart.sources.rules import DIMENSION_RULES
 from tidemart.sources.topics import CHANGE_TOPIC
+from tidemart.streaming.configured import changes_to_ruled_tables, rule_history
 from tidemart.streaming.job import Batch, Job, catch_up
-from tidemart.streaming.state import rule_history
 
 _ROW_KEY = ("dimension", "dim_table", "row_key")
 
 
 def cell_writes(changes: DataFrame, rule_events: DataFrame) -> DataFrame:
-    """The cells that the changes write under their rules. A null `cell_name` deletes the whole row."""
-    routed = apply_rules(changes, rule_events, DIMENSION_RULES).withColumn("row_key", F.expr("data[sink_row_key]"))
+    """The cells that the shop's changes write under their rules. A null `cell_name` deletes the whole row."""
+    is_marker = F.col("type").isin(*RELOAD_MARKERS).eqNullSafe(True)
+    routed = apply_rules(changes.where(IN_SHOP).where(~is_marker), rule_events, DIMENSION_RULES)
+    routed = routed.withColumn("row_key", F.expr("data[sink_row_key]"))
     cells = F.explode_outer(F.expr("IF(type <=> 'delete', NULL, data)")).alias("cell_name", "cell_value")
     keyed = routed.where("row_key IS NOT NULL").withColumnRenamed("sink_table", "dim_table")
     return keyed.select("dim_table", "row_key", cells, "arrived", "seq")
@@ -46,13 +48,12 @@ def start_dim_sync(job: Job) -> StreamingQuery:
         catalog_table, cells = batch.table(CATALOG), batch.table(DIMENSIONS, split_by="dimension")
         catalog = catalog_table.overwrite(dimension_catalog(events))
 
-        parsed = parse_changes(messages).drop("msg_key", "payload", "ts", "old")
-        is_marker = F.col("type").isin(*RELOAD_MARKERS).eqNullSafe(True)
-        writes = cell_writes(batch.screen(parsed, F.expr(IN_SHOP) & ~is_marker), events)
+        writes = cell_writes(changes_to_ruled_tables(batch, messages, events), events)
         if batch.id == 0:
             writes = stack(writes, initial_cells(batch.spark, job.input_dir))
-        writes = _with_folder(writes)
+        writes = batch.cache_after_first(_with_folder(writes))
 
+        # Stored cells are folded again if their row is written to, or if their table has just been reset.
         just_reset = lacking(catalog, catalog_table.stored(catalog), ["dim_table", "last_reset"])
         emptied = cells.matching(_with_folder(just_reset), ["dimension"], like=writes)
         rows = fold_cells(stack(writes, emptied, cells.matching(writes, _ROW_KEY)), catalog)

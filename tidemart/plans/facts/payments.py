@@ -88,41 +88,48 @@ def _payment_progress(records: DataFrame) -> DataFrame:
     return records.groupBy("order_id").agg(F.max("placed").alias("placed"), F.min("paid_ts").alias("paid_ts"))
 
 
+def order_payments(messages: DataFrame) -> DataFrame:
+    """Per order, its last insert in `placed` and the time of its first successful payment; either may be null."""
+    fields = ["id", "order_id", "user_id", "total_amount", "payment_status"]
+    changes = shop_changes(messages, ["order_info", "payment_info"], fields, old=["payment_status"])
+    is_order = is_insert("order_info")
+    records = changes.where("ts IS NOT NULL").where(is_order | is_successful_payment()).select(
+        F.when(is_order, F.col("id")).otherwise(F.col("order_id")).alias("order_id"),
+        F.when(is_order, F.struct("seq", "ts", "user_id", "total_amount")).alias("placed"),
+        F.when(~is_order, F.col("ts")).alias("paid_ts"),
+    )
+    return _payment_progress(records.where("order_id IS NOT NULL"))
+
+
+def _with_deadlines(orders: DataFrame, limit_seconds: int) -> DataFrame:
+    return orders.where("placed IS NOT NULL").select(
+        "order_id",
+        "placed.user_id",
+        amount("placed.total_amount").alias("total_amount"),
+        F.try_add("placed.ts", F.lit(limit_seconds)).alias("deadline_ts"),
+        F.col("paid_ts").alias("late_paid_ts"),
+    )
+
+
 def start_payment_timeouts(job: Job, limit_seconds: int = PAYMENT_SECONDS) -> StreamingQuery:
     """Keep the table `payment_timeouts`. An alert is withdrawn if a timely payment turns up later.
 
-    A job that keeps running alerts once the stream's time has passed an order's deadline. For a job
-    that stops at the end of its input, that end closes all deadlines.
+    A job that keeps running alerts once a message has arrived after an order's deadline. For a job that
+    stops at the end of its input, that end closes all deadlines.
     """
 
     def step(batch: Batch, messages: DataFrame) -> None:
-        fields = ["id", "order_id", "user_id", "total_amount", "payment_status"]
-        changes = shop_changes(messages, ["order_info", "payment_info"], fields, ["payment_status"])
-        is_order = is_insert("order_info")
-        records = changes.where("ts IS NOT NULL").where(is_order | is_successful_payment()).select(
-            F.when(is_order, F.col("id")).otherwise(F.col("order_id")).alias("order_id"),
-            F.when(is_order, F.struct("seq", "ts", "user_id", "total_amount")).alias("placed"),
-            F.when(~is_order, F.col("ts")).alias("paid_ts"),
-        )
         progress = batch.state("orders")
-        orders = progress.merge(_payment_progress(records.dropna(subset="order_id")), ["order_id"], _payment_progress)
-
-        deadline = F.try_add("placed.ts", F.lit(limit_seconds))
-        overdue = F.expr("deadline_ts IS NOT NULL AND (late_paid_ts IS NULL OR late_paid_ts > deadline_ts)")
+        changed = progress.merge(order_payments(messages), ["order_id"], _payment_progress)
+        orders = _with_deadlines(changed, limit_seconds)
+        overdue = F.expr("late_paid_ts IS NULL OR late_paid_ts > deadline_ts")
         if job.interval:
-            times = orders.selectExpr("greatest(placed.ts, paid_ts) AS ts")
-            before, now = high_water(batch.state("stream_time"), times, "ts")
-            waiting = progress.stored(orders).where(deadline >= F.lit(before))
-            orders = orders.unionByName(lacking(waiting, orders, ["order_id"]))
-            overdue &= F.col("deadline_ts") < F.lit(now)
-        alerts = orders.select(
-            "order_id",
-            "placed.user_id",
-            amount("placed.total_amount").alias("total_amount"),
-            deadline.alias("deadline_ts"),
-            F.col("paid_ts").alias("late_paid_ts"),
-        )
-        batch.table("payment_timeouts").upsert(alerts, ["order_id"], live=overdue)
+            arrivals = messages.select(F.unix_seconds("arrived").alias("second"))
+            before, now = high_water(batch.state("stream_time"), arrivals, "second")
+            stored = _with_deadlines(progress.stored(changed), limit_seconds)
+            waiting = lacking(stored.where(F.col("deadline_ts") >= F.lit(before)), orders, ["order_id"])
+            orders, overdue = stack(orders, waiting), overdue & (F.col("deadline_ts") < F.lit(now))
+        batch.table("payment_timeouts").upsert(orders, ["order_id"], live=overdue)
 
     return job.start("payment_timeouts", step, job.input_stream(CHANGE_TOPIC))
 

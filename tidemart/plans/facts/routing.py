@@ -9,11 +9,10 @@ from tidemart.operators.joins import join_on
 from tidemart.operators.keyed import stack, sum_by
 from tidemart.operators.routing import apply_rules, rule_periods
 from tidemart.sinks.table import save_table
-from tidemart.sources.changes import parse_changes
 from tidemart.sources.rules import DIMENSION_RULES, FACT_RULES, RULE_FIELDS, RuleKind, read_rule_events
 from tidemart.sources.topics import CHANGE_TOPIC, read_messages
+from tidemart.streaming.configured import changes_to_ruled_tables, rule_history
 from tidemart.streaming.job import Batch, Job, catch_up
-from tidemart.streaming.state import rule_history
 
 ROUTED_TOPICS = "routed"
 
@@ -23,8 +22,7 @@ def start_fact_routing(job: Job) -> StreamingQuery:
 
     def step(batch: Batch, messages: DataFrame, feed: DataFrame) -> None:
         events = rule_history(batch, feed, FACT_RULES)
-        parsed = parse_changes(messages).drop("payload", "database", "ts", "old")
-        routed = apply_rules(batch.screen(parsed, "table IS NOT NULL"), events, FACT_RULES)
+        routed = apply_rules(changes_to_ruled_tables(batch, messages, events), events, FACT_RULES)
         records = routed.selectExpr("seq", "arrived", "msg_key", "to_json(data) AS payload", "sink_table AS topic")
         batch.route(ROUTED_TOPICS, records)
 

@@ -1,12 +1,13 @@
 """SKU sales per window, named as the products and brands were when each window ended."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemart.functions.clock import COMPACT_DATE, DAY, format_date, parse_date_time
+from tidemart.functions.clock import COMPACT_DATE, DAY, HOUR, format_date, parse_date_time
 from tidemart.operators.joins import lookup
 from tidemart.operators.keyed import stack
 from tidemart.operators.time_joins import as_of_join
@@ -27,21 +28,44 @@ def name_changes(messages: DataFrame) -> DataFrame:
     return changes.where("id IS NOT NULL").withColumn("known_at", F.unix_seconds("arrived") + 1).drop("arrived", "ts")
 
 
+def _written(cell: str) -> Column:
+    """What a change does to a cell: nothing if this is null, else it sets its `text`, which a delete sets to null."""
+    is_delete = F.col("type").eqNullSafe("delete")
+    text = F.when(~is_delete, F.col(cell)).alias("text")
+    return F.when(is_delete | F.col(cell).isNotNull(), F.struct("seq", text)).alias(f"written_{cell}")
+
+
 def _with_cells_as_of(
     batch: Batch, rows: DataFrame, stored: DataFrame, changes: DataFrame, key: str, cells: Sequence[str]
 ) -> DataFrame:
     """Add a dimension's `cells` as they were at each row's `known_at`: last written, deleted or as stored."""
-    writes = [
-        f"IF(type <=> 'delete' OR {cell} IS NOT NULL, struct(seq, IF(type <=> 'delete', NULL, {cell}) AS text), NULL)"
-        f" AS written_{cell}"
-        for cell in cells
-    ]
-    events = changes.selectExpr(f"id AS {key}", "known_at", *writes)
-    found = lookup(as_of_join(rows, events, key, "known_at", DAY, batch.cache), stored, key)
+    events = changes.select(F.col("id").alias(key), "known_at", *[_written(cell) for cell in cells])
+    found = lookup(as_of_join(rows, events, key, "known_at", span=HOUR, keep=batch.cache), stored, key)
     values = [f"IF(written_{cell} IS NULL, {cell}, written_{cell}.text) AS {cell}" for cell in cells]
     return found.selectExpr(*rows.columns, *values)
 
 
+def _with_names(batch: Batch, changes: DataFrame, sums: DataFrame) -> DataFrame:
+    """Window sums with the SKU's name and brand, and then that brand's name, as of the window's end."""
+    spark, input_dir = batch.spark, batch.job.input_dir
+    skus = dimension(read_store_cells(spark, input_dir), "dim_sku_info", "sku_id", sku_name="sku_name", tm_id="tm_id")
+    brands = dimension(read_base_cells(spark, input_dir), "dim_base_trademark", "tm_id", tm_name="tm_name")
+
+    rows = sums.withColumn("known_at", parse_date_time("edt"))
+    rows = _with_cells_as_of(batch, rows, skus, changes.where("table = 'sku_info'"), "sku_id", ["sku_name", "tm_id"])
+    rows = _with_cells_as_of(batch, rows, brands, changes.where("table = 'base_trademark'"), "tm_id", ["tm_name"])
+    return rows.selectExpr(
+        *WINDOW_COLUMNS, "sku_id", "sku_name", "tm_id AS trademark_id", "tm_name AS trademark_name", "order_amount"
+    )
+
+
+def _open_at_first(changes: DataFrame, windows: DataFrame) -> DataFrame:
+    """The windows that had not ended when the first of the changes arrived."""
+    since = changes.agg(F.min("known_at")).scalar()
+    recent_days = windows.where(F.col("cur_date") >= format_date(since - DAY, COMPACT_DATE))
+    return recent_days.where(parse_date_time("edt") >= since).select(window_start(parse_date_time("stt")), "sku_id")
+
+
 def start_sku_order_window_live_dims(job: Job) -> StreamingQuery:
     """Keep the table `sku_order_window_live_dims` from the order feed and the change stream."""
 
@@ -50,27 +74,11 @@ def start_sku_order_window_live_dims(job: Job) -> StreamingQuery:
         amounts = deltas.select(window_start("ts"), "sku_id", "order_amount")
         history = batch.state("name_changes")
         new = history.append(name_changes(messages))
-        changes = new.unionByName(history.stored(new))
-
-        # A stored window that had not ended when a change arrived goes through the naming again.
-        since = new.agg(F.min("known_at")).scalar()
-        stored = batch.table(_TABLE).stored(label_windows(amounts))
-        still_open = (F.col("cur_date") >= format_date(since - DAY, COMPACT_DATE)) & (parse_date_time("edt") >= since)
-        reopened = stored.where(still_open).select(window_start(parse_date_time("stt")), "sku_id")
-
-        store, base = read_store_cells(batch.spark, job.input_dir), read_base_cells(batch.spark, job.input_dir)
-        skus = dimension(store, "dim_sku_info", "sku_id", sku_name="sku_name", tm_id="tm_id")
-        brands = dimension(base, "dim_base_trademark", "tm_id", tm_name="tm_name")
-
-        def describe(sums: DataFrame) -> DataFrame:
-            rows = sums.withColumn("known_at", parse_date_time("edt"))
-            sku_changes, brand_changes = changes.where("table = 'sku_info'"), changes.where("table = 'base_trademark'")
-            rows = _with_cells_as_of(batch, rows, skus, sku_changes, "sku_id", ["sku_name", "tm_id"])
-            rows = _with_cells_as_of(batch, rows, brands, brand_changes, "tm_id", ["tm_name"])
-            names = ["sku_name", "tm_id AS trademark_id", "tm_name AS trademark_name"]
-            return rows.selectExpr(*WINDOW_COLUMNS, "sku_id", *names, "order_amount")
-
-        add_to_windows(batch, _TABLE, stack(amounts, reopened), ["sku_id"], finish=describe)
+
+        # Adding nothing to a stored window sends it through the naming again.
+        reopened = _open_at_first(new, batch.table(_TABLE).stored(label_windows(amounts)))
+        add_names = partial(_with_names, batch, stack(new, history.stored(new)))
+        add_to_windows(batch, _TABLE, stack(amounts, reopened), ["sku_id"], finish=add_names)
 
     return job.start(_TABLE, step, job.input_stream(ORDER_FEED), job.input_stream(CHANGE_TOPIC))
 

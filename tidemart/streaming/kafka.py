@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemart.operators.keyed import stack, sum_by
 from tidemart.operators.ordered import with_position
 from tidemart.sinks.table import Transform
 from tidemart.sources.topics import MESSAGE_SCHEMA, stream_topic
 from tidemart.streaming.job import Batch, Job
-from tidemart.streaming.state import high_water
 
 
 def kafka_records(spark: SparkSession, servers: str, topic: str) -> DataFrame:
@@ -30,11 +30,10 @@ def start_landing(job: Job, topic: str, records: DataFrame, convert: Transform |
 
     def step(batch: Batch, new: DataFrame) -> None:
         new = batch.cache(new)
-        counter = batch.state("last_seq")
-        size = new.agg(F.count("*").alias("seq"))
-        before, _ = high_water(counter, size.union(counter.stored(size)).agg(F.sum("seq").alias("seq")), "seq")
+        counter, size = batch.state("landed"), new.groupBy().count()
+        landed = counter.overwrite(sum_by(stack(size, counter.stored(size)), [])).first()["count"]
         messages = with_position(new, "timestamp", "partition", "seq").select(
-            (F.col("position") + (before or 0)).alias("seq"),
+            (F.col("position") + landed - new.count()).alias("seq"),
             F.col("timestamp").alias("arrived"),
             F.make_valid_utf8(F.col("key").cast("string")).alias("msg_key"),
             F.make_valid_utf8(F.col("value").cast("string")).alias("payload"),

@@ -18,7 +18,6 @@ from tidemart.operators.keyed import earliest, latest, stack, sum_by
 from tidemart.operators.ordered import with_previous
 from tidemart.operators.windows import WINDOW_COLUMNS, window_sums
 from tidemart.sinks.table import Table, Transform
-from tidemart.sources.rules import RuleKind, feed_rule_events, stored_rule_events
 from tidemart.streaming.job import Batch
 
 
@@ -88,13 +87,6 @@ def stored_nearby(history: Table, views: DataFrame, reach: int) -> DataFrame:
     return having(same_days.select("*", slot), wanted, ["mid", "slot"]).drop("slot")
 
 
-def rule_history(batch: Batch, feed: DataFrame, kind: RuleKind) -> DataFrame:
-    """The stored rules and all changes to them, up to those in this batch's part of the feed."""
-    history = batch.state("rule_events")
-    new = history.append(feed_rule_events(feed, kind))
-    return stack(stored_rule_events(batch.spark, batch.job.input_dir, kind), history.stored(new), new)
-
-
 def high_water(mark: Table, rows: DataFrame, column: str) -> tuple[int | None, int | None]:
     """The greatest value of a whole-number column before this batch, and including it."""
     values = rows.select(column)
