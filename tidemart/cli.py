@@ -31,6 +31,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help='keep running at this interval, such as "1 minute"')
     stream.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
     stream.add_argument("--history-days", type=int, help="join only with order records of so many earlier days")
+    stream.add_argument("--state-partitions", type=int, help="for live jobs: into how many parts state is split")
     stream.set_defaults(action=_stream)
 
     for command in (run, stream):
@@ -68,7 +69,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     restart = args.restart or f"{args.output}/restart"
-    job = Job(spark, args.input, args.output, restart, args.every, args.files_per_batch, args.history_days)
+    limits = args.files_per_batch, args.history_days, args.state_partitions
+    job = Job(spark, args.input, args.output, restart, args.every, *limits)
     job.run([STARTERS[name] for name in args.jobs])
 
 

@@ -1,9 +1,12 @@
 """Joins on a key and a time range that never pair up the rows of a key.
 
-Both take `rows` and `events` with a key column and a whole-number time column of the same names. Every
+All take `rows` and `events` with a key column and a whole-number time column of the same names. Every
 other column of `events` is folded over the events that fit a row, and added to that row; it is null if
 none fits. To pick one event, fold `MAX` over a struct that starts with what decides between them.
 A null key matches nothing.
+
+Both sides are first reduced to moments, one per key and time. The answers are worked out per moment, in
+groups whose size the width of a time range bounds, and reach the rows through a plain equality join.
 """
 
 from collections.abc import Callable
@@ -11,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemart.operators.joins import join_on
 from tidemart.operators.keyed import stack
 from tidemart.operators.ordered import MAX, Fold, with_running
 from tidemart.session import materialize
@@ -21,17 +25,26 @@ def interval_join(
 ) -> DataFrame:
     """Fold, for each row, the events from `lower` to `upper` after its time; both bounds count.
 
+    `rows` is read twice.
+    """
+    return join_on(rows, interval_matches(rows, events, key, time, lower, upper, fold), [key, time], "left")
+
+
+def interval_matches(
+    rows: DataFrame, events: DataFrame, key: str, time: str, lower: int, upper: int, fold: Fold = MAX
+) -> DataFrame:
+    """What `interval_join` adds, once for each key and time of `rows` that has an event in range.
+
     Time is cut into blocks as wide as the range, so a range is the end of one block and the start of
-    the next. One running fold from each side answers all rows whose ranges start in the same block.
-    The work is linear, and a hot key is spread over its blocks.
+    the next. One running fold from each side answers all moments whose ranges start in the same block.
     """
     if upper < lower:
         raise ValueError(f"The range from {lower} to {upper} is empty.")
     width = upper - lower + 1
-    moments, values = _fold_moments(events, key, time, fold)
-    probes = rows.withColumn("_at", F.try_add(time, F.lit(lower)))
+    values = _value_columns(events, key, time)
+    probes = rows.select(key, time).dropna().distinct().withColumn("_at", F.try_add(time, F.lit(lower)))
     # An event serves the ranges that start in its own block, and those that start in the block before.
-    copies = moments.withColumn("_ahead", F.explode(F.array(F.lit(0), F.lit(1))))
+    copies = _moments(events, key, time, fold).withColumn("_ahead", F.explode(F.lit([0, 1])))
     copies = copies.withColumn("_at", F.try_subtract(time, F.col("_ahead") * width))
 
     block = Window.partitionBy(key, "_block").rowsBetween(Window.unboundedPreceding, 0)
@@ -44,8 +57,8 @@ def interval_join(
         )
         for name in values
     }
-    blocks = stack(probes, copies).withColumn("_block", F.floor(F.col("_at") / width))
-    return blocks.withColumns(folded).where("_ahead IS NULL").select(*rows.columns, *values)
+    blocks = stack(probes, copies).withColumn("_block", F.floor(F.col("_at") / width)).withColumns(folded)
+    return blocks.where("_ahead IS NULL").select(key, time, *values).dropna(how="all", subset=values)
 
 
 def as_of_join(
@@ -58,17 +71,20 @@ def as_of_join(
 ) -> DataFrame:
     """Give each row the greatest values among all events at or before its time.
 
-    A hot key is spread over slices of time that are `span` wide. `keep` holds an intermediate result
-    that is read twice.
+    A hot key is spread over slices of time that are `span` wide. `keep` holds both inputs, which are
+    read several times.
     """
-    moments, values = _fold_moments(events, key, time, MAX)
-    timeline = stack(rows.withColumn("_is_row", F.lit(True)), moments.withColumn("_is_row", F.lit(False)))
-    folded = with_running(keep(timeline), [key], [time, "_is_row"], MAX, values, span)
-    return folded.where("_is_row").select(*rows.columns, *values)
+    values = _value_columns(events, key, time)
+    both = keep(stack(rows.withColumn("_is_row", F.lit(True)), events))
+    timeline = _moments(both.select(key, time, *values), key, time, MAX)
+    so_far = with_running(timeline, [key], [time], MAX, values, span).dropna(how="all", subset=values)
+    return join_on(both.where("_is_row").select(*rows.columns), so_far, [key, time], "left")
+
+
+def _value_columns(events: DataFrame, key: str, time: str) -> list[str]:
+    return [name for name in events.columns if name not in (key, time)]
 
 
-def _fold_moments(events: DataFrame, key: str, time: str, fold: Fold) -> tuple[DataFrame, list[str]]:
-    """One event per key and time, and the names of its value columns."""
-    values = [name for name in events.columns if name not in (key, time)]
-    moments = events.dropna(subset=[key, time]).groupBy(key, time)
-    return moments.agg(*[fold.aggregate(name).alias(name) for name in values]), values
+def _moments(events: DataFrame, key: str, time: str, fold: Fold) -> DataFrame:
+    folds = [fold.aggregate(name).alias(name) for name in _value_columns(events, key, time)]
+    return events.dropna(subset=[key, time]).groupBy(key, time).agg(*folds)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemart.functions.payloads import json_record, may_mention
-from tidemart.operators.joins import lookup
+from tidemart.operators.joins import join_on, lookup
 from tidemart.operators.keyed import earliest, latest
-from tidemart.operators.time_joins import interval_join
+from tidemart.operators.time_joins import interval_matches
 from tidemart.sinks.topics import as_messages
 from tidemart.sources.changes import shop_changes
 from tidemart.sources.topics import CHANGE_TOPIC
@@ -77,9 +77,11 @@ def widen_lines(records: DataFrame, match_seconds: int = MATCH_SECONDS) -> DataF
     promotions = records.where(_of(ACTIVITY) | _of(COUPON))
     promotions = promotions.select("line_id", "ts", partners[ACTIVITY], partners[COUPON])
 
-    lines = interval_join(records.where(_of(DETAIL)), orders, "order_id", "ts", -match_seconds, match_seconds)
-    lines = latest(lines.where(F.col(ORDER).isNotNull()), ["line_id"], "seq")
-    lines = interval_join(lines, promotions, "line_id", "ts", -match_seconds, match_seconds)
+    details, close = records.where(_of(DETAIL)), (-match_seconds, match_seconds)
+    close_orders = interval_matches(details, orders, "order_id", "ts", *close)
+    close_promotions = interval_matches(details, promotions, "line_id", "ts", *close)
+    lines = latest(join_on(details, close_orders, ["order_id", "ts"]), ["line_id"], "seq")
+    lines = join_on(lines, close_promotions, ["line_id", "ts"], "left")
 
     borrowed = {field: F.col(table)[field] for table, fields in PARTNER_FIELDS.items() for field in fields}
     newest = {name: F.greatest(name, *[f"{table}.{name}" for table in partners]) for name in ("seq", "arrived")}

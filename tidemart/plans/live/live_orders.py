@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemart.functions.clock import MINUTE
 from tidemart.functions.payloads import may_mention
 from tidemart.operators.keyed import latest
 from tidemart.plans.facts.order_lines import (
@@ -21,6 +22,7 @@ from tidemart.streaming.job import Batch, Job, catch_up
 from tidemart.streaming.watermarks import drained, with_state_store, with_watermark
 
 CHANGE_DELAY_SECONDS = 5
+ORDER_SALTS = 8
 
 _BORROWED = {field: table for table, fields in PARTNER_FIELDS.items() for field in fields}
 _FIELDS = PARTNER_FIELDS | {DETAIL: [field for field in (*LINE_FIELDS[1:], "ts") if field not in _BORROWED]}
@@ -35,20 +37,29 @@ def _per_second(messages: DataFrame, tables: list[str], keys: list[str], delay_s
     return seconds.select(F.window_time("window").alias("time"), *keys, "ts", *tables)
 
 
-def _join_nearby(lines: DataFrame, partners: DataFrame, key: str, how: str) -> DataFrame:
-    """Join within the matching bound. A block of time is part of the key, which spreads a hot order."""
+def _join_nearby(lines: DataFrame, partners: DataFrame, key: str, how: str, salts: int = 1) -> DataFrame:
+    """Join within the matching bound.
 
-    def block(shift: int) -> Column:
-        return F.floor((F.col("ts") + shift) / (2 * MATCH_SECONDS))
+    Adaptive execution cannot split a stateful join. A hot key is spread by adding the minute to the key,
+    and by dealing its lines out among `salts` copies of their partners.
+    """
 
-    blocks = F.explode(F.array(block(-MATCH_SECONDS), block(MATCH_SECONDS)))
-    partners = partners.withColumn("partner_block", blocks).drop("ts")
-    partners = partners.withColumnsRenamed({key: "partner_key", "time": "partner_time"})
+    def minute(shift: int) -> Column:
+        return F.floor((F.col("ts") + shift) / MINUTE)
+
+    minutes = F.array_distinct(F.array(minute(-MATCH_SECONDS), minute(MATCH_SECONDS)))
+    partners = (
+        partners.withColumn("partner_minute", F.explode(minutes))
+        .withColumn("partner_salt", F.explode(F.lit(list(range(salts)))))
+        .withColumnsRenamed({key: "partner_key", "time": "partner_time"})
+        .drop("ts")
+    )
+    lines = lines.withColumns({"minute": minute(0), "salt": F.pmod(F.hash("line_id"), salts)})
     bound = f"INTERVAL {MATCH_SECONDS} SECONDS"
-    close = f"""{key} = partner_key AND block = partner_block
+    close = f"""{key} = partner_key AND minute = partner_minute AND salt = partner_salt
         AND partner_time >= time - {bound} AND partner_time <= time + {bound}"""
-    joined = lines.withColumn("block", block(0)).join(partners, F.expr(close), how)
-    return joined.drop("block", "partner_block", "partner_key", "partner_time")
+    joined = lines.join(partners, F.expr(close), how)
+    return joined.drop("minute", "salt", "partner_key", "partner_minute", "partner_salt", "partner_time")
 
 
 def _best_matches(matches: DataFrame) -> DataFrame:
@@ -67,7 +78,8 @@ def start_live_order_details(job: Job, delay_seconds: int = CHANGE_DELAY_SECONDS
     lines = _per_second(messages, [DETAIL], ["line_id", "order_id"], delay_seconds)
     orders = _per_second(messages, [ORDER], ["order_id"], delay_seconds)
     promotions = _per_second(messages, [ACTIVITY, COUPON], ["line_id"], delay_seconds)
-    matches = _join_nearby(_join_nearby(lines, orders, "order_id", "inner"), promotions, "line_id", "left")
+    ordered = _join_nearby(lines, orders, "order_id", "inner", ORDER_SALTS)
+    matches = _join_nearby(ordered, promotions, "line_id", "left")
     return job.start("live_order_details", step, matches)
 
 

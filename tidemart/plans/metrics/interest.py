@@ -24,9 +24,9 @@ def start_keyword_window(job: Job, upstream: str | None = None) -> StreamingQuer
     """Keep the table `keyword_window`. The lexicon is read anew for each batch."""
 
     def step(batch: Batch, messages: DataFrame) -> None:
-        phrases = batch.cache(searches(messages).select(window_start(whole_seconds("ts")), "phrase"))
+        phrases = batch.cache(searches(messages).groupBy(window_start(whole_seconds("ts")), "phrase").count())
         keywords = explode_keywords(phrases, read_lexicon(batch.spark, job.input_dir))
-        counts = keywords.selectExpr("window_start", "keyword", "1L AS keyword_count")
+        counts = keywords.selectExpr("window_start", "keyword", "count AS keyword_count")
         add_to_windows(batch, "keyword_window", counts, ["keyword"], DASHED_DATE)
 
     return job.start("keyword_window", step, job.stream(LOG_TOPIC, upstream))

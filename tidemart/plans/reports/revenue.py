@@ -50,7 +50,7 @@ def top_skus_per_category(spark: SparkSession, input_dir: str, size: int = 3) ->
 def brand_repurchase(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each brand's buyers, and the share of them who bought it in more than one order."""
     messages = read_messages(spark, input_dir, CHANGE_TOPIC)
-    lines = inserted_rows(messages, "order_detail", "order_id", "sku_id")
+    lines = inserted_rows(messages, "order_detail", "order_id", "sku_id").select("order_id", "sku_id").distinct()
     buyers = inserted_rows(messages, "order_info", "user_id").selectExpr("id AS order_id", "user_id").dropna()
     brands = dimension(read_store_cells(spark, input_dir), "dim_sku_info", "sku_id", trademark_id="tm_id").dropna()
 

@@ -30,10 +30,12 @@ def _batch_settings(cores: int) -> dict[str, str]:
 class Job:
     """Where streaming jobs read, write and keep what they need to resume, and how often they run.
 
-    Several jobs may share the three locations. Without an `interval`, such as "1 minute", a query
-    works off the messages that are there and stops. `files_per_batch` cuts a backlog into batches; it
-    needs input files that landed in the order of their messages. Jobs that join the records of an order
-    look back without limit, or with `history_days` only at those that arrived so many days before a batch.
+    Several jobs may share the three locations.
+
+    - `interval`, such as "1 minute", keeps a query running. Without it, it works off what is there and stops.
+    - `files_per_batch` cuts a backlog into batches. The files must have landed in the order of their messages.
+    - `history_days` limits how far back, by arrival, the jobs that join the records of an order look.
+    - `state_partitions` splits the state of watermarked jobs, by default once per core. The first start fixes it.
     """
 
     spark: SparkSession
@@ -43,6 +45,7 @@ class Job:
     interval: str | None = None
     files_per_batch: int | None = None
     history_days: int | None = None
+    state_partitions: int | None = None
 
     def input_stream(self, topic: str) -> DataFrame:
         """One of the three input topics."""

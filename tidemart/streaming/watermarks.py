@@ -7,26 +7,23 @@ from pyspark.sql import functions as F
 
 from tidemart.streaming.job import Batch, Job
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A join keeps one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     # All branches of a query read one topic, so a branch with few records must not hold time back.
     "spark.sql.streaming.multipleWatermarkPolicy": "max",
 }
 
 
 def with_state_store(job: Job) -> Job:
-    """The job on a session of its own that keeps state in RocksDB.
-
-    State is split by `spark.sql.shuffle.partitions` if that is set, else by the number of cores. The first
-    start fixes the number for good.
-    """
+    """The job on a session of its own that keeps state in RocksDB."""
     session = job.spark.newSession()
-    partitions = job.spark.conf.get(_PARTITIONS, None) or str(session.sparkContext.defaultParallelism)
-    for setting, value in (_STATE_SETTINGS | {_PARTITIONS: partitions}).items():
+    session.conf.set("spark.sql.shuffle.partitions", job.state_partitions or session.sparkContext.defaultParallelism)
+    for setting, value in _STATE_SETTINGS.items():
         session.conf.set(setting, value)
     return replace(job, spark=session)
 
