@@ -73,10 +73,12 @@ def test_column_names_change_case_both_ways(spark):
 
 def test_a_payload_must_be_exactly_one_standard_object(spark):
     sound = ["{}", ' {"ts": 1}\n', '{"ts": "wrong type"}', '{"page": []}', '{"ts": 1, "ts": 2}']
+    sound += ['{"ts": "wrong type", "displays": [{"item": "1", "item": "2"}]}']
     # Corrupted on purpose.
     broken = [
         None, "", "null", "[]", '[{"ts": 1}]', "5", '"text"', '{"ts": 1', '{"ts": 1}}', '{"ts": 1} x', "{}{}",
         "{},{}", "{}]", "{'ts': 1}", '{"ts": 1,}', '{"ts": 01}', '{"x": NaN}', '{"x": "a\tb"}', '{"page": {"id": x}}',
+        '{}],"closed":true} junk', '{}],"x":[1', '{},{}]} junk', '{"ts": "wrong type", "x": [}',
     ]
     parsed = parse_payload(messages(spark, sound + broken), "ts: bigint, page: struct<id: string>").collect()
     assert [row.payload for row in parsed if row.body is not None] == sound

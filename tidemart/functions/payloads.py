@@ -1,16 +1,21 @@
 """Reading and writing the JSON payloads of messages."""
 
 import operator
+import secrets
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STRICT = {
+STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "flaw",
 }
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# from_json stops after the first value, so a payload is read inside a frame in which anything else shows.
+# The frame's members have a name that no sender can know, so no payload can close the frame early.
+_SEAL = f"s{secrets.token_hex(6)}"
 
 
 def parse_payload(messages: DataFrame, fields: str) -> DataFrame:
@@ -19,18 +24,30 @@ def parse_payload(messages: DataFrame, fields: str) -> DataFrame:
     A payload is malformed unless it is exactly one standard JSON object. Then `body` is null and
     `malformed` holds the whole message. A field of the wrong type is null and spoils nothing else.
     """
-    # from_json stops after the first value. Inside a frame, anything that follows it shows.
-    framed = F.concat(F.lit('{"bodies":['), "payload", F.lit('],"closed":true}'))
-    frame = F.from_json(framed, f"bodies array<struct<{fields}>>, closed boolean, flaw string", _STRICT)
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), "payload", F.lit(f',{{"{_SEAL}":true}}]}}'))
+    frame = _read_frame(framed, f"{fields}, {_SEAL}: boolean")
     # Filters are not pushed through a generator, so each payload is parsed once, not once per condition.
     parsed = messages.withColumn("body", F.explode(F.transform(F.array(frame), _only_body)))
     return parsed.selectExpr("*", "IF(body IS NULL, struct(seq, arrived, msg_key, payload), NULL) AS malformed")
 
 
+def _read_frame(framed: Column, fields: str) -> Column:
+    return F.from_json(framed, f"{_SEAL} array<struct<{fields}>>, flaw string", STRICT_JSON)
+
+
 def _only_body(frame: Column) -> Column:
-    """The one object in a frame. A flaw is a wrong type or broken syntax; a second parser tells which."""
-    sound = frame["flaw"].isNull() | F.try_parse_json(frame["flaw"]).isNotNull()
-    return F.when(frame["closed"] & (F.size(frame["bodies"]) == 1) & sound, F.get(frame["bodies"], 0))
+    """The one object before a frame's seal. A flaw that remains when no field is read is broken syntax."""
+    sound = frame["flaw"].isNull() | _read_frame(frame["flaw"], f"{_SEAL}: boolean")["flaw"].isNull()
+    sealed = (F.size(frame[_SEAL]) == 2) & F.get(frame[_SEAL], 1)[_SEAL]
+    return F.when(sealed & sound, F.get(frame[_SEAL], 0).dropFields(_SEAL))
+
+
+def real_elements(elements: Column, array_text: Column) -> Column:
+    """The `elements` of a JSON array, read as texts, with null for the strings, which could spell out an object."""
+    blanked = F.from_json(F.regexp_replace(array_text, _JSON_STRING, '""'), "array<string>")
+    checked = F.zip_with(elements, blanked, lambda element, shape: F.when(shape != "", element))
+    # Only with an escape can a string pass for an object that has fields.
+    return F.when(array_text.contains("\\"), checked).otherwise(elements)
 
 
 def may_mention(*words: str) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemart.functions.payloads import fields_of, with_members, without_fields
+from tidemart.functions.payloads import STRICT_JSON, fields_of, real_elements, with_members, without_fields
 from tidemart.functions.text import digest
 from tidemart.operators.joins import having, lacking
 from tidemart.plans.facts.visitors import remember_first_days, repair_is_new
@@ -19,8 +19,9 @@ LOG_HEADERS = "topic string, pos int, mid string, ts bigint, is_new string, item
 CLEAN_LOG_TOPIC = "clean_log"
 
 _SPLIT_FIELDS = ("arrived", "payload", "is_new", "page_id", "item", "entry", "has_err", "error_code")
+_ARRAYS = ("displays", "actions")
 _CONTEXT_PARTS = ("common", "page", "ts")
-_PAGE_LOG_PARTS = (*_CONTEXT_PARTS, "err", "displays", "actions")
+_PAGE_LOG_PARTS = (*_CONTEXT_PARTS, "err", *_ARRAYS)
 _START_LOG_PARTS = ("common", "start", "ts", "err")
 
 # What a log yields. `body` is the part of the record's JSON that is its own.
@@ -30,11 +31,11 @@ _RECORDS = """concat(
     transform(displays, (body, place) -> named_struct('topic', 'display', 'pos', place + 1, 'body', body)),
     transform(actions, (body, place) -> named_struct('topic', 'action', 'pos', place + 1, 'body', body))
 )"""
-_ITEM = "CASE WHEN topic = 'page' THEN item WHEN pos > 0 THEN get_json_object(body, '$.item') END AS item"
+_ITEM = "CASE WHEN topic = 'page' THEN item WHEN pos > 0 THEN element.item END AS item"
 _DETAIL = """CASE topic
     WHEN 'err' THEN error_code
     WHEN 'start' THEN entry
-    WHEN 'action' THEN get_json_object(body, '$.action_id')
+    WHEN 'action' THEN element.action_id
     ELSE page_id
 END AS detail"""
 
@@ -51,7 +52,7 @@ def _take_apart(logs: DataFrame) -> DataFrame:
         return F.when(has_others, without_fields("payload", *usual))
 
     def elements(name: str) -> Column:
-        return F.coalesce(F.from_json(F.when(is_page, parts[name]), "array<string>"), F.array())
+        return F.coalesce(F.when(is_page, real_elements(F.col(name), parts[name])), F.array())
 
     return logs.withColumn("parts", fields_of("payload")).withColumns({
         "context": context,
@@ -72,7 +73,8 @@ def split_logs(logs: DataFrame) -> DataFrame:
     repeats_context = (F.col("pos") > 0) & body.rlike(f'"({"|".join(_CONTEXT_PARTS)})":')
     own = F.when(repeats_context, without_fields(body, *_CONTEXT_PARTS)).otherwise(body)
     payload = F.when(F.col("topic") == "err", body).otherwise(with_members(own, F.col("context")))
-    return records.withColumn("payload", payload).selectExpr(
+    element = F.from_json(F.when(F.col("pos") > 0, body), "item string, action_id string", STRICT_JSON)
+    return records.withColumns({"payload": payload, "element": element}).selectExpr(
         "seq", "arrived", "mid AS msg_key", "payload", "topic", "pos", "mid", "ts", "is_new", _ITEM, _DETAIL
     )
 
@@ -84,7 +86,7 @@ def start_log_split(job: Job, known_devices: DataFrame | None = None) -> Streami
     """
 
     def step(batch: Batch, messages: DataFrame) -> None:
-        logs = batch.screen(parse_logs(messages, *_SPLIT_FIELDS), IS_VALID)
+        logs = batch.screen(parse_logs(messages, *_SPLIT_FIELDS, *_ARRAYS, typed_elements=False), IS_VALID)
         repaired = repair_is_new(logs, remember_first_days(batch, logs, known_devices))
         batch.route(LOG_TOPICS, split_logs(repaired), LOG_KINDS)
 

@@ -2,11 +2,11 @@
 
 from collections import defaultdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.functions.clock import MINUTE, shop_day, whole_seconds
-from tidemart.functions.payloads import may_mention, parse_payload
+from tidemart.functions.payloads import STRICT_JSON, may_mention, parse_payload, real_elements
 from tidemart.functions.text import digest
 
 # Column name: its place in the payload, and its type.
@@ -27,20 +27,18 @@ LOG_FIELDS = {
     "entry": ("start.entry", "string"),
     "error_code": ("err.error_code", "string"),
     "error_msg": ("err.msg", "string"),
-    "displays": ("displays", "array<variant>"),
-    "actions": ("actions", "array<struct<action_id: string, item: string>>"),
+    "displays": ("displays", "array<string>"),
+    "actions": ("actions", "array<string>"),
 }
 OPTIONAL_FIELDS = tuple(name for name in LOG_FIELDS if name not in ("mid", "ts"))
 
-# Columns that take more than picking a field. Displays are typed one by one, so a bad one spoils no other.
+# Columns that take more than picking a field.
 _DERIVED = {
     "kind": "CASE WHEN body.start IS NOT NULL THEN 'start' WHEN body.page IS NOT NULL THEN 'page' END",
     "has_err": "body.err IS NOT NULL",
-    "displays": """transform(body.displays, shown -> struct(
-        try_variant_get(shown, '$.item', 'string') AS item,
-        IF(schema_of_variant(try_variant_get(shown, '$.pos')) = 'BIGINT',
-           try_variant_get(shown, '$.pos', 'int'), NULL) AS pos))""",
 }
+# The elements of arrays are typed one by one, so a bad one spoils no other.
+_ELEMENTS = {"displays": "item string, pos int", "actions": "action_id string, item string"}
 
 # Operators that need a device's views in order work on slices of this width, so a busy device is spread out.
 VIEW_SLICE_MILLIS = 10 * MINUTE * 1000
@@ -51,16 +49,27 @@ IS_LOGIN = "uid IS NOT NULL AND (last_page_id IS NULL OR last_page_id = 'login')
 IS_SEARCH = "last_page_id = 'search' AND item_type = 'keyword' AND item IS NOT NULL"
 
 
-def parse_logs(messages: DataFrame, *fields: str) -> DataFrame:
+def parse_logs(messages: DataFrame, *fields: str, typed_elements: bool = True) -> DataFrame:
     """One row per message: seq, malformed, kind, mid, ts (milliseconds), its shop day dt, and `fields`.
 
     `kind` is 'start' for an app launch, else 'page' for a page view, else null. A field is a key of
-    `LOG_FIELDS`, `has_err`, or a column of the messages to carry along.
+    `LOG_FIELDS`, `has_err`, or a column of the messages to carry along. Without `typed_elements`, the
+    elements of `displays` and `actions` stay text.
     """
     extracts = {name: f"body.{place}" for name, (place, _) in LOG_FIELDS.items()} | _DERIVED
-    columns = [f"{extracts.get(name, name)} AS {name}" for name in ("kind", "mid", "ts", *fields)]
+    columns = [
+        _typed(name) if typed_elements and name in _ELEMENTS else F.expr(f"{extracts.get(name, name)} AS {name}")
+        for name in ("kind", "mid", "ts", *fields)
+    ]
     logs = parse_payload(messages, _schema({"ts", "mid", "page_id", "entry", "error_code", *fields}))
-    return logs.selectExpr("seq", "malformed", *columns).withColumn("dt", shop_day(whole_seconds("ts")))
+    return logs.select("seq", "malformed", *columns).withColumn("dt", shop_day(whole_seconds("ts")))
+
+
+def _typed(array: str) -> Column:
+    elements = F.col(f"body.{array}")
+    checked = real_elements(elements, F.from_json("payload", f"{array} string")[array])
+    objects = F.when(F.col("payload").contains("\\"), checked).otherwise(elements)
+    return F.transform(objects, lambda text: F.from_json(text, _ELEMENTS[array], STRICT_JSON)).alias(array)
 
 
 def _schema(wanted: set[str]) -> str:
