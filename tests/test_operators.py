@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.compare import assert_rows
-from tidemart.operators.baskets import recurring_pairs
+from tidemart.operators.baskets import common_pairs, recurring_pairs
 from tidemart.operators.chains import reach_chances
 from tidemart.operators.graphs import connected_components, page_rank
 from tidemart.operators.joins import lookup
@@ -123,6 +123,14 @@ def test_pairs_are_exact_whichever_baskets_count_as_large(spark, bulk_size):
     assert_rows(found, [(*pair, count) for pair, count in counts.items() if count > 1])
 
 
+def test_equal_large_baskets_make_each_pair_once(spark):
+    contents = spark.range(30 * 250).selectExpr("id DIV 250 AS basket", "id % 250 AS item")
+    pairs = common_pairs(contents.groupBy("item").agg(F.sort_array(F.collect_list("basket")).alias("holders")))
+    expected = [(*pair, 30) for pair in combinations(range(250), 2)]
+    assert_rows(pairs, expected)
+    assert_rows(recurring_pairs(contents), expected)
+
+
 def test_small_and_large_chains_get_the_same_chances(spark):
     pick = random.Random(9)
     chains = defaultdict(Counter)

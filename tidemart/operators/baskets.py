@@ -9,6 +9,8 @@ from tidemart.session import materialize
 
 BULK_BASKET_ITEMS = 200
 
+_SHARED = "size(array_intersect(holders, other_holders))"
+
 
 def recurring_pairs(contents: DataFrame, bulk_size: int = BULK_BASKET_ITEMS) -> DataFrame:
     """All pairs `item` < `other` that share two or more baskets, with the exact number in `pair_ct`.
@@ -24,9 +26,12 @@ def recurring_pairs(contents: DataFrame, bulk_size: int = BULK_BASKET_ITEMS) ->
     if large.isEmpty():
         return listed.where("pair_ct > 1")
 
-    listed, bulk = materialize(listed), materialize(having(repeated, large, ["basket"]))
-    candidates = stack(listed, _common_pairs(bulk)).select("item", "other").distinct()
-    return sum_by(stack(listed, _occurrences(candidates, bulk)), ["item", "other"]).where("pair_ct > 1")
+    holders = F.sort_array(F.collect_list("basket")).alias("holders")
+    bulk = materialize(having(repeated, large, ["basket"]).groupBy("item").agg(holders))
+    listed = join_on(join_on(listed, bulk, ["item"], "left"), bulk.toDF("other", "other_holders"), ["other"], "left")
+    # Pairs that two or more large baskets hold get that number from `common_pairs`.
+    listed = listed.selectExpr("item", "other", f"pair_ct + IF({_SHARED} = 1, 1, 0) AS pair_ct")
+    return sum_by(stack(listed, common_pairs(bulk)), ["item", "other"]).where("pair_ct > 1")
 
 
 def _large_baskets(contents: DataFrame, bulk_size: int) -> DataFrame:
@@ -41,28 +46,31 @@ def _large_baskets(contents: DataFrame, bulk_size: int) -> DataFrame:
     return materialize(having(sizes, standing_out, ["size"]))
 
 
-def _occurrences(pairs: DataFrame, bulk: DataFrame) -> DataFrame:
-    """One row per pair and large basket that holds it, found among the baskets of its rarer item."""
-    support = bulk.groupBy("item").count()
-    pairs = join_on(pairs, support.toDF("item", "item_ct"), ["item"])
-    pairs = join_on(pairs, support.toDF("other", "other_ct"), ["other"]).withColumns({
-        "rare": F.expr("IF(item_ct <= other_ct, item, other)"),
-        "common": F.expr("IF(item_ct <= other_ct, other, item)"),
-    })
-    with_rare = join_on(pairs, bulk.withColumnRenamed("item", "rare"), ["rare"])
-    with_both = having(with_rare, bulk.withColumnRenamed("item", "common"), ["basket", "common"])
-    return with_both.selectExpr("item", "other", "1L AS pair_ct")
-
-
 def _listed_pairs(contents: DataFrame) -> DataFrame:
     baskets = contents.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    firsts = baskets.select("items", F.posexplode("items").alias("place", "item"))
-    pairs = firsts.selectExpr("item", "explode(slice(items, place + 2, size(items))) AS other")
-    return pairs.groupBy("item", "other").agg(F.count("*").alias("pair_ct"))
+    return _pairs_within(baskets).groupBy("item", "other").agg(F.count("*").alias("pair_ct"))
+
 
+def _pairs_within(lists: DataFrame) -> DataFrame:
+    firsts = lists.select("items", F.posexplode("items").alias("place", "item"))
+    return firsts.selectExpr("item", "explode(slice(items, place + 2, size(items))) AS other")
 
-def _common_pairs(bulk: DataFrame) -> DataFrame:
-    """The pairs in the overlap of two large baskets. Each of them is part of the result."""
-    overlaps = join_on(bulk, bulk.withColumnRenamed("basket", "second"), ["item"]).where("basket < second")
-    pairs = join_on(overlaps, overlaps.withColumnRenamed("item", "other"), ["basket", "second"])
-    return pairs.where("item < other").select("item", "other")
+
+def common_pairs(bulk: DataFrame) -> DataFrame:
+    """The pairs that two or more large baskets hold, each of them once, given the `holders` of each item.
+
+    Items with the same holders form a group. Groups are paired within each distinct overlap of two baskets, and
+    only the distinct pairs of groups are expanded into items.
+    """
+    groups = bulk.groupBy("holders").agg(F.min("item").alias("item"))
+    held = groups.selectExpr("item", "holders", "posexplode(holders) AS (place, first)")
+    held = held.selectExpr("item", "first", "explode(slice(holders, place + 2, size(holders))) AS second")
+    overlaps = held.groupBy("first", "second").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    linked = _pairs_within(overlaps.select("items").distinct()).distinct()
+    linked = join_on(join_on(linked, groups, ["item"]), groups.toDF("other_holders", "other"), ["other"])
+    within = groups.where(F.size("holders") > 1).selectExpr("holders", "holders AS other_holders")
+
+    paired = stack(linked, within).selectExpr("holders", "other_holders", f"bigint({_SHARED}) AS pair_ct")
+    pairs = join_on(join_on(paired, bulk, ["holders"]), bulk.toDF("other", "other_holders"), ["other_holders"])
+    once = pairs.where("item < other OR holders != other_holders")
+    return once.selectExpr("least(item, other) AS item", "greatest(item, other) AS other", "pair_ct")
