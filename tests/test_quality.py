@@ -50,8 +50,10 @@ def test_a_miss_names_the_nearest_partner_on_either_side(spark, inputs):
     )
 
 
-def test_an_hour_without_any_view_is_a_drop(spark, inputs):
+def test_an_hour_without_any_view_is_a_drop_and_stray_times_raise_no_alert(spark, inputs):
     for day in list(range(7)) * 20:
         inputs.view("m", day * DAY)
-    inputs.view("m", 7 * DAY + 3600)
+    inputs.now = 7 * DAY + 3600
+    for at in (inputs.now, -400 * DAY, 400 * DAY):
+        inputs.view("m", at)
     assert_rows(traffic_anomalies(spark, inputs.deliver()).drop("dt"), [(0, "drop", 0, 20.0)])

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tidemart.functions.clock import DAY, HOUR, MINUTE, shop_day, shop_hour, whole_seconds
 from tidemart.operators.keyed import sum_by
 from tidemart.operators.windows import window_start
-from tidemart.session import materialize
 from tidemart.sources.logs import page_views
 from tidemart.sources.topics import LOG_TOPIC, read_event_times, read_messages
 
@@ -34,10 +33,11 @@ def traffic_anomalies(spark: SparkSession, input_dir: str) -> DataFrame:
     """The hours with far more or far fewer page views than the same hour had on the seven days before.
 
     A surge is a flash sale or a crawler, and a drop an outage, so hours without any view are judged too.
+    The hours to judge run from a week after the first message arrived to the last, whatever times the views claim.
     """
-    views = page_views(read_messages(spark, input_dir, LOG_TOPIC))
-    hours = materialize(views.groupBy(window_start(whole_seconds("ts"), HOUR)).count().toDF("hour", "views"))
-    first, last = hours.agg(F.min("hour")).scalar(), hours.agg(F.max("hour")).scalar()
+    messages = read_messages(spark, input_dir, LOG_TOPIC)
+    hours = page_views(messages).groupBy(window_start(whole_seconds("ts"), HOUR)).count().toDF("hour", "views")
+    first, last = (messages.agg(window_start(F.unix_seconds(end("arrived")), HOUR)).scalar() for end in (F.min, F.max))
 
     shares = hours.withColumn("age", F.explode(F.lit(list(range(BASELINE_DAYS + 1))))).selectExpr(
         f"hour + age * {DAY} AS hour", "IF(age = 0, views, 0) AS pv_ct", "IF(age > 0, views, 0) AS earlier_ct"

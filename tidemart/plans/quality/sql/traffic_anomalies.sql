@@ -5,7 +5,7 @@ WITH counts AS (
         (SELECT coalesce(sum(views), 0) / 7 FROM counts
          WHERE hour(started) = hour(slot) AND slot::DATE - started::DATE BETWEEN 1 AND 7) AS usual
     FROM (SELECT unnest(generate_series(min(started) + INTERVAL 7 DAY, max(started), INTERVAL 1 HOUR)) AS slot
-          FROM counts)
+          FROM (SELECT date_trunc('hour', epoch_ms(epoch_ms(arrived) + 28800000)) AS started FROM topic_log))
 )
 SELECT slot::DATE AS dt, hour(slot)::INT AS hour_no,
     CASE WHEN pv_ct >= 2 * usual THEN 'surge' WHEN 2 * pv_ct <= usual THEN 'drop' END AS kind,

@@ -58,14 +58,16 @@ def basket_rules(spark: SparkSession, input_dir: str) -> DataFrame:
 def stock_cover(spark: SparkSession, input_dir: str, days: int = 7) -> DataFrame:
     """Each stocked SKU's units in all warehouses, and for how many days they last at the pace of the last week.
 
-    The week ends with the newest order line. A SKU that sold nothing in it has a null cover.
+    The week ends when the last change arrived, which no sender's clock can move. A SKU that sold nothing in it
+    has a null cover.
     """
     messages = read_messages(spark, input_dir, CHANGE_TOPIC)
     units = F.greatest(quantity("sku_num"), F.lit(0))
     shelves = current_rows(messages, "ware_stock", "sku_id", "sku_num").where("sku_id IS NOT NULL")
     stock = shelves.groupBy("sku_id").agg(F.sum(units).alias("stock_units"))
 
-    lines = materialize(inserted_rows(messages, "order_detail", "sku_id", "sku_num"))
-    recent = lines.where(F.col("ts") > lines.agg(F.max("ts")).scalar() - days * DAY)
+    now = messages.agg(F.unix_seconds(F.max("arrived"))).scalar()
+    lines = inserted_rows(messages, "order_detail", "sku_id", "sku_num")
+    recent = lines.where(F.col("ts").between(now - days * DAY + 1, now))
     skus = lookup(stock, recent.groupBy("sku_id").agg(F.sum(units).alias("sold_units")), "sku_id")
     return skus.fillna({"sold_units": 0}).withColumn("cover_days", share("stock_units", "sold_units") * days)
