@@ -34,11 +34,14 @@ from tidemart.llm.batches import (
     shuffle_partitions,
     text_bytes,
 )
+from tidemart.session import write_out
 
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 8 << 20
 MIN_BUCKETS = 128
+# Decoding joins this many consecutive ids in one row, because a row costs far more than a probe of the table.
+IDS_PER_ROW = 16
 
 # This byte occurs in no UTF-8 text.
 _WORD_END = b"\xff"
@@ -75,14 +78,21 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
 
     A null or empty list gives no bytes, and so does an id that is null or not in the vocabulary.
     """
-    # The token-byte table has one row per entry of the vocabulary. A broadcast join keeps the tokens in order.
+    # The token-byte table has one row per entry of the vocabulary. Broadcast joins keep the rows in order.
     table = pa.table({"token_id": pa.array(ranks.values(), pa.int32()), "token": pa.array(ranks.keys(), pa.binary())})
-    table = F.broadcast(encoded.sparkSession.createDataFrame(table))
+    table = F.broadcast(write_out(encoded.sparkSession.createDataFrame(table).coalesce(1)))
     rest = encoded.drop("ids", "decoded")
     head = F.struct(F.lit(True), *(F.col(f"`{name.replace('`', '``')}`") for name in rest.columns))
-    tokens = encoded.select(head.alias("head"), "ids").selectExpr("head", "posexplode_outer(ids) AS (place, token_id)")
-    tokens = tokens.join(table, "token_id", "left").selectExpr("IF(place > 0, NULL, array(head)) AS head", "token")
-    return map_batches(tokens, _concatenate, rest.withColumn("decoded", F.lit(b"")).schema.toDDL())
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size("ids"), F.lit(1)), F.lit(IDS_PER_ROW))
+    runs = F.posexplode(F.transform(starts, lambda start: F.slice("ids", start, IDS_PER_ROW))).alias("place", "run")
+    pieces = encoded.select(head.alias("head"), "ids").select("head", runs)
+    for slot in range(IDS_PER_ROW):
+        tokens = table.toDF(f"id_{slot}", f"token_{slot}")
+        pieces = pieces.join(tokens, F.get("run", slot) == F.col(f"id_{slot}"), "left")
+    piece = F.concat(*(F.coalesce(f"token_{slot}", F.lit(b"")) for slot in range(IDS_PER_ROW)))
+    pieces = pieces.select(F.expr("IF(place = 0, head, NULL) AS head"), piece.alias("piece"))
+    return map_batches(pieces, _concatenate, rest.withColumn("decoded", F.lit(b"")).schema.toDDL())
 
 
 def merge_word(word: bytes, ranks: Ranks) -> tuple[int, ...]:
@@ -153,16 +163,16 @@ def _reassemble(buckets: int, blocks: pa.Table, answers: pa.Table) -> Columns:
 
 
 def _concatenate(batches: Batches) -> Iterator[Columns]:
-    """Join consecutive tokens into texts. A text's first token carries the other columns of its row as `head`."""
+    """Join consecutive pieces into texts. A text's first piece carries the other columns of its row as `head`."""
     open_head, open_parts = [], []
     for batch in batches:
         starts = pc.indices_nonzero(batch["head"].is_valid()).to_pylist()
-        stretches = list_array(batch["token"].fill_null(b""), np.array([0, *starts, len(batch)]))
-        continued, *texts = pc.binary_join(stretches, pa.scalar(b"", batch["token"].type)).to_pylist()
+        stretches = list_array(batch["piece"], np.array([0, *starts, len(batch)]))
+        continued, *texts = pc.binary_join(stretches, pa.scalar(b"", batch["piece"].type)).to_pylist()
         open_parts.append(continued)
         if texts:
             finished = [b"".join(open_parts)] * len(open_head) + texts[:-1]
-            heads = pa.concat_arrays([*open_head, batch["head"].flatten()])
+            heads = pa.concat_arrays([*open_head, batch["head"].drop_null()])
             yield *heads[:-1].flatten()[1:], finished
             open_head, open_parts = [heads[-1:]], texts[-1:]
     for head in open_head:
