@@ -9,12 +9,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import frame, prose, with_ids
 from tidemart.llm import encoders, varint
 from tidemart.llm.batches import joined_bytes
+from tidemart.llm.encoders import Encoder
 from tidemart.llm.queries import WORD_TOKENIZER, token_file_digests, tokenizer_path
 from tidemart.llm.token_files import read_token_files, write_token_files
 
@@ -34,14 +35,12 @@ def test_sample_matches_the_tokenizer(spark, sample_dir, sample_docs):
     assert_rows(token_file_digests(spark, sample_dir), expected)
 
 
-@pytest.mark.parametrize(
-    ("encoder", "name"), [(encoders.word_encoder, WORD_TOKENIZER), (encoders.text_encoder, "byte_bpe_50k.json")]
-)
-def test_odd_rows_come_back_from_ordered_files(spark, odd_docs, output, fragmented, encoder, name):
-    write_token_files(frame(spark, odd_docs), encoder(tokenizer_path(name)), output, end_id=1)
+@pytest.mark.parametrize(("name", "by_word"), [(WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)])
+def test_odd_rows_come_back_from_ordered_files(spark, odd_docs, output, fragmented, name, by_word):
+    write_token_files(frame(spark, odd_docs), Encoder.from_file(tokenizer_path(name), by_word), output, end_id=1)
     stored, expected = sorted(rows_of(read_token_files(spark, output))), plain_ids(odd_docs, name)
-    assert sorted((doc_id, ids) for doc_id, _, ids in stored) == expected
-    assert [start for _, start, _ in stored] == list(accumulate((len(ids) for *_, ids in stored[:-1]), initial=0))
+    assert sorted((doc_id, np.frombuffer(ids, "<u4").tolist()) for doc_id, *_, ids in stored) == expected
+    assert [row[1] for row in stored] == list(accumulate((len(ids) // 4 for *_, ids in stored[:-1]), initial=0))
 
     files = sorted(Path(output, "shards").glob("*.parquet"))
     assert len(files) > 1
@@ -52,7 +51,7 @@ def test_odd_rows_come_back_from_ordered_files(spark, odd_docs, output, fragment
 
 
 def test_an_empty_store_can_be_read_but_not_overwritten(spark, output):
-    encoder = encoders.word_encoder(tokenizer_path(WORD_TOKENIZER))
+    encoder = Encoder.from_file(tokenizer_path(WORD_TOKENIZER))
     write_token_files(frame(spark, []), encoder, output, end_id=1)
     with pytest.raises(AnalysisException, match="already exists"):
         write_token_files(frame(spark, [(1, "more")]), encoder, output, end_id=1)
@@ -61,10 +60,18 @@ def test_an_empty_store_can_be_read_but_not_overwritten(spark, output):
 
 def test_words_beyond_the_memory_are_still_encoded(monkeypatch):
     monkeypatch.setattr(encoders, "REMEMBERED_WORDS", 50)
-    path = tokenizer_path(WORD_TOKENIZER)
-    for texts in ([""], [prose(1, 30)], [prose(1, 1500), " "], [prose(1, 1500), prose(2, 90)]):
+    by_word, whole = (Encoder.from_file(tokenizer_path(WORD_TOKENIZER), by_word) for by_word in (True, False))
+    every_character = " ".join(f"a{chr(point)}B {chr(point)}" for point in range(0x3100))
+    for texts in ([""], [prose(1, 30)], [prose(1, 1500), " "], [prose(1, 1500), every_character]):
         column = pa.array(texts, pa.binary())
-        assert encoders.word_encoder(path)(column).to_pylist() == encoders.text_encoder(path)(column).to_pylist()
+        assert by_word.encode(column) == whole.encode(column)
+
+
+def test_large_ids_and_tokens_whose_size_says_nothing(spark, output):
+    tokenizer = Tokenizer(models.WordLevel({"known": 70_000, "?": 3}, unk_token="?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    write_token_files(frame(spark, [(1, "other known x")]), Encoder(tokenizer.to_str(), by_word=True), output, end_id=0)
+    assert_rows(read_token_files(spark, output), [(1, 0, 4, struct.pack("<4I", 3, 70_000, 3, 0))])
 
 
 def test_the_coded_bytes():

@@ -115,9 +115,9 @@ def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, cuts, pa.py_buffer(values)])
 
 
-def joined_bytes(strings: pa.Array, dtype: str = "u1") -> np.ndarray:
-    """All byte strings of a column as one array of numbers."""
-    return np.frombuffer(b"".join(strings.to_pylist()), dtype)
+def joined_bytes(strings: pa.Array) -> np.ndarray:
+    """All byte strings of a column as one array of bytes."""
+    return np.frombuffer(b"".join(strings.to_pylist()), np.uint8)
 
 
 def chain_lists(lists: pa.ListArray, picks: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:

@@ -1,9 +1,7 @@
-"""Encoders for `token_files`, made from files of the tokenizers library.
+"""Turning columns of text into token ids with a file of the tokenizers library."""
 
-The file is read where the encoder is made, and its content travels with the tasks.
-"""
-
-from functools import lru_cache, partial
+from dataclasses import dataclass
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -12,22 +10,41 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tidemart.llm.batches import chain_lists, list_array, offsets
-from tidemart.llm.token_files import Encoder
 
-REMEMBERED_WORDS = 2_000_000
-WORDS_PER_CALL = 1000
+REMEMBERED_WORDS = 1_000_000
+WORDS_PER_CALL = 500
 
 _ID_LISTS = pa.list_(pa.int32())
+# Printable Latin-1 characters, which keep their size in bytes when they are composed or put in lower case.
+_PLAIN_WORD = "^[!-~¡-ÿ]*$"
+
+
+@dataclass(frozen=True)
+class Encoder:
+    """A tokenizer that travels with the tasks. It adds no special tokens, and neither pads nor truncates.
+
+    `by_word` gives the same ids several times faster if the tokenizer cuts at white space and drops it.
+    """
 
+    definition: str
+    by_word: bool = False
 
-def text_encoder(tokenizer_path: str) -> Encoder:
-    """Encodes whole texts, without adding special tokens. This is right for every tokenizer."""
-    return partial(_encode_texts, Path(tokenizer_path).read_text("utf-8"))
+    @classmethod
+    def from_file(cls, path: str, by_word: bool = False) -> "Encoder":
+        return cls(Path(path).read_text("utf-8"), by_word)
 
+    @property
+    def greatest_id(self) -> int:
+        return max(_tokenizer(self.definition).get_vocab().values())
 
-def word_encoder(tokenizer_path: str) -> Encoder:
-    """The same ids several times faster, for tokenizers that cut at white space and drop it."""
-    return partial(_encode_words, Path(tokenizer_path).read_text("utf-8"))
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each of a column of UTF-8 texts."""
+        strings = [text.decode(errors="replace") for text in texts.to_pylist()]
+        if not self.by_word:
+            return pa.array([_ids(_tokenizer(self.definition), text) for text in strings], _ID_LISTS)
+        split = pc.ascii_split_whitespace(pa.array(strings, pa.string()))
+        words = split.flatten().dictionary_encode()
+        return chain_lists(_memory(self.definition).ids_of(words.dictionary), words.indices, split.offsets.to_numpy())
 
 
 @lru_cache(maxsize=1)
@@ -38,19 +55,8 @@ def _tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _strings(texts: pa.Array) -> list[str]:
-    return [text.decode(errors="replace") for text in texts.to_pylist()]
-
-
-def _encode_texts(definition: str, texts: pa.Array) -> pa.ListArray:
-    encode = _tokenizer(definition).encode
-    return pa.array([encode(text, add_special_tokens=False).ids for text in _strings(texts)], _ID_LISTS)
-
-
-def _encode_words(definition: str, texts: pa.Array) -> pa.ListArray:
-    split = pc.ascii_split_whitespace(pa.array(_strings(texts), pa.string()))
-    words = split.flatten().dictionary_encode()
-    return chain_lists(_memory(definition).ids_of(words.dictionary), words.indices, split.offsets.to_numpy())
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 class _WordMemory:
@@ -59,19 +65,33 @@ class _WordMemory:
     def __init__(self, definition: str):
         self.tokenizer = _tokenizer(definition)
         self.words, self.ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+        vocabulary, word_end = self.tokenizer.get_vocab(), getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.token_sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        self.token_sizes[list(vocabulary.values())] = [len(token.removesuffix(word_end or "")) for token in vocabulary]
 
     def ids_of(self, distinct_words: pa.Array) -> pa.ListArray:
-        asked_at = pc.index_in(self.words, distinct_words).fill_null(-1).to_numpy()
-        known = np.flatnonzero(asked_at >= 0)
-        places = np.full(len(distinct_words), -1)
-        places[asked_at[known]] = known
-        new_words = distinct_words.filter(places < 0)
-        places[places < 0] = len(self.words) + np.arange(len(new_words))
-
-        calls = (new_words.slice(start, WORDS_PER_CALL) for start in range(0, len(new_words), WORDS_PER_CALL))
-        ids = pa.concat_arrays([self.ids, *map(self._encode, calls)])
-        self.words, self.ids = pa.concat_arrays([self.words, new_words])[:REMEMBERED_WORDS], ids[:REMEMBERED_WORDS]
-        return ids.take(places)
+        asked_at = pc.index_in(self.words, distinct_words)
+        places, ids = [asked_at.drop_null().to_numpy()], [self.ids.filter(asked_at.is_valid())]
+        unknown = np.delete(np.arange(len(distinct_words)), places[0])
+        plain = pc.match_substring_regex(distinct_words.take(unknown), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        for group, encode in ((unknown[plain], self._encode_plain), (unknown[~plain], self._encode)):
+            for start in range(0, len(group), WORDS_PER_CALL):
+                places.append(group[start : start + WORDS_PER_CALL])
+                ids.append(encode(distinct_words.take(places[-1])))
+
+        if len(self.words) < REMEMBERED_WORDS:
+            self.words = pa.concat_arrays([self.words, *map(distinct_words.take, places[1:])])
+            self.ids = pa.concat_arrays([self.ids, *ids[1:]])
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate(places), kind="stable"))
+
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        """Encode the words as one text, at half the cost, if the sizes of the tokens show where each word ends."""
+        ids = np.array(_ids(self.tokenizer, " ".join(words.to_pylist())), np.int32)
+        token_starts, word_starts = offsets(self.token_sizes[ids]), offsets(pc.binary_length(words).to_numpy())
+        bounds = np.searchsorted(token_starts, word_starts)
+        if bounds[-1] == len(ids) and np.array_equal(token_starts[bounds], word_starts):
+            return list_array(ids, bounds)
+        return self._encode(words)
 
     def _encode(self, words: pa.Array) -> pa.ListArray:
         encoded = self.tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)

@@ -4,16 +4,13 @@ Where an operator's own output is as large as its input, the job returns digests
 """
 
 import os
-import zlib
-from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.llm import byte_bpe
-from tidemart.llm.batches import Batches, Columns, map_batches
 from tidemart.llm.embedding_dedup import embedding_clusters
-from tidemart.llm.encoders import word_encoder
+from tidemart.llm.encoders import Encoder
 from tidemart.llm.html_extraction import extract_main_text, fit_content_model
 from tidemart.llm.language_id import fit_languages, identify_languages
 from tidemart.llm.line_dedup import drop_repeated_lines
@@ -51,16 +48,9 @@ def token_file_digests(
 ) -> DataFrame:
     """Write all documents to a token store, and report each one's place, length and checksum as read back from it."""
     folder = output_dir or scratch_folder(spark)
-    encoder = word_encoder(tokenizer_path(WORD_TOKENIZER, tokenizer_dir))
+    encoder = Encoder.from_file(tokenizer_path(WORD_TOKENIZER, tokenizer_dir), by_word=True)
     write_token_files(read_input(spark, input_dir, "documents"), encoder, folder, END_ID)
-    stored = read_token_files(spark, folder)
-    return map_batches(stored, _checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
-
-
-def _checksums(batches: Batches) -> Iterator[Columns]:
-    for batch in batches:
-        checksums = [zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in batch["ids"]]
-        yield batch["doc_id"], batch["start"], batch["ids"].value_lengths(), checksums
+    return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def substring_dedup(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -9,34 +9,23 @@ coded by `varint`. A token store is a folder of three Parquet tables, which Spar
 - `manifest`: the `first_token` of each `shard`. It is written last, so a store that has it is complete.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemart.llm import varint
-from tidemart.llm.batches import (
-    Batches,
-    Columns,
-    binary_array,
-    chunks,
-    joined_bytes,
-    list_array,
-    map_batches,
-    offsets,
-    text_bytes,
-)
+from tidemart.llm.batches import Batches, Columns, binary_array, chunks, joined_bytes, map_batches, offsets, text_bytes
+from tidemart.llm.encoders import Encoder
 from tidemart.session import scratch_folder
 
-# A function from a column of UTF-8 texts to a column of lists of ids.
-Encoder = Callable[[pa.Array], pa.ListArray]
+# Coding passes over its arrays many times, so they should fit into the processor's cache.
+CODING_BYTES = 256 << 10
 
-_CODED = "doc_id long, n_tokens long, control binary, data binary"
-_SHARDS = f"{_CODED}, shard int, offset long"
+_SHARDS = "shard int, doc_id long, offset long, n_tokens long, control binary, data binary"
 
 
 def write_token_files(docs: DataFrame, encoder: Encoder, folder: str, end_id: int) -> None:
@@ -46,18 +35,19 @@ def write_token_files(docs: DataFrame, encoder: Encoder, folder: str, end_id: in
     once each, next to one another. An existing store is never overwritten.
     """
     spark, plain_path = docs.sparkSession, scratch_folder(docs.sparkSession)
-    plain = map_batches(text_bytes(docs), partial(_tokenize, encoder, end_id), "doc_id long, ids binary")
+    id_type = np.min_scalar_type(max(encoder.greatest_id, end_id)).newbyteorder("<")
+    plain = map_batches(text_bytes(docs), partial(_tokenize, encoder, end_id, id_type), "doc_id long, ids binary")
     plain.write.parquet(plain_path, compression="zstd")
     plain = spark.read.schema(plain.schema).parquet(plain_path)
 
-    counts = map_batches(plain, _count_ids, "token_id long, occurrences long")
+    counts = map_batches(plain, partial(_count_ids, id_type), "token_id long, occurrences long")
     counts = counts.groupBy("token_id").agg(F.sum("occurrences").alias("occurrences"))
     rank = F.row_number().over(Window.orderBy(F.desc("occurrences"), "token_id")) - 1
     counts.withColumn("rank", rank).write.parquet(f"{folder}/ranks")
 
-    coded = map_batches(plain, partial(_code, _ids_by_rank(spark, folder)), _CODED)
-    ordered = coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "data", "control")
-    shards = map_batches(ordered.withColumn("shard", F.spark_partition_id()), _add_offsets, _SHARDS)
+    ordered = plain.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+    code = partial(_code, _ids_by_rank(spark, folder), id_type)
+    shards = map_batches(ordered.withColumn("shard", F.spark_partition_id()), code, _SHARDS)
     shards.write.parquet(f"{folder}/shards", compression="zstd")
 
     sizes = _shards(spark, folder).groupBy("shard").agg(F.sum("n_tokens").alias("tokens"))
@@ -66,11 +56,15 @@ def write_token_files(docs: DataFrame, encoder: Encoder, folder: str, end_id: in
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document of a token store: `doc_id`, `start` (the number of ids before it) and its `ids`."""
+    """Each document of a token store: `doc_id`, `start` (the number of ids before it), `n_tokens` and `ids`.
+
+    The ids are little-endian unsigned 32-bit integers, which a loader can take with `numpy.frombuffer(ids, "<u4")`.
+    """
     # The manifest has one row per file.
     placed = _shards(spark, folder).join(F.broadcast(spark.read.parquet(f"{folder}/manifest")), "shard")
     placed = placed.selectExpr("doc_id", "first_token + offset AS start", "n_tokens", "control", "data")
-    return map_batches(placed, partial(_decode, _ids_by_rank(spark, folder)), "doc_id long, start long, ids array<int>")
+    decode = partial(_decode, _ids_by_rank(spark, folder))
+    return map_batches(placed, decode, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def _shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,41 +74,35 @@ def _shards(spark: SparkSession, folder: str) -> DataFrame:
 def _ids_by_rank(spark: SparkSession, folder: str) -> np.ndarray:
     """The rank table, which is no longer than the tokenizer's vocabulary."""
     ranks = spark.read.parquet(f"{folder}/ranks").toArrow()
-    return ranks.sort_by("rank")["token_id"].to_numpy().astype(np.int32)
+    return ranks.sort_by("rank")["token_id"].to_numpy().astype("<u4")
 
 
-def _tokenize(encoder: Encoder, end_id: int, batches: Batches) -> Iterator[Columns]:
+def _tokenize(encoder: Encoder, end_id: int, id_type: np.dtype, batches: Batches) -> Iterator[Columns]:
     for chunk in chunks(batches):
-        ids = encoder(chunk["text"])
+        ids = encoder.encode(chunk["text"])
         counts = ids.value_lengths().to_numpy()
-        ended = np.insert(ids.flatten().to_numpy().astype("<u4"), offsets(counts)[1:], end_id)
+        ended = np.insert(ids.flatten().to_numpy().astype(id_type), offsets(counts)[1:], end_id)
         yield chunk["doc_id"], binary_array(ended, offsets(counts + 1))
 
 
-def _count_ids(batches: Batches) -> Iterator[Columns]:
+def _count_ids(id_type: np.dtype, batches: Batches) -> Iterator[Columns]:
     for chunk in chunks(batches, "ids"):
-        counts = np.bincount(joined_bytes(chunk["ids"], "<u4"))
+        counts = np.bincount(joined_bytes(chunk["ids"]).view(id_type))
         yield np.flatnonzero(counts), counts[counts > 0]
 
 
-def _code(ids_by_rank: np.ndarray, batches: Batches) -> Iterator[Columns]:
-    rank_of = np.zeros(ids_by_rank.max(initial=0) + 1, np.uint32)
+def _code(ids_by_rank: np.ndarray, id_type: np.dtype, batches: Batches) -> Iterator[Columns]:
+    rank_of, written = np.zeros(ids_by_rank.max(initial=0) + 1, np.uint32), 0
     rank_of[ids_by_rank] = np.arange(len(ids_by_rank))
-    for chunk in chunks(batches, "ids"):
-        counts = pc.binary_length(chunk["ids"]).to_numpy() // 4
-        yield chunk["doc_id"], counts, *varint.encode(rank_of[joined_bytes(chunk["ids"], "<u4")], counts)
-
-
-def _add_offsets(batches: Batches) -> Iterator[Columns]:
-    written = 0
-    for batch in batches:
-        bounds = written + offsets(batch["n_tokens"].to_numpy())
-        written = bounds[-1]
-        yield *batch.columns, bounds[:-1]
+    for chunk in chunks(batches, "ids", CODING_BYTES):
+        counts = pc.binary_length(chunk["ids"]).to_numpy() // id_type.itemsize
+        ranks = rank_of.take(joined_bytes(chunk["ids"]).view(id_type))
+        yield chunk["shard"], chunk["doc_id"], written + offsets(counts)[:-1], counts, *varint.encode(ranks, counts)
+        written += len(ranks)
 
 
 def _decode(ids_by_rank: np.ndarray, batches: Batches) -> Iterator[Columns]:
-    for chunk in chunks(batches, "data", max_bytes=1 << 20):
+    for chunk in chunks(batches, "data", CODING_BYTES):
         counts = chunk["n_tokens"].to_numpy()
         ranks = varint.decode(joined_bytes(chunk["control"]), joined_bytes(chunk["data"]), counts)
-        yield chunk["doc_id"], chunk["start"], list_array(ids_by_rank[ranks], offsets(counts))
+        yield chunk["doc_id"], chunk["start"], counts, binary_array(ids_by_rank.take(ranks), offsets(counts))
