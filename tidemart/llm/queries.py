@@ -4,6 +4,8 @@ Where an operator's own output is as large as its input, the job returns digests
 """
 
 import os
+from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +39,11 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def check_sql(job: Callable) -> str:
+    """A plain DuckDB statement of what a job returns, over views named after the tables. Not every job has one."""
+    return (Path(__file__).parent / "sql" / f"{job.__name__}.sql").read_text("utf-8")
+
+
 def simhash_near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group documents whose fingerprints of 4-word shingles are chained by distances of at most 4 bits."""
     clusters = simhash_clusters(read_input(spark, input_dir, "documents"), shingle_words=4, max_distance=4)
