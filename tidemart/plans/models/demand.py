@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.functions.clock import WEEK, day_start, midnight, shop_day
+from tidemart.functions.clock import DAY, WEEK, day_start, midnight, shop_day
 from tidemart.functions.numbers import quantity, total
 from tidemart.operators.keyed import sum_by
 from tidemart.plans.models.evaluation import DEFAULT_CUTOFF, publish_model
@@ -18,7 +18,8 @@ from tidemart.session import materialize
 from tidemart.sources.changes import inserted_rows
 from tidemart.sources.topics import CHANGE_TOPIC, read_messages
 
-HISTORY_WEEKS = 4
+# All sales count, and half as much with every so many weeks of age.
+HALF_LIFE_WEEKS = 4
 # The shop's average line size weighs as much as this many of a SKU's own lines.
 PRIOR_LINES = 20
 LINE_DISCOUNTS = (0.0, 0.25, 0.5, 0.75, 1.0, 1.25, 1.5, 2.0)
@@ -27,11 +28,11 @@ LINE_DISCOUNTS = (0.0, 0.25, 0.5, 0.75, 1.0, 1.25, 1.5, 2.0)
 def demand_at(days: DataFrame, now: int) -> DataFrame:
     """For each SKU sold before the midnight `now`: what is known by then, and the `actual_units` after it."""
     age = now - day_start("dt")
-    in_history = age.between(1, HISTORY_WEEKS * WEEK)
-    history = days.where(in_history)
-    trading_days, usual_size = history.selectExpr("count(DISTINCT dt)", "sum(double(units)) / sum(lines)").first()
+    days = days.withColumn("weight", F.when(age > 0, F.pow(0.5, (age - DAY) / (HALF_LIFE_WEEKS * WEEK))))
+    lines, units = (total(F.col("weight") * F.col(name)) for name in ("lines", "units"))
+    calendar = days.groupBy("dt").agg(F.max("weight").alias("weight"), lines.alias("lines"), units.alias("units"))
+    trading_days, usual_size = calendar.selectExpr("sum(weight)", "try_divide(sum(units), sum(lines))").first()
 
-    lines, units = (total(F.when(in_history, F.col(name))) for name in ("lines", "units"))
     skus = days.groupBy("sku_id").agg(
         total(F.when(age.between(1, WEEK), F.col("units"))).alias("last_week_units"),
         total(F.when(age.between(1 - WEEK, 0), F.col("units"))).alias("actual_units"),
@@ -39,7 +40,7 @@ def demand_at(days: DataFrame, now: int) -> DataFrame:
         ((units + PRIOR_LINES * (usual_size or 0.0)) / (lines + PRIOR_LINES)).alias("line_size"),
         F.bool_or(age > 0).alias("known"),
     )
-    return skus.where("known").withColumn("weeks", F.lit(max(trading_days, 1) / 7))
+    return skus.where("known").withColumn("weeks", F.lit(max(trading_days or 0, 1) / 7))
 
 
 def _forecast(discount: float) -> Column:

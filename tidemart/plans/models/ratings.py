@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF, VarianceThresholdSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +17,8 @@ from tidemart.session import materialize
 from tidemart.sources.changes import RATINGS, inserted_rows
 from tidemart.sources.topics import CHANGE_TOPIC, read_messages
 
-VOCABULARY_SIZE = 2**18
+# Every term is hashed to one of this many features.
+HASHED_FEATURES = 2**18
 
 # A term is one Han character, one pictograph, or a run of other letters and digits.
 _TERM = rf"{HAN}|\p{{So}}|[\p{{L}}\p{{N}}&&[^\p{{IsHan}}]]++"
@@ -32,9 +33,15 @@ def train_rating_model(rated: DataFrame) -> PipelineModel:
     """Fit naive Bayes to the terms of comments whose `appraise` is one of the three ratings."""
     label = F.array_position(F.lit(list(RATINGS)), F.col("appraise")) - 1
     # One blank comment per rating is the prior: all three ratings exist in the model from the start.
-    prior = rated.sparkSession.range(len(RATINGS), numPartitions=1).selectExpr("id AS label", "array('') AS terms")
-    counter = CountVectorizer(vocabSize=VOCABULARY_SIZE, inputCol="terms", outputCol="features")
-    return Pipeline(stages=[counter, NaiveBayes()]).fit(stack(_with_terms(rated).withColumn("label", label), prior))
+    prior = rated.sparkSession.range(len(RATINGS), numPartitions=1)
+    prior = prior.selectExpr("id AS label", "array(space(int(id))) AS terms")
+    stages = [
+        HashingTF(numFeatures=HASHED_FEATURES, inputCol="terms", outputCol="counts"),
+        # Features that no rated comment has would only favour the rating with the fewest terms.
+        VarianceThresholdSelector(featuresCol="counts", outputCol="features"),
+        NaiveBayes(),
+    ]
+    return Pipeline(stages=stages).fit(stack(_with_terms(rated).withColumn("label", label), prior))
 
 
 def predict_ratings(model: PipelineModel, comments: DataFrame) -> DataFrame:

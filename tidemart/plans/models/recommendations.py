@@ -1,42 +1,64 @@
-"""Product suggestions from what other users looked at around the same products."""
+"""Product suggestions from clusters of products that the same users look at."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.functions.clock import HOUR, midnight
-from tidemart.operators.joins import having, join_on, lacking, lookup
-from tidemart.operators.keyed import stack, sum_by, top
-from tidemart.operators.ordered import SUM, with_position, with_running
+from tidemart.functions.clock import midnight
+from tidemart.operators.joins import having, lacking, lookup
+from tidemart.operators.keyed import latest, stack, sum_by, top
+from tidemart.operators.ordered import with_position
 from tidemart.plans.models.evaluation import DEFAULT_CUTOFF, publish_model
-from tidemart.session import materialize, scratch_folder
+from tidemart.session import materialize, scratch_folder, write_out
 from tidemart.sinks.table import save_table
 from tidemart.sources.logs import product_views
 from tidemart.sources.topics import LOG_TOPIC, read_messages
 
 SUGGESTIONS = 10
-# Two products are related if a user discovered one within this many products of the other.
-CONTEXT_SIZE = 5
-NEIGHBOURS_PER_SKU = 20
-# Small enough that popularity mainly orders the products that the neighbours say nothing about.
+CLUSTERING_STEPS = 3
+# A cluster counts as having this many more views, so that a tiny one is not too sure of its products.
+PRIOR_VIEWS = 30
+# Small enough that popularity mainly orders the products that the clusters say nothing about.
 POPULARITY_WEIGHT = 0.01
 
 _PAIR = ("user_id", "sku_id")
 
 
-def related_skus(seen: DataFrame) -> DataFrame:
-    """Each SKU's nearest neighbours `related_id`, with their `share` of the products discovered around it."""
-    trail = with_running(seen.withColumn("step", F.lit(1)), ["user_id"], ["ts", "sku_id"], SUM, ["step"], HOUR * 1000)
-    steps_before = f"explode(sequence(step - {CONTEXT_SIZE}, step - 1)) AS step"
-    later = trail.selectExpr("user_id", "sku_id AS later_id", steps_before)
-    links = join_on(trail, later, ["user_id", "step"]).selectExpr(
-        "stack(2, sku_id, later_id, later_id, sku_id) AS (sku_id, related_id)", "1L AS weight"
-    )
-    weights = sum_by(links, ["sku_id", "related_id"])
-    nearest = top(weights, ["sku_id"], NEIGHBOURS_PER_SKU, F.desc("weight"), "related_id")
-    totals = weights.groupBy("sku_id").agg(F.sum("weight").alias("total"))
-    return lookup(nearest, totals, "sku_id", "inner").selectExpr("sku_id", "related_id", "weight / total AS share")
+def sku_clusters(seen: DataFrame, popularity: DataFrame) -> DataFrame:
+    """The `cluster` of each SKU in the graph of all views, by label propagation that raises its modularity.
+
+    Every user starts in the cluster of their most popular SKU. SKUs and users then take turns joining the cluster in
+    which they have the most views beyond chance (Barber, "Modularity and Community Detection in Bipartite Networks").
+    """
+    view_ct = float(max(seen.count(), 1))
+
+    def follow(placed: DataFrame, known: str, moving: str) -> DataFrame:
+        votes = lookup(seen, placed, known, "inner").groupBy(moving, "cluster").count()
+        sizes, degrees = (votes.groupBy(key).agg(F.sum("count").alias(f"{key}_views")) for key in ("cluster", moving))
+        votes = lookup(lookup(votes, sizes, "cluster", "inner"), degrees, moving, "inner")
+        gain = F.col("count") - F.col("cluster_views") / view_ct * F.col(f"{moving}_views")
+        return write_out(latest(votes, [moving], gain, -F.col("cluster")).select(moving, "cluster"))
+
+    users = lookup(seen, popularity, "sku_id", "inner").groupBy("user_id").agg(F.min("position").alias("cluster"))
+    skus = follow(users, "user_id", "sku_id")
+    for _ in range(CLUSTERING_STEPS - 1):
+        skus = follow(follow(skus, "sku_id", "user_id"), "user_id", "sku_id")
+    return skus
+
+
+def cluster_votes(seen: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The best unseen SKUs of all of a user's clusters. `share` is the user's views there times the SKU's part."""
+    views = materialize(lookup(seen, clusters, "sku_id", "inner"))
+    viewers = views.groupBy("cluster", "sku_id").count()
+    ranked = materialize(with_position(viewers, "cluster", F.desc("count"), "sku_id"))
+    spans = ranked.groupBy("cluster").agg(F.min("position"), F.max("position"), F.sum("count"))
+    visits = views.groupBy("user_id", "cluster").agg(F.count("*").alias("seen_ct"))
+    visits = lookup(visits, spans.toDF("cluster", "first", "last", "cluster_views"), "cluster", "inner")
+    # No SKU further down can be among the user's best, since those before it are either seen or better.
+    places = F.explode(F.sequence("first", F.least("last", F.col("first") + F.col("seen_ct") + SUGGESTIONS - 1)))
+    votes = lookup(visits.withColumn("position", places), ranked.drop("cluster"), "position", "inner")
+    return votes.selectExpr(*_PAIR, f"seen_ct / (cluster_views + {PRIOR_VIEWS}) * count AS share")
 
 
 def popular_unseen(seen: DataFrame, popularity: DataFrame) -> DataFrame:
@@ -65,8 +87,8 @@ def sku_recommendations(
 ) -> DataFrame:
     """Store ten products for each user that they had not viewed by the cutoff, best first.
 
-    The products that a user has seen vote for their neighbours, and popularity fills the list up. The
-    report compares the hit rate after the cutoff with that of suggesting the most popular products.
+    Every product that a user has seen votes for the others in its cluster, and popularity fills the list up.
+    The report compares the hit rate after the cutoff with that of suggesting the most popular products.
     """
     output_dir = output_dir or scratch_folder(spark)
     views = product_views(read_messages(spark, input_dir, LOG_TOPIC), "uid").withColumnRenamed("uid", "user_id")
@@ -76,7 +98,7 @@ def sku_recommendations(
 
     popularity = materialize(with_position(seen.groupBy("sku_id").count(), F.desc("count"), "sku_id").drop("count"))
     baseline = materialize(popular_unseen(seen, popularity))
-    votes = lookup(seen, related_skus(seen), "sku_id", "inner").selectExpr("user_id", "related_id AS sku_id", "share")
+    votes = cluster_votes(seen, sku_clusters(seen, popularity))
     candidates = lookup(lacking(sum_by(stack(votes, baseline), _PAIR), seen, _PAIR), popularity, "sku_id", "inner")
     scored = candidates.withColumn("score", F.round("share", 9) + POPULARITY_WEIGHT / F.col("position"))
     best = top(scored, ["user_id"], SUGGESTIONS, F.desc("score"), "sku_id")
