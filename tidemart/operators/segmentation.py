@@ -1,5 +1,8 @@
 """Word segmentation for mixed Chinese and Latin search phrases, beyond taking the longest word first."""
 
+import re
+from collections.abc import Collection, Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,43 +24,52 @@ _ASCII = "".join(map(chr, range(0x21, 0x7F)))
 _FULL_WIDTH = "".join(chr(ord(character) + 0xFEE0) for character in _ASCII)
 
 
-def _any_of(words: list[str]) -> str:
-    return f"(?:{'|'.join(sorted(words, reverse=True))})"
+def _any_of(patterns: Iterable[str]) -> str:
+    return f"(?:{'|'.join(sorted(patterns, reverse=True)) or '(?!)'})"
 
 
 _NUMBER = r"[0-9]++(?:\.[0-9]++)?"
-_MEASURE = rf"{_NUMBER} ?{_any_of(LATIN_UNITS)}(?![a-z0-9])"
 _CODE = r"[a-z]++-[0-9][a-z0-9]*+|[a-z0-9]++(?:\.[0-9]++)?"
-_PIECE = rf"{_MEASURE}|(?:{_NUMBER})?{HAN}++|{_CODE}"
-# In a list of words that each end with a space: a number, in digits or numerals, and the unit behind it.
-_SPLIT_UNIT = _any_of([" ?".join(unit) for unit in HAN_UNITS])
-_SPLIT_QUANTITY = rf"(?:{_NUMBER} |(?:[{HAN_NUMERALS}]++ )++)(?:{_SPLIT_UNIT} )?"
 
 
-def _join_quantities(words: Column) -> Column:
-    found = F.regexp_extract_all(F.concat_ws(" ", words, F.lit("")), F.lit(rf"{_SPLIT_QUANTITY}|\S++"), 0)
+def _pieces(text: Column, units: Collection[str]) -> Column:
+    """Latin measures, runs of Han text with the number in front of them, and codes or Latin words."""
+    measure = rf"{_NUMBER} ?{_any_of(unit for unit in units if re.fullmatch('[a-z]+', unit))}(?![a-z0-9])"
+    return F.regexp_extract_all(text, F.lit(rf"{measure}|(?:{_NUMBER})?{HAN}++|{_CODE}"), 0)
+
+
+def _join_quantities(words: Column, units: Collection[str]) -> Column:
+    # In a list of words that each end with a space: a number, in digits or numerals, and the unit behind it.
+    unit = _any_of(" ?".join(unit) for unit in units if re.fullmatch(f"{HAN}+", unit))
+    quantity = rf"(?:{_NUMBER} |(?:[{HAN_NUMERALS}]++ )++)(?:{unit} )?"
+    found = F.regexp_extract_all(F.concat_ws(" ", words, F.lit("")), F.lit(rf"{quantity}|\S++"), 0)
     return F.transform(found, lambda word: F.replace(word, F.lit(" ")))
 
 
-def smart_keywords(phrases: DataFrame, lexicon: DataFrame) -> DataFrame:
+def smart_keywords(
+    phrases: DataFrame,
+    lexicon: DataFrame,
+    units: Collection[str] = (*LATIN_UNITS, *HAN_UNITS),
+    stop_words: Collection[str] = tuple(STOP_WORDS),
+) -> DataFrame:
     """One row per distinct `keyword` of each distinct phrase, with the phrase's `key` and `search_ct`.
 
-    A dictionary word weighs more the more often visitors type it by itself, so the searches themselves
-    decide between cuts that are otherwise equally good.
+    A dictionary `word` weighs more the greater its `freq` in general use and the more often visitors type it by
+    itself. That decides between cuts that are otherwise equally good.
     """
     text = ascii_lower(F.translate("phrase", _FULL_WIDTH, _ASCII))
     keyed = phrases.withColumn("key", digest("phrase"))
-    pieces = keyed.select("key", "search_ct", F.explode(F.regexp_extract_all(text, F.lit(_PIECE), 0)).alias("piece"))
+    pieces = keyed.select("key", "search_ct", F.explode(_pieces(text, units)).alias("piece"))
     pieces = materialize(pieces.withColumn("phrase", F.regexp_substr("piece", F.lit(f"{HAN}+"))))
     han, latin = pieces.where("phrase IS NOT NULL"), pieces.where("phrase IS NULL")
 
-    typed_alone = han.groupBy(F.col("phrase").alias("word")).agg(F.log1p(F.sum("search_ct")).alias("weight"))
-    weighted = lookup(lexicon, typed_alone, "word").fillna({"weight": 0.0})
+    typed_alone = han.groupBy(F.col("phrase").alias("word")).agg(F.sum("search_ct").alias("typed_ct"))
+    weighted = lookup(lexicon, typed_alone, "word").selectExpr("word", "log1p(freq + coalesce(typed_ct, 0D)) AS weight")
     words = F.array_prepend("keywords", F.regexp_substr("piece", F.lit(_NUMBER)))
     cut = lookup(han, best_cut_keywords(han, weighted), "phrase", "inner")
 
     keywords = stack(
-        cut.select("key", "search_ct", F.explode(_join_quantities(words)).alias("keyword")),
+        cut.select("key", "search_ct", F.explode(_join_quantities(words, units)).alias("keyword")),
         latin.select("key", "search_ct", F.replace("piece", F.lit(" ")).alias("keyword")),
     )
-    return keywords.where(~F.col("keyword").isin(STOP_WORDS)).distinct()
+    return keywords.where(~F.col("keyword").isin(list(stop_words))).distinct()

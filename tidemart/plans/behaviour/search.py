@@ -9,13 +9,13 @@ from tidemart.operators.keyed import sum_by, top
 from tidemart.operators.keywords import HAN, explode_keywords, longest_match_keywords
 from tidemart.operators.segmentation import smart_keywords
 from tidemart.session import materialize
-from tidemart.sources.dimensions import read_lexicon
+from tidemart.sources.dimensions import read_lexicon, read_search_terms
 from tidemart.sources.logs import searches
-from tidemart.sources.topics import LOG_TOPIC, read_messages
+from tidemart.sources.topics import LOG_TOPIC, SENTENCE_SEARCH_TOPIC, read_messages
 
 
-def _phrase_counts(spark: SparkSession, input_dir: str, *keys: str) -> DataFrame:
-    typed = searches(read_messages(spark, input_dir, LOG_TOPIC))
+def _phrase_counts(spark: SparkSession, input_dir: str, *keys: str, topic: str = LOG_TOPIC) -> DataFrame:
+    typed = searches(read_messages(spark, input_dir, topic))
     return materialize(typed.groupBy(*keys, "phrase").agg(F.count("*").alias("search_ct")))
 
 
@@ -54,7 +54,25 @@ def keyword_smart_segmentation(spark: SparkSession, input_dir: str) -> DataFrame
     Overlapping words are resolved over the whole phrase, quantities and model codes stay in one piece,
     and stop words are dropped.
     """
-    keywords = smart_keywords(_phrase_counts(spark, input_dir), read_lexicon(spark, input_dir))
+    lexicon = read_lexicon(spark, input_dir).withColumn("freq", F.lit(0))
+    return _keyword_counts(smart_keywords(_phrase_counts(spark, input_dir), lexicon))
+
+
+def sentence_search_keywords(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Searches and distinct phrases per keyword of the search box that takes whole sentences.
+
+    Its dictionary gives the frequencies that decide between cuts, and marks the units and the stop words. A word
+    that is both stays with a number, and is dropped elsewhere.
+    """
+    terms = read_search_terms(spark, input_dir)
+    # Units and stop words are closed classes of a language, with a few hundred words at most.
+    marked = terms.where(F.arrays_overlap("kinds", F.lit(["unit", "stop"]))).collect()
+    units, stop_words = ([term.word for term in marked if kind in term.kinds] for kind in ("unit", "stop"))
+    phrases = _phrase_counts(spark, input_dir, topic=SENTENCE_SEARCH_TOPIC)
+    return _keyword_counts(smart_keywords(phrases, terms, units, stop_words))
+
+
+def _keyword_counts(keywords: DataFrame) -> DataFrame:
     return keywords.groupBy("keyword").agg(F.sum("search_ct").alias("keyword_count"), F.count("*").alias("phrase_ct"))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemart.functions.text import ascii_lower
 from tidemart.sources.topics import input_path
 
 CELL_KEY = ("dim_table", "row_key", "cell_name")
@@ -34,3 +35,10 @@ def read_dictionary(spark: SparkSession, input_dir: str) -> DataFrame:
 def read_lexicon(spark: SparkSession, input_dir: str) -> DataFrame:
     """The words into which search phrases are cut."""
     return spark.read.schema("word string").parquet(input_path(input_dir, "search_lexicon"))
+
+
+def read_search_terms(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The full dictionary: each `word`, trimmed and in lower case, with its greatest `freq` and all its `kinds`."""
+    terms = spark.read.schema("word string, freq bigint, kind string").parquet(input_path(input_dir, "search_terms"))
+    words = terms.withColumn("word", ascii_lower(F.trim("word"))).where("word != ''").groupBy("word")
+    return words.agg(F.greatest(F.max("freq"), F.lit(0)).alias("freq"), F.collect_set("kind").alias("kinds"))

@@ -2,19 +2,19 @@
 
 from pyspark.sql import DataFrame
 
-from tidemart.functions.payloads import parse_payload
+from tidemart.sources.topics import parse_records
 
 
 def parse_order_feed(messages: DataFrame, *fields: str) -> DataFrame:
     """One row per message: seq, arrived, msg_key, retracted, malformed, ts (seconds) and text `fields`."""
-    schema = ", ".join(["ts: bigint", *[f"{name}: string" for name in fields]])
-    return parse_payload(messages, schema).selectExpr(
+    return parse_records(messages, *fields).selectExpr(
         "seq",
         "arrived",
         "msg_key",
         "payload IS NULL AS retracted",
         "IF(payload IS NULL, NULL, malformed) AS malformed",
-        "body.*",
+        "ts",
+        *fields,
     )
 
 

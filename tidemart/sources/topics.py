@@ -11,6 +11,7 @@ from tidemart.sinks.files import Folder
 LOG_TOPIC = "topic_log"
 CHANGE_TOPIC = "topic_db"
 ORDER_FEED = "order_feed"
+SENTENCE_SEARCH_TOPIC = "search_log"
 
 MESSAGE_SCHEMA = "seq bigint, arrived timestamp, msg_key string, payload string"
 MESSAGE_COLUMNS = ("seq", "arrived", "msg_key", "payload")
@@ -33,6 +34,12 @@ def read_messages(spark: SparkSession, input_dir: str, topic: str) -> DataFrame:
     return spread(read_topic(spark, input_path(input_dir, topic)))
 
 
+def parse_records(messages: DataFrame, *fields: str) -> DataFrame:
+    """Messages whose payload is a flat record, with `malformed`, its `ts` (seconds) and its text `fields`."""
+    schema = ", ".join(["ts: bigint", *[f"{name}: string" for name in fields]])
+    return parse_payload(messages, schema).select("*", "body.*").drop("body")
+
+
 def read_event_times(spark: SparkSession, input_dir: str) -> DataFrame:
     """The messages of all three topics: topic, seq, arrived, and the payload's time in `second`, which may be null."""
     seconds = {LOG_TOPIC: whole_seconds("body.ts"), CHANGE_TOPIC: F.col("body.ts"), ORDER_FEED: F.col("body.ts")}
@@ -46,9 +53,12 @@ def read_event_times(spark: SparkSession, input_dir: str) -> DataFrame:
 def stream_topic(
     spark: SparkSession, path: str, schema: str = MESSAGE_SCHEMA, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The topic at `path` as a stream, from its first message on."""
+    """The topic at `path` as a stream, from its first message on.
+
+    `files_per_batch` cuts only a topic of loose files. The files in a batch folder are in no order, and come together.
+    """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
+    if files_per_batch and not any(Folder(spark, path).names("batch-*")):
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     parent, _, name = path.rpartition("/")
     # A stream takes a folder or a pattern, so a single file is given as a pattern that matches it.
