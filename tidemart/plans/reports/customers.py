@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemart.functions.clock import DAY, HOUR, shop_day, whole_seconds
+from tidemart.functions.clock import COMPACT_DATE, DAY, HOUR, format_date, parse_date, shop_day, whole_seconds
 from tidemart.functions.numbers import amount, list_value, money_total, quantity, share, total
 from tidemart.functions.payloads import may_mention
 from tidemart.operators.joins import lookup
@@ -11,6 +11,7 @@ from tidemart.operators.keyed import latest, stack, sum_by
 from tidemart.operators.time_joins import as_of_join
 from tidemart.session import materialize
 from tidemart.sources.changes import inserted_rows, is_cart_add, is_insert, is_successful_payment, shop_changes
+from tidemart.sources.dimensions import dimension, read_store_cells
 from tidemart.sources.logs import IS_LOGIN, page_views, product_views, searches
 from tidemart.sources.topics import CHANGE_TOPIC, LOG_TOPIC, read_messages
 
@@ -127,3 +128,21 @@ def abandoned_carts(spark: SparkSession, input_dir: str, idle_seconds: int = DAY
         money_total(list_value("cart_price", "sku_num")).alias("cart_amount"),
         F.max("ts").alias("last_ts"),
     )
+
+
+def sales_by_age_group(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Orders, buyers and sales per day, gender and decade of age, which starts at `age_from`.
+
+    The age is the buyer's on the day of the order. It is null for an unknown buyer, and for a birthday that is
+    missing, unreadable or after the order.
+    """
+    users = dimension(read_store_cells(spark, input_dir), "dim_user_info", "user_id", gender="gender", born="birthday")
+    orders = inserted_rows(read_messages(spark, input_dir, CHANGE_TOPIC), "order_info", "user_id", "total_amount")
+    # Between two days written as yyyyMMdd, every full year makes a difference of 10,000.
+    ordered, born = (format_date(second, COMPACT_DATE).try_cast("bigint") for second in ("ts", parse_date("born")))
+    age_from = F.when(born <= ordered, F.floor((ordered - born) / 100_000) * 10).cast("int").alias("age_from")
+    return lookup(orders, users, "user_id").groupBy(shop_day("ts").alias("dt"), "gender", age_from).agg(
+        F.count("*").alias("order_ct"),
+        F.count_distinct("user_id").alias("buyer_ct"),
+        money_total(amount("total_amount")).alias("order_amount"),
+    )
