@@ -9,17 +9,11 @@ from pyspark.sql import DataFrame
 
 from tidemart.plans.check_sql import check_sql, over_parsed_inputs
 
-INPUT_TABLES = (
-    "topic_log", "topic_db", "order_feed", "config_feed", "dim_store", "dim_base", "dim_base_dic",
-    "table_process_dim", "table_process_dwd", "search_lexicon",
-)
-
 
 def run_sql(statement: str, input_dir: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            path = Path(input_dir, f"{table}.parquet")
-            connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(input_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         rows = connection.execute(statement).fetchall()
         return [column[0] for column in connection.description], rows
 

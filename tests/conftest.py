@@ -18,6 +18,9 @@ def spark():
         "spark.default.parallelism": "3",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
+        # The status tracker has to remember the jobs of several queries that run side by side.
+        "spark.ui.retainedJobs": "5000",
+        "spark.ui.retainedStages": "10000",
         # A zone with daylight saving time shows that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }

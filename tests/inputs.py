@@ -33,6 +33,8 @@ SCHEMAS = {
     "table_process_dim": _texts("source_table", "sink_table", "sink_columns", "sink_family", "sink_row_key"),
     "table_process_dwd": _texts("source_table", "source_type", "sink_table", "sink_columns"),
     "search_lexicon": _texts("word"),
+    "search_log": _MESSAGES,
+    "search_terms": [*_texts("word", "kind"), ("freq", pa.int64())],
 }
 STREAMS = ("topic_log", "topic_db", "order_feed", "config_feed")
 
@@ -74,6 +76,10 @@ class Inputs:
         body = {"database": "shop", "table": table, "type": kind, "ts": T0 + at, "data": data}
         return self.send("topic_db", body | ({"old": old} if old else {}))
 
+    def pay(self, order: int, at: int, **data) -> int:
+        former = {"payment_status": "1601"}
+        return self.change("payment_info", "update", at, former, order_id=order, payment_status="1602", **data)
+
     def version(self, line: str, at: int, **fields) -> int:
         return self.send("order_feed", {"id": line, "ts": T0 + at, **fields}, line)
 

@@ -151,6 +151,7 @@ class _Mess:
             rule = {"source_table": source, "sink_table": f"dim_{source}", "sink_columns": "id,nick_name,price,sku_num"}
             inputs.rows["table_process_dim"].append(rule | {"sink_row_key": "id"})
             inputs.rows["table_process_dwd"].append(rule | {"source_type": "insert", "sink_table": f"new_{source}"})
+        inputs.rows["table_process_dwd"][0] |= {"sink_table": "dwd_user_register", "sink_columns": "id,create_time"}
 
     def message(self) -> None:
         line = int(self.key(24))

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from tests.compare import assert_rows
@@ -13,6 +15,10 @@ def rule(source: str, columns: str = "id,name,price") -> dict:
     return {"source_table": source, "sink_table": f"dim_{source}", "sink_columns": columns, "sink_row_key": "id"}
 
 
+def dimension_folders(output: str) -> list[str]:
+    return sorted(folder.name.removeprefix("dimension=") for folder in Path(output).glob("dimensions/dimension=*"))
+
+
 def test_changes_write_cells_and_deletes_remove_rows(spark, inputs):
     inputs.rows[RULES] = [rule("sku")]
     for key in "12":
@@ -45,6 +51,7 @@ def test_rule_changes_create_empty_and_drop_tables_while_the_job_runs(spark, inp
 
     assert_rows(cells, [("dim_kept", "1", "id", "1"), ("dim_rebuilt", "2", "id", "2")])
     assert read_dimension(spark, output, "dim_new").isEmpty()
+    assert dimension_folders(output) == ["dim_kept", "dim_rebuilt"]
     with pytest.raises(LookupError):
         read_dimension(spark, output, "dim_dropped")
 
@@ -60,10 +67,15 @@ def test_a_backlog_does_not_refill_a_table_that_was_reset_after_it(spark, inputs
 
 
 def test_the_lifecycle_leaves_a_table_for_each_active_dimension(spark, inputs, output):
-    for source, op in (("kept", "c"), ("rebuilt", "u"), ("dropped", "d")):
+    changes = {"kept": "c", "rebuilt": "u", "dropped": "d"}
+    for source in changes:
         inputs.store("dim_base", f"dim_{source}", "1", name="x")
+        inputs.rows[RULES].append(rule(source))
+    dim_table_lifecycle(spark, inputs.deliver(), output)
+    for source, op in changes.items():
         inputs.configure(RULES, op, rule(source), rule(source))
     dim_table_lifecycle(spark, inputs.deliver(), output)
+    assert dimension_folders(output) == ["dim_kept"]
     assert_rows(read_dimension(spark, output, "dim_kept"), [("dim_kept", "1", "name", "x")])
     assert read_dimension(spark, output, "dim_rebuilt").isEmpty()
     with pytest.raises(LookupError):

@@ -1,56 +1,76 @@
-"""The watermarked jobs: closed windows are right, late records are dropped, and state expires."""
+"""The watermarked jobs: every record is counted or set aside, closed results never change, and state expires."""
+
+from functools import partial
 
 from tests.compare import assert_rows, rows_of, run_sql
-from tests.inputs import DAY, instant
-from tests.messy import messy_inputs
+from tests.inputs import DAY
 from tidemart.plans.check_sql import check_sql
 from tidemart.plans.live.live_orders import live_order_details
-from tidemart.plans.live.live_traffic import start_live_traffic_window
-from tidemart.streaming.job import Job
-
+from tidemart.plans.live.live_traffic import live_traffic_window, start_live_traffic_window
+from tidemart.sinks.table import read_table
+from tidemart.sources.topics import read_topic
+from tidemart.streaming.job import catch_up
 
-def test_traffic_windows_close_drop_late_views_and_forget_yesterdays_visitors(spark, inputs, output):
-    job = Job(spark, str(inputs.folder), output, f"{output}/restart")
 
-    def views_at(*times):
+def test_views_are_counted_until_their_window_closes_and_then_set_aside(spark, inputs, output):
+    def windows_after(*times):
         for at in times:
-            inputs.view("m", at)
-        inputs.deliver()
-        query = start_live_traffic_window(job)
-        query.awaitTermination()
-        return {operator.operatorName: operator.numRowsTotal for operator in query.lastProgress.stateOperators}
+            inputs.view("m", at, is_new="1")
+        return live_traffic_window(spark, inputs.deliver(), output).select("stt", "is_new", "uv_ct", "pv_ct", "is_open")
 
     inputs.now = DAY + 20
-    views_at(1, 2, 13, 400 * DAY)
-    assert_rows(job.table("live_traffic_window").select("uv_ct", "pv_ct"), [(1, 2)])
-    state_rows = views_at(3, 14, DAY, DAY + 13)
+    first, second = "2024-03-01 00:00:00", "2024-03-01 00:00:10"
+    assert_rows(windows_after(1, 12.999), [(first, "1", 1, 1, True), (second, "1", 0, 1, True)])
+    assert_rows(windows_after(2, 13), [(first, "1", 1, 2, False), (second, "1", 0, 2, True)])
     assert_rows(
-        job.table("live_traffic_window").select("stt", "uv_ct", "pv_ct"),
-        [("2024-03-01 00:00:00", 1, 2), ("2024-03-01 00:00:10", 0, 2), ("2024-03-02 00:00:00", 1, 1)],
+        windows_after(3, 14, DAY),
+        [(first, "1", 1, 2, False), (second, "1", 0, 3, False), ("2024-03-02 00:00:00", "0", 1, 1, True)],
     )
-    assert state_rows == {"stateStoreSave": 1, "dedupe": 1}
+    assert_rows(read_topic(spark, f"{output}/late/live_traffic_window").select("seq"), [(5,)])
+
+
+def test_a_fast_clock_is_counted_and_makes_no_other_view_late(spark, inputs, output):
+    inputs.now = 9
+    inputs.view("four seconds fast", 13)
+    inputs.view("a year fast", 365 * DAY)
+    live_traffic_window(spark, inputs.deliver(), output)
+    inputs.view("right", 9)
+    assert_rows(
+        live_traffic_window(spark, inputs.deliver(), output).select("stt", "pv_ct"),
+        [("2024-03-01 00:00:00", 1), ("2024-03-01 00:00:10", 1), ("2025-03-01 00:00:00", 1)],
+    )
+
+
+def test_without_a_delay_a_window_closes_when_the_next_one_starts(spark, inputs, output):
+    inputs.now = 60
+    for times in ((9, 10), (9.999, 10)):
+        for at in times:
+            inputs.view("m", at)
+        job = catch_up(partial(start_live_traffic_window, delay_seconds=0), spark, inputs.deliver(), output)
+    closed, still_open = job.table("live_traffic_window").orderBy("stt").collect()
+    assert (closed.pv_ct, still_open.pv_ct) == (1, 2) and closed.written_at < still_open.written_at
 
 
-def test_stream_joins_agree_with_the_exact_job_when_nothing_is_late(spark, tmp_path):
-    inputs = messy_inputs(tmp_path)
-    inputs.change("order_info", "insert", 20 * DAY, id="moves the watermark past all lines")
-    for message in inputs.rows["topic_db"]:
-        message["arrived"] = instant(20 * DAY)
-    folder = inputs.deliver()
-    assert_rows(live_order_details(spark, folder), run_sql(check_sql()["order_detail_facts"], folder)[1])
+def test_lines_agree_with_the_exact_job_when_nothing_is_late(spark, datasets):
+    _, exact = run_sql(check_sql()["order_detail_facts"], datasets["messy"])
+    assert_rows(live_order_details(spark, datasets["messy"]).drop("is_open"), exact)
 
 
-def test_a_line_waits_for_its_coupon_but_not_beyond_the_watermark(spark, inputs, output):
+def test_a_line_takes_its_coupon_but_nothing_from_behind_the_watermark(spark, inputs, output):
     def lines():
-        return rows_of(live_order_details(spark, inputs.deliver(), output).select("id", "coupon_id", "activity_id"))
+        written = live_order_details(spark, inputs.deliver(), output)
+        return rows_of(written.select("id", "coupon_id", "activity_id", "is_open"))
 
     inputs.now = 200
     inputs.change("order_detail", "insert", 0, id=1, order_id=5)
-    inputs.change("order_info", "insert", 0, id=5)
-    assert lines() == []
+    inputs.change("order_info", "insert", -5, id=5)
+    inputs.change("order_info", "insert", 10, id=6)
+    assert lines() == [("1", None, None, True)]
     inputs.change("order_detail_coupon", "insert", 5, order_detail_id=1, coupon_id=3)
-    inputs.change("order_info", "insert", 100, id=6)
-    assert lines() == [("1", "3", None)]
-    inputs.change("order_detail_activity", "insert", 0, order_detail_id=1, activity_id=2)
-    inputs.change("order_info", "insert", 200, id=7)
-    assert lines() == [("1", "3", None)]
+    inputs.change("order_info", "insert", 11, id=7)
+    assert lines() == [("1", "3", None, False)]
+    late = inputs.change("order_detail_activity", "insert", 5, order_detail_id=1, activity_id=2)
+    inputs.change("order_info", "insert", 200, id=8)
+    assert lines() == [("1", "3", None, False)]
+    assert_rows(read_topic(spark, f"{output}/late/live_order_details").select("seq"), [(late,)])
+    assert_rows(read_table(spark, f"{output}/restart/live_order_details/recent_records").select("order_id"), [("8",)])

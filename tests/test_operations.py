@@ -1,11 +1,13 @@
 """Running the warehouse: the command line, the choice of locations, and the bridge to Kafka."""
 
 import os
+from datetime import datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_rows
-from tests.inputs import instant
+from tests.inputs import SHOP_ZONE, instant
 from tidemart.cli import main
 from tidemart.plans.facts.interactions import cart_add_facts
 from tidemart.plans.registry import JOBS
@@ -13,7 +15,7 @@ from tidemart.sinks.table import read_table
 from tidemart.sources.rules import as_config_feed
 from tidemart.sources.topics import read_messages
 from tidemart.streaming.job import catch_up
-from tidemart.streaming.kafka import as_kafka_records, start_landing
+from tidemart.streaming.kafka import as_kafka_records, deciding_messages, start_landing
 
 KAFKA_SCHEMA = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
 
@@ -43,6 +45,39 @@ def test_several_jobs_work_off_a_backlog_file_by_file(spark, inputs, output):
     assert_rows(read_table(spark, f"{output}/home_detail_window").select("home_uv_ct"), [(1,)])
 
 
+def two_files_in_reverse(inputs, subfolder: str = "") -> list[str]:
+    """Two versions of a line and two views of a device, of which the later ones lie in the older files."""
+    for total in ("10", "25"):
+        inputs.version("1", 0, order_id=1, province_id=1, split_total_amount=total)
+        inputs.view("m", int(total))
+        inputs.deliver()
+    for topic in ("order_feed", "topic_log"):
+        for age, file in enumerate(sorted(inputs.folder.glob(f"{topic}.parquet/*"))):
+            os.utime(file, (9 - age, 9 - age))
+            os.renames(file, file.parent / subfolder / file.name)
+    return ["--files-per-batch", "1", "--input", str(inputs.folder)]
+
+
+@pytest.mark.parametrize("job", ["province_order_window", "home_detail_window"])
+def test_batches_out_of_order_stop_a_job_that_depends_on_it(spark, inputs, output, job):
+    with pytest.raises(StreamingQueryException, match="must follow the order"):
+        main(["stream", job, *two_files_in_reverse(inputs), "--output", output])
+
+
+def test_the_files_of_a_landed_batch_come_together(spark, inputs, output):
+    main(["stream", "province_order_window", *two_files_in_reverse(inputs, "batch-0"), "--output", output])
+    assert_rows(read_table(spark, f"{output}/province_order_window").select("order_amount"), [(25,)])
+
+
+def test_windows_can_be_filed_under_the_day_of_writing(spark, inputs, output):
+    inputs.view("m", 0)
+    started = datetime.now(SHOP_ZONE)
+    main(["stream", "home_detail_window", "--wall-clock-dates", "--input", inputs.deliver(), "--output", output])
+    (window,) = read_table(spark, f"{output}/home_detail_window").collect()
+    assert window.stt == "2024-03-01 00:00:00"
+    assert f"{started:%Y%m%d}" <= window.cur_date <= f"{datetime.now(SHOP_ZONE):%Y%m%d}"
+
+
 def test_output_and_restart_locations_belong_together(spark, inputs, output):
     folder = inputs.deliver()
     cart_add_facts(spark, folder, output, f"{output}-restart")
@@ -71,6 +106,12 @@ def test_messages_choose_their_kafka_topic(spark):
     assert_rows(as_kafka_records(messages, "usual"), [("routed", "k", "{}"), ("usual", "k", None)])
 
 
+def test_of_a_batch_of_upserts_each_keys_last_is_forwarded(spark):
+    rows = [(1, "a", "old"), (2, "a", "new"), (2, "a", None), (3, "b", "old"), (4, "b", None)]
+    messages = spark.createDataFrame(rows, ["seq", "msg_key", "payload"]).selectExpr("*", "string(NULL) AS topic")
+    assert_rows(deciding_messages(messages).drop("topic"), [(2, "a", "new"), (4, "b", None)])
+
+
 def test_captured_rule_changes_become_the_configuration_feed(spark, inputs):
     inputs.send("topic_db", {"op": "d", "before": {"source_table": "sku"}, "source": {"table": "table_process_dim"}})
     inputs.send("topic_db", None)

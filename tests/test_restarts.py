@@ -1,42 +1,43 @@
 """Streaming jobs give the same result however their input is cut, and wherever they are stopped."""
 
+import re
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows, run_sql
 from tests.messy import messy_inputs
+from tidemart.plans.check_sql import check_sql
 from tidemart.plans.registry import EXACT_STREAMS, JOBS
 from tidemart.sinks.files import Folder
+from tidemart.sinks.table import read_table
 
-# Spark's own file sink commits for the first kind of job; the second commits only one table per batch.
+# Spark's own file sink commits for the first kind of job, and the second writes topics but no table.
 STATELESS = ("cart_add_facts",)
-SINGLE_COMMIT = ("comment_facts", "order_lifecycle", "device_gap_sessions", "keyword_window")
+WITHOUT_TABLES = (*STATELESS, "comment_facts")
 
 
 @pytest.fixture(scope="module")
 def fuses():
-    """Maps a folder to a number of commits. The commit under it that reaches the number is followed by a crash."""
-    remaining = {}
+    """Maps a folder to a pattern. The next rename under it to a name that matches is followed by a crash."""
+    patterns = {}
     rename = Folder.rename
 
     def rename_and_crash(folder, name, new_name):
         rename(folder, name, new_name)
-        for root in [root for root in list(remaining) if folder.path.startswith(root)]:
-            remaining[root] -= 1
-            if remaining[root] == 0:
+        for root, pattern in list(patterns.items()):
+            if folder.path.startswith(root) and re.search(pattern, new_name):
+                del patterns[root]
                 raise OSError("simulated crash")
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Folder, "rename", rename_and_crash)
-        yield remaining
-
-
-# A line that is revised between two runs is sold in one window and corrected in another.
-CUT_SENSITIVE = ("shop_sales_run",)
+        yield patterns
 
 
-@pytest.mark.parametrize("name", [name for name in EXACT_STREAMS if name not in CUT_SENSITIVE])
-def test_job_resumes_after_stops_and_a_crash(spark, tmp_path_factory, fuses, side_by_side, request, name):
+@pytest.mark.parametrize("name", EXACT_STREAMS)
+def test_job_resumes_after_stops_and_crashes(spark, tmp_path_factory, fuses, side_by_side, request, name):
     def check(name):
         root = tmp_path_factory.mktemp(name)
         inputs = messy_inputs(root / "input", seed=2)
@@ -45,12 +46,21 @@ def test_job_resumes_after_stops_and_a_crash(spark, tmp_path_factory, fuses, sid
             return JOBS[name](spark, inputs.deliver(until), str(root / "output"), str(root / "restart"))
 
         run(inputs.now / 3)
-        fuses[f"{root}/"] = 1 if name in SINGLE_COMMIT else 2
-        if name in STATELESS:
-            run(inputs.now * 2 / 3)
-        else:
+        after_one_write = [] if name in STATELESS else [r"batch-\d+$" if name in WITHOUT_TABLES else "^_pending/"]
+        while_publishing = [] if name in WITHOUT_TABLES else [r"\.parquet$"]
+        for fuses[f"{root}/"] in after_one_write + while_publishing:
             with pytest.raises(StreamingQueryException, match="simulated crash"):
                 run(inputs.now * 2 / 3)
-        assert_matches_sql(run(), name, str(inputs.folder))
+
+        if name == "shop_sales_run":
+            # Its rows carry the names that were current when they were written, so only their amounts can agree.
+            totals = f"SELECT stt, sku_id, sum(order_amount) AS total FROM ({check_sql()[name]}) GROUP BY ALL"
+            found = run().selectExpr("stt", "sku_id", "order_amount AS total").where("total <> 0")
+            assert_rows(found, run_sql(f"{totals} HAVING total <> 0", str(inputs.folder))[1])
+        else:
+            assert_matches_sql(run(), name, str(inputs.folder))
+        for table in (schema.parent for schema in root.glob("output/*/_schema")):
+            on_disk = sum(pq.read_metadata(file).num_rows for file in table.rglob("*.parquet"))
+            assert on_disk == read_table(spark, str(table)).count()
 
     side_by_side(request, check)

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.compare import assert_rows
-from tidemart.operators.keyed import sum_by
+from tidemart.operators.keyed import add_sums
 from tidemart.session import shared_folder
 from tidemart.sinks import table as table_module
 from tidemart.sinks.editions import current_edition, publish_edition
@@ -19,18 +19,38 @@ def counts(spark, *rows):
     return spark.createDataFrame(list(rows), "day string, key string, n bigint")
 
 
-def add(spark, path, version, *rows):
-    return Table(spark, path, "day", version).merge(counts(spark, *rows), KEY, lambda both: sum_by(both, KEY))
+def add(spark, path, batch_id, *rows, run_id=None):
+    table = Table(spark, path, "day", "key", batch_id, run_id)
+    table.merge(counts(spark, *rows), KEY, lambda both: add_sums(both, KEY))
+    table.publish()
 
 
-def test_a_repeated_batch_is_merged_once(spark, output):
-    add(spark, output, 0, ("01", "a", 1), ("01", None, 1), (None, "a", 1))
+def test_a_batch_that_is_prepared_again_is_merged_once_and_seen_only_when_published(spark, output):
+    first = [("01", "a", 1), ("01", None, 1), (None, "a", 1)]
+    add(spark, output, 0, *first)
     for _ in range(2):
-        written = add(spark, output, 1, ("01", None, 5), (None, "a", 2))
+        table = Table(spark, output, "day", "key", batch_id=1)
+        written = table.merge(counts(spark, ("01", None, 5), (None, "a", 2)), KEY, lambda both: add_sums(both, KEY))
         assert_rows(written, [("01", None, 6), (None, "a", 3)])
+        assert_rows(read_table(spark, output), first)
+    table.publish()
     assert_rows(read_table(spark, output), [("01", "a", 1), ("01", None, 6), (None, "a", 3)])
 
 
+def test_a_sum_that_has_overflowed_stays_null(spark, output):
+    for batch_id, number in enumerate([2**63 - 1, 1, 5]):
+        add(spark, output, batch_id, ("01", "a", number))
+    assert_rows(read_table(spark, output), [("01", "a", None)])
+
+
+@pytest.mark.parametrize("listed_keys", [1, 10])
+def test_few_and_many_keys_find_their_rows(spark, output, monkeypatch, listed_keys):
+    monkeypatch.setattr(table_module, "LISTED_KEYS", listed_keys)
+    rows = [("01", key, 1) for key in ("b", "d", None, "a", "c", "e")]
+    add(spark, output, 0, *rows)
+    assert_rows(Table(spark, output, "day", "key").matching(counts(spark, *rows[:3]), KEY), rows[:3])
+
+
 def test_only_files_that_hold_a_changed_key_are_rewritten(spark, output):
     add(spark, output, 0, ("01", "a", 1), ("02", "a", 1), ("03", "a", 1))
     before = set(read_table(spark, output).inputFiles())
@@ -43,7 +63,7 @@ def test_a_write_that_fails_half_way_is_never_seen(spark, output):
     add(spark, output, 0, ("01", "a", 1))
     failing = counts(spark, ("01", "a", 0)).selectExpr("string(raise_error('lost')) AS key")
     with pytest.raises(Exception, match="lost"):
-        Table(spark, output, "day", 1).replace(counts(spark, ("01", "a", 99)), failing)
+        Table(spark, output, "day", batch_id=1).replace(counts(spark, ("01", "a", 99)), failing)
     assert_rows(read_table(spark, output), [("01", "a", 1)])
     add(spark, output, 1, ("01", "a", 1))
     assert_rows(read_table(spark, output), [("01", "a", 2)])
@@ -56,17 +76,27 @@ def test_deleting_every_row_leaves_an_empty_table(spark, output):
     assert read_table(spark, output).isEmpty()
 
 
-def test_small_files_are_compacted_and_old_ones_can_go(spark, output, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_WRITES_PER_PARTITION", 2)
-    rows = [("01", str(number), number) for number in range(6)]
-    for row in rows:
-        Table(spark, output, "day").append(counts(spark, row))
-    unused = Table(spark, output).unused_files()
-    assert unused and len(read_table(spark, output).inputFiles()) <= 3
-    for path in unused:
-        Path(path).unlink()
+def test_small_files_are_folded_together(spark, output, monkeypatch):
+    monkeypatch.setattr(table_module, "FOLD_EVERY", 4)
+    rows = [("01", str(number), number) for number in range(5)]
+    for batch_id, row in enumerate(rows):
+        add(spark, output, batch_id, row)
+    assert len(read_table(spark, output).inputFiles()) == 2
     assert_rows(read_table(spark, output), rows)
-    assert_rows(Table(spark, output, version=5).stored(), rows[:5])
+
+
+def test_a_run_deletes_only_the_replaced_files_that_it_wrote(spark, output):
+    for batch_id, run_id in enumerate(["earlier", "this", "this"]):
+        add(spark, output, batch_id, ("01", "a", 1), run_id=run_id)
+    (current,), (kept,) = (list(folder.rglob("*.parquet")) for folder in (Path(output), Path(output, "../_replaced")))
+    assert [spark.read.parquet(str(file)).first().n for file in (current, kept)] == [3, 1]
+
+
+def test_a_folder_with_other_files_is_not_taken_over(spark, output):
+    spark.range(3).write.parquet(output)
+    with pytest.raises(FileExistsError):
+        Table(spark, output).overwrite(counts(spark))
+    assert spark.read.parquet(output).count() == 3
 
 
 def test_reading_a_table_that_was_never_written_fails(spark, output):

@@ -23,10 +23,10 @@ def test_streaming_views_allow_interval_and_lookup_joins(spark, inputs, output):
     session = spark.newSession()
     register_views(session, inputs.deliver(), watermark_seconds=5)
     paid = session.sql("""
-        SELECT line.id, payment.ts, name
+        SELECT line.id, payment.ts, name, payment.processing_time > payment.arrived AS processed_later
         FROM line_versions line
         JOIN changes payment ON payment.data['order_id'] = line.order_id
             AND payment.event_time >= line.event_time AND payment.event_time <= line.event_time + INTERVAL 5 SECONDS
         LEFT JOIN dictionary ON code = payment.data['payment_type']""")
     paid.writeStream.trigger(availableNow=True).start(output, checkpointLocation=f"{output}-restart").awaitTermination()
-    assert_rows(spark.read.parquet(output), [("line", T0 + 5, "wallet")])
+    assert_rows(spark.read.parquet(output), [("line", T0 + 5, "wallet", True)])

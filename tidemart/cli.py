@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from tidemart.plans.registry import JOBS, STARTERS
 from tidemart.session import build_session
-from tidemart.sinks.table import Table, read_table, save_table
+from tidemart.sinks.table import read_table, save_table
 from tidemart.streaming.job import Job
 from tidemart.views import register_views
 
@@ -30,8 +30,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("jobs", nargs="+", choices=STARTERS, metavar="JOB")
     stream.add_argument("--every", help='keep running at this interval, such as "1 minute"')
     stream.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
-    stream.add_argument("--history-days", type=int, help="join only with order records of so many earlier days")
-    stream.add_argument("--state-partitions", type=int, help="for live jobs: into how many parts state is split")
+    stream.add_argument("--state-partitions", type=int, help="into how many parts Spark's state store is split")
+    stream.add_argument("--wall-clock-dates", action="store_true", help="file windows under the day of writing")
     stream.set_defaults(action=_stream)
 
     for command in (run, stream):
@@ -44,13 +44,9 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--input", required=True, help="the folder of topics and stored tables")
     sql.set_defaults(action=_sql)
 
-    for name, action, purpose in [
-        ("show", _show, "print the first rows of a table"),
-        ("unused", _unused, "list the files of a table that can be removed"),
-    ]:
-        command = commands.add_parser(name, help=purpose)
-        command.add_argument("table", help="the table's folder")
-        command.set_defaults(action=action)
+    show = commands.add_parser("show", help="print the first rows of a table")
+    show.add_argument("table", help="the table's folder")
+    show.set_defaults(action=_show)
     return parser
 
 
@@ -69,8 +65,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     restart = args.restart or f"{args.output}/restart"
-    limits = args.files_per_batch, args.history_days, args.state_partitions
-    job = Job(spark, args.input, args.output, restart, args.every, *limits)
+    options = args.files_per_batch, args.state_partitions, args.wall_clock_dates
+    job = Job(spark, args.input, args.output, restart, args.every, *options)
     job.run([STARTERS[name] for name in args.jobs])
 
 
@@ -83,11 +79,6 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     read_table(spark, args.table).show(truncate=40)
 
 
-def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
-    for path in Table(spark, args.table).unused_files():
-        print(path)
-
-
 def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     if args.command == "list":

@@ -38,11 +38,17 @@ def sum_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Nulls count as 0. A sum that overflows is null, so that one absurd value cannot stop a stream for good.
     """
-    sums = [
-        F.expr(f"try_cast(try_sum(coalesce(`{name}`, 0)) AS {data_type}) AS `{name}`")
-        for name, data_type in rows.dtypes
-        if name not in keys
-    ]
+    return _sums(rows, keys, "try_sum(coalesce(`{0}`, 0))")
+
+
+def add_sums(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `sum_by` for rows that are sums themselves: one that has overflowed keeps the total null."""
+    return _sums(sums, keys, "IF(count(`{0}`) = count(*), try_sum(`{0}`), NULL)")
+
+
+def _sums(rows: DataFrame, keys: Sequence[str], total: str) -> DataFrame:
+    measures = [(name, data_type) for name, data_type in rows.dtypes if name not in keys]
+    sums = [F.expr(f"try_cast({total.format(name)} AS {data_type}) AS `{name}`") for name, data_type in measures]
     return rows.groupBy(*keys).agg(*sums)
 
 

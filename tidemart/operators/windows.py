@@ -10,6 +10,8 @@ from tidemart.operators.keyed import sum_by
 
 WINDOW_SECONDS = 10
 WINDOW_COLUMNS = ("stt", "edt", "cur_date")
+# The day of a labelled window, as a date.
+WINDOW_DAY = "try_cast(substring_index(stt, ' ', 1) AS date) AS dt"
 
 
 def window_start(seconds: Column | str, size: int = WINDOW_SECONDS) -> Column:

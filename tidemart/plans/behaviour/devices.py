@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemart.functions.clock import MINUTE
+from tidemart.functions.clock import MINUTE, shop_day, whole_seconds
 from tidemart.functions.numbers import total
 from tidemart.functions.text import digest
 from tidemart.operators.joins import having, lacking, lookup
@@ -54,14 +54,19 @@ def merge_sessions(stretches: DataFrame, gap: int) -> DataFrame:
 
 
 def start_device_gap_sessions(job: Job, gap_millis: int = SESSION_GAP_MILLIS) -> StreamingQuery:
-    """Keep the table `device_sessions`. A session that is extended or joined to another is replaced."""
+    """Keep the table `device_sessions`, split by the day on which they end. One that grows is replaced."""
 
     def step(batch: Batch, messages: DataFrame) -> None:
-        sessions = batch.table("device_sessions")
+        sessions = batch.table("device_sessions", split_by="dt", cluster_by="start_ts")
+        end_day = shop_day(whole_seconds("end_ts"))
         stretches = batch.cache_after_first(view_stretches(page_views(messages, "during_time"), gap_millis))
         reach = stretches.groupBy("mid").agg(F.try_subtract(F.min("start_ts"), F.lit(gap_millis)).alias("reach"))
-        reopened = lookup(sessions.stored(stretches), reach, "mid", "inner").where("end_ts > reach").drop("reach")
-        sessions.replace(merge_sessions(stack(stretches, reopened), gap_millis), reopened.select("mid", "start_ts"))
+        first_day = reach.agg(F.min(shop_day(whole_seconds("reach")))).scalar()
+        stored = sessions.stored(stretches.withColumn("dt", end_day))
+        recent = stored.where(F.col("dt").isNull() | (F.col("dt") >= first_day))
+        reopened = batch.cache_after_first(lookup(recent, reach, "mid", "inner").where("end_ts > reach"))
+        merged = merge_sessions(stack(stretches, reopened), gap_millis)
+        sessions.replace(merged.withColumn("dt", end_day), reopened.select("dt", "mid", "start_ts"))
 
     return job.start("device_gap_sessions", step, job.input_stream(LOG_TOPIC))
 
@@ -70,7 +75,8 @@ def device_gap_sessions(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, restart_dir: str | None = None
 ) -> DataFrame:
     """Each device's sessions, which end after 30 minutes without a view, with their views and time spent."""
-    return catch_up(start_device_gap_sessions, spark, input_dir, output_dir, restart_dir).table("device_sessions")
+    job = catch_up(start_device_gap_sessions, spark, input_dir, output_dir, restart_dir)
+    return job.table("device_sessions").drop("dt")
 
 
 def start_bounce_events(job: Job, wait_millis: int = BOUNCE_WAIT_MILLIS) -> StreamingQuery:
@@ -87,8 +93,8 @@ def start_bounce_events(job: Job, wait_millis: int = BOUNCE_WAIT_MILLIS) -> Stre
         followed = F.coalesce(F.try_subtract("next.ts", "ts") <= wait_millis, F.lit(False))
         reason = F.when(~followed, "timeout").when(F.col("next.is_entry"), "new_entry")
         entries = linked.where(F.col("is_entry") & (F.col("fresh") | (followed & F.col("next.fresh"))))
-        verdicts = entries.select("seq", "mid", "ts", "page_id", "ch", reason.alias("reason"))
-        batch.table("bounces").upsert(verdicts, ["seq"], live="reason IS NOT NULL")
+        verdicts = entries.select("seq", "mid", "ts", "page_id", "ch", reason.alias("reason"), "dt")
+        batch.table("bounces", split_by="dt").upsert(verdicts, ["dt", "seq"], live="reason IS NOT NULL")
 
     return job.start("bounce_events", step, job.input_stream(LOG_TOPIC))
 
@@ -97,7 +103,7 @@ def bounce_events(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, restart_dir: str | None = None
 ) -> DataFrame:
     """Entry views after which the device opens nothing within ten seconds, or only enters again."""
-    return catch_up(start_bounce_events, spark, input_dir, output_dir, restart_dir).table("bounces")
+    return catch_up(start_bounce_events, spark, input_dir, output_dir, restart_dir).table("bounces").drop("dt")
 
 
 def fast_moments(counts: DataFrame, limit: int, span: int) -> DataFrame:
@@ -123,7 +129,7 @@ def start_device_burst_alerts(
 
     def step(batch: Batch, messages: DataFrame) -> None:
         moment, day = ["mid", "dt", "ts"], ["mid", "dt"]
-        history, fast = batch.state("view_counts", split_by="dt"), batch.state("fast_views")
+        history, fast = batch.state("view_counts", split_by="dt"), batch.state("fast_views", split_by="dt")
         new = history.append(page_views(messages).groupBy(*moment).agg(F.count("*").alias("view_ct")))
 
         # Rates at the edge of what was loaded come out too low. They never fall, so the highest is right.
@@ -133,7 +139,7 @@ def start_device_burst_alerts(
         alerts = stack(changed, lacking(fast.matching(changed, day), changed, moment)).groupBy(*day).agg(
             F.min("ts").alias("first_ts"), F.sum("view_ct").alias("fast_ct"), F.max("rate").alias("peak_rate")
         )
-        batch.table("burst_alerts").upsert(alerts, day)
+        batch.table("burst_alerts", split_by="dt").upsert(alerts, day)
 
     return job.start("device_burst_alerts", step, job.input_stream(LOG_TOPIC))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemart.functions.numbers import amount
-from tidemart.operators.joins import lookup
+from tidemart.operators.joins import having, lookup
 from tidemart.sinks.table import save_table
 from tidemart.sources.dimensions import dimension, read_base_cells, read_store_cells
 
@@ -32,10 +32,15 @@ def sku_categories(spark: SparkSession, input_dir: str) -> DataFrame:
     return placed.select("sku_id", "category1_id", "category2_id", "category3_id")
 
 
-def wide_skus(store: DataFrame, base: DataFrame) -> DataFrame:
-    """One row per stored SKU. A link that leads nowhere keeps its id and gives nulls behind it."""
+def sku_cells(store: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The cells under the keys in the column `sku_id` of `wanted`, so that only those have to be pivoted."""
+    return having(store, wanted.selectExpr("sku_id AS row_key"), ["row_key"])
+
+
+def wide_skus(store: DataFrame, base: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """One row per stored SKU, or per `wanted` one. A link that leads nowhere keeps its id and gives nulls behind it."""
     skus = dimension(
-        store, "dim_sku_info", "sku_id",
+        store if wanted is None else sku_cells(store, wanted), "dim_sku_info", "sku_id",
         sku_name="sku_name", price="price", spu_id="spu_id", trademark_id="tm_id", category3_id="category3_id",
     )
     skus = lookup(skus, dimension(store, "dim_spu_info", "spu_id", spu_name="spu_name"), "spu_id")

@@ -45,7 +45,7 @@ def start_dim_sync(job: Job) -> StreamingQuery:
 
     def step(batch: Batch, messages: DataFrame, feed: DataFrame) -> None:
         events = rule_history(batch, feed, DIMENSION_RULES)
-        catalog_table, cells = batch.table(CATALOG), batch.table(DIMENSIONS, split_by="dimension")
+        catalog_table, cells = batch.table(CATALOG), batch.table(DIMENSIONS, split_by="dimension", cluster_by="row_key")
         catalog = catalog_table.overwrite(dimension_catalog(events))
 
         writes = cell_writes(changes_to_ruled_tables(batch, messages, events), events)

@@ -9,12 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemart.functions.columns import named
 from tidemart.functions.numbers import MONEY, amount_or_zero, list_value
-from tidemart.operators.joins import having
-from tidemart.operators.keyed import latest
 from tidemart.sources.order_feed import parse_order_feed
 from tidemart.sources.topics import ORDER_FEED
 from tidemart.streaming.job import Batch, Job, catch_up
-from tidemart.streaming.state import follow_on, link_to_earlier
+from tidemart.streaming.state import follow_on
 
 IDLE_SECONDS = 30
 
@@ -44,7 +42,16 @@ def priced_versions(batch: Batch, messages: DataFrame, *required: str) -> DataFr
 
 def differences(batch: Batch, versions: DataFrame, amounts: Sequence[str]) -> DataFrame:
     """Replace each of `amounts` by what it adds to the line's previous version, however old that is."""
-    return follow_on(batch.state("last_amounts"), versions, "id", amounts).withColumns(_minus_previous(amounts))
+    linked = follow_on(batch.state("last_amounts", cluster_by="id"), versions, "id", amounts)
+    return linked.withColumns(_minus_previous(amounts))
+
+
+def restatements(batch: Batch, versions: DataFrame, amounts: Sequence[str], *keys: str) -> DataFrame:
+    """`ts`, `keys` and `amounts` of each version, and of the version before it with the amounts taken back."""
+    booked = ["ts", *keys, *amounts]
+    linked = follow_on(batch.state("last_bookings", cluster_by="id"), versions, "id", booked)
+    reversal = [F.expr(f"{'-' if name in amounts else ''}previous.{name} AS {name}") for name in booked]
+    return linked.select(F.inline(F.array(F.struct(*booked), F.struct(*reversal)))).where("ts IS NOT NULL")
 
 
 def _minus_previous(amounts: Sequence[str]) -> dict[str, Column]:
@@ -57,13 +64,7 @@ def start_order_amount_corrections(job: Job, idle_seconds: int = IDLE_SECONDS) -
     def step(batch: Batch, messages: DataFrame) -> None:
         idle = F.lit(timedelta(seconds=idle_seconds))
         versions = priced_versions(batch, messages, "sku_id")
-        recent = batch.state("recent_lines")
-        remembered = recent.stored(versions)
-        now = versions.agg(F.max("arrived")).scalar()
-        last_versions = latest(versions.unionByName(remembered), ["id"], "seq")
-        recent.overwrite(last_versions.where(F.coalesce(F.col("arrived") + idle > now, F.lit(True))))
-
-        linked = link_to_earlier(versions, having(remembered, versions, ["id"]), "id", ["arrived", *AMOUNTS])
+        linked = follow_on(batch.state("last_amounts", cluster_by="id"), versions, "id", ["arrived", *AMOUNTS])
         in_time = F.col("arrived") < F.col("previous.arrived") + idle
         linked = linked.withColumn("previous", F.when(in_time, F.col("previous")))
         deltas = [delta.alias(_DELTA_NAMES[name]) for name, delta in _minus_previous(AMOUNTS).items()]
@@ -78,8 +79,8 @@ def order_amount_corrections(
 ) -> DataFrame:
     """One row per version of a line, with its amounts less those of the version just before.
 
-    State stays small because a line is forgotten after 30 idle seconds. A version that comes after that
-    is not `corrected` and carries its full amounts.
+    A version that arrives after its line has been idle for 30 seconds is not `corrected`, and carries its full
+    amounts. Only the line's own arrival times decide that, since those of other lines may run ahead.
     """
     job = catch_up(start_order_amount_corrections, spark, input_dir, output_dir, restart_dir)
     return job.table("order_amount_corrections")

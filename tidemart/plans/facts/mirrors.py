@@ -1,6 +1,8 @@
-"""Current copies of data that arrives as a stream of versions and deletes."""
+"""Current copies of data that arrives as a stream of versions and deletes.
 
-from collections.abc import Sequence
+Spark's state store keeps the last version of each key, deletes included, so an older version that arrives late
+cannot bring a row back.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,45 +10,32 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemart.functions.numbers import amount, quantity
 from tidemart.functions.text import folder_name
-from tidemart.operators.keyed import latest, stack
+from tidemart.operators.keyed import latest
 from tidemart.sources.changes import parse_changes, row_changes
 from tidemart.sources.order_feed import keyed_versions
 from tidemart.sources.topics import CHANGE_TOPIC, ORDER_FEED
 from tidemart.streaming.job import Batch, Job, catch_up
 
 
-def apply_versions(
-    batch: Batch, name: str, versions: DataFrame, keys: Sequence[str], order: Sequence[str], split_by: str | None = None
-) -> None:
-    """Let the last version of each key in `order` decide its row in a table; a `deleted` one removes it.
-
-    Deletes are remembered, so that an older version that arrives late cannot bring a row back.
-    """
-    table, deletes = batch.table(name, split_by), batch.state("deletes")
-    versions = batch.cache_after_first(versions)
-    stored = table.matching(versions.drop("deleted"), keys).withColumn("deleted", F.lit(False))
-    winners = batch.cache(latest(stack(versions, stored, deletes.matching(versions, keys)), keys, *order))
-    deletes.upsert(winners, keys, live="deleted")
-    table.replace(winners.where("NOT deleted").drop("deleted"), winners.select(*keys))
-
-
 def start_order_feed_compaction(job: Job) -> StreamingQuery:
-    """Merge into the table `live_order_lines`."""
-
-    def step(batch: Batch, messages: DataFrame) -> None:
-        ids = ["order_id", "sku_id", "user_id", "province_id", "activity_id", "coupon_id"]
-        versions = keyed_versions(messages, *ids, "sku_num", "split_total_amount").select(
-            "msg_key",
-            "seq",
-            *ids,
-            quantity("sku_num").alias("sku_num"),
-            amount("split_total_amount").alias("split_total_amount"),
-            "ts",
-            F.col("retracted").alias("deleted"),
-        )
-        apply_versions(batch, "live_order_lines", versions, ["msg_key"], ["seq"])
-
-    return job.start("order_feed_compaction", step, job.input_stream(ORDER_FEED))
+    """Upsert the table `live_order_lines`."""
+
+    def step(batch: Batch, lines: DataFrame) -> None:
+        table = batch.table("live_order_lines", cluster_by="msg_key")
+        table.replace(lines.where("NOT retracted").drop("retracted"), lines.select("msg_key"))
+
+    job = job.with_state_store()
+    ids = ["order_id", "sku_id", "user_id", "province_id", "activity_id", "coupon_id"]
+    versions = keyed_versions(job.input_stream(ORDER_FEED), *ids, "sku_num", "split_total_amount").select(
+        "msg_key",
+        "seq",
+        *ids,
+        quantity("sku_num").alias("sku_num"),
+        amount("split_total_amount").alias("split_total_amount"),
+        "ts",
+        "retracted",
+    )
+    return job.start("order_feed_compaction", step, latest(versions, ["msg_key"], "seq"), stateful=True)
 
 
 def order_feed_compaction(
@@ -57,23 +46,17 @@ def order_feed_compaction(
 
 
 def start_source_table_mirror(job: Job) -> StreamingQuery:
-    """Merge into `source_tables`, one folder per source table. Fields are a map, so new ones just appear."""
+    """Upsert `source_tables`, one folder per source table. Fields are a map, so new ones just appear."""
 
-    def step(batch: Batch, messages: DataFrame) -> None:
-        changes = row_changes(parse_changes(messages).withColumn("id", F.col("data")["id"]))
-        versions = changes.withColumn("mirror", folder_name("table")).selectExpr(
-            "mirror",
-            "table AS source_table",
-            "id",
-            "seq",
-            "ts",
-            "type AS change_type",
-            "data",
-            "type = 'delete' AS deleted",
-        )
-        apply_versions(batch, "source_tables", versions, ["mirror", "source_table", "id"], ["ts", "seq"], "mirror")
+    def step(batch: Batch, rows: DataFrame) -> None:
+        rows = rows.select(folder_name("source_table").alias("mirror"), "*")
+        table = batch.table("source_tables", split_by="mirror", cluster_by="id")
+        table.replace(rows.where("change_type != 'delete'"), rows.select("mirror", "source_table", "id"))
 
-    return job.start("source_table_mirror", step, job.input_stream(CHANGE_TOPIC))
+    job = job.with_state_store()
+    changes = row_changes(parse_changes(job.input_stream(CHANGE_TOPIC)).withColumn("id", F.col("data")["id"]))
+    versions = changes.selectExpr("table AS source_table", "id", "seq", "ts", "type AS change_type", "data")
+    return job.start("source_table_mirror", step, latest(versions, ["source_table", "id"], "ts", "seq"), stateful=True)
 
 
 def source_table_mirror(

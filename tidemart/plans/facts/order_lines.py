@@ -67,7 +67,7 @@ def widen_lines(records: DataFrame, match_seconds: int = MATCH_SECONDS) -> DataF
     """One row per line that has an order close in time, with its activity and coupon if it has them.
 
     Wherever several records fit, the last one delivered wins. `seq` and `arrived` are those of the last
-    record that went into the row.
+    record that went into the row, and `detail_seq` is that of the line's own.
     """
     partners = {
         table: F.when(_of(table), F.struct("seq", "arrived", *fields)).alias(table)
@@ -85,7 +85,8 @@ def widen_lines(records: DataFrame, match_seconds: int = MATCH_SECONDS) -> DataF
 
     borrowed = {field: F.col(table)[field] for table, fields in PARTNER_FIELDS.items() for field in fields}
     newest = {name: F.greatest(name, *[f"{table}.{name}" for table in partners]) for name in ("seq", "arrived")}
-    return lines.withColumns({"id": F.col("line_id")} | borrowed | newest).select(*LINE_FIELDS, "ts", *newest)
+    own = {"id": F.col("line_id"), "detail_seq": F.col("seq")}
+    return lines.withColumns(own | borrowed | newest).select(*LINE_FIELDS, "ts", "detail_seq", *newest)
 
 
 def start_order_detail_facts(job: Job, match_seconds: int = MATCH_SECONDS, publish: bool = False) -> StreamingQuery:
@@ -95,7 +96,7 @@ def start_order_detail_facts(job: Job, match_seconds: int = MATCH_SECONDS, publi
         records = order_records(messages, *LINE_FIELDS).where("ts IS NOT NULL")
         records = latest(records, ["table", "line_id", "order_id", "ts"], "seq")
         lines = widen_lines(with_order_history(batch, records), match_seconds)
-        written = batch.table(ORDER_LINE_TABLE).upsert(lines, ["id"])
+        written = batch.table(ORDER_LINE_TABLE, cluster_by="id").upsert(lines, ["id"])
         if publish:
             batch.publish(ORDER_LINE_TOPIC, as_messages(written, "id", [*LINE_FIELDS, "ts"]))
 

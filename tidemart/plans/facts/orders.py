@@ -60,12 +60,13 @@ def order_milestones(messages: DataFrame) -> DataFrame:
 
 
 def start_order_lifecycle(job: Job) -> StreamingQuery:
-    """Merge into the table `order_lifecycle`."""
+    """Upsert the table `order_lifecycle`."""
 
-    def step(batch: Batch, messages: DataFrame) -> None:
-        batch.table("order_lifecycle").merge(order_milestones(messages), ["order_id"], _accumulate)
+    def step(batch: Batch, orders: DataFrame) -> None:
+        batch.table("order_lifecycle", cluster_by="order_id").upsert(orders, ["order_id"])
 
-    return job.start("order_lifecycle", step, job.input_stream(CHANGE_TOPIC))
+    job = job.with_state_store()
+    return job.start("order_lifecycle", step, order_milestones(job.input_stream(CHANGE_TOPIC)), stateful=True)
 
 
 def order_lifecycle(
@@ -114,8 +115,8 @@ def start_order_cancel_facts(job: Job) -> StreamingQuery:
     """Upsert the table `cancelled_lines`."""
 
     def step(batch: Batch, messages: DataFrame) -> None:
-        records = with_order_history(batch, cancel_records(messages))
-        batch.table("cancelled_lines").upsert(with_cancellations(records), ["id"], live="cancel_ts IS NOT NULL")
+        lines = with_cancellations(with_order_history(batch, cancel_records(messages)))
+        batch.table("cancelled_lines", cluster_by="id").upsert(lines, ["id"], live="cancel_ts IS NOT NULL")
 
     return job.start("order_cancel_facts", step, job.input_stream(CHANGE_TOPIC))
 
@@ -169,8 +170,8 @@ def start_refund_facts(job: Job) -> StreamingQuery:
     def step(batch: Batch, messages: DataFrame) -> None:
         records = with_order_history(batch, refund_records(messages))
         refunds = widen_refunds(records, read_dictionary(batch.spark, job.input_dir))
-        written = batch.table("refunds").upsert(refunds, ["id"])
-        batch.table("repaid_refunds").upsert(written.where("refunded_ts IS NOT NULL"), ["id"])
+        written = batch.table("refunds", cluster_by="id").upsert(refunds, ["id"])
+        batch.table("repaid_refunds", cluster_by="id").upsert(written.where("refunded_ts IS NOT NULL"), ["id"])
 
     return job.start("refund_facts", step, job.input_stream(CHANGE_TOPIC))
 

@@ -10,16 +10,20 @@ from tidemart.functions.payloads import may_mention
 from tidemart.operators.joins import lacking, lookup
 from tidemart.operators.keyed import latest, stack
 from tidemart.operators.time_joins import interval_join
+from tidemart.sinks.table import Table
+from tidemart.sinks.topics import as_messages
 from tidemart.sources.changes import is_insert, is_successful_payment, shop_changes
 from tidemart.sources.dimensions import read_dictionary
 from tidemart.sources.order_feed import parse_order_feed
 from tidemart.sources.topics import CHANGE_TOPIC, ORDER_FEED
 from tidemart.streaming.job import Batch, Job, catch_up
-from tidemart.streaming.state import high_water, with_order_history
+from tidemart.streaming.state import high_water, with_new_seq, with_order_history
 
 PAYMENT_SECONDS = 15 * MINUTE
 CLOCK_SKEW_SECONDS = 5
 
+PAID_LINE_TOPIC = "paid_line_upserts"
+
 _LINE_FIELDS = (
     "sku_id", "province_id", "activity_id", "activity_rule_id", "coupon_id", "sku_name", "order_price", "sku_num",
     "split_total_amount", "split_activity_amount", "split_coupon_amount",
@@ -55,9 +59,9 @@ def paid_lines(records: DataFrame, dictionary: DataFrame, seconds_before: int, s
 
 
 def start_payment_success_facts(
-    job: Job, seconds_before: int = PAYMENT_SECONDS, seconds_after: int = CLOCK_SKEW_SECONDS
+    job: Job, seconds_before: int = PAYMENT_SECONDS, seconds_after: int = CLOCK_SKEW_SECONDS, publish: bool = False
 ) -> StreamingQuery:
-    """Upsert the table `marketplace_paid_lines`.
+    """Upsert the table `marketplace_paid_lines`; with `publish`, also append its changes to `paid_line_upserts`.
 
     A marketplace reports a line once it has been paid, so the payment may lie `seconds_before` before
     the line's version, but only `seconds_after` after it.
@@ -71,7 +75,12 @@ def start_payment_success_facts(
         )
         records = with_order_history(batch, latest(records, ["line_id", "order_id", "ts"], "seq"))
         lines = paid_lines(records, read_dictionary(batch.spark, job.input_dir), seconds_before, seconds_after)
-        batch.table("marketplace_paid_lines").upsert(lines, ["id"])
+        table = batch.table("marketplace_paid_lines", cluster_by="id")
+        written = table.upsert(lines, ["id"])
+        if publish:
+            changed = with_new_seq(batch, lacking(written, table.matching(written, ["id"]), written.columns), "id")
+            stamped = changed.withColumn("arrived", F.current_timestamp())
+            batch.publish(PAID_LINE_TOPIC, as_messages(stamped, "id", written.columns))
 
     return job.start("payment_success_facts", step, job.input_stream(CHANGE_TOPIC), job.input_stream(ORDER_FEED))
 
@@ -84,10 +93,6 @@ def payment_success_facts(
     return job.table("marketplace_paid_lines")
 
 
-def _payment_progress(records: DataFrame) -> DataFrame:
-    return records.groupBy("order_id").agg(F.max("placed").alias("placed"), F.min("paid_ts").alias("paid_ts"))
-
-
 def order_payments(messages: DataFrame) -> DataFrame:
     """Per order, its last insert in `placed` and the time of its first successful payment; either may be null."""
     fields = ["id", "order_id", "user_id", "total_amount", "payment_status"]
@@ -98,7 +103,8 @@ def order_payments(messages: DataFrame) -> DataFrame:
         F.when(is_order, F.struct("seq", "ts", "user_id", "total_amount")).alias("placed"),
         F.when(~is_order, F.col("ts")).alias("paid_ts"),
     )
-    return _payment_progress(records.where("order_id IS NOT NULL"))
+    orders = records.where("order_id IS NOT NULL").groupBy("order_id")
+    return orders.agg(F.max("placed").alias("placed"), F.min("paid_ts").alias("paid_ts"))
 
 
 def _with_deadlines(orders: DataFrame, limit_seconds: int) -> DataFrame:
@@ -118,24 +124,31 @@ def start_payment_timeouts(job: Job, limit_seconds: int = PAYMENT_SECONDS) -> St
     stops at the end of its input, that end closes all deadlines.
     """
 
-    def step(batch: Batch, messages: DataFrame) -> None:
-        progress = batch.state("orders")
-        changed = progress.merge(order_payments(messages), ["order_id"], _payment_progress)
-        orders = _with_deadlines(changed, limit_seconds)
-        overdue = F.expr("late_paid_ts IS NULL OR late_paid_ts > deadline_ts")
-        if job.interval:
-            arrivals = messages.select(F.unix_seconds("arrived").alias("second"))
-            before, now = high_water(batch.state("stream_time"), arrivals, "second")
-            stored = _with_deadlines(progress.stored(changed), limit_seconds)
-            waiting = lacking(stored.where(F.col("deadline_ts") >= F.lit(before)), orders, ["order_id"])
-            orders, overdue = stack(orders, waiting), overdue & (F.col("deadline_ts") < F.lit(now))
-        batch.table("payment_timeouts").upsert(orders, ["order_id"], live=overdue)
+    def step(batch: Batch, progress: DataFrame, arrivals: DataFrame) -> None:
+        changed = _with_deadlines(progress, limit_seconds)
+        _, now = high_water(batch.state("stream_time"), arrivals, "second")
+        unpaid = F.expr("late_paid_ts IS NULL OR late_paid_ts > deadline_ts")
+        due = (F.col("deadline_ts") < F.lit(now)).eqNullSafe(True) if job.interval else F.lit(True)
+
+        waiting = batch.state("waiting")
+        waited = lacking(waiting.stored(changed), changed, ["order_id"])
+        waiting.overwrite(stack(changed, waited).where(unpaid & ~due))
+        alerts = batch.table("payment_timeouts", cluster_by="order_id")
+        alerts.upsert(stack(changed, waited.where(due)), ["order_id"], live=unpaid & due)
 
-    return job.start("payment_timeouts", step, job.input_stream(CHANGE_TOPIC))
+    job = job.with_state_store()
+    messages = job.input_stream(CHANGE_TOPIC)
+    arrivals = messages.select(F.unix_seconds("arrived").alias("second"))
+    return job.start("payment_timeouts", step, order_payments(messages), arrivals, stateful=True)
 
 
 def payment_timeouts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, restart_dir: str | None = None
 ) -> DataFrame:
     """The orders that were not paid within 15 minutes, with the time of a payment that came too late."""
-    return catch_up(start_payment_timeouts, spark, input_dir, output_dir, restart_dir).table("payment_timeouts")
+    job = catch_up(start_payment_timeouts, spark, input_dir, output_dir, restart_dir)
+    # Without new messages no batch has run, and the deadlines that a running job left open are closed here.
+    waiting = job.state("payment_timeouts", "waiting")
+    if not waiting.isEmpty():
+        Table(spark, f"{job.output_dir}/payment_timeouts", cluster_by="order_id").upsert(waiting, ["order_id"])
+    return job.table("payment_timeouts")

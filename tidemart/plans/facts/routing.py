@@ -1,5 +1,7 @@
 """Fact topics that need no code of their own: a rule names the source, the topic and the fields."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,14 +19,19 @@ from tidemart.streaming.job import Batch, Job, catch_up
 ROUTED_TOPICS = "routed"
 
 
-def start_fact_routing(job: Job) -> StreamingQuery:
-    """Append each routed change, as a JSON record of its kept fields, to the topic `routed/<sink_table>`."""
+def start_fact_routing(job: Job, expected: Sequence[str] = ()) -> StreamingQuery:
+    """Append each routed change, as a JSON record of its kept fields, to the topic `routed/<sink_table>`.
+
+    Records are keyed by their row's id, if it is kept. The `expected` topics exist even while they have no records.
+    """
 
     def step(batch: Batch, messages: DataFrame, feed: DataFrame) -> None:
         events = rule_history(batch, feed, FACT_RULES)
         routed = apply_rules(changes_to_ruled_tables(batch, messages, events), events, FACT_RULES)
-        records = routed.selectExpr("seq", "arrived", "msg_key", "to_json(data) AS payload", "sink_table AS topic")
-        batch.route(ROUTED_TOPICS, records)
+        records = routed.selectExpr(
+            "seq", "arrived", "data['id'] AS msg_key", "to_json(data) AS payload", "sink_table AS topic"
+        )
+        batch.route(ROUTED_TOPICS, records, expected)
 
     return job.start("fact_routing", step, job.input_stream(CHANGE_TOPIC), job.config_stream())
 

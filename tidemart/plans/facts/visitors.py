@@ -13,7 +13,7 @@ from tidemart.sinks.table import save_table
 from tidemart.sources.logs import valid_logs
 from tidemart.sources.topics import LOG_TOPIC, read_messages
 from tidemart.streaming.job import Batch
-from tidemart.streaming.state import first_seen
+from tidemart.streaming.state import first_unknown
 
 _FLAGGED = "is_new IN ('0', '1')"
 # A device that is already old when it is first seen counts as having come the day before.
@@ -25,11 +25,12 @@ def remember_first_days(batch: Batch, logs: DataFrame, known_devices: DataFrame
 
     A job that starts in the middle of the log can be given the devices from before, with `mid` and `first_dt`.
     """
-    first_days = batch.state("first_days")
+    first_days = batch.state("first_days", cluster_by="mid")
     flags = logs.where(_FLAGGED).selectExpr("mid", "seq", f"{_FIRST_DAY} AS first_dt")
     if known_devices is not None and batch.id == 0:
         flags = stack(flags, known_devices.select("mid", "first_dt").dropna())
-    return first_seen(first_days, flags, ["mid"]).unionByName(first_days.matching(flags, ["mid"])).drop("seq")
+    known = batch.cache_after_first(first_days.matching(flags, ["mid"]))
+    return first_days.append(first_unknown(flags, known, ["mid"])).unionByName(known).drop("seq")
 
 
 def repair_is_new(logs: DataFrame, first_days: DataFrame) -> DataFrame:

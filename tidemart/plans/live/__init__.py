@@ -1,5 +1,4 @@
-"""Forms of the two heaviest jobs for screens that need an answer within seconds.
+"""Forms of the two heaviest jobs for screens and consumers that need figures to become final within seconds.
 
-Their state lives in Spark's state store and expires with the watermark, so a batch costs the same after
-a year as on the first day. The price is that late records are dropped; the exact jobs count those.
+A watermark closes their windows. Records that come after that are set aside; the exact jobs count those too.
 """

@@ -1,86 +1,43 @@
-"""Wide order lines from stream-to-stream joins, which hold a record only while a partner can still come."""
+"""Wide order lines under a watermark, which lets the job forget a record once no partner can come any more."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemart.functions.clock import MINUTE
-from tidemart.functions.payloads import may_mention
-from tidemart.operators.keyed import latest
-from tidemart.plans.facts.order_lines import (
-    ACTIVITY,
-    COUPON,
-    DETAIL,
-    LINE_FIELDS,
-    MATCH_SECONDS,
-    ORDER,
-    PARTNER_FIELDS,
-    order_records,
-)
+from tidemart.operators.joins import having
+from tidemart.operators.keyed import latest, stack
+from tidemart.plans.facts.order_lines import DETAIL, LINE_FIELDS, MATCH_SECONDS, order_records, widen_lines
 from tidemart.sources.topics import CHANGE_TOPIC
 from tidemart.streaming.job import Batch, Job, catch_up
-from tidemart.streaming.watermarks import drained, with_state_store, with_watermark
+from tidemart.streaming.watermarks import WindowGate, is_open
 
 CHANGE_DELAY_SECONDS = 5
-ORDER_SALTS = 8
 
-_BORROWED = {field: table for table, fields in PARTNER_FIELDS.items() for field in fields}
-_FIELDS = PARTNER_FIELDS | {DETAIL: [field for field in (*LINE_FIELDS[1:], "ts") if field not in _BORROWED]}
+_NAME = "live_order_details"
 
 
-def _per_second(messages: DataFrame, tables: list[str], keys: list[str], delay_seconds: int) -> DataFrame:
-    """The last record of each table per key and second, so that repeats never multiply in a join."""
-    records = order_records(messages.where(may_mention(*tables)), *LINE_FIELDS).where(F.col("table").isin(*tables))
-    timed = with_watermark(records, F.try_multiply("ts", F.lit(1000)), delay_seconds)
-    last = [F.max(F.when(F.col("table") == table, F.struct("seq", *_FIELDS[table]))).alias(table) for table in tables]
-    seconds = timed.groupBy(F.window("event_time", "1 second"), *keys, "ts").agg(*last)
-    return seconds.select(F.window_time("window").alias("time"), *keys, "ts", *tables)
-
-
-def _join_nearby(lines: DataFrame, partners: DataFrame, key: str, how: str, salts: int = 1) -> DataFrame:
-    """Join within the matching bound.
-
-    Adaptive execution cannot split a stateful join. A hot key is spread by adding the minute to the key,
-    and by dealing its lines out among `salts` copies of their partners.
-    """
-
-    def minute(shift: int) -> Column:
-        return F.floor((F.col("ts") + shift) / MINUTE)
-
-    minutes = F.array_distinct(F.array(minute(-MATCH_SECONDS), minute(MATCH_SECONDS)))
-    partners = (
-        partners.withColumn("partner_minute", F.explode(minutes))
-        .withColumn("partner_salt", F.explode(F.lit(list(range(salts)))))
-        .withColumnsRenamed({key: "partner_key", "time": "partner_time"})
-        .drop("ts")
-    )
-    lines = lines.withColumns({"minute": minute(0), "salt": F.pmod(F.hash("line_id"), salts)})
-    bound = f"INTERVAL {MATCH_SECONDS} SECONDS"
-    close = f"""{key} = partner_key AND minute = partner_minute AND salt = partner_salt
-        AND partner_time >= time - {bound} AND partner_time <= time + {bound}"""
-    joined = lines.join(partners, F.expr(close), how)
-    return joined.drop("minute", "salt", "partner_key", "partner_minute", "partner_salt", "partner_time")
-
-
-def _best_matches(matches: DataFrame) -> DataFrame:
-    partners = [F.max(table).alias(table) for table in PARTNER_FIELDS]
-    return latest(matches.groupBy("line_id", DETAIL).agg(*partners), ["line_id"], f"{DETAIL}.seq")
+def _last_versions(lines: DataFrame) -> DataFrame:
+    return latest(lines, ["id"], "detail_seq", "seq")
 
 
 def start_live_order_details(job: Job, delay_seconds: int = CHANGE_DELAY_SECONDS) -> StreamingQuery:
-    """Merge into the table `live_order_details`, which has one struct per source table."""
+    """Upsert the table `live_order_details`, and append late records unchanged to `late/live_order_details`."""
+    gate = WindowGate(F.try_multiply("ts", F.lit(1000)), 1, delay_seconds)
+
+    def step(batch: Batch, messages: DataFrame, seconds: DataFrame) -> None:
+        new, late = gate.split(batch.cache(order_records(messages, *LINE_FIELDS)), seconds)
+        batch.publish(f"late/{_NAME}", having(messages, late, ["seq"]))
+        recent = batch.state("recent_records")
+        records = batch.cache(latest(stack(new, recent.stored(new)), ["table", "line_id", "order_id", "ts"], "seq"))
+        batch.table(_NAME, cluster_by="id").merge(widen_lines(records), ["id"], _last_versions)
 
-    def step(batch: Batch, matches: DataFrame) -> None:
-        batch.table("live_order_details").merge(_best_matches(drained(batch, matches)), ["line_id"], _best_matches)
+        # A line is kept while a partner can come, and its other partners as long as the line.
+        needed_for = F.when(F.col("table") == DETAIL, MATCH_SECONDS).otherwise(2 * MATCH_SECONDS)
+        recent.overwrite(records.where(F.col("ts") >= (gate.advance(batch, seconds) or 0) // 1000 - needed_for))
 
-    job = with_state_store(job)
-    messages = job.input_stream(CHANGE_TOPIC)
-    lines = _per_second(messages, [DETAIL], ["line_id", "order_id"], delay_seconds)
-    orders = _per_second(messages, [ORDER], ["order_id"], delay_seconds)
-    promotions = _per_second(messages, [ACTIVITY, COUPON], ["line_id"], delay_seconds)
-    ordered = _join_nearby(lines, orders, "order_id", "inner", ORDER_SALTS)
-    matches = _join_nearby(ordered, promotions, "line_id", "left")
-    return job.start("live_order_details", step, matches)
+    job = job.with_state_store()
+    changes = job.input_stream(CHANGE_TOPIC)
+    return job.start(_NAME, step, changes, gate.open_windows(order_records(changes)), stateful=True)
 
 
 def live_order_details(
@@ -88,9 +45,8 @@ def live_order_details(
 ) -> DataFrame:
     """Order lines with their order, activity and coupon, from the records that came within five seconds.
 
-    A line is written once the watermark shows that no further promotion can come, so the lines of the
-    newest seconds wait for a later run.
+    A line is written as soon as its order is known, and `is_open` while a promotion can still join it. Records that
+    are late or have no time are set aside.
     """
-    lines = catch_up(start_live_order_details, spark, input_dir, output_dir, restart_dir).table("live_order_details")
-    fields = [f"{_BORROWED.get(field, DETAIL)}.{field}" for field in (*LINE_FIELDS[1:], "ts")]
-    return lines.selectExpr("line_id AS id", *fields)
+    job = catch_up(start_live_order_details, spark, input_dir, output_dir, restart_dir)
+    return job.table(_NAME).select(*LINE_FIELDS, "ts", is_open(job, _NAME, F.try_add("ts", F.lit(MATCH_SECONDS + 1))))

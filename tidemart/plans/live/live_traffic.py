@@ -1,70 +1,55 @@
-"""Traffic per 10-second window, written once as soon as the watermark closes the window."""
+"""Traffic per 10-second window under a watermark: a window that has closed never changes again."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemart.functions.clock import SHOP_UTC_OFFSET, shop_day
+from tidemart.functions.clock import parse_date_time
 from tidemart.operators.joins import having
-from tidemart.operators.keyed import earliest, stack
-from tidemart.operators.windows import WINDOW_SECONDS, window_sums
+from tidemart.operators.windows import WINDOW_SECONDS
+from tidemart.plans.facts.visitors import remember_first_days
 from tidemart.plans.metrics.lateness import TRAFFIC_DELAY_SECONDS
-from tidemart.sources.logs import page_views
+from tidemart.plans.metrics.traffic import TRAFFIC_FIELDS, TRAFFIC_KEYS, traffic_counts
+from tidemart.sources.logs import IS_VALID, page_views, parse_logs
 from tidemart.sources.topics import LOG_TOPIC
 from tidemart.streaming.job import Batch, Job, catch_up
-from tidemart.streaming.watermarks import drained, with_state_store, with_watermark
+from tidemart.streaming.state import add_to_windows
+from tidemart.streaming.watermarks import WindowGate, is_open
 
-_KEYS = ("vc", "ch", "ar")
+_NAME = "live_traffic_window"
 
 
-def closed_device_windows(views: DataFrame) -> DataFrame:
-    """Each device's counts per closed window, and a row marked `first_today` when a day first sees it.
-
-    Counting comes before the de-duplication, so that a busy device reaches it as a few rows per window.
-    """
-    windows = views.groupBy(F.window("event_time", f"{WINDOW_SECONDS} seconds"), "mid", *_KEYS).agg(
-        F.min("seq").alias("seq"),
-        F.count_if(F.col("last_page_id").isNull()).alias("sv_ct"),
-        F.count("*").alias("pv_ct"),
-        F.try_sum("during_time").alias("dur_sum"),
-    )
-    start = F.unix_seconds("window.start")
-    windows = windows.withColumns({"window_start": start, "dt": shop_day(start)})
-
-    # With the end of the day as its event time, a device is forgotten when the watermark passes midnight.
-    days = windows.select("mid", "dt", F.window("window", "1 day", startTime=f"{-SHOP_UTC_OFFSET} seconds"))
-    visitors = days.select("mid", "dt", F.window_time("window")).dropDuplicates()
-    return stack(windows.drop("window"), visitors.selectExpr("mid", "dt", "true AS first_today"))
+def _stamp(sums: DataFrame) -> DataFrame:
+    return sums.withColumn("written_at", F.current_timestamp())
 
 
 def start_live_traffic_window(job: Job, delay_seconds: int = TRAFFIC_DELAY_SECONDS) -> StreamingQuery:
-    """Append to the table `live_traffic_window`, with the time of writing in `written_at`."""
+    """Keep the table `live_traffic_window`, and append late views unchanged to the topic `late/live_traffic_window`.
+
+    Each row has the time of its last change in `written_at`. A delay of 0 suits a log whose times never step back.
+    """
+    gate = WindowGate(F.col("ts"), WINDOW_SECONDS, delay_seconds)
 
-    def step(batch: Batch, rows: DataFrame) -> None:
-        rows = drained(batch, rows)
-        counts = rows.where("first_today IS NULL")
-        first_windows = earliest(counts, ["dt", "mid"], "window_start", "seq")
-        visits = having(first_windows, rows.where("first_today"), ["dt", "mid"])
-        measures = stack(
-            visits.selectExpr("window_start", *_KEYS, "1L AS uv_ct"),
-            counts.select("window_start", *_KEYS, "sv_ct", "pv_ct", "dur_sum"),
-        )
-        sums = window_sums(measures, _KEYS).withColumn("written_at", F.current_timestamp())
-        batch.table("live_traffic_window", split_by="cur_date").append(sums)
+    def step(batch: Batch, messages: DataFrame, windows: DataFrame) -> None:
+        logs = batch.screen(parse_logs(messages, "arrived", *TRAFFIC_FIELDS), IS_VALID)
+        views, late = gate.split(logs.where("kind = 'page'"), windows)
+        batch.publish(f"late/{_NAME}", having(messages, late, ["seq"]))
+        counts = traffic_counts(batch, views, remember_first_days(batch, logs))
+        add_to_windows(batch, _NAME, counts, TRAFFIC_KEYS, finish=_stamp)
+        gate.advance(batch, windows)
 
-    job = with_state_store(job)
-    views = page_views(job.input_stream(LOG_TOPIC), "arrived", *_KEYS, "last_page_id", "during_time")
-    windows = closed_device_windows(with_watermark(views, F.col("ts"), delay_seconds))
-    return job.start("live_traffic_window", step, windows)
+    job = job.with_state_store()
+    log = job.input_stream(LOG_TOPIC)
+    return job.start(_NAME, step, log, gate.open_windows(page_views(log, "arrived")), stateful=True)
 
 
 def live_traffic_window(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, restart_dir: str | None = None
 ) -> DataFrame:
-    """Visitors, sessions, page views and time spent per closed window, app version, channel and area.
+    """The traffic metric of the views that came within three seconds, with the windows that are still open marked.
 
-    A window closes once a view three seconds past its end has been seen; the newest ones stay open until
-    a later run. A visitor counts in the earliest window of their day.
+    A window closes once a view three seconds past its end has been seen. Every view is either counted or set aside.
+    A view that is dated ahead of its arrival counts in the window that it names, and closes none.
     """
     job = catch_up(start_live_traffic_window, spark, input_dir, output_dir, restart_dir)
-    return job.table("live_traffic_window").drop("written_at")
+    return job.table(_NAME).drop("written_at").select("*", is_open(job, _NAME, parse_date_time("edt")))

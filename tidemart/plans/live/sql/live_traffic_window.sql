@@ -1,10 +1,10 @@
 -- For input that comes as one batch, in which nothing is late.
-WITH plausible AS (
-    SELECT *, max(ts) OVER () - 3000 AS watermark,
-        row_number() OVER (PARTITION BY mid, dt ORDER BY window_start, seq) = 1 AS first_today
-    FROM page_views WHERE ts BETWEEN 0 AND epoch_ms(arrived) + 3000
+WITH views AS (
+    SELECT *, seq = min(seq) OVER (PARTITION BY mid, dt) AS first_today,
+        max(least(ts, epoch_ms(arrived))) OVER () - 3000 AS watermark
+    FROM repaired_logs WHERE NOT has_start
 )
-SELECT stt, edt, cur_date, vc, ch, ar, count(*) FILTER (first_today) AS uv_ct,
+SELECT stt, edt, cur_date, vc, ch, ar, is_new, count(*) FILTER (first_today) AS uv_ct,
     count(*) FILTER (last_page_id IS NULL) AS sv_ct, count(*) AS pv_ct,
-    coalesce(sum(during_time), 0)::BIGINT AS dur_sum
-FROM plausible WHERE (window_start + 10) * 1000 <= watermark GROUP BY ALL
+    coalesce(sum(during_time), 0)::BIGINT AS dur_sum, (window_start + 10) * 1000 > watermark AS is_open
+FROM views GROUP BY ALL

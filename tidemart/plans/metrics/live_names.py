@@ -12,7 +12,9 @@ from tidemart.operators.joins import lookup
 from tidemart.operators.keyed import stack
 from tidemart.operators.time_joins import as_of_join
 from tidemart.operators.windows import WINDOW_COLUMNS, label_windows, window_start
+from tidemart.plans.dimensions.products import sku_cells
 from tidemart.plans.facts.corrections import differences, priced_versions
+from tidemart.sinks.table import Table
 from tidemart.sources.changes import shop_changes
 from tidemart.sources.dimensions import dimension, read_base_cells, read_store_cells
 from tidemart.sources.topics import CHANGE_TOPIC, ORDER_FEED
@@ -45,12 +47,17 @@ def _with_cells_as_of(
     return found.selectExpr(*rows.columns, *values)
 
 
-def _with_names(batch: Batch, changes: DataFrame, sums: DataFrame) -> DataFrame:
+def _with_names(batch: Batch, history: Table, new: DataFrame, sums: DataFrame) -> DataFrame:
     """Window sums with the SKU's name and brand, and then that brand's name, as of the window's end."""
     spark, input_dir = batch.spark, batch.job.input_dir
-    skus = dimension(read_store_cells(spark, input_dir), "dim_sku_info", "sku_id", sku_name="sku_name", tm_id="tm_id")
+    cells = sku_cells(read_store_cells(spark, input_dir), batch.cache(sums))
+    skus = dimension(cells, "dim_sku_info", "sku_id", sku_name="sku_name", tm_id="tm_id")
     brands = dimension(read_base_cells(spark, input_dir), "dim_base_trademark", "tm_id", tm_name="tm_name")
 
+    sold = sums.selectExpr("'sku_info' AS table", "sku_id AS id")
+    brand_changes = history.stored(new).where("table = 'base_trademark'")
+    changes = stack(new, history.matching(sold, ["table", "id"], like=new), brand_changes)
+
     rows = sums.withColumn("known_at", parse_date_time("edt"))
     rows = _with_cells_as_of(batch, rows, skus, changes.where("table = 'sku_info'"), "sku_id", ["sku_name", "tm_id"])
     rows = _with_cells_as_of(batch, rows, brands, changes.where("table = 'base_trademark'"), "tm_id", ["tm_name"])
@@ -72,12 +79,12 @@ def start_sku_order_window_live_dims(job: Job) -> StreamingQuery:
     def step(batch: Batch, feed: DataFrame, messages: DataFrame) -> None:
         deltas = differences(batch, priced_versions(batch, feed, "sku_id"), ["order_amount"])
         amounts = deltas.select(window_start("ts"), "sku_id", "order_amount")
-        history = batch.state("name_changes")
+        history = batch.state("name_changes", split_by="table", cluster_by="id")
         new = history.append(name_changes(messages))
 
         # Adding nothing to a stored window sends it through the naming again.
         reopened = _open_at_first(new, batch.table(_TABLE).stored(label_windows(amounts)))
-        add_names = partial(_with_names, batch, stack(new, history.stored(new)))
+        add_names = partial(_with_names, batch, history, new)
         add_to_windows(batch, _TABLE, stack(amounts, reopened), ["sku_id"], finish=add_names)
 
     return job.start(_TABLE, step, job.input_stream(ORDER_FEED), job.input_stream(CHANGE_TOPIC))

@@ -36,7 +36,7 @@ def load_views(messages: DataFrame, output_dir: str) -> None:
     visits = materialize(views.groupBy(*_LOAD_KEY, "mid").agg(F.count("*").alias("added_pv_ct")))
 
     loaded = visitors.merge(_first_loads(visits), ["dt", "mid"], _first_loads)
-    devices = stack(loaded, lacking(visitors.matching(loaded, ["dt"]), loaded, ["dt", "mid"]))
+    devices = Table(spark, visitors.path, split_by="dt").matching(loaded, ["dt"])
     added = visits.drop("mid")
     other_loads = lacking(loads.matching(added, ["dt"]), added, _LOAD_KEY)
     increments = sum_by(stack(added, other_loads, devices.selectExpr(*_LOAD_KEY, "1L AS added_uv_ct")), _LOAD_KEY)

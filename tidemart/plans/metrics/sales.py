@@ -1,4 +1,8 @@
-"""Marketplace sales per window. A revised line adds only its difference, in the window of the revision."""
+"""Sales per window.
+
+A revised marketplace line adds only its difference, in the window of the revision. A revised line of an upstream
+topic is taken back from where it was booked, so totals do not depend on how often that topic has published it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -7,11 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemart.functions.clock import shop_day, shop_hour
 from tidemart.functions.numbers import MONEY, amount_or_zero
 from tidemart.operators.joins import lookup
-from tidemart.operators.keyed import latest, stack, sum_by
+from tidemart.operators.keyed import add_sums, latest, stack
 from tidemart.operators.windows import WINDOW_COLUMNS, window_start
 from tidemart.plans.dimensions.catalog import DIMENSIONS
 from tidemart.plans.dimensions.products import wide_skus
-from tidemart.plans.facts.corrections import AMOUNTS, differences, priced_versions
+from tidemart.plans.facts.corrections import AMOUNTS, differences, priced_versions, restatements
 from tidemart.sources.dimensions import dimension, read_base_cells, read_store_cells
 from tidemart.sources.order_feed import keyed_versions
 from tidemart.sources.topics import ORDER_FEED
@@ -39,8 +43,9 @@ def start_sku_order_window(job: Job, upstream: str | None = None, synced: bool =
     """
 
     def step(batch: Batch, messages: DataFrame) -> None:
-        deltas = differences(batch, priced_versions(batch, messages, "sku_id"), AMOUNTS)
-        skus = wide_skus(*_dimension_cells(job, synced))
+        versions = priced_versions(batch, messages, "sku_id")
+        deltas = restatements(batch, versions, AMOUNTS, "sku_id") if upstream else differences(batch, versions, AMOUNTS)
+        skus = wide_skus(*_dimension_cells(job, synced), wanted=versions)
 
         def describe(sums: DataFrame) -> DataFrame:
             return lookup(sums, skus, "sku_id").select(*WINDOW_COLUMNS, *_SKU_COLUMNS, *AMOUNTS)
@@ -63,7 +68,8 @@ def start_province_order_window(job: Job, upstream: str | None = None, synced: b
 
     def step(batch: Batch, messages: DataFrame) -> None:
         versions = priced_versions(batch, messages, "order_id", "province_id").select("*", window_start("ts"))
-        deltas = differences(batch, versions, ["order_amount"])
+        paid = ["order_amount"]
+        deltas = restatements(batch, versions, paid, "province_id") if upstream else differences(batch, versions, paid)
         key = ["dt", "window_start", "province_id", "order_id"]
         mentions = versions.withColumn("dt", shop_day("ts")).select(*key, "seq")
         orders = first_seen(batch.state("orders", split_by="dt"), mentions, key)
@@ -76,7 +82,7 @@ def start_province_order_window(job: Job, upstream: str | None = None, synced: b
 
         measures = stack(
             orders.selectExpr("window_start", "province_id", "1L AS order_count"),
-            deltas.select("window_start", "province_id", "order_amount"),
+            deltas.select(window_start("ts"), "province_id", "order_amount"),
         )
         add_to_windows(batch, "province_order_window", measures, ["province_id"], finish=describe)
 
@@ -110,12 +116,13 @@ def start_running_daily_sales(job: Job) -> StreamingQuery:
 
     def step(batch: Batch, messages: DataFrame) -> None:
         versions = keyed_versions(messages, "province_id", "split_total_amount").drop("arrived", "retracted")
-        lines, totals = batch.state("lines"), batch.table("running_daily_sales", split_by="dt")
-        current = lines.merge(last_versions(versions), ["msg_key"], last_versions)
-        changes = stack(_hourly_share(current, 1), _hourly_share(lines.matching(current, ["msg_key"]), -1))
+        lines, totals = batch.state("lines", cluster_by="msg_key"), batch.table("running_daily_sales", split_by="dt")
+        new = lines.append(last_versions(versions))
+        before = batch.cache_after_first(last_versions(lines.matching(new, ["msg_key"])))
+        changes = stack(_hourly_share(last_versions(stack(new, before)), 1), _hourly_share(before, -1))
 
         day = ["province_id", "dt"]
-        hours = sum_by(stack(changes, totals.matching(changes, day)), [*day, "hour_no"]).where("line_ct > 0")
+        hours = add_sums(stack(changes, totals.matching(changes, day)), [*day, "hour_no"]).where("line_ct > 0")
         so_far = F.sum("hour_amount").over(Window.partitionBy(*day).orderBy("hour_no"))
         totals.replace(hours.withColumn("day_amount", so_far.try_cast(MONEY)), changes.select(*day))
 

@@ -14,23 +14,31 @@ from tidemart.streaming.job import Batch, Job, catch_up
 from tidemart.streaming.state import add_to_windows, first_seen
 
 TRAFFIC_KEYS = ("vc", "ch", "ar", "is_new")
+TRAFFIC_FIELDS = (*TRAFFIC_KEYS, "last_page_id", "during_time")
+
+
+def traffic_counts(batch: Batch, views: DataFrame, first_days: DataFrame | None) -> DataFrame:
+    """What a batch's views add to their windows. Given the devices' `first_days`, `is_new` is repaired."""
+    views = views.select("*", window_start(whole_seconds("ts")))
+    place = ["dt", "mid", "seq", "window_start", *TRAFFIC_KEYS]
+    visits = first_seen(batch.state("visitors", split_by="dt"), views.select(*place), ["dt", "mid"])
+    counts = stack(
+        visits.selectExpr(*place, "1L AS uv_ct"),
+        views.selectExpr(*place, "bigint(last_page_id IS NULL) AS sv_ct", "1L AS pv_ct", "during_time AS dur_sum"),
+    )
+    if first_days is not None:
+        counts = repair_is_new(counts, first_days)
+    return counts.drop("dt", "mid", "seq", "repaired")
 
 
 def start_traffic_window(job: Job, upstream: str | None = None) -> StreamingQuery:
     """Keep the table `traffic_window`, from the raw log or from an `upstream` topic of repaired page views."""
 
     def step(batch: Batch, messages: DataFrame) -> None:
-        logs = batch.screen(parse_logs(messages, *TRAFFIC_KEYS, "last_page_id", "during_time"), IS_VALID)
-        views = logs.where("kind = 'page'").select("*", window_start(whole_seconds("ts")))
-        place = ["dt", "mid", "seq", "window_start", *TRAFFIC_KEYS]
-        visits = first_seen(batch.state("visitors", split_by="dt"), views.select(*place), ["dt", "mid"])
-        counts = stack(
-            visits.selectExpr(*place, "1L AS uv_ct"),
-            views.selectExpr(*place, "bigint(last_page_id IS NULL) AS sv_ct", "1L AS pv_ct", "during_time AS dur_sum"),
-        )
-        if not upstream:
-            counts = repair_is_new(counts, remember_first_days(batch, logs))
-        add_to_windows(batch, "traffic_window", counts.drop("dt", "mid", "seq", "repaired"), TRAFFIC_KEYS)
+        logs = batch.screen(parse_logs(messages, *TRAFFIC_FIELDS), IS_VALID)
+        first_days = None if upstream else remember_first_days(batch, logs)
+        counts = traffic_counts(batch, logs.where("kind = 'page'"), first_days)
+        add_to_windows(batch, "traffic_window", counts, TRAFFIC_KEYS)
 
     return job.start("traffic_window", step, job.stream(LOG_TOPIC, upstream))
 

@@ -9,7 +9,7 @@ from tidemart.operators.keyed import stack
 from tidemart.operators.windows import window_start
 from tidemart.sources.changes import IN_SHOP, is_cart_add, is_insert, is_successful_payment, parse_change_fields
 from tidemart.sources.logs import IS_LOGIN, IS_VIEW, parse_logs
-from tidemart.sources.topics import CHANGE_TOPIC, LOG_TOPIC
+from tidemart.sources.topics import CHANGE_TOPIC, LOG_TOPIC, parse_records
 from tidemart.streaming.job import Batch, Job, catch_up
 from tidemart.streaming.state import add_to_windows, first_seen, follow_on
 
@@ -21,9 +21,10 @@ def start_login_window(job: Job, upstream: str | None = None, away_days: int = A
 
     def step(batch: Batch, messages: DataFrame) -> None:
         logins = batch.screen(parse_logs(messages, "uid", "last_page_id"), f"{IS_VIEW} AND {IS_LOGIN}")
-        logins = follow_on(batch.state("last_logins"), logins.select("uid", "seq", "ts", "dt"), "uid", ["dt"])
+        logins = logins.select("uid", "seq", "ts", "dt")
+        linked = follow_on(batch.state("last_logins", cluster_by="uid"), logins, "uid", ["dt"])
         is_back = F.col("ts") > (day_start("previous.dt") + away_days * DAY) * 1000
-        logins = logins.withColumn("back_ct", is_back.cast("bigint")).drop("previous")
+        logins = batch.cache_after_first(linked.withColumn("back_ct", is_back.cast("bigint")).drop("previous"))
         uniques = first_seen(batch.state("users", split_by="dt"), logins, ["dt", "uid"])
         counts = uniques.select(window_start(whole_seconds("ts")), "back_ct", F.expr("1L AS uu_ct"))
         add_to_windows(batch, "login_window", counts)
@@ -42,16 +43,19 @@ def login_window(
     return catch_up(start_login_window, spark, input_dir, output_dir, restart_dir).table("login_window")
 
 
-def start_register_window(job: Job) -> StreamingQuery:
-    """Keep the table `register_window`."""
+def start_register_window(job: Job, upstream: str | None = None) -> StreamingQuery:
+    """Keep the table `register_window`, from the change stream or from an `upstream` topic of new accounts."""
 
     def step(batch: Batch, messages: DataFrame) -> None:
-        users = batch.screen(parse_change_fields(messages, ["id", "create_time"]), is_insert("user_info"))
+        if upstream:
+            users = batch.screen(parse_records(messages, "id", "create_time"))
+        else:
+            users = batch.screen(parse_change_fields(messages, ["id", "create_time"]), is_insert("user_info"))
         registered = users.select("id", parse_date_time("create_time").alias("created")).dropna()
         counts = registered.select(window_start("created"), F.expr("1L AS register_ct"))
         add_to_windows(batch, "register_window", counts)
 
-    return job.start("register_window", step, job.input_stream(CHANGE_TOPIC))
+    return job.start("register_window", step, job.stream(CHANGE_TOPIC, upstream))
 
 
 def register_window(
@@ -61,17 +65,20 @@ def register_window(
     return catch_up(start_register_window, spark, input_dir, output_dir, restart_dir).table("register_window")
 
 
-def start_cart_user_window(job: Job) -> StreamingQuery:
-    """Keep the table `cart_user_window`."""
+def start_cart_user_window(job: Job, upstream: str | None = None) -> StreamingQuery:
+    """Keep the table `cart_user_window`, from the change stream or from an `upstream` topic of cart additions."""
 
     def step(batch: Batch, messages: DataFrame) -> None:
-        parsed = parse_change_fields(messages, ["user_id", "sku_num"], old=["sku_num"])
-        adds = batch.screen(parsed, F.expr(IN_SHOP) & is_cart_add()).select("user_id", "seq", "ts").dropna()
-        adds = adds.withColumn("dt", shop_day("ts"))
+        if upstream:
+            adds = batch.screen(parse_records(messages, "user_id"))
+        else:
+            parsed = parse_change_fields(messages, ["user_id", "sku_num"], old=["sku_num"])
+            adds = batch.screen(parsed, F.expr(IN_SHOP) & is_cart_add())
+        adds = adds.select("user_id", "seq", "ts").dropna().withColumn("dt", shop_day("ts"))
         users = first_seen(batch.state("users", split_by="dt"), adds, ["dt", "user_id"])
         add_to_windows(batch, "cart_user_window", users.select(window_start("ts"), F.expr("1L AS cart_add_uu_ct")))
 
-    return job.start("cart_user_window", step, job.input_stream(CHANGE_TOPIC))
+    return job.start("cart_user_window", step, job.stream(CHANGE_TOPIC, upstream))
 
 
 def cart_user_window(
@@ -94,7 +101,7 @@ def start_buyer_window(job: Job) -> StreamingQuery:
         changes = batch.screen(parsed.withColumn("deed", deed), f"{IN_SHOP} AND deed IS NOT NULL")
         deeds = changes.select("user_id", "deed", "seq", "ts", shop_day("ts").alias("dt")).dropna()
         first_today = first_seen(batch.state("daily_buyers", split_by="dt"), deeds, ["dt", "user_id", "deed"])
-        first_ever = first_seen(batch.state("buyers"), first_today, ["user_id", "deed"])
+        first_ever = first_seen(batch.state("buyers", cluster_by="user_id"), first_today, ["user_id", "deed"])
         add_to_windows(batch, "buyer_window", stack(counted(first_today, "uu_ct"), counted(first_ever, "new_ct")))
 
     return job.start("buyer_window", step, job.input_stream(CHANGE_TOPIC))

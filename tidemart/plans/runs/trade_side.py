@@ -33,7 +33,7 @@ def start_paid_lines(job: Job) -> StreamingQuery:
         payments = records.where("line_id IS NULL").selectExpr("order_id", "ts", "ts AS paid_ts")
         lines = interval_join(lines, payments, "order_id", "ts", -CLOCK_SKEW_SECONDS, PAYMENT_SECONDS)
         lines = lines.selectExpr("line_id AS id", "order_id", "ts", "split_total_amount", "paid_ts")
-        batch.table("paid_lines").upsert(lines, ["id"], live="paid_ts IS NOT NULL")
+        batch.table("paid_lines", cluster_by="id").upsert(lines, ["id"], live="paid_ts IS NOT NULL")
 
     return job.start("paid_lines", step, job.output_stream(ORDER_LINE_TOPIC), job.input_stream(CHANGE_TOPIC))
 
@@ -74,7 +74,7 @@ def shop_sales_run(
     """Run all three layers from the change stream: dimensions and order lines, then SKU and province sales.
 
     Returns the SKU windows, each with the names that were current when it was last written. A line that
-    is revised between two runs stays in its window, and the difference goes to the window of the revision.
+    is revised between two runs moves to its new window and SKU, and leaves a row of zeros if it was alone.
     The metrics keep their table names, so this run needs another output location than the marketplace's.
     """
     metrics = [

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemart.functions.clock import shop_day, whole_seconds
 from tidemart.operators.keyed import stack, sum_by
+from tidemart.operators.windows import WINDOW_DAY
 from tidemart.plans.facts.logs import LOG_HEADERS, LOG_TOPICS, PAGE_TOPIC, start_log_split
 from tidemart.plans.metrics.traffic import start_home_detail_window, start_traffic_window
 from tidemart.plans.metrics.users import start_login_window
@@ -17,12 +18,11 @@ from tidemart.streaming.job import Job, catch_up_layers
 def traffic_summary(job: Job) -> DataFrame:
     """Daily totals of the stored log topics and window tables."""
     kinds = [F.expr(f"bigint(topic = '{kind}') AS {kind}_ct") for kind in ("start", "err", "display", "action")]
-    day = "try_cast(substring_index(stt, ' ', 1) AS date) AS dt"
     figures = stack(
         job.topic(LOG_TOPICS, LOG_HEADERS).select(shop_day(whole_seconds("ts")).alias("dt"), *kinds),
-        job.table("traffic_window").selectExpr(day, "pv_ct", "sv_ct", "uv_ct"),
-        job.table("home_detail_window").selectExpr(day, "home_uv_ct", "good_detail_uv_ct"),
-        job.table("login_window").selectExpr(day, "uu_ct AS login_uu_ct"),
+        job.table("traffic_window").selectExpr(WINDOW_DAY, "pv_ct", "sv_ct", "uv_ct"),
+        job.table("home_detail_window").selectExpr(WINDOW_DAY, "home_uv_ct", "good_detail_uv_ct"),
+        job.table("login_window").selectExpr(WINDOW_DAY, "uu_ct AS login_uu_ct"),
     )
     return sum_by(figures, ["dt"])
 

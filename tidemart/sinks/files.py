@@ -33,6 +33,18 @@ class Folder:
         """The last part of each of those paths."""
         return (path.rpartition("/")[2] for path in self.paths(pattern))
 
+    def files(self, name: str) -> list[str]:
+        """All files at any depth under a subfolder, if it exists, relative to that."""
+        found = []
+        for status in self._system.listStatus(self._at(name)) if self.has(name) else []:
+            entry = status.getPath().getName()
+            found += [entry] if status.isFile() else [f"{entry}/{file}" for file in self.files(f"{name}/{entry}")]
+        return found
+
+    def delete(self, name: str) -> None:
+        """Remove a file or folder. This is only for what the running job has made itself."""
+        self._system.delete(self._at(name), True)
+
     def make(self, name: str) -> None:
         self._system.mkdirs(self._at(name))
 
@@ -67,4 +79,4 @@ class Folder:
         try:
             yield name
         finally:
-            self._system.delete(self._at(name), True)
+            self.delete(name)

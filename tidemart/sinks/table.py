@@ -1,19 +1,15 @@
-"""Upserts into Parquet folders, for clusters without a table format that offers MERGE.
+"""Upserts into plain Parquet folders, for clusters without a table format that offers MERGE.
 
-A write never changes a file. It adds new ones and then lists, in `_versions/<n>.json`, the files that
-now make up the table. A streaming job uses its batch id as the version: a batch that is repeated after
-a crash sees the table as it was before that batch, and a write that had finished is not done again.
-Readers see a whole batch or nothing of it.
+A table's folder holds its current rows and nothing else, so any Parquet reader can use it. A write is first prepared
+beside the folder: the new rows, and the other rows of the files that they replace. Publishing then swaps the files,
+and can be finished after a crash. A reader that lists the folder during a swap may miss rows, but sees none twice.
 """
 
 import json
 import uuid
-from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
-from itertools import groupby
-from posixpath import dirname
+from posixpath import basename, dirname, join, split
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,77 +20,79 @@ from tidemart.operators.joins import having, lacking
 from tidemart.session import scratch_folder
 from tidemart.sinks.files import Folder
 
-# Once this many writes of one tier have piled up in a partition, they are merged into fewer, larger files.
-MAX_WRITES_PER_PARTITION = 50
+# A changed row costs the rewriting of at most this many.
+FILE_ROWS = 250_000
+# A lookup names up to this many keys to the Parquet reader. Of more, it names the least and the greatest.
+LISTED_KEYS = 256
+# Every so many batches, the small files in the partitions that a batch writes to are rewritten together.
+FOLD_EVERY = 50
+SMALL_FILE_BYTES = 1 << 20
 
+_SCHEMA = "_schema"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-@dataclass(frozen=True)
-class _Version:
-    number: int
-    schema: dict
-    split_by: list[str]
-    added: list[str]
-    kept: list[str]
-
-    @property
-    def files(self) -> list[str]:
-        return self.added + self.kept
-
-
 class Table:
-    """One version of the table at `path`: the given one, or the one after the last.
+    """The table at `path`, partitioned by `split_by` and sorted by `cluster_by`, so that lookups skip most of it.
 
-    A version takes one write, which returns the new rows as stored. `split_by` names the column that
-    partitions the folders.
+    It takes one write, which returns the new rows as stored. With a `batch_id`, the write is prepared only once
+    however often it is asked for, and stays unseen until `publish`. Without one, it is published at once.
     """
 
-    def __init__(self, spark: SparkSession, path: str, split_by: str | None = None, version: int | None = None):
-        self._spark = spark
-        self._folder = Folder(spark, path)
-        self._split = [split_by] if split_by else []
-        numbers = (int(name.removesuffix(".json")) for name in self._folder.names("_versions/*.json"))
-        previous = next((number for number in numbers if version is None or number < version), -1)
-        self._previous = self._load_version(previous) if previous >= 0 else _Version(-1, {}, [], [], [])
-        self._number = previous + 1 if version is None else version
-
-    def stored(self, like: DataFrame | None = None) -> DataFrame:
-        """The rows before this version's write; if `like` is given, with its columns and maybe none."""
-        if like is not None and not self._previous.files:
-            return self._read([], like.schema)
-        if self._previous.number < 0:
-            raise FileNotFoundError(f"No table has been written to {self._folder.path}.")
-        rows = self._read_previous(self._previous.files)
-        return rows if like is None else rows.select(*like.columns)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        split_by: str | None = None,
+        cluster_by: str | None = None,
+        batch_id: int | None = None,
+        run_id: str | None = None,
+    ):
+        self.path = path.rstrip("/")
+        parent, self._name = split(self.path)
+        self._spark, self._parent = spark, Folder(spark, parent or ".")
+        self._split, self._cluster = [split_by] if split_by else [], cluster_by
+        self._batch_id, self._run_id = batch_id, run_id or uuid.uuid4().hex
+        self._pending = f"_pending/{self._name}-{'now' if batch_id is None else batch_id}"
+        if batch_id is None:
+            self.publish()
+        self._exists = self._parent.has(f"{self._name}/{_SCHEMA}")
+
+    def stored(self, like: DataFrame) -> DataFrame:
+        """The published rows, if any, with the columns of `like`."""
+        return self._read([self._name] if self._exists else [], like)
 
     def matching(self, wanted: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> DataFrame:
-        """The stored rows whose `keys` occur in `wanted`, with the columns of `like` or of `wanted`."""
+        """The stored rows whose `keys` occur in `wanted`, with the columns of `like` or of `wanted`.
+
+        `wanted` is read more than once.
+        """
         like = wanted if like is None else like
-        if not self._previous.files:
+        if not self._exists:
             return self.stored(like)
-        return having(self._read_previous(self._files_for(wanted, keys)), wanted, keys).select(*like.columns)
+        return having(self._candidates(wanted.select(*keys), like), wanted, keys)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add `rows` to the stored ones."""
-        return self._commit(rows, lambda _: self._previous.files)
+        return self._commit(rows)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table."""
-        return self._commit(rows, lambda _: [])
+        return self._commit(rows, overwrite=True)
 
     def replace(self, rows: DataFrame, outdated: DataFrame) -> DataFrame:
         """Remove the stored rows that agree with a row of `outdated` in its columns, and add `rows`."""
-        return self._commit(rows, lambda _: self._files_without(outdated))
+        with self._reused(outdated):
+            return self._commit(rows, lambda _: outdated)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], live: Column | str | None = None) -> DataFrame:
         """Put `rows` in place of the stored rows with their keys. Rows that are not `live` only delete."""
         if live is None:
-            return self._commit(rows, lambda added: self._files_without(added.select(*keys)))
+            return self._commit(rows, lambda added: added.select(*keys))
         with self._reused(rows):
-            return self.replace(rows.where(live), rows.select(*keys))
+            return self._commit(rows.where(live), lambda _: rows.select(*keys))
 
     def merge(
         self, rows: DataFrame, keys: Sequence[str], combine: Transform, finish: Transform | None = None
@@ -104,92 +102,113 @@ class Table:
         `finish` adds the columns that are derived from the combined rows.
         """
         with self._reused(rows):
-            merged = combine(rows.unionByName(self.matching(rows, keys))) if self._previous.files else rows
+            merged = combine(rows.unionByName(self.matching(rows, keys))) if self._exists else rows
             return self.upsert(finish(merged) if finish else merged, keys)
 
-    def unused_files(self) -> list[str]:
-        """Files of older writes that neither readers nor a restart need, for a retention job to remove."""
-        last = self._previous
-        if last.number < 1:
+    def publish(self) -> list[str]:
+        """Swap in what is left of the prepared write, if there is one. Returns the files of the added rows."""
+        if not self._parent.has(self._pending):
             return []
-        needed = set(last.files + Table(self._spark, self._folder.path, version=last.number)._previous.files)
-        files = Table(self._spark, self._folder.path, *last.split_by)._list("*")
-        return [f"{self._folder.path}/{file}" for file in files if file not in needed and _writer(file) < last.number]
-
-    def _commit(self, rows: DataFrame, survivors: Callable[[DataFrame], list[str]]) -> DataFrame:
-        if self._folder.has(_version_name(self._number)):
-            return self._read(self._load_version(self._number).added, rows.schema)
-        added = self._write(rows)
-        stored = self._read(added, rows.schema)
-        kept = self._compact(survivors(stored)) if self._previous.files else []
-        version = _Version(self._number, rows.schema.jsonValue(), self._split, added, kept)
-        self._folder.write_text(_version_name(self._number), json.dumps(asdict(version)))
-        return stored
-
-    def _files_without(self, outdated: DataFrame) -> list[str]:
-        """The stored files, with those that hold an outdated row rewritten without it."""
-        keys = outdated.columns
-        with self._reused(outdated):
-            candidates = self._read_previous(self._files_for(outdated, keys)).withColumn("_file", F.input_file_name())
-            hits = having(candidates, outdated, keys).select("_file").distinct().collect()
-            touched = {self._relative(unquote(hit["_file"])) for hit in hits}
-            rewritten = self._write(lacking(self._read_previous(touched), outdated, keys)) if touched else []
-        return [file for file in self._previous.files if file not in touched] + rewritten
-
-    def _files_for(self, wanted: DataFrame, keys: Sequence[str]) -> list[str]:
-        """The stored files, less those of the partitions that `wanted` does not name."""
-        if not set(self._split) & set(keys):
-            return self._previous.files
-        (split,) = self._split
-        values = wanted.select(F.col(split).cast("string")).distinct().collect()
-        folders = {f"{split}={value or _NULL_PARTITION}" for (value,) in values}
-        return [file for file in self._previous.files if unquote(file.split("/")[0]) in folders]
-
-    def _compact(self, files: list[str]) -> list[str]:
-        """Merge piled-up writes into one of the next tier, so that old rows are rewritten ever more rarely."""
-        result = []
-        for tier, group in groupby(sorted(files, key=_tier), key=_tier):
-            group = set(group)
-            writes = Counter(dirname(folder) for folder in set(map(dirname, group)))
-            crowded = {file for file in group if writes[dirname(dirname(file))] >= MAX_WRITES_PER_PARTITION}
-            result += sorted(group - crowded)
-            if crowded:
-                result += self._write(self._read_previous(crowded).hint("rebalance"), tier + 1)
-        return result
-
-    def _write(self, rows: DataFrame, tier: int = 0) -> list[str]:
-        write = f"{self._number}_{uuid.uuid4().hex[:12]}_{tier}"
-        # Rebalancing keeps every task from writing to every partition, and still splits a large one.
-        grouped = rows.hint("rebalance", *self._split) if self._split else rows
-        writer = grouped.withColumn("write", F.lit(write)).write.partitionBy(*self._split, "write")
-        writer.mode("append").parquet(self._folder.path)
-        return self._list(write)
-
-    def _list(self, write: str) -> list[str]:
-        folders = "/".join([*[f"{split}=*" for split in self._split], f"write={write}"])
-        return [self._relative(path) for path in self._folder.paths(f"{folders}/*.parquet")]
-
-    def _relative(self, path: str) -> str:
-        return "/".join(path.split("/")[-2 - len(self._split) :])
-
-    def _read(self, files: Sequence[str], schema: StructType) -> DataFrame:
-        # Zero rows that the optimizer can see: the joins against an empty table drop out of the plan.
-        if not files:
-            return self._spark.createDataFrame([], schema).limit(0)
-        paths = [f"{self._folder.path}/{file}" for file in files]
-        reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
-        return reader.parquet(*paths).selectExpr(*schema.names)
-
-    def _read_previous(self, files: Sequence[str]) -> DataFrame:
-        return self._read(sorted(files), StructType.fromJson(self._previous.schema))
-
-    def _load_version(self, number: int) -> _Version:
-        return _Version(**json.loads(self._folder.read_text(_version_name(number))))
+        plan = json.loads(self._parent.read_text(f"{self._pending}/plan.json"))
+        for file in filter(self._parent.has, plan["replaced"]):
+            self._retire(file, made_by=basename(file).partition("-")[0])
+        for prepared, target in plan["moves"].items():
+            if self._parent.has(f"{self._pending}/{prepared}"):
+                self._parent.rename(f"{self._pending}/{prepared}", target)
+        for partition in set(map(dirname, plan["replaced"])) - {self._name}:
+            if self._parent.has(partition) and not self._parent.files(partition):
+                self._retire(partition)
+        self._retire(self._pending, made_by=plan["run_id"])
+        return [target for prepared, target in plan["moves"].items() if prepared.startswith("added/")]
+
+    def _retire(self, name: str, made_by: str | None = None) -> None:
+        """Delete what this run has made. What an earlier run has left is kept, in `_replaced` beside the table."""
+        if made_by == self._run_id:
+            self._parent.delete(name)
+        else:
+            self._parent.rename(name, f"_replaced/{self._name}/{uuid.uuid4().hex[:12]}-{basename(name)}")
+
+    def _commit(self, rows: DataFrame, outdated: Transform | None = None, overwrite: bool = False) -> DataFrame:
+        if not self._parent.has(self._pending):
+            with self._parent.staging() as staging:
+                self._prepare(f"{staging}/write", rows, outdated, overwrite)
+                self._parent.rename(f"{staging}/write", self._pending)
+        if self._batch_id is None:
+            return self._read(self.publish(), rows)
+        return self._read([f"{self._pending}/added"], rows, f"{self._pending}/added")
+
+    def _prepare(self, draft: str, rows: DataFrame, outdated: Transform | None, overwrite: bool) -> None:
+        added = self._write(rows, f"{draft}/added")
+        if overwrite or not self._exists:
+            replaced = [f"{self._name}/{file}" for file in self._parent.files(self._name)]
+            if replaced and not self._exists:
+                raise FileExistsError(f"{self.path} holds files, but is not a table.")
+            self._parent.write_text(f"{draft}/other/{_SCHEMA}/{uuid.uuid4().hex}.txt", rows.schema.simpleString())
+        else:
+            replaced = self._rewrite(added, outdated(added) if outdated else None, f"{draft}/other")
+        files = [file for file in self._parent.files(draft) if file.endswith((".parquet", ".txt"))]
+        moves = {file: join(self._name, *file.split("/")[1:-1], f"{self._run_id}-{basename(file)}") for file in files}
+        plan = {"run_id": self._run_id, "replaced": replaced, "moves": moves}
+        self._parent.write_text(f"{draft}/plan.json", json.dumps(plan))
+
+    def _rewrite(self, added: DataFrame, outdated: DataFrame | None, target: str) -> list[str]:
+        """Find the files that have to go, and write their remaining rows to `target`."""
+        files = set()
+        if outdated is not None:
+            files |= self._files_of(having(self._candidates(outdated, added, "_metadata"), outdated, outdated.columns))
+        if self._batch_id and self._batch_id % FOLD_EVERY == 0:
+            neighbours = self._candidates(added.select(*self._split), added, "_metadata")
+            files |= self._files_of(neighbours.where(F.col("_metadata.file_size") < SMALL_FILE_BYTES))
+        if files:
+            rows = self._read(sorted(files), added)
+            self._write(rows if outdated is None else lacking(rows, outdated, outdated.columns), target)
+        return sorted(files)
+
+    def _files_of(self, rows: DataFrame) -> set[str]:
+        paths = (unquote(path) for (path,) in rows.select("_metadata.file_path").distinct().collect())
+        return {join(self._name, *path.split("/")[-1 - len(self._split) :]) for path in paths}
+
+    def _candidates(self, keys: DataFrame, like: DataFrame, *more: str) -> DataFrame:
+        """The stored rows, less the partitions and stretches of files in which none of `keys` can be."""
+        folders = [self._name]
+        for split_by in set(self._split) & set(keys.columns):
+            values = keys.select(F.col(split_by).cast("string")).distinct().collect()
+            wanted = {f"{split_by}={value or _NULL_PARTITION}" for (value,) in values}
+            present = self._parent.names(f"{self._name}/{split_by}=*")
+            folders = [f"{self._name}/{name}" for name in present if unquote(name) in wanted]
+        rows = self._read(folders, like, more=more)
+        if self._cluster not in keys.columns or not folders:
+            return rows
+        key = F.col(self._cluster)
+        listed = [value for (value,) in keys.select(key).dropna().distinct().head(LISTED_KEYS + 1)]
+        if len(listed) <= LISTED_KEYS:
+            return rows.where(key.isNull() | key.isin(listed))
+        return rows.where(key.isNull() | key.between(*keys.agg(F.min(key), F.max(key)).first()))
+
+    def _write(self, rows: DataFrame, folder: str) -> DataFrame:
+        if self._cluster:
+            order = [*self._split, self._cluster]
+            # Ranges may also end between the messages of one key, so that a hot key is written by many tasks.
+            dealt = rows.repartitionByRange(*order, *{"seq"} & set(rows.columns)).sortWithinPartitions(*order)
+        else:
+            # Rebalancing keeps every task from writing to every partition, and still splits a large one.
+            dealt = rows.hint("rebalance", *self._split) if self._split else rows
+        writer = dealt.write.option("maxRecordsPerFile", FILE_ROWS).partitionBy(*self._split)
+        writer.parquet(f"{self._parent.path}/{folder}")
+        return self._read([folder], rows, folder)
+
+    def _read(self, names: Sequence[str], like: DataFrame, base: str = "", more: Sequence[str] = ()) -> DataFrame:
+        reader = self._spark.read.schema(like.schema)
+        if not names:
+            # Zero rows that the optimizer can see: the joins against an empty table drop out of the plan.
+            return reader.parquet().selectExpr(*like.columns, *more).limit(0)
+        reader = reader.option("basePath", f"{self._parent.path}/{base or self._name}")
+        return reader.parquet(*[f"{self._parent.path}/{name}" for name in names]).selectExpr(*like.columns, *more)
 
     @contextmanager
     def _reused(self, rows: DataFrame) -> Iterator[None]:
         """Cache rows while they are matched against stored ones. A first write reads them only once."""
-        cache = bool(self._previous.files) and not rows.is_cached
+        cache = self._exists and not rows.is_cached
         if cache:
             rows.persist()
         try:
@@ -200,25 +219,15 @@ class Table:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of the table at `path`."""
-    return Table(spark, path).stored()
+    """The rows of the table at `path`, with its columns in their own order and types even if it is empty."""
+    schemas = Folder(spark, f"{path}/{_SCHEMA}")
+    for name in schemas.names("*.txt"):
+        schema = StructType.fromDDL(schemas.read_text(name))
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
+    raise FileNotFoundError(f"No table has been written to {path}.")
 
 
 def save_table(rows: DataFrame, output_dir: str | None, name: str, split_by: str | None = None) -> DataFrame:
     """Make `rows` the content of a table in `output_dir`, or in a scratch folder, and read them back."""
     spark = rows.sparkSession
     return Table(spark, f"{output_dir or scratch_folder(spark)}/{name}", split_by).overwrite(rows)
-
-
-def _version_name(number: int) -> str:
-    return f"_versions/{number:010d}.json"
-
-
-def _writer(file: str) -> int:
-    """The version that wrote a file."""
-    return int(file.split("/")[-2].removeprefix("write=").split("_")[0])
-
-
-def _tier(file: str) -> int:
-    """How many merges a file's rows have been through."""
-    return int(dirname(file).rpartition("_")[2])

@@ -1,7 +1,9 @@
 """Running a job as a Structured Streaming query that can stop and resume at any point."""
 
+import json
+import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +12,21 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tidemart.operators.keyed import stack
 from tidemart.session import scratch_folder
 from tidemart.sinks.files import Folder
-from tidemart.sinks.table import Table, read_table
+from tidemart.sinks.table import LISTED_KEYS, Table, read_table
 from tidemart.sinks.topics import append_to_topic, append_to_topics
 from tidemart.sources.rules import CONFIG_FEED, CONFIG_SCHEMA
 from tidemart.sources.topics import MESSAGE_SCHEMA, input_path, read_topic, spread, stream_topic
 
+_STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # With one stateful operator, a watermark holds from the very next batch on, and needs no empty batch to act.
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 
 def _batch_settings(cores: int) -> dict[str, str]:
     """Settings for a query's own copy of the session."""
@@ -23,6 +35,7 @@ def _batch_settings(cores: int) -> dict[str, str]:
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": f"{min(16 * cores, 32_000)}k",
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.parquet.pushdown.inFilterThreshold": str(LISTED_KEYS),
     }
 
 
@@ -33,9 +46,10 @@ class Job:
     Several jobs may share the three locations.
 
     - `interval`, such as "1 minute", keeps a query running. Without it, it works off what is there and stops.
-    - `files_per_batch` cuts a backlog into batches. The files must have landed in the order of their messages.
-    - `history_days` limits how far back, by arrival, the jobs that join the records of an order look.
-    - `state_partitions` splits the state of watermarked jobs, by default once per core. The first start fixes it.
+    - `files_per_batch` cuts a backlog of loose files into batches, by their age. A job whose result depends on
+      the order of messages stops with an error if that turns out not to be the order of the files.
+    - `state_partitions` splits Spark's state store, by default once per core. The first start fixes it.
+    - `wall_clock_dates` files window metrics under the day on which they are written, instead of their own.
     """
 
     spark: SparkSession
@@ -44,8 +58,16 @@ class Job:
     restart_dir: str
     interval: str | None = None
     files_per_batch: int | None = None
-    history_days: int | None = None
     state_partitions: int | None = None
+    wall_clock_dates: bool = False
+
+    def with_state_store(self) -> "Job":
+        """The job on a session of its own, whose aggregates keep their state in RocksDB."""
+        session = self.spark.newSession()
+        partitions = self.state_partitions or session.sparkContext.defaultParallelism
+        for setting, value in (_STATE_STORE_SETTINGS | {"spark.sql.shuffle.partitions": partitions}).items():
+            session.conf.set(setting, value)
+        return replace(self, spark=session)
 
     def input_stream(self, topic: str) -> DataFrame:
         """One of the three input topics."""
@@ -67,28 +89,43 @@ class Job:
         """The current rows of an output table."""
         return read_table(self.spark, f"{self.output_dir}/{name}")
 
+    def state(self, job_name: str, name: str) -> DataFrame:
+        """The current rows of a table in which a job keeps its state."""
+        return read_table(self.spark, f"{self.restart_dir}/{job_name}/{name}")
+
     def topic(self, name: str, headers: str = "") -> DataFrame:
         """The messages of an output topic, with the header columns declared in `headers`."""
         schema = f"{MESSAGE_SCHEMA}, {headers}" if headers else MESSAGE_SCHEMA
         return read_topic(self.spark, f"{self.output_dir}/{name}", schema)
 
-    def start(self, name: str, step: Callable[..., None], *streams: DataFrame) -> StreamingQuery:
-        """Call `step(batch, *rows)` for each micro-batch, with the new rows of each stream."""
+    def start(self, name: str, step: Callable, *streams: DataFrame, stateful: bool = False) -> StreamingQuery:
+        """Call `step(batch, *rows)` for each micro-batch, with the new rows of each stream.
+
+        With `stateful`, a stream may be an aggregate. Its rows are then the groups that the batch has touched.
+        """
         columns = [stream.columns for stream in streams]
         tagged = [stream.withColumn("_stream", F.lit(number)) for number, stream in enumerate(streams)]
+        run_id = uuid.uuid4().hex
 
         def run_step(rows: DataFrame, batch_id: int) -> None:
             for setting, value in _batch_settings(self.spark.sparkContext.defaultParallelism).items():
                 rows.sparkSession.conf.set(setting, value)
-            rows = spread(rows)
-            parts = [rows.where(f"_stream = {number}").selectExpr(*names) for number, names in enumerate(columns)]
-            batch = Batch(self, name, rows.sparkSession, batch_id)
+            batch = Batch(self, name, rows.sparkSession, batch_id, run_id)
             try:
-                step(batch, *parts)
+                if stateful:
+                    # Reading the rows in full is what commits the state, and it must happen only once.
+                    # Coalescing only hides the aggregate's sort order, with which Spark cannot cache them.
+                    rows = batch.cache(rows.coalesce(max(rows.rdd.getNumPartitions(), 1)))
+                    rows.count()
+                if not batch.is_prepared():
+                    rows = rows if stateful else spread(rows)
+                    step(batch, *[rows.where(f"_stream = {at}").selectExpr(*names) for at, names in enumerate(columns)])
             finally:
                 batch.release()
+            batch.publish_tables()
 
-        return self._launch(name, stack(*tagged).writeStream.foreachBatch(run_step))
+        writer = stack(*tagged).writeStream.outputMode("update" if stateful else "append")
+        return self._launch(name, writer.foreachBatch(run_step))
 
     def start_topic(self, name: str, messages: DataFrame, topic: str) -> StreamingQuery:
         """Append a stream that needs no state to an output topic."""
@@ -120,22 +157,45 @@ class Job:
 
 
 class Batch:
-    """One micro-batch of a job. Whatever is written through it is written once, however often it runs."""
+    """One micro-batch of a job. Whatever is written through it is written once, however often it runs.
 
-    def __init__(self, job: Job, name: str, spark: SparkSession, batch_id: int):
+    Its tables change only after the writes to all of them have been prepared. Until then, a batch that is repeated
+    after a crash sees them as they were before; from then on, it only has to finish publishing them.
+    """
+
+    def __init__(self, job: Job, name: str, spark: SparkSession, batch_id: int, run_id: str):
         self.spark = spark
         self.id = batch_id
         self.job = job
         self._name = name
+        self._run_id = run_id
+        self._prepared = Folder(spark, f"{job.restart_dir}/{name}/prepared")
+        self._tables: set[str] = set()
         self._cached: list[DataFrame] = []
 
-    def table(self, name: str, split_by: str | None = None) -> Table:
+    def table(self, name: str, split_by: str | None = None, cluster_by: str | None = None) -> Table:
         """An output table."""
-        return Table(self.spark, f"{self.job.output_dir}/{name}", split_by, self.id)
+        return self._table_at(f"{self.job.output_dir}/{name}", split_by, cluster_by)
 
-    def state(self, name: str, split_by: str | None = None) -> Table:
+    def state(self, name: str, split_by: str | None = None, cluster_by: str | None = None) -> Table:
         """A table in the restart location that only this job uses."""
-        return Table(self.spark, f"{self.job.restart_dir}/{self._name}/{name}", split_by, self.id)
+        return self._table_at(f"{self.job.restart_dir}/{self._name}/{name}", split_by, cluster_by)
+
+    def _table_at(self, path: str, split_by: str | None = None, cluster_by: str | None = None) -> Table:
+        self._tables.add(path)
+        return Table(self.spark, path, split_by, cluster_by, self.id, self._run_id)
+
+    def is_prepared(self) -> bool:
+        return any(self._prepared.names(f"{self.id}-*"))
+
+    def publish_tables(self) -> None:
+        """Note that all writes have been prepared, and make them visible."""
+        if self._tables:
+            self._prepared.write_text(f"{self.id}-{self._run_id}", json.dumps(sorted(self._tables)))
+            self._prepared.delete(f"{self.id - 1}-{self._run_id}")
+        for note in self._prepared.names(f"{self.id}-*"):
+            for path in json.loads(self._prepared.read_text(note)):
+                self._table_at(path).publish()
 
     def publish(self, topic: str, messages: DataFrame) -> DataFrame:
         """Append to an output topic and return the messages as stored."""
@@ -145,7 +205,7 @@ class Batch:
         """Append each message to the output topic `<group>/<its topic column>`."""
         append_to_topics(messages, f"{self.job.output_dir}/{group}", self.id, expected)
 
-    def screen(self, parsed: DataFrame, wanted: Column | str) -> DataFrame:
+    def screen(self, parsed: DataFrame, wanted: Column | str = "true") -> DataFrame:
         """Report malformed messages in the topic `malformed/<job>`; return the `wanted` others, cached."""
         wanted = F.expr(wanted) if isinstance(wanted, str) else wanted
         parsed = self.cache(parsed.where(wanted | F.col("malformed").isNotNull()))

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemart.operators.keyed import stack, sum_by
-from tidemart.operators.ordered import with_position
+from tidemart.operators.keyed import latest
 from tidemart.sinks.table import Transform
 from tidemart.sources.topics import MESSAGE_SCHEMA, stream_topic
 from tidemart.streaming.job import Batch, Job
+from tidemart.streaming.state import with_new_seq
 
 
 def kafka_records(spark: SparkSession, servers: str, topic: str) -> DataFrame:
@@ -29,11 +29,8 @@ def start_landing(job: Job, topic: str, records: DataFrame, convert: Transform |
     """
 
     def step(batch: Batch, new: DataFrame) -> None:
-        new = batch.cache(new)
-        counter, size = batch.state("landed"), new.groupBy().count()
-        landed = counter.overwrite(sum_by(stack(size, counter.stored(size)), [])).first()["count"]
-        messages = with_position(new, "timestamp", "partition", "seq").select(
-            (F.col("position") + landed - new.count()).alias("seq"),
+        messages = with_new_seq(batch, new, "timestamp", "partition", "seq").select(
+            "seq",
             F.col("timestamp").alias("arrived"),
             F.make_valid_utf8(F.col("key").cast("string")).alias("msg_key"),
             F.make_valid_utf8(F.col("value").cast("string")).alias("payload"),
@@ -50,13 +47,24 @@ def as_kafka_records(messages: DataFrame, topic: str) -> DataFrame:
     return messages.select(destination, F.col("msg_key").alias("key"), F.col("payload").alias("value"))
 
 
-def start_forwarding(job: Job, topic: str, servers: str) -> StreamingQuery:
-    """Send an output topic, or a group of routed ones, to Kafka: at least once, and in order per key."""
+def deciding_messages(messages: DataFrame) -> DataFrame:
+    """A batch of an upsert topic, reduced to the message that decides each key: the last one.
+
+    One message per key cannot overtake another, so any number of tasks may send them.
+    """
+    return latest(messages, ["topic", "msg_key"], "seq", F.col("payload").isNotNull())
+
+
+def start_forwarding(job: Job, topic: str, servers: str, upserts: bool = False) -> StreamingQuery:
+    """Send an output topic, or a group of routed ones, to Kafka: at least once, and batch after batch.
+
+    Within a batch, messages go out in any order. That is right for `upserts` too, of which each key's last is sent.
+    """
     name = topic.replace("/", "_")
 
     def step(_: Batch, messages: DataFrame) -> None:
-        in_order = messages.repartition("msg_key").sortWithinPartitions("seq", F.col("payload").isNotNull())
-        as_kafka_records(in_order, name).write.format("kafka").option("kafka.bootstrap.servers", servers).save()
+        records = as_kafka_records(deciding_messages(messages) if upserts else messages, name)
+        records.write.format("kafka").option("kafka.bootstrap.servers", servers).save()
 
     messages = stream_topic(job.spark, f"{job.output_dir}/{topic}", f"{MESSAGE_SCHEMA}, topic string")
     return job.start(f"forwarding_{name}", step, messages)

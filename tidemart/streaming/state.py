@@ -1,43 +1,57 @@
-"""What jobs remember between micro-batches.
+"""What jobs remember between micro-batches in tables.
 
-Uploads come days late and still count, so state cannot be dropped by a watermark, and one device may
-send a third of the log, so it cannot be fed row by row through one task per key. It is kept in tables
-instead, and each batch is joined to them after it has been reduced. Results do not depend on how a
-topic is cut into batches, as long as the batches follow the topic's order.
+Uploads come days late and still count, so this state cannot be dropped by a watermark. A batch only appends to it,
+and reads just the days or the stretches of keys that it needs. Results do not depend on how a topic is cut into
+batches, as long as the batches follow the topic's order; where it matters that they did not, the job stops.
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.functions.clock import COMPACT_DATE, shop_day, whole_seconds
-from tidemart.operators.joins import having, lacking
-from tidemart.operators.keyed import earliest, latest, stack, sum_by
-from tidemart.operators.ordered import with_previous
+from tidemart.functions.clock import COMPACT_DATE, format_date, shop_day, whole_seconds
+from tidemart.operators.joins import having, join_on, lookup
+from tidemart.operators.keyed import add_sums, earliest, latest, stack
+from tidemart.operators.ordered import with_position, with_previous
 from tidemart.operators.windows import WINDOW_COLUMNS, window_sums
 from tidemart.sinks.table import Table, Transform
 from tidemart.streaming.job import Batch
 
+_OUT_OF_ORDER = "Message %s came in a later batch than message %s. Batches must follow the order of their topic."
+
 
 def first_seen(seen: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row, by seq, of each key that no earlier batch had."""
-    known = seen.matching(rows.select(*keys), keys)
-    return seen.append(lacking(earliest(rows, keys, "seq"), known, keys))
+    return seen.append(first_unknown(rows, seen.matching(rows.select(*keys, "seq"), keys), keys))
+
+
+def first_unknown(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row, by seq, of each key that is not among the `known` first rows."""
+    firsts = join_on(earliest(rows, keys, "seq"), known.select(*keys, F.struct("seq").alias("_earlier")), keys, "left")
+    return firsts.where(_checked_earlier().isNull()).drop("_earlier")
 
 
 def follow_on(last_rows: Table, rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Add `previous`: the `columns` of the key's row just before by seq, in this batch or an earlier one."""
-    remembered = rows.select(key, "seq", *columns)
-    last_rows.upsert(latest(remembered, [key], "seq"), [key])
-    return link_to_earlier(rows, last_rows.matching(remembered, [key]), key, columns)
+    """Add `previous`: the seq and `columns` of the key's row just before, in this batch or an earlier one."""
+    remembered = last_rows.append(latest(rows.select(key, "seq", *columns), [key], "seq"))
+    earlier = last_rows.matching(remembered, [key]).groupBy(key).agg(F.max(F.struct("seq", *columns)).alias("_earlier"))
+    linked = lookup(with_previous(rows, [key], ["seq"], ["seq", *columns]), earlier, key)
+    return linked.withColumn("previous", F.coalesce("previous", _checked_earlier())).drop("_earlier")
+
+
+def _checked_earlier() -> Column:
+    """The row `_earlier` from an earlier batch, or an error if it is really the later one."""
+    error = F.raise_error(F.format_string(_OUT_OF_ORDER, "seq", "_earlier.seq"))
+    return F.when(F.col("seq") < F.col("_earlier.seq"), error).otherwise(F.col("_earlier"))
 
 
-def link_to_earlier(rows: DataFrame, earlier: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Add `previous` to `rows`, given the last row of each key before them in `earlier`."""
-    linked = with_previous(stack(rows, earlier.withColumn("_earlier", F.lit(True))), [key], ["seq"], columns)
-    return linked.where("_earlier IS NULL").drop("_earlier")
+def with_new_seq(batch: Batch, rows: DataFrame, *order: str) -> DataFrame:
+    """Number the rows in `order` as `seq`, going on from the job's earlier batches."""
+    rows = batch.cache(rows)
+    counter, size = batch.state("numbered"), rows.groupBy().count()
+    total = counter.overwrite(add_sums(stack(size, counter.stored(size)), [])).first()["count"]
+    return with_position(rows, *order).withColumn("seq", F.col("position") + total - rows.count()).drop("position")
 
 
 def add_to_windows(
@@ -51,29 +65,33 @@ def add_to_windows(
     """Add the measures in `rows` to a metric table with one row per window and `keys`, split by day."""
     row_key = [*WINDOW_COLUMNS, *keys]
     sums = window_sums(rows, keys, date_pattern)
-    batch.table(name, split_by="cur_date").merge(sums, row_key, lambda both: sum_by(both, row_key), finish)
+    if batch.job.wall_clock_dates:
+        sums = sums.withColumn("cur_date", format_date(F.unix_seconds(F.current_timestamp()), date_pattern))
+    batch.table(name, split_by="cur_date").merge(sums, row_key, lambda both: add_sums(both, row_key), finish)
 
 
 def with_order_history(batch: Batch, records: DataFrame) -> DataFrame:
     """Store a batch's records, and return them with all earlier ones about the lines that they affect.
 
     A record is about a line if it has a `line_id`, and otherwise about the whole order in `order_id`.
-    Whatever a job derives for a line from the result is complete, whichever part came first.
+    Whatever a job derives for a line from the result is complete, whichever part came first and however long ago.
     `fresh` is true for the records of this batch.
     """
-    history = batch.state("records")
-    new = history.append(records)
-    stored = history.stored(new)
-    if batch.job.history_days is not None:
-        # Files hold records that arrived together, so Parquet statistics let the scan skip the older ones.
-        horizon = new.agg(F.min("arrived") - timedelta(days=batch.job.history_days)).scalar()
-        stored = stored.where(F.col("arrived") >= horizon)
-    stored_lines, stored_orders = stored.where("line_id IS NOT NULL"), stored.where("line_id IS NULL")
-    new_lines, new_orders = new.where("line_id IS NOT NULL"), new.where("line_id IS NULL")
-
-    affected = stack(new_lines, having(stored_lines, new_orders, ["order_id"]))
-    lines = having(stored_lines, affected, ["line_id"])
-    orders = having(stored_orders, stack(new_lines, lines), ["order_id"])
+    history = batch.state("records", split_by="filed_as", cluster_by="key")
+    # A record is filed under its line or its order. A link under the order leads to each of its lines.
+    entries = """stack(2,
+        IF(line_id IS NULL, 'order', 'line'), coalesce(line_id, order_id), NULL, struct(*),
+        'link', IF(line_id IS NULL, NULL, order_id), line_id, NULL) AS (filed_as, key, linked_line, record)"""
+    filed = history.append(records.selectExpr(entries, "seq").where("key IS NOT NULL"))
+    new = filed.where("filed_as != 'link'").select("record.*")
+
+    def stored(filed_as: str, *keys: DataFrame) -> DataFrame:
+        wanted = stack(*[some.toDF("key") for some in keys]).withColumn("filed_as", F.lit(filed_as))
+        return batch.cache_after_first(history.matching(wanted, ["filed_as", "key"], like=filed))
+
+    links = stored("link", new.where("line_id IS NULL").select("order_id"))
+    lines = stored("line", new.select("line_id"), links.select("linked_line")).select("record.*")
+    orders = stored("order", stack(new, lines).where("line_id IS NOT NULL").select("order_id")).select("record.*")
     return stack(new.withColumn("fresh", F.lit(True)), lines, orders)
 
 

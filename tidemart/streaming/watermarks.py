@@ -1,45 +1,60 @@
-"""Support for queries whose state is kept by Spark and expires with a watermark."""
-
-from dataclasses import replace
+"""Watermarks that no sender's clock can push ahead, and that lose no record without a trace."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemart.operators.joins import having, lacking
 from tidemart.streaming.job import Batch, Job
-
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A join keeps one store per partition instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-    # All branches of a query read one topic, so a branch with few records must not hold time back.
-    "spark.sql.streaming.multipleWatermarkPolicy": "max",
-}
+from tidemart.streaming.state import high_water
 
 
-def with_state_store(job: Job) -> Job:
-    """The job on a session of its own that keeps state in RocksDB."""
-    session = job.spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", job.state_partitions or session.sparkContext.defaultParallelism)
-    for setting, value in _STATE_SETTINGS.items():
-        session.conf.set(setting, value)
-    return replace(job, spark=session)
+def believed_millis(millis: Column) -> Column:
+    """A record's time as far as it can be true: not after it `arrived`, and not before 1970."""
+    return F.when(millis.isNotNull(), F.greatest(F.least(millis, F.unix_millis("arrived")), F.lit(0)))
 
 
 def with_watermark(records: DataFrame, millis: Column, delay_seconds: int) -> DataFrame:
-    """Add `event_time`, with a watermark that trails it by `delay_seconds`.
+    """The records that have a time, with it as `event_time`, which a watermark trails by `delay_seconds`.
 
-    A record dated more than the delay after it `arrived` has a wrong clock and is left out: it would
-    push the watermark into the future and make every other record late.
+    A record from a clock that runs fast is kept, at the time of its arrival, so it makes no other record late.
     """
-    plausible = records.where(millis.between(0, F.unix_millis("arrived") + delay_seconds * 1000))
-    timed = plausible.withColumn("event_time", F.timestamp_millis(millis))
+    timed = records.where(millis.isNotNull()).withColumn("event_time", F.timestamp_millis(believed_millis(millis)))
     return timed.withWatermark("event_time", f"{delay_seconds} seconds")
 
 
-def drained(batch: Batch, rows: DataFrame) -> DataFrame:
-    """The output of stateful operators, computed once and in full, which is what commits their state."""
-    batch.cache(rows).count()
-    return rows
+class WindowGate:
+    """Tells the records that are in time for their window from those that the watermark has passed.
+
+    Spark drops late records from an aggregate without saying which they were. So the gate aggregates only the
+    windows, and a batch's records are in time if their window is among those that it has updated.
+    """
+
+    def __init__(self, millis: Column, window_seconds: int, delay_seconds: int):
+        self._millis, self._window_seconds, self._delay_seconds = millis, window_seconds, delay_seconds
+
+    def open_windows(self, records: DataFrame) -> DataFrame:
+        """A stateful stream of the windows that take records in each batch, with their `newest` time."""
+        timed = with_watermark(records, self._millis, self._delay_seconds)
+        windows = timed.groupBy(F.window("event_time", f"{self._window_seconds} seconds"))
+        newest = windows.agg(F.unix_millis(F.max("event_time")).alias("newest"))
+        return newest.select(self._number(F.col("newest")), "newest")
+
+    def split(self, records: DataFrame, open_windows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """A batch's records that are in time, and the late ones."""
+        placed = records.select("*", self._number(believed_millis(self._millis)))
+        in_time, late = (pick(placed, open_windows, ["window_no"]).drop("window_no") for pick in (having, lacking))
+        return in_time, late
+
+    def advance(self, batch: Batch, open_windows: DataFrame) -> int | None:
+        """Store and return the watermark that this batch leaves, in milliseconds."""
+        marks = open_windows.select((F.col("newest") - self._delay_seconds * 1000).alias("millis"))
+        return high_water(batch.state("watermark"), marks, "millis")[1]
+
+    def _number(self, millis: Column) -> Column:
+        return F.floor(millis / (self._window_seconds * 1000)).alias("window_no")
+
+
+def is_open(job: Job, name: str, end_second: Column) -> Column:
+    """Whether the watermark of a job has yet to reach an epoch second."""
+    (watermark,) = job.state(name, "watermark").first()
+    return F.coalesce(end_second > F.lit(watermark).cast("bigint") / 1000, F.lit(True)).alias("is_open")
