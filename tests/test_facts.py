@@ -2,16 +2,21 @@ import json
 from datetime import date
 from functools import partial
 
+import pytest
+
 from tests.compare import assert_rows
 from tests.inputs import DAY, T0
-from tidemart.plans.facts.corrections import start_order_amount_corrections
+from tidemart.plans.facts.backfill import fact_rule_backfill
+from tidemart.plans.facts.corrections import order_amount_corrections, start_order_amount_corrections
 from tidemart.plans.facts.interactions import cart_add_facts
 from tidemart.plans.facts.logs import LOG_KINDS, log_deduplication, log_split, start_log_split
 from tidemart.plans.facts.mirrors import order_feed_compaction, source_table_mirror
-from tidemart.plans.facts.order_lines import order_detail_changelog, order_detail_facts, start_order_detail_facts
+from tidemart.plans.facts.order_lines import order_detail_changelog, order_detail_facts
 from tidemart.plans.facts.orders import refund_facts
-from tidemart.plans.facts.payments import start_payment_success_facts, start_payment_timeouts
+from tidemart.plans.facts.payments import payment_timeouts, start_payment_success_facts, start_payment_timeouts
 from tidemart.plans.facts.routing import fact_routing
+from tidemart.plans.quality.quarantine import log_quarantine
+from tidemart.plans.runs.takings import paid_lines_topic_run
 from tidemart.sinks.table import read_table
 from tidemart.sources.topics import read_topic
 from tidemart.streaming.job import Job, catch_up
@@ -25,10 +30,6 @@ def records(spark, path: str) -> list[dict]:
     return [json.loads(payload) for payload in payloads(spark, path)]
 
 
-def pay(inputs, order: int, at: int) -> None:
-    inputs.change("payment_info", "update", at, {"payment_status": "1601"}, order_id=order, payment_status="1602")
-
-
 def test_split_records_keep_everything_that_belongs_to_them(spark, inputs, output):
     common, page = {"mid": "m", "is_new": "1", "os": {"major": 17}}, {"page_id": "home", "item": '灯 "a"\n'}
     error = {"error_code": 500, "msg": "made up"}
@@ -112,16 +113,12 @@ def test_partners_that_come_later_update_their_line(spark, inputs, output):
     assert_rows(lines(), [("1", "9", "2", None)])
 
 
-def test_a_limited_history_forgets_lines_that_waited_too_long(spark, inputs, output):
-    job = Job(spark, str(inputs.folder), output, f"{output}/restart", history_days=2)
-    for inputs.now in (-1, 0):
-        inputs.change("order_detail", "insert", 0, id=inputs.now, order_id=5)
-    inputs.now = 2 * DAY
-    inputs.change("order_info", "insert", 0, id=5)
-    for until in (DAY, None):
-        inputs.deliver(until)
-        job.run([start_order_detail_facts])
-    assert_rows(job.table("order_lines").select("id"), [("0",)])
+def test_a_line_that_is_delivered_again_after_a_month_keeps_its_coupon(spark, inputs, output):
+    inputs.change("order_detail_coupon", "insert", 0, order_detail_id=1, coupon_id=3)
+    for inputs.now in (0, 30 * DAY):
+        inputs.change("order_detail", "insert", 0, id=1, order_id=5)
+        inputs.change("order_info", "insert", 0, id=5)
+        assert_rows(order_detail_facts(spark, inputs.deliver(), output).select("id", "coupon_id"), [("1", "3")])
 
 
 def test_a_late_coupon_retracts_and_reissues_its_line(spark, inputs, output):
@@ -139,7 +136,7 @@ def test_a_late_coupon_retracts_and_reissues_its_line(spark, inputs, output):
 def test_both_payment_bounds_are_parameters_and_inclusive(spark, inputs):
     for at in (-21, -20, 30, 31):
         inputs.version(str(at), 0, order_id=at)
-        pay(inputs, at, at)
+        inputs.pay(at, at)
     job = catch_up(lambda job: start_payment_success_facts(job, 20, 30), spark, inputs.deliver())
     assert_rows(job.table("marketplace_paid_lines").select("id"), [("-20",), ("30",)])
 
@@ -162,7 +159,7 @@ def test_a_running_job_alerts_after_the_deadline_and_withdraws_when_paid_in_time
         inputs.now = 901
         inputs.change("order_info", "insert", 901, id=2)
         assert alerts() == ["1"]
-        pay(inputs, 1, 900)
+        inputs.pay(1, 900)
         assert alerts() == []
     finally:
         query.stop()
@@ -205,4 +202,65 @@ def test_an_idle_line_is_forgotten(spark, inputs, output):
         job = catch_up(partial(start_order_amount_corrections, idle_seconds=10), spark, inputs.deliver(), output)
     deltas = job.table("order_amount_corrections").where("id = '1'").select("corrected", "order_delta")
     assert_rows(deltas, [(False, 10), (True, 2), (False, 15)])
-    assert read_table(spark, f"{job.restart_dir}/order_amount_corrections/recent_lines").count() == 2
+
+
+def test_a_line_is_not_forgotten_by_another_lines_clock(spark, inputs, output):
+    for inputs.now, line, total in ((0, "1", "10"), (100, "other", "0"), (5, "1", "12")):
+        inputs.version(line, 0, sku_id=1, split_total_amount=total)
+        deltas = order_amount_corrections(spark, inputs.deliver(), output)
+    assert_rows(deltas.where("id = '1'").select("corrected", "order_delta"), [(False, 10), (True, 2)])
+
+
+@pytest.mark.parametrize("more_input", [False, True])
+def test_a_catch_up_closes_the_deadlines_that_a_running_job_left_open(spark, inputs, output, more_input):
+    inputs.change("order_info", "insert", 0, id=1)
+    job = Job(spark, inputs.deliver(), output, f"{output}/restart", interval="100 milliseconds")
+    query = start_payment_timeouts(job)
+    query.processAllAvailable()
+    query.stop()
+    assert job.table("payment_timeouts").isEmpty()
+    if more_input:
+        inputs.change("sku_info", "insert", 0, id=1)
+    for _ in range(2):
+        assert_rows(payment_timeouts(spark, inputs.deliver(), output).select("order_id"), [("1",)])
+
+
+def test_the_quarantine_and_the_split_agree_on_every_message(spark, inputs):
+    view = json.dumps({"common": {"mid": "m"}, "page": {}, "ts": 1})
+    # Made up to mislead a parser.
+    for tail in ('],"closed":true} junk', '],"x":[1', ',{}],"x":[1'):
+        inputs.send("topic_log", view + tail)
+    shown = ['[{"item":"1","x":{"a":1,"a":2}}]', json.dumps('[{"item":"7"}]'), json.dumps(['{"item":"7"}'])]
+    for array in shown:
+        inputs.send("topic_log", f'{{"displays":{array},"actions":{array},{view[1:]}')
+    folder = inputs.deliver()
+    assert_rows(log_quarantine(spark, folder).select("seq", "reason"), [(seq, "malformed") for seq in (1, 2, 3)])
+    elements = [(topic, *element) for topic in ("display", "action") for element in ((4, "1"), (6, None))]
+    pages = [("page", seq, None) for seq in (4, 5, 6)]
+    assert_rows(log_split(spark, folder).select("topic", "seq", "item"), pages + elements)
+
+
+def test_takings_follow_a_line_to_its_last_payment(spark, inputs, output):
+    def takings():
+        paid_lines_topic_run(spark, inputs.deliver(), output)
+        return spark.read.parquet(f"{output}/daily_takings").drop("dt", "payment_type_name")
+
+    for line, at in (("a", 0), ("b", 100)):
+        inputs.version(line, at, order_id=1, split_total_amount="5")
+    inputs.pay(1, 0, user_id=7, payment_type="card")
+    assert_rows(takings(), [("card", 2, 1, 1, 10)])
+    inputs.pay(1, 100, user_id=7, payment_type="cash")
+    assert_rows(takings(), [("card", 1, 1, 1, 5), ("cash", 1, 1, 1, 5)])
+    assert [line["id"] for line in records(spark, f"{output}/paid_line_upserts")] == ["a", "b", "b"]
+    inputs.pay(1, 0, user_id=8, payment_type="cash")
+    assert_rows(takings(), [("cash", 2, 1, 1, 10)])
+
+
+def test_a_second_backfill_replaces_the_corrections(spark, inputs, output):
+    inputs.change("favor", "insert", 0, id=1, sku=7)
+    for inputs.now, topic in ((1, "first"), (2, "second")):
+        rule = {"source_table": "favor", "source_type": "insert", "sink_table": topic, "sink_columns": "sku"}
+        inputs.configure("table_process_dwd", "u", after=rule)
+        fact_rule_backfill(spark, inputs.deliver(), output)
+    stored = spark.read.parquet(f"{output}/fact_corrections").select("topic", "payload")
+    assert_rows(stored, [("second", '{"seq":1,"action":"add","data":{"sku":"7"}}')])

@@ -3,6 +3,7 @@
 from tidemart.plans.behaviour import audience, devices, identity, search, sessions
 from tidemart.plans.dimensions import catalog, history, products, reload, sync
 from tidemart.plans.facts import (
+    backfill,
     corrections,
     interactions,
     logs,
@@ -18,7 +19,7 @@ from tidemart.plans.metrics import export, interest, lateness, live_names, resta
 from tidemart.plans.models import demand, propensity, ratings, recommendations, segments
 from tidemart.plans.quality import changes, deliveries, errors, mismatches, orphans, quarantine
 from tidemart.plans.reports import assortment, customers, revenue
-from tidemart.plans.runs import trade_side, traffic_side
+from tidemart.plans.runs import engagement, takings, trade_side, traffic_side
 
 # Each streaming job, with the function that starts its query without waiting for it.
 _STREAMING = {
@@ -61,7 +62,13 @@ _WATERMARKED = {
     live_orders.live_order_details: live_orders.start_live_order_details,
 }
 
-_LAYERED = (trade_side.trade_warehouse_run, trade_side.shop_sales_run, traffic_side.traffic_warehouse_run)
+_LAYERED = (
+    trade_side.trade_warehouse_run,
+    trade_side.shop_sales_run,
+    traffic_side.traffic_warehouse_run,
+    engagement.engagement_warehouse_run,
+    takings.paid_lines_topic_run,
+)
 
 _BATCH = (
     catalog.dim_table_lifecycle,
@@ -70,6 +77,7 @@ _BATCH = (
     history.order_price_as_of,
     reload.dim_reload_diff,
     routing.routing_rules_current,
+    backfill.fact_rule_backfill,
     visitors.device_first_visit,
     export.metric_json_export,
     lateness.lateness_tradeoff,
@@ -83,6 +91,7 @@ _BATCH = (
     search.top_keywords_daily,
     search.frequent_search_phrases,
     search.keyword_smart_segmentation,
+    search.sentence_search_keywords,
     search.lexicon_candidates,
     audience.rolling_visitors_approx,
     audience.channel_overlap_approx,
@@ -101,6 +110,7 @@ _BATCH = (
     customers.search_order_attribution,
     customers.user_activity_summary,
     customers.abandoned_carts,
+    customers.sales_by_age_group,
     quarantine.log_quarantine,
     quarantine.change_quarantine,
     changes.column_change_log,
