@@ -1,6 +1,8 @@
 import random
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.compare import assert_rows
 from tests.llm.corpora import frame, prose, sha256, with_ids, words_of
@@ -43,11 +45,11 @@ def test_thirteen_words_are_found_at_every_alignment_and_twelve_are_not(spark):
     assert_rows(remove_repeated_passages(frame(spark, docs)).select("doc_id", "spans.start", "spans.stop"), expected)
 
 
-@pytest.mark.parametrize("window", [8, 13])
-def test_texts_of_two_words_in_which_most_hits_do_not_extend(spark, fragmented, window):
+@pytest.mark.parametrize(("window", "crowd"), [(8, 1000), (13, 1000), (13, 22)])
+def test_texts_of_two_words_in_which_most_hits_do_not_extend(spark, fragmented, window, crowd):
     draw = random.Random(window)
     docs = [(doc_id, " ".join(draw.choices("ab", k=draw.randint(0, 40)))) for doc_id in draw.sample(range(999), 200)]
-    assert_rows(remove_repeated_passages(frame(spark, docs), window).drop("spans"), plain_removal(docs, window))
+    assert_rows(remove_repeated_passages(frame(spark, docs), window, crowd).drop("spans"), plain_removal(docs, window))
 
 
 def test_a_passage_in_a_third_of_all_documents_stays_in_the_first(spark):
@@ -56,6 +58,14 @@ def test_a_passage_in_a_third_of_all_documents_stays_in_the_first(spark):
     assert_rows(remove_repeated_passages(frame(spark, docs)).drop("spans"), plain_removal(docs))
 
 
+def test_a_crowd_in_one_chunk_meets_single_holders_in_others(spark):
+    passage = prose(0, 20)
+    crowd = [(doc_id, f"{prose(doc_id, doc_id % 7)} {passage}") for doc_id in range(10, 50)]
+    parts = [[(1, f"x y {passage[30:]}")], crowd, [(99, f"z {passage[:-30]}")]]
+    docs = reduce(DataFrame.union, [frame(spark, part).coalesce(1) for part in parts])
+    assert_rows(remove_repeated_passages(docs).drop("spans"), plain_removal(sum(parts, [])))
+
+
 @pytest.mark.parametrize("docs", [[], [(1, None), (2, "few words")]])
 def test_nothing_to_probe(spark, docs):
     assert_rows(remove_repeated_passages(frame(spark, docs)).drop("spans"), plain_removal(docs))

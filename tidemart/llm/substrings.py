@@ -2,32 +2,31 @@
 
 1. Every document is cut into non-overlapping blocks of half a window, its anchors. A repeat of a whole window
    covers at least one anchor of the earlier document.
-2. Every rolling block of every document probes the anchors. Most text has no hit and takes no further part.
-3. At both ends of a hit, the block is extended to a full window in every possible way. An extension holds if it
-   equals one made in an earlier document.
-4. Overlapping extensions are merged into maximal repeats.
-
-Documents are never paired. Hashes travel in packets, one per chunk of documents and bucket of hashes, and a chunk
-sends each hash at most twice, so a passage that a third of the corpus shares adds next to nothing to its bucket.
-Extensions are compared by a 64-bit hash within buckets that a second hash picks. As buckets keep their size, the
-chance of a false match stays near 1e-12 per window however large the corpus is.
+2. Every rolling block of every document probes the anchors, by hash. Most text has no hit and takes no further part.
+3. Both ends of a hit meet with the words around them, and the later one is extended to the left and right as far as
+   whole windows agree word for word. Hashes only bring texts together, so a collision never removes a word.
+4. The extended hits along a longer passage overlap, and are merged into one maximal repeat.
+
+Records travel in packets, one per chunk of documents and bucket. A block that very many documents share is crowded:
+a chunk reports it once, and each window around it meets its equals in a bucket of its own.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import compress
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh32_intdigest
 
 from tidemart.llm.batches import (
     Batches,
     Columns,
+    binary_array,
     chunks,
     list_array,
     map_batches,
@@ -37,163 +36,199 @@ from tidemart.llm.batches import (
     text_bytes,
 )
 
+# A bucket of probes stands for this much text. Hits carry words, and are dealt into several times as many buckets.
 TEXT_BYTES_PER_BUCKET = 16 << 20
 MIN_BUCKETS = 64
-
-# What a packet holds: rolling hashes, hashes that are also anchors, or hashes already known to match.
-_PROBES, _ANCHORS, _SETTLED = _ROLES = range(3)
+HIT_BUCKETS_PER_BUCKET = 4
+# A block is crowded if it occurs more often than this in one chunk, or in all of them together.
+CROWD_IN_CHUNK = 16
+CROWD_IN_CORPUS = 4096
+
+# What a packet of hashes holds: rolling blocks, anchors, news of a crowd, or the members of one.
+_PROBES, _ANCHORS, _CROWDS, _MEMBERS = _ROLES = range(4)
+# A stretch of words. Rows that share an id are told apart by a hash of their text.
+_SPAN = np.dtype([("text_hash", "<u8"), ("start", "<i4"), ("stop", "<i4")])
+_HIT = np.dtype([("route", "<u4"), ("doc_id", "<i8"), ("span", _SPAN)])
+_ROUTES = 2**31 - 1
+
+_HASH_PACKETS = "bucket int, role byte, keys array<int>, doc_ids array<long>"
+_HIT_PACKETS = "bucket int, hits binary, texts binary"
 _RESULT = "doc_id long, n_words long, n_removed long, spans array<struct<start: long, stop: long>>, text binary"
 
 
-def remove_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window_words: int = 13, crowd: int = CROWD_IN_CORPUS) -> DataFrame:
     """Remove every word inside `window_words` consecutive words that also occur in a document with a smaller id.
 
     Words are separated by ASCII white space and compared as they are. For each row of `docs` the result has `doc_id`,
     `n_words`, `n_removed`, the removed `spans` (word positions from 0, `stop` not included) and `text`, the kept
     words joined by spaces. A null text has no words, and a text shorter than the window loses none. Texts count in
     full, however long. Rows with the same id take nothing from each other, nor does a text from itself.
+    The size of a `crowd` changes only how the work is spread.
     """
     texts = text_bytes(docs)
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    search = _Search(window_words, max(MIN_BUCKETS, shuffle_partitions(docs), size // TEXT_BYTES_PER_BUCKET))
-    hits = _exchange(texts, search.probe, _meet_an_anchor, "int")
-    repeats = _exchange(texts.join(hits, "doc_id"), search.extend, _come_later, "long")
-    kept = map_batches(texts.join(repeats, "doc_id", "left"), search.cut, _RESULT)
+    search = _Search(window_words, crowd, max(MIN_BUCKETS, shuffle_partitions(docs), size // TEXT_BYTES_PER_BUCKET))
+    hits = _by_document(map_batches(texts, search.send_hashes, _HASH_PACKETS), search.probe)
+    # Both joins share one shuffle of the texts.
+    packed = map_batches(texts, _compress_texts, "doc_id long, text binary").where("doc_id IS NOT NULL")
+    repeats = _by_document(map_batches(packed.join(hits, "doc_id"), search.send_hits, _HIT_PACKETS), search.extend)
+    kept = map_batches(packed.join(repeats, "doc_id", "left"), _cut, _RESULT)
     return kept.withColumn("text", F.col("text").cast("string"))
 
 
-class _Search:
-    """The three passes over the texts."""
+def _by_document(packets: DataFrame, answer: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Answer each bucket with records for documents, and give each document all of its own as bytes in `found`."""
 
-    def __init__(self, window_words: int, buckets: int):
-        self.window, self.block, self.buckets = window_words, (window_words + 1) // 2, buckets
-        self.factors = np.random.default_rng(0).integers(2**64, size=(2, window_words), dtype=np.uint64) | 1
+    def answer_in_rows(bucket: pa.Table) -> Columns:
+        doc_ids, records = answer(bucket)
+        owners, sizes = np.unique(doc_ids, return_counts=True)
+        return owners, binary_array(records[np.argsort(doc_ids)], offsets(sizes))
 
-    def probe(self, batches: Batches) -> Iterator[Columns]:
-        for chunk in chunks(batches):
-            found = []
-            for text in chunk["text"].to_pylist():
-                keys, routes = self._blocks(_word_hashes(text.split()))
-                found.append((keys, routes, np.arange(len(keys)) % self.block == 0))
-            yield self._packets(chunk, found)
+    answers = map_groups(packets, "bucket", answer_in_rows, "doc_id long, found binary")
+    return answers.groupBy("doc_id").agg(F.collect_list("found").alias("found"))
 
-    def extend(self, batches: Batches) -> Iterator[Columns]:
-        for chunk in chunks(batches):
-            found = []
-            for text, hit_keys in zip(chunk["text"].to_pylist(), chunk["keys"]):
-                words = _word_hashes(text.split())
-                hits_before = offsets(np.isin(self._blocks(words)[0], hit_keys.values.to_numpy()))
-                keys, routes = self._windows(words)
-                around_hit = hits_before[self.window - self.block + 1 :] > hits_before[: len(keys)]
-                found.append((keys[around_hit], routes[around_hit], np.zeros(around_hit.sum(), bool)))
-            yield self._packets(chunk, found)
-
-    def cut(self, batches: Batches) -> Iterator[Columns]:
+
+@dataclass(frozen=True)
+class _Search:
+    window: int
+    crowd: int
+    buckets: int
+
+    @property
+    def block(self) -> int:
+        return (self.window + 1) // 2
+
+    def _hash_blocks(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """For every rolling block an even key, and a route that picks its bucket."""
+        hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+        factors = np.array([xxh3_64_intdigest(b"", place) | 1 for place in range(self.block)], np.uint64)
+        rolled = np.correlate(hashes, factors) if len(words) >= self.block else hashes[:0]
+        return (rolled >> 32).astype(np.int32) & ~1, rolled.astype(np.uint32)
+
+    def send_hashes(self, batches: Batches) -> Iterator[Columns]:
         for chunk in chunks(batches):
-            yield chunk["doc_id"], *map(list, zip(*map(self._cut_one, chunk["text"].to_pylist(), chunk["keys"])))
-
-    def _cut_one(self, text: bytes, repeated_keys: pa.ListScalar) -> tuple[int, int, list, bytes]:
-        words = text.split()
-        if not repeated_keys.is_valid or len(words) < self.window:
-            return len(words), 0, [], b" ".join(words)
-        repeated = np.isin(self._windows(_word_hashes(words))[0], repeated_keys.values.to_numpy())
-        removed = np.convolve(repeated, np.ones(self.window, bool))
-        edges = np.flatnonzero(np.diff(removed, prepend=False, append=False)).tolist()
-        kept = b" ".join(compress(words, (~removed).tolist()))
-        return len(words), int(removed.sum()), list(zip(edges[::2], edges[1::2])), kept
-
-    def _blocks(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Key and route of every rolling block. A short key will do, since a false hit fails to extend."""
-        hashes = _rolling(words, self.factors[0, : self.block])
-        return (hashes >> 32).astype(np.int32), hashes.astype(np.uint32)
-
-    def _windows(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        keys, routes = (_rolling(words, factors) for factors in self.factors)
-        return keys.view(np.int64), (routes >> 32).astype(np.uint32)
-
-    def _packets(self, chunk: pa.RecordBatch, found: list[tuple[np.ndarray, ...]]) -> Columns:
-        """Pack the keys, routes and anchor marks of a chunk's documents by bucket and role.
-
-        Of the documents that share a hash, only the first and the last go to its bucket. Those in between have
-        already found their match, and pass through a bucket picked by their id.
-        """
-        keys, routes, anchors = map(np.concatenate, zip(*found))
-        doc_ids = np.repeat(chunk["doc_id"].to_numpy(), [len(own[0]) for own in found])
-        holders = _Holders.of(keys + (routes.astype(np.int64) << 32), doc_ids, anchors)
-        settled = (holders.first < doc_ids) & (doc_ids < holders.last)
-        sent = settled.copy()
-        for end in (holders.first, holders.last):
-            sent[holders.one_per_key(doc_ids == end)] = True
-
-        routes[settled] = doc_ids[settled].view(np.uint64) * self.factors[0, 0] >> 32
-        roles = np.where(settled, _SETTLED, np.where(holders.anchored, _ANCHORS, _PROBES))
-        packet_of = (routes % self.buckets * len(_ROLES) + roles)[sent]
-        order = np.flatnonzero(sent)[np.argsort(packet_of, kind="stable")]
+            hashed = [self._hash_blocks(text.split()) for text in chunk["text"].to_pylist()]
+            (keys, routes), sizes = map(np.concatenate, zip(*hashed)), [len(own_keys) for own_keys, _ in hashed]
+            doc_ids = np.repeat(chunk["doc_id"].to_numpy(), sizes)
+            roles = np.concatenate([np.where(np.arange(size) % self.block, _PROBES, _ANCHORS) for size in sizes])
+
+            hashes = routes.astype(np.int64) << 32 ^ keys
+            distinct, counts = np.unique(hashes, return_counts=True)
+            members = np.flatnonzero(pc.is_in(hashes, pa.array(distinct[counts > CROWD_IN_CHUNK])))
+            news = members[np.unique(hashes[members], return_index=True)[1]]
+            yield self._hash_packets(keys[news], routes[news], doc_ids[news], np.full(len(news), _CROWDS))
+            # Members need no answer from their block's bucket, and pass through one that their id picks.
+            roles[members], routes[members] = _MEMBERS, doc_ids[members] % _ROUTES
+            yield self._hash_packets(keys, routes, doc_ids, roles)
+
+    def _hash_packets(self, keys: np.ndarray, routes: np.ndarray, doc_ids: np.ndarray, roles: np.ndarray) -> Columns:
+        packet_of = routes % self.buckets * len(_ROLES) + roles
+        order = np.argsort(packet_of, kind="stable")
         packets, sizes = np.unique(packet_of, return_counts=True)
         bounds = offsets(sizes)
         return *np.divmod(packets, len(_ROLES)), list_array(keys[order], bounds), list_array(doc_ids[order], bounds)
 
-
-def _word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-
-
-def _rolling(words: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    return np.correlate(words, factors) if len(words) >= len(factors) else words[:0]
-
-
-@dataclass(frozen=True)
-class _Holders:
-    """For each occurrence of a key: its document, the first and last document with that key, and if it is an anchor."""
-
-    key_numbers: np.ndarray
-    own: np.ndarray
-    first: np.ndarray
-    last: np.ndarray
-    anchored: np.ndarray
-
-    @classmethod
-    def of(cls, keys: np.ndarray, doc_ids: np.ndarray, anchors: np.ndarray) -> "_Holders":
-        distinct, numbers = np.unique(keys, return_inverse=True)
-
-        def per_key(pick: np.ufunc, values: np.ndarray) -> np.ndarray:
-            picked = np.empty(len(distinct), values.dtype)
-            picked[numbers] = values
-            pick.at(picked, numbers, values)
-            return picked[numbers]
-
-        anchored = per_key(np.maximum, anchors.view(np.uint8)) > 0
-        return cls(numbers, doc_ids, per_key(np.minimum, doc_ids), per_key(np.maximum, doc_ids), anchored)
-
-    def one_per_key(self, eligible: np.ndarray) -> np.ndarray:
-        """The index of one eligible occurrence of each key, all of which have one."""
-        chosen = np.empty(self.key_numbers.max(initial=-1) + 1, np.int64)
-        chosen[self.key_numbers[eligible]] = np.flatnonzero(eligible)
-        return chosen
-
-
-def _meet_an_anchor(holders: _Holders) -> np.ndarray:
-    return holders.anchored & (holders.first < holders.last)
-
-
-def _come_later(holders: _Holders) -> np.ndarray:
-    return holders.first < holders.own
-
-
-def _exchange(texts: DataFrame, send: Callable, matches: Callable, key_type: str) -> DataFrame:
-    """Bring equal hashes together, and give each document with matches its matching `keys`."""
-    keys = f"keys array<{key_type}>"
-    packets = map_batches(texts, send, f"bucket int, role byte, {keys}, doc_ids array<long>")
-    answers = map_groups(packets, "bucket", partial(_answer, matches), f"doc_id long, {keys}")
-    return answers.groupBy("doc_id").agg(F.flatten(F.collect_list("keys")).alias("keys"))
-
-
-def _answer(matches: Callable[[_Holders], np.ndarray], packets: pa.Table) -> Columns:
-    keys, doc_ids = (pc.list_flatten(packets[name]).to_numpy() for name in ("keys", "doc_ids"))
-    roles = np.repeat(packets["role"].to_numpy(), pc.list_value_length(packets["keys"]).to_numpy())
-    matching = roles == _SETTLED
-    asked = ~matching
-    matching[asked] = matches(_Holders.of(keys[asked], doc_ids[asked], roles[asked] == _ANCHORS))
-    keys, doc_ids = keys[matching], doc_ids[matching]
-    owners, sizes = np.unique(doc_ids, return_counts=True)
-    return owners, list_array(keys[np.argsort(doc_ids)], offsets(sizes))
+    def probe(self, packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The holders of each key that is an anchor and occurs in two documents. A crowded key comes back odd."""
+        keys, doc_ids = (pc.list_flatten(packets[name]).to_numpy() for name in ("keys", "doc_ids"))
+        roles = np.repeat(packets["role"].to_numpy(), pc.list_value_length(packets["keys"]).to_numpy())
+        index = pa.array(keys[(roles == _ANCHORS) | (roles == _CROWDS)])
+        entries = pc.index_in(keys, index).fill_null(-1).to_numpy()
+        met, members = np.flatnonzero((entries >= 0) & (roles != _MEMBERS)), roles == _MEMBERS
+        entries, holders = entries[met], doc_ids[met]
+
+        def count_by_key(conditions: np.ndarray | None = None) -> np.ndarray:
+            return np.bincount(entries, conditions)[entries]
+
+        some_holder = np.zeros(len(index), np.int64)
+        some_holder[entries] = holders
+        crowded = (count_by_key(roles[met] == _CROWDS) > 0) | (count_by_key() > self.crowd)
+        hit = crowded | (count_by_key(holders != some_holder[entries]) > 0)
+        return np.append(holders[hit], doc_ids[members]), np.append((keys[met] | crowded)[hit], keys[members] | 1)
+
+    def send_hits(self, batches: Batches) -> Iterator[Columns]:
+        """Words that a chunk has already sent for a smaller id are a repeat as they stand, and go as a bare span."""
+        for chunk in chunks(batches):
+            first_holders, hits, texts = {}, [], []
+            for doc_id, packed, found in zip(*chunk.sort_by("doc_id").to_pydict().values()):
+                words, text_hash, settled = zstandard.decompress(packed).split(), xxh3_64_intdigest(packed), []
+                for route, start, stop in self._hits_in(words, np.frombuffer(b"".join(found), np.int32)):
+                    text = b" ".join(words[start:stop])
+                    if first_holders.setdefault(text, doc_id) < doc_id:
+                        settled.append((start, stop))
+                    else:
+                        meeting = xxh32_intdigest(text) if route is None else route
+                        hits.append((meeting, doc_id, (text_hash, start, stop)))
+                        texts.append(text)
+                for start, stop in _merged(settled):
+                    hits.append((doc_id % _ROUTES, doc_id, (text_hash, start, stop)))
+                    texts.append(b"")
+            yield self._hit_packets(np.array(hits, _HIT), np.array(texts, object))
+
+    def _hits_in(self, words: list[bytes], hit_keys: np.ndarray) -> Iterator[tuple[int | None, int, int]]:
+        """Route, start and stop of the words around each hit. A crowded hit gives each window, without a route."""
+        if len(words) < self.window:
+            return
+        (keys, routes), reach = self._hash_blocks(words), self.window - self.block
+        places = np.flatnonzero(np.isin(keys, hit_keys))
+        starts, stops = np.maximum(places - reach, 0), np.minimum(places + self.window, len(words))
+        yield from zip(routes[places].tolist(), starts.tolist(), stops.tolist())
+        crowded_before = offsets(np.isin(keys | 1, hit_keys))
+        for start in np.flatnonzero(crowded_before[reach + 1 :] > crowded_before[: -reach - 1]).tolist():
+            yield None, start, start + self.window
+
+    def _hit_packets(self, hits: np.ndarray, texts: np.ndarray) -> Columns:
+        bucket_of = hits["route"] % (self.buckets * HIT_BUCKETS_PER_BUCKET)
+        buckets, sizes = np.unique(bucket_of, return_counts=True)
+        packets = np.split(np.argsort(bucket_of, kind="stable"), np.cumsum(sizes))[:-1]
+        packed_hits = [zstandard.compress(hits[packet].tobytes()) for packet in packets]
+        return buckets, packed_hits, [zstandard.compress(b"\n".join(texts[packet])) for packet in packets]
+
+    def extend(self, packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The hits that extend to a repeat, with the span of all windows around them that an earlier document has."""
+        hits = np.frombuffer(b"".join(map(zstandard.decompress, packets["hits"].to_pylist())), _HIT)
+        texts = b"\n".join(map(zstandard.decompress, packets["texts"].to_pylist())).split(b"\n")
+        doc_ids, repeats = hits["doc_id"].tolist(), []
+        for _, meeting in groupby(np.lexsort((doc_ids, hits["route"])).tolist(), hits["route"].tolist().__getitem__):
+            first_holders = {}
+            for hit in meeting:
+                words, doc_id = tuple(texts[hit].split()), doc_ids[hit]
+                windows = (words[at : at + self.window] for at in range(len(words) - self.window + 1))
+                agree = [first_holders.setdefault(window, doc_id) < doc_id for window in windows] if words else [True]
+                if any(agree):
+                    repeats.append((hit, agree.index(True), agree[::-1].index(True)))
+        extended, left_short, right_short = np.array(repeats, np.int32).reshape(-1, 3).T
+        spans = hits["span"][extended]
+        spans["start"] += left_short
+        spans["stop"] -= right_short
+        return hits["doc_id"][extended], spans
+
+
+def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans in order, with those that overlap or touch made one."""
+    merged = []
+    for start, stop in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(stop, merged[-1][1])
+        else:
+            merged.append((start, stop))
+    return merged
+
+
+def _compress_texts(batches: Batches) -> Iterator[Columns]:
+    pack = zstandard.ZstdCompressor().compress
+    for chunk in chunks(batches):
+        yield chunk["doc_id"], list(map(pack, chunk["text"].to_pylist()))
+
+
+def _cut(batches: Batches) -> Iterator[Columns]:
+    for chunk in chunks(batches):
+        yield chunk["doc_id"], *map(list, zip(*map(_cut_one, chunk["text"].to_pylist(), chunk["found"].to_pylist())))
+
+
+def _cut_one(packed: bytes, found: list[bytes] | None) -> tuple[int, int, list, bytes]:
+    words, hits = zstandard.decompress(packed).split(), np.frombuffer(b"".join(found or []), _SPAN)
+    spans = _merged(hits[hits["text_hash"] == xxh3_64_intdigest(packed)][["start", "stop"]].tolist())
+    edges = [0, *chain.from_iterable(spans), len(words)]
+    kept = list(chain.from_iterable(words[start:stop] for start, stop in zip(edges[::2], edges[1::2])))
+    return len(words), len(words) - len(kept), spans, b" ".join(kept)
