@@ -25,6 +25,11 @@ def text_bytes(docs: DataFrame, *more: str) -> DataFrame:
     return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), text, *more)
 
 
+def in_stable_order(texts: DataFrame) -> DataFrame:
+    """Each partition by id, so that a task that has to run again cuts the same chunks and sends the same rows."""
+    return texts.sortWithinPartitions("doc_id", "text")
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """Run `function` on the batches of each partition."""
     as_batch = _batch_maker(rows, schema)

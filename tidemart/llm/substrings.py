@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh32_intdigest
@@ -28,6 +29,7 @@ from tidemart.llm.batches import (
     Columns,
     binary_array,
     chunks,
+    in_stable_order,
     list_array,
     map_batches,
     map_groups,
@@ -68,10 +70,11 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 13, crowd: int
     texts = text_bytes(docs)
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     search = _Search(window_words, crowd, max(MIN_BUCKETS, shuffle_partitions(docs), size // TEXT_BYTES_PER_BUCKET))
-    hits = _by_document(map_batches(texts, search.send_hashes, _HASH_PACKETS), search.probe)
+    hits = _by_document(map_batches(in_stable_order(texts), search.send_hashes, _HASH_PACKETS), search.probe)
     # Both joins share one shuffle of the texts.
     packed = map_batches(texts, _compress_texts, "doc_id long, text binary").where("doc_id IS NOT NULL")
-    repeats = _by_document(map_batches(packed.join(hits, "doc_id"), search.send_hits, _HIT_PACKETS), search.extend)
+    hit_texts = in_stable_order(packed.join(hits, "doc_id"))
+    repeats = _by_document(map_batches(hit_texts, search.send_hits, _HIT_PACKETS), search.extend)
     kept = map_batches(packed.join(repeats, "doc_id", "left"), _cut, _RESULT)
     return kept.withColumn("text", F.col("text").cast("string"))
 
@@ -112,7 +115,7 @@ class _Search:
             doc_ids = np.repeat(chunk["doc_id"].to_numpy(), sizes)
             roles = np.concatenate([np.where(np.arange(size) % self.block, _PROBES, _ANCHORS) for size in sizes])
 
-            hashes = routes.astype(np.int64) << 32 ^ keys
+            hashes = _full_keys(keys, routes)
             distinct, counts = np.unique(hashes, return_counts=True)
             members = np.flatnonzero(pc.is_in(hashes, pa.array(distinct[counts > CROWD_IN_CHUNK])))
             news = members[np.unique(hashes[members], return_index=True)[1]]
@@ -129,7 +132,7 @@ class _Search:
         return *np.divmod(packets, len(_ROLES)), list_array(keys[order], bounds), list_array(doc_ids[order], bounds)
 
     def probe(self, packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The holders of each key that is an anchor and occurs in two documents. A crowded key comes back odd."""
+        """The holders of each anchor that two documents have, with its full key, or if crowded its key made odd."""
         keys, doc_ids = (pc.list_flatten(packets[name]).to_numpy() for name in ("keys", "doc_ids"))
         roles = np.repeat(packets["role"].to_numpy(), pc.list_value_length(packets["keys"]).to_numpy())
         index = pa.array(keys[(roles == _ANCHORS) | (roles == _CROWDS)])
@@ -144,15 +147,16 @@ class _Search:
         some_holder[entries] = holders
         crowded = (count_by_key(roles[met] == _CROWDS) > 0) | (count_by_key() > self.crowd)
         hit = crowded | (count_by_key(holders != some_holder[entries]) > 0)
-        return np.append(holders[hit], doc_ids[members]), np.append((keys[met] | crowded)[hit], keys[members] | 1)
+        marks = np.where(crowded, keys[met] | 1, _full_keys(keys[met], packets["bucket"][0].as_py()))
+        return np.append(holders[hit], doc_ids[members]), np.append(marks[hit], keys[members] | 1)
 
     def send_hits(self, batches: Batches) -> Iterator[Columns]:
         """Words that a chunk has already sent for a smaller id are a repeat as they stand, and go as a bare span."""
         for chunk in chunks(batches):
             first_holders, hits, texts = {}, [], []
-            for doc_id, packed, found in zip(*chunk.sort_by("doc_id").to_pydict().values()):
+            for doc_id, packed, found in zip(*chunk.to_pydict().values()):
                 words, text_hash, settled = zstandard.decompress(packed).split(), xxh3_64_intdigest(packed), []
-                for route, start, stop in self._hits_in(words, np.frombuffer(b"".join(found), np.int32)):
+                for route, start, stop in self._hits_in(words, np.frombuffer(b"".join(found), np.int64)):
                     text = b" ".join(words[start:stop])
                     if first_holders.setdefault(text, doc_id) < doc_id:
                         settled.append((start, stop))
@@ -166,11 +170,16 @@ class _Search:
             yield self._hit_packets(np.array(hits, _HIT), np.array(texts, object))
 
     def _hits_in(self, words: list[bytes], hit_keys: np.ndarray) -> Iterator[tuple[int | None, int, int]]:
-        """Route, start and stop of the words around each hit. A crowded hit gives each window, without a route."""
+        """Route, start and stop of the words around each hit. A crowded hit gives each window, without a route.
+
+        Of the hits in one window, the one with the least route is enough, since all its holders pick the same.
+        """
         if len(words) < self.window:
             return
         (keys, routes), reach = self._hash_blocks(words), self.window - self.block
-        places = np.flatnonzero(np.isin(keys, hit_keys))
+        is_hit = np.isin(_full_keys(keys, routes % self.buckets), hit_keys)
+        choices = sliding_window_view(np.where(is_hit, routes, np.inf), reach + 1).argmin(axis=1)
+        places = np.flatnonzero(is_hit & (np.bincount(choices + np.arange(len(choices)), minlength=len(keys)) > 0))
         starts, stops = np.maximum(places - reach, 0), np.minimum(places + self.window, len(words))
         yield from zip(routes[places].tolist(), starts.tolist(), stops.tolist())
         crowded_before = offsets(np.isin(keys | 1, hit_keys))
@@ -204,6 +213,10 @@ class _Search:
         return hits["doc_id"][extended], spans
 
 
+def _full_keys(keys: np.ndarray, upper_halves: np.ndarray | int) -> np.ndarray:
+    return np.int64(upper_halves) << 32 | keys.view(np.uint32)
+
+
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Spans in order, with those that overlap or touch made one."""
     merged = []
