@@ -53,6 +53,7 @@ LAYOUTS = {
         '<p hidden>d<p>And here<![odd]></p><div style="display: none"><p>e</div><p>too<a href="/cut',
         "Seen here\nAnd here\ntoo",
     ),
+    "absurd references": (f"<p>a &#{'9' * 5000}; &#{'0' * 5000}98;", "a \N{REPLACEMENT CHARACTER} b"),
     "no markup": ("Just  a few words", "Just a few words"),
     "no story": (f"<nav>{MENU}</nav><footer>All rights reserved</footer>", ""),
 }

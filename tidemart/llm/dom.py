@@ -56,6 +56,8 @@ _ASIDE_WORDS = frozenset(
 )
 _MENTIONING_WORDS = frozenset("has no with without".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Python refuses numbers of thousands of digits. Eight are enough to be beyond every character.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -84,7 +86,7 @@ class _Open(NamedTuple):
 def parse_page(html: str) -> list[Node]:
     """The nodes in page order, after the root. Missing end tags are made up for, and stray ones ignored."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\ufeff"))
+    builder.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
     # What is left unread and starts like markup is a tag or comment that the end of the page has cut off.
     if not re.match("<[a-zA-Z/!?]", builder.rawdata):
         builder.close()
