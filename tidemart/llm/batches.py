@@ -33,7 +33,14 @@ def in_stable_order(texts: DataFrame) -> DataFrame:
 def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """Run `function` on the batches of each partition."""
     as_batch = _batch_maker(rows, schema)
-    return rows.mapInArrow(lambda batches: map(as_batch, function(filter(len, batches))), schema)
+
+    def run(batches: Batches) -> Batches:
+        # Workers are reused, and Arrow's pool would make each keep the most that any of its tasks has needed.
+        pa.default_memory_pool().release_unused()
+        yield from map(as_batch, function(filter(len, batches)))
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:

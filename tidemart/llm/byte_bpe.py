@@ -8,7 +8,7 @@ and laid out by position. A block asks for each word once, so frequent words do
 
 import base64
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
 from itertools import chain
 from pathlib import Path
@@ -27,6 +27,7 @@ from tidemart.llm.batches import (
     Columns,
     chain_lists,
     chunks,
+    in_stable_order,
     list_array,
     map_batches,
     map_cogroups,
@@ -39,7 +40,9 @@ from tidemart.session import write_out
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 8 << 20
+# There is a bucket per shuffle partition, and at least this many. One with more words merges some of them again.
 MIN_BUCKETS = 128
+WORDS_PER_BUCKET = 500_000
 # Decoding joins this many consecutive ids in one row, because a row costs far more than a probe of the table.
 IDS_PER_ROW = 16
 
@@ -61,8 +64,7 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, block_by
     A null or empty text has no ids. Texts and words are encoded in full, however long. Of equal pairs in a word the
     leftmost merges first. Repeated rows are encoded once each.
     """
-    # Sorted, a task that has to run again cuts the same blocks.
-    texts = text_bytes(docs).sortWithinPartitions("doc_id", "text").withColumn("row", F.monotonically_increasing_id())
+    texts = in_stable_order(text_bytes(docs)).withColumn("row", F.monotonically_increasing_id())
     schema = "block binary, doc_ids array<long>, word_counts array<int>, words binary, positions binary"
     blocks = map_batches(texts, partial(_explode, pattern, block_bytes), schema).repartition("block")
 
@@ -137,7 +139,7 @@ def _request(buckets: int, batches: Batches) -> Iterator[Columns]:
 
 
 def _answer(ranks: Ranks, batches: Batches) -> Iterator[Columns]:
-    ids_of, current_bucket = cache(partial(merge_word, ranks=ranks)), None
+    ids_of, current_bucket = lru_cache(WORDS_PER_BUCKET)(partial(merge_word, ranks=ranks)), None
     for chunk in chunks(batches, "words"):
         id_counts, ids = [], []
         for bucket, packed in zip(chunk["bucket"].to_pylist(), chunk["words"].to_pylist()):
