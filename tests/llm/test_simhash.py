@@ -59,14 +59,16 @@ def test_a_tied_vote_leaves_the_bit_clear():
 
 
 @pytest.mark.parametrize("max_distance", [0, 1, 3, 4, 7, 8])
-def test_bit_sliced_distances_match_counting_bits(max_distance):
+def test_bit_sliced_distances_match_counting_bits(monkeypatch, max_distance):
+    monkeypatch.setattr("tidemart.llm.simhash.BLOCKS_PER_LOT", 50)
     draw = random.Random(max_distance)
     centre = draw.getrandbits(64)
     prints = [centre ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, 6))) for _ in range(200)]
     starts, ends = np.array([sorted((draw.randint(0, 200), draw.randint(0, 200))) for _ in prints]).T
-    found = close_pairs(np.array(prints, np.uint64).view(np.int64), starts, ends, max_distance)
+    lots = close_pairs(np.array(prints, np.uint64).view(np.int64), starts, ends, max_distance)
+    found = sorted(pair for lot in lots for pair in zip(*lot))
     pairs = [(one, other) for one in range(200) for other in range(starts[one], ends[one])]
-    assert sorted(zip(*found)) == [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= max_distance]
+    assert found == [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= max_distance]
 
 
 @pytest.mark.parametrize(("count", "tables"), [(10**5, 5), (10**8, 15), (10**11, 35)])

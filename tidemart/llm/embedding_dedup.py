@@ -3,11 +3,14 @@
 Equal vectors are collapsed first. Each distinct vector goes to the filters that it passes, and those that meet in
 a filter are verified by their exact cosine. A pair counts only in the first filter that it shares, so links can be
 added up where they are found, and no pair ever leaves a task.
+
+A crowd of near-copies shares nearly all its filters. Its members are compared with each other only in the fullest,
+their home, and in the other filters only with outsiders.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,12 +21,13 @@ from tidemart.llm.cap_filters import CapFilters, design_filters
 from tidemart.llm.groups import TILE_PAIR, least_linked, salted_lookup, tile_buckets
 from tidemart.llm.vectors import as_matrix, has_direction, rescaled
 from tidemart.operators.graphs import connected_components
-from tidemart.operators.joins import lookup
+from tidemart.operators.joins import join_on, lookup
 from tidemart.operators.keyed import latest
 from tidemart.session import write_out
 
 ROWS_PER_FILTER = 128
 TILE_ROWS = 512
+VECTORS_AT_ONCE = 128
 
 _VECTOR = ["label", "embedding"]
 _BUCKET = ("label", "filter")
@@ -47,8 +51,9 @@ def embedding_clusters(
     labels = distinct.groupBy("label").agg(F.count("*").alias("rows"), F.max(F.size("embedding")).alias("width"))
     most_rows, width = labels.agg(F.max("rows"), F.max("width")).first()
     filters = design_filters(width or 1, ROWS_PER_FILTER / (most_rows or 1), min_cosine, miss_rate)
-    filtered = map_batches(distinct, partial(_pass_filters, filters), f"{distinct.schema.toDDL()}, filter long")
-    cells = tile_buckets(filtered, _BUCKET, "node", tile_rows)
+    homes, crowds = _find_crowds(distinct, filters, tile_rows)
+    filtered = join_on(_with_filters(lookup(distinct, homes, "node"), filters), crowds, _BUCKET, "left")
+    cells = tile_buckets(filtered, _BUCKET, "node", tile_rows, acquainted="(home = crowd AND home != filter) IS TRUE")
     found = write_out(map_batches(cells, partial(_verify, filters, min_cosine), "src long, dst long, links long"))
 
     links = found.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
@@ -60,30 +65,47 @@ def embedding_clusters(
     return placed.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
-def _pass_filters(filters: CapFilters, batches: Batches) -> Iterator[Columns]:
-    for batch in batches:
-        for start in range(0, len(batch), TILE_ROWS):
-            part = batch.slice(start, TILE_ROWS)
-            rows, numbers = filters.passed(as_matrix(part["embedding"], filters.words.shape[-1]))
-            yield *part.take(rows).columns, numbers
+def _with_filters(rows: DataFrame, filters: CapFilters, *dropped: str) -> DataFrame:
+    """Each row once per `filter` that its vector passes, without the `dropped` columns."""
+
+    def pass_filters(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            for start in range(0, len(batch), VECTORS_AT_ONCE):
+                part = batch.slice(start, VECTORS_AT_ONCE)
+                places, numbers = filters.passed(as_matrix(part["embedding"], filters.words.shape[-1]))
+                yield *part.drop_columns(list(dropped)).take(places).columns, numbers
+
+    return map_batches(rows, pass_filters, f"{rows.drop(*dropped).schema.toDDL()}, filter long")
+
+
+def _find_crowds(distinct: DataFrame, filters: CapFilters, tile_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The `home` of each vector in a filter of more than one tile, and the commonest home, `crowd`, in that filter."""
+    passes = write_out(_with_filters(distinct, filters, "embedding", "copies"))
+    crowded = join_on(passes, write_out(passes.groupBy(*_BUCKET).count().where(F.col("count") > tile_rows)), _BUCKET)
+    homes = write_out(latest(crowded, ["node"], "count", "filter").selectExpr("node", "filter AS home"))
+    visitors = lookup(crowded.drop("count"), homes, "node", "inner").groupBy(*_BUCKET, "home").count()
+    return homes, write_out(latest(visitors, _BUCKET, "count", "home").selectExpr(*_BUCKET, "home AS crowd"))
 
 
 def _verify(filters: CapFilters, min_cosine: float, batches: Batches) -> Iterator[Columns]:
     """For each vector with links in a cell: the least vector it is connected with there, and the copies it links to."""
     for batch, bounds in whole_groups(batches, [*_BUCKET, *TILE_PAIR]):
         vectors = rescaled(as_matrix(batch["embedding"], filters.words.shape[-1]))
-        nodes, copies, sides, numbers = (batch[name].to_numpy() for name in ("node", "copies", "side", "filter"))
+        columns = [batch[name].fill_null(-1).to_numpy() for name in ("node", "copies", "side", "filter", "home")]
         found = []
-        for start, end in pairwise(bounds):
-            left, right = start + _close_pairs(vectors[start:end], sides[start:end], min_cosine)
+        for cell in starmap(slice, pairwise(bounds)):
+            nodes, copies, sides, numbers, homes = (column[cell] for column in columns)
+            left, right = _close_pairs(vectors[cell], sides, min_cosine)
             if len(left):
-                new = ~_share_earlier_filter(filters, vectors[start:end], left - start, right - start, numbers[start])
-                ends, others = np.append(left[new], right[new]), np.append(right[new], left[new])
-                ids, roots = least_linked(nodes[left[new]], nodes[right[new]])
-                links = np.bincount(np.searchsorted(ids, nodes[ends]), copies[others], len(ids))
-                found.append((ids, roots, links.astype(np.int64)))
+                first_shared = ~_share_earlier_filter(filters, vectors[cell], left, right, numbers[0])
+                same_home = (homes[left] == homes[right]) & (homes[left] >= 0)
+                here = np.where(same_home, homes[left] == numbers[0], first_shared)
+                ends, others = np.append(left[here], right[here]), np.append(right[here], left[here])
+                links = np.bincount(ends, copies[others], len(nodes)).astype(np.int64)
+                roots = nodes[least_linked(nodes, left[here], right[here])]
+                found.append(np.array([nodes, roots, links])[:, links > 0])
         if found:
-            yield [np.concatenate(column) for column in zip(*found)]
+            yield np.hstack(found)
 
 
 def _close_pairs(vectors: np.ndarray, sides: np.ndarray, min_cosine: float) -> np.ndarray:

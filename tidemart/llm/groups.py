@@ -23,16 +23,27 @@ def salted_lookup(rows: DataFrame, details: DataFrame, keys: Sequence[str], id_c
     return join_on(salted, copies, [*keys, "salt"], "left").drop("salt")
 
 
-def tile_buckets(rows: DataFrame, keys: Sequence[str], id_column: str, tile_rows: int) -> DataFrame:
+def tile_buckets(
+    rows: DataFrame, keys: Sequence[str], id_column: str, tile_rows: int, acquainted: str = "false"
+) -> DataFrame:
     """Deal rows into cells of bounded size such that any two rows with the same `keys` meet in exactly one cell.
 
     A bucket is cut into tiles of about `tile_rows` rows, and a cell is a `TILE_PAIR`. In a cell of two tiles,
-    rows with `side` -1 meet those with `side` 1. In a cell of one tile, `side` is 0 and all rows meet.
+    rows with `side` -1 meet those with `side` 1. In a cell of one tile, `side` is 0 and all rows meet. Two rows
+    for which the condition `acquainted` holds have met elsewhere, and do not meet here.
     Each partition of the result is sorted by keys, cell and side.
     """
-    tiles = rows.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("tiles"))
-    tiled = join_on(rows, write_out(tiles.where("tiles > 1")), keys, "left").fillna({"tiles": 1})
-    met = tiled.selectExpr("*", f"pmod(hash(`{id_column}`), tiles) AS own", "explode(sequence(0, tiles - 1)) AS other")
+    tiles = rows.groupBy(*keys).agg(
+        F.expr(f"int(ceil(count_if(NOT ({acquainted})) / {tile_rows})) AS tiles"),
+        F.expr(f"int(ceil(count_if({acquainted}) / {tile_rows})) AS acquainted_tiles"),
+    )
+    tiled = join_on(rows, write_out(tiles.where("tiles > 1 OR acquainted_tiles > 0")), keys, "left")
+    # The tiles of acquainted rows have negative numbers.
+    met = tiled.fillna({"tiles": 1, "acquainted_tiles": 0}).where("tiles > 0").selectExpr(
+        "*",
+        f"IF({acquainted}, -1 - pmod(hash({id_column}), acquainted_tiles), pmod(hash({id_column}), tiles)) AS own",
+        f"explode(sequence(IF({acquainted}, 0, -acquainted_tiles), tiles - 1)) AS other",
+    )
     cells = met.select(
         *rows.columns,
         F.least("own", "other").alias(TILE_PAIR[0]),
@@ -42,17 +53,18 @@ def tile_buckets(rows: DataFrame, keys: Sequence[str], id_column: str, tile_rows
     return cells.repartition(*keys, *TILE_PAIR).sortWithinPartitions(*keys, *TILE_PAIR, "side")
 
 
-def least_linked(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids at the ends of some links, and for each the least id that it is connected with.
+def least_linked(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of `ids`, the index of the least id that it is connected with, given links between indexes.
 
     These stars connect the same ids as the links do, with one row per id instead of one per pair.
     """
-    ids, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
-    ends, roots = ends.reshape(2, -1), np.arange(len(ids))
+    order = np.argsort(ids)
+    rank_of = np.argsort(order)
+    ends, roots = rank_of[np.array([left, right])], np.arange(len(ids))
     while ends.size:
         np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(higher := roots[roots], roots):
             roots = higher
         ends = roots[ends]
         ends = ends[:, ends[0] != ends[1]]
-    return ids, ids[roots]
+    return order[roots[rank_of]]

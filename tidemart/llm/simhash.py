@@ -24,6 +24,7 @@ BITS = 64
 HASH_SEED = 42
 TILE_ROWS = 2048
 PLANES_PER_TEST = 8
+BLOCKS_PER_LOT = 4096
 
 _LANES = 64
 _ALL_LANES = np.uint64(2**_LANES - 1)
@@ -89,8 +90,10 @@ def _links(max_distance: int, batches: Batches) -> Iterator[Columns]:
         cell_ends = np.repeat(bounds[1:], sizes)
         far_sides = cell_ends - np.repeat(np.add.reduceat(sides > 0, bounds[:-1]), sizes)
         starts = np.select([sides == 0, sides < 0], [np.arange(len(batch)) + 1, far_sides], cell_ends)
-        left, right = close_pairs(batch["fingerprint"].to_numpy(), starts, cell_ends, max_distance)
-        yield least_linked(nodes[left], nodes[right])
+        rows = roots = np.arange(len(batch))
+        for left, right in close_pairs(batch["fingerprint"].to_numpy(), starts, cell_ends, max_distance):
+            roots = least_linked(nodes, np.append(rows, left), np.append(roots, right))
+        yield nodes[roots != rows], nodes[roots[roots != rows]]
 
 
 def bit_planes(prints: np.ndarray) -> np.ndarray:
@@ -102,8 +105,8 @@ def bit_planes(prints: np.ndarray) -> np.ndarray:
 
 def close_pairs(
     prints: np.ndarray, starts: np.ndarray, ends: np.ndarray, max_distance: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The index pairs (i, j) with `starts[i] <= j < ends[i]` whose fingerprints are within `max_distance`.
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The index pairs (i, j) with `starts[i] <= j < ends[i]` whose fingerprints are within `max_distance`, in lots.
 
     A probe meets a block of 64 fingerprints, one in each lane of a machine word. The lanes count differing bits in
     vertical counters that start so high that they overflow just past `max_distance`.
@@ -131,6 +134,7 @@ def close_pairs(
             alive = np.flatnonzero(exceeded != _ALL_LANES)
             probes, blocks, exceeded, *counters = (state[alive] for state in (probes, blocks, exceeded, *counters))
 
-    close = np.unpackbits((~exceeded).astype("<u8").view("u1"), bitorder="little").reshape(-1, _LANES)
-    meetings, lanes = np.nonzero(close)
-    return probes[meetings], blocks[meetings] * _LANES + lanes
+    for lot in range(0, len(probes), BLOCKS_PER_LOT):
+        close = (~exceeded[lot : lot + BLOCKS_PER_LOT]).astype("<u8").view("u1")
+        meetings, lanes = np.nonzero(np.unpackbits(close, bitorder="little").reshape(-1, _LANES))
+        yield probes[lot + meetings], blocks[lot + meetings] * _LANES + lanes
