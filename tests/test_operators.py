@@ -14,7 +14,7 @@ from tidemart.operators.chains import reach_chances
 from tidemart.operators.graphs import connected_components, page_rank
 from tidemart.operators.joins import lookup
 from tidemart.operators.keyed import latest, top
-from tidemart.operators.ordered import MAX, SUM, with_next, with_position, with_previous, with_running
+from tidemart.operators.ordered import MAX, SUM, with_next, with_position, with_previous, with_running, with_slices
 from tidemart.operators.time_joins import as_of_join, interval_join
 
 
@@ -49,6 +49,12 @@ def test_neighbours_are_found_across_slices(spark, span):
     assert_rows(linked.selectExpr("seq", "previous.seq AS before", "next.seq AS after"), expected)
 
 
+def test_a_burst_in_one_instant_is_cut_into_ordered_slices(spark):
+    rows = spark.range(3000).selectExpr("IF(id % 3 = 0, 500, id % 1000) AS ts", "id AS seq")
+    slices = [number for *_, number in sorted(with_slices(rows, ["ts", "seq"]).collect())]
+    assert slices == sorted(slices) and max(Counter(slices).values()) < 400
+
+
 @pytest.mark.parametrize("span", [7, None])
 @pytest.mark.parametrize("fold, combine", [(SUM, sum), (MAX, max)])
 def test_running_values_carry_across_slices(spark, span, fold, combine):

@@ -1,11 +1,12 @@
 """Neighbours and running totals along an order, without sorting a whole key in one task.
 
-A key's rows are cut into slices along the first order column. Each slice is handled by itself, and a
-second, much smaller pass carries values from slice to slice. With `span`, a slice is a range of that
-width, which suits times. Without it the cuts are quantiles of the column, which suits topic positions
-and costs one more pass over the rows. Keys and order columns must not be null.
+A key's rows are cut into slices along the order. Each slice is handled by itself, and a second, much smaller
+pass carries values from slice to slice. With `span`, a slice is a range of that width in the first order column,
+which suits rows that are unique in it. Without it the cuts are quantiles, so even a burst in one instant is
+spread out, at the cost of one more pass over the rows. Keys and order columns must not be null.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -35,7 +36,7 @@ def with_previous(
 ) -> DataFrame:
     """Add `previous`, a struct of `columns` from the key's row just before; null for its first row."""
     ascending = [F.asc(name) for name in order]
-    return _with_neighbour(_sliced(rows, order[0], span), keys, ascending, columns, "previous")
+    return _with_neighbour(with_slices(rows, order, span), keys, ascending, columns, "previous")
 
 
 def with_next(
@@ -43,7 +44,7 @@ def with_next(
 ) -> DataFrame:
     """Add `next`, a struct of `columns` from the key's row just after; null for its last row."""
     descending = [F.desc(name) for name in order]
-    return _with_neighbour(_sliced(rows, order[0], span), keys, descending, columns, "next")
+    return _with_neighbour(with_slices(rows, order, span), keys, descending, columns, "next")
 
 
 def _with_neighbour(
@@ -71,7 +72,7 @@ def with_running(
 
     `rows` is read twice, so costly input should be cached or materialized.
     """
-    sliced = _sliced(rows, order[0], span)
+    sliced = with_slices(rows, order, span)
     totals = sliced.groupBy(*keys, "_slice").agg(*[fold.aggregate(name).alias(name) for name in columns])
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carries = {f"_carried_{name}": fold.aggregate(name).over(earlier) for name in columns}
@@ -90,11 +91,22 @@ def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
     return with_running(in_order, [], ["_id"], SUM, ["position"], span=2**33).drop("_id")
 
 
-def _sliced(rows: DataFrame, column: str, span: int | None) -> DataFrame:
+def with_slices(rows: DataFrame, order: Sequence[str], span: int | None = None) -> DataFrame:
+    """Add `_slice`, a number that never falls along the `order` of one or two numeric columns."""
     if span:
-        return rows.withColumn("_slice", F.floor(F.col(column) / span))
+        return rows.withColumn("_slice", F.floor(F.col(order[0]) / span))
     count = SLICES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    cuts = rows.approxQuantile(column, [step / count for step in range(1, count)], 0.25 / count)
-    splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
-    sliced = Bucketizer(splits=splits, inputCol=column, outputCol="_slice").transform(rows)
-    return sliced.withColumn("_slice", F.col("_slice").cast("bigint"))
+    cuts, *tie_cuts = rows.approxQuantile(list(order), [step / count for step in range(1, count)], 0.25 / count)
+    if not tie_cuts:
+        return _bucketed(rows, order[0], cuts, "_slice")
+    # A value that fills a slice is one of the cuts. Each cut is a bucket of its own, which the second column divides.
+    alone = [*cuts, *(math.nextafter(cut, math.inf) for cut in cuts)]
+    bucketed = _bucketed(_bucketed(rows, order[0], alone, "_slice"), order[1], tie_cuts[0], "_tie")
+    tie = F.when(F.col(order[0]).isin([int(cut) for cut in cuts if abs(cut) < 2**53]), F.col("_tie")).otherwise(0)
+    return bucketed.withColumn("_slice", F.col("_slice") * count + tie).drop("_tie")
+
+
+def _bucketed(rows: DataFrame, column: str, cuts: Sequence[float], name: str) -> DataFrame:
+    splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
+    bucketed = Bucketizer(splits=splits, inputCol=column, outputCol=name).transform(rows)
+    return bucketed.withColumn(name, F.col(name).cast("bigint"))

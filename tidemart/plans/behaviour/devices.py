@@ -15,7 +15,7 @@ from tidemart.operators.joins import having, lacking, lookup
 from tidemart.operators.keyed import stack, sum_by
 from tidemart.operators.ordered import SUM, with_next
 from tidemart.operators.time_joins import interval_join
-from tidemart.sources.logs import VIEW_SLICE_MILLIS, page_views
+from tidemart.sources.logs import page_views
 from tidemart.sources.topics import LOG_TOPIC
 from tidemart.streaming.job import Batch, Job, catch_up
 from tidemart.streaming.state import first_seen, stored_nearby
@@ -89,7 +89,7 @@ def start_bounce_events(job: Job, wait_millis: int = BOUNCE_WAIT_MILLIS) -> Stre
         new = first_seen(history, batch.cache_after_first(views), ["dt", "digest"]).drop("digest")
 
         nearby = stack(new.withColumn("fresh", F.lit(True)), stored_nearby(history, new, wait_millis))
-        linked = with_next(nearby, ["mid"], ["ts", "seq"], ["ts", "is_entry", "fresh"], VIEW_SLICE_MILLIS)
+        linked = with_next(batch.cache(nearby), ["mid"], ["ts", "seq"], ["ts", "is_entry", "fresh"])
         followed = F.coalesce(F.try_subtract("next.ts", "ts") <= wait_millis, F.lit(False))
         reason = F.when(~followed, "timeout").when(F.col("next.is_entry"), "new_entry")
         entries = linked.where(F.col("is_entry") & (F.col("fresh") | (followed & F.col("next.fresh"))))

@@ -10,7 +10,7 @@ from tidemart.operators.graphs import page_rank
 from tidemart.operators.keyed import stack, sum_by
 from tidemart.operators.ordered import SUM, with_next, with_running
 from tidemart.session import materialize
-from tidemart.sources.logs import VIEW_SLICE_MILLIS, session_views
+from tidemart.sources.logs import session_views
 from tidemart.sources.topics import LOG_TOPIC, read_messages
 
 SESSION = ("mid", "sid")
@@ -38,9 +38,9 @@ def page_transitions(spark: SparkSession, input_dir: str) -> DataFrame:
     """For each step of a session and page, where visitors go next; a null target means that they leave."""
     views = session_views(read_messages(spark, input_dir, LOG_TOPIC), "page_id").where("page_id IS NOT NULL")
     views = materialize(views.drop("dt").withColumn("step_no", F.lit(1)))
-    steps = with_running(views, SESSION, IN_TIME, SUM, ["step_no"], VIEW_SLICE_MILLIS)
+    steps = with_running(views, SESSION, IN_TIME, SUM, ["step_no"])
     moves = (
-        with_next(steps, SESSION, IN_TIME, ["page_id"], VIEW_SLICE_MILLIS)
+        with_next(materialize(steps), SESSION, IN_TIME, ["page_id"])
         .selectExpr("int(step_no) AS step_no", "page_id AS source_page", "next.page_id AS target_page", "1L AS move_ct")
         .transform(sum_by, ["step_no", "source_page", "target_page"])
     )
@@ -52,7 +52,7 @@ def display_click_through(spark: SparkSession, input_dir: str) -> DataFrame:
     """How often a displayed product is the very next page opened, per showing page and display position."""
     views = session_views(read_messages(spark, input_dir, LOG_TOPIC), "page_id", "item", "displays")
     views = views.withColumn("opened", F.expr("IF(page_id = 'good_detail', item, NULL)")).drop("item", "dt")
-    linked = with_next(views, SESSION, IN_TIME, ["opened"], VIEW_SLICE_MILLIS)
+    linked = with_next(materialize(views), SESSION, IN_TIME, ["opened"])
     impressions = linked.select("page_id", "next.opened", F.inline("displays")).where("item IS NOT NULL")
     counts = impressions.groupBy("page_id", "pos").agg(
         F.count("*").alias("display_ct"), F.expr("count_if(item = opened) AS click_ct")
@@ -64,7 +64,7 @@ def sku_browse_rank(spark: SparkSession, input_dir: str, iterations: int = 20, d
     """Rank products by PageRank over the steps from one product page to the next within a session."""
     messages = read_messages(spark, input_dir, LOG_TOPIC).where(may_mention("good_detail"))
     views = session_views(messages, "page_id", "item").where("page_id = 'good_detail' AND item IS NOT NULL")
-    linked = with_next(views, SESSION, IN_TIME, ["item"], VIEW_SLICE_MILLIS)
+    linked = with_next(materialize(views), SESSION, IN_TIME, ["item"])
     steps = materialize(sum_by(linked.selectExpr("item AS src", "next.item AS dst", "1L AS weight"), ["src", "dst"]))
 
     edges = steps.where("src != dst")
@@ -76,7 +76,7 @@ def sku_browse_rank(spark: SparkSession, input_dir: str, iterations: int = 20, d
 def page_conversion_chance(spark: SparkSession, input_dir: str, goal: str = "payment", moves: int = 30) -> DataFrame:
     """Per channel and page, the chance that a visit gets from there to the payment page within 30 moves."""
     views = session_views(read_messages(spark, input_dir, LOG_TOPIC), "ch", "page_id").dropna(subset=["ch", "page_id"])
-    linked = with_next(views, [*SESSION, "ch"], IN_TIME, ["page_id"], VIEW_SLICE_MILLIS)
+    linked = with_next(materialize(views), [*SESSION, "ch"], IN_TIME, ["page_id"])
     steps = linked.selectExpr("ch AS chain", "page_id AS state", "next.page_id AS target", "1L AS weight")
     chances = reach_chances(sum_by(steps, ["chain", "state", "target"]), goal, moves)
     return chances.toDF("ch", "page_id", "view_ct", "chance")

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.functions.clock import HOUR
 from tidemart.functions.numbers import compare_decimals
 from tidemart.functions.payloads import may_mention
 from tidemart.operators.ordered import with_previous
+from tidemart.session import materialize
 from tidemart.sources.changes import IN_SHOP, parse_change_fields, parse_changes, row_changes
 from tidemart.sources.topics import CHANGE_TOPIC, read_messages
 
@@ -33,7 +33,7 @@ def change_gap_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     parsed = parse_change_fields(read_messages(spark, input_dir, CHANGE_TOPIC), ["id"], carry=["payload"])
     # Payloads go through the shuffles as text, which is far smaller than their parsed fields.
     changes = row_changes(parsed).groupBy("table", "id", "ts", "type", "payload").agg(F.min("seq").alias("seq"))
-    linked = with_previous(changes, ["table", "id"], ["ts", "seq"], ["seq", "payload"], span=HOUR)
+    linked = with_previous(materialize(changes), ["table", "id"], ["ts", "seq"], ["seq", "payload"])
     updates = linked.where("type = 'update' AND previous IS NOT NULL").withColumns({
         "known": F.from_json("previous.payload", "data map<string, string>")["data"],
         "claimed": F.from_json("payload", "old map<string, string>")["old"],
