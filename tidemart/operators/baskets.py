@@ -37,7 +37,8 @@ def recurring_pairs(contents: DataFrame, bulk_size: int = BULK_BASKET_ITEMS) ->
 def _large_baskets(contents: DataFrame, bulk_size: int) -> DataFrame:
     """The baskets with over `bulk_size` items that also have more items than there are baskets as large.
 
-    For the others, listing their pairs is less work than comparing them with each other.
+    For the others, listing their pairs is less work than comparing them with each other. None of those
+    has more items than `bulk_size` or the square root of the number of rows.
     """
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > bulk_size)
     # There are at most as many different sizes as the square root of twice the number of rows.

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tidemart.operators.joins import join_on, lookup
 from tidemart.operators.keyed import stack, sum_by
-from tidemart.session import materialize, write_out
+from tidemart.session import materialize, scratch_folder, write_out
+from tidemart.sinks.files import Folder
 
 STEPS_PER_CHECKPOINT = 5
 
@@ -17,9 +18,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and Beyond" (2014). The number of edges never grows, and a chain takes a logarithmic number of steps.
     """
     links = edges.where("src != dst").selectExpr("greatest(src, dst) AS node", "least(src, dst) AS other")
-    links = write_out(links.distinct())
+    steps, step = Folder(edges.sparkSession, scratch_folder(edges.sparkSession)), 0
+    links = write_out(links.distinct(), f"{steps.path}/{step}")
     while not _are_stars(links):
-        links = write_out(_small_star(_large_star(links)))
+        links = write_out(_small_star(_large_star(links)), f"{steps.path}/{step + 1}")
+        steps.delete(str(step))
+        step += 1
     return links.withColumnRenamed("other", "root")
 
 
@@ -49,13 +53,16 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     """The weighted PageRank `score` of each `node`, given distinct edges (`src`, `dst`, `weight`).
 
     Random jumps and nodes without edges add the same amount to every node. That even part of all scores
-    is kept once, under the null node, so an iteration is one join and one sum.
+    is kept once, under the null node, so an iteration is one join and one sum. As that node passes shares to
+    all others, it is salted.
     """
-    node_count = max(nodes.count(), 1)
-    shares = materialize(_score_shares(nodes, edges, damping, node_count))
+    node_count, salts = max(nodes.count(), 1), nodes.sparkSession.sparkContext.defaultParallelism
+    shares = _score_shares(nodes, edges, damping, node_count)
+    shares = materialize(shares.withColumn("salt", F.expr(f"IF(node IS NULL, pmod(hash(dst), {salts}), 0)")))
     scores = shares.where("node IS NULL AND dst IS NULL").select("node", F.lit(1 / node_count).alias("score"))
     for remaining in reversed(range(iterations)):
-        flows = join_on(shares, scores, ["node"]).groupBy("dst").agg(F.sum(F.col("share") * F.col("score")))
+        salted = scores.selectExpr("*", f"explode(sequence(0, IF(node IS NULL, {salts - 1}, 0))) AS salt")
+        flows = join_on(shares, salted, ["node", "salt"]).groupBy("dst").agg(F.sum(F.col("share") * F.col("score")))
         scores = flows.toDF("node", "score")
         if remaining % STEPS_PER_CHECKPOINT == 0:
             scores = materialize(scores)

@@ -50,12 +50,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_out(rows: DataFrame) -> DataFrame:
+def write_out(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Like `materialize`, but as Parquet, for results that are joined with themselves again and again.
 
     A checkpoint inherits the optimizer's size estimate. Each self-join squares it, and after a dozen
     iterations planning stalls on numbers with millions of digits. A written table has its true size.
     """
-    path = scratch_folder(rows.sparkSession)
+    path = path or scratch_folder(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
