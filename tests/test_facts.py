@@ -14,9 +14,10 @@ from tidemart.plans.facts.mirrors import order_feed_compaction, source_table_mir
 from tidemart.plans.facts.order_lines import order_detail_changelog, order_detail_facts
 from tidemart.plans.facts.orders import refund_facts
 from tidemart.plans.facts.payments import payment_timeouts, start_payment_success_facts, start_payment_timeouts
-from tidemart.plans.facts.routing import fact_routing
+from tidemart.plans.facts.routing import fact_routing, routing_rules_current
 from tidemart.plans.quality.quarantine import log_quarantine
 from tidemart.plans.runs.takings import paid_lines_topic_run
+from tidemart.sinks.editions import current_edition
 from tidemart.sinks.table import read_table
 from tidemart.sources.topics import read_topic
 from tidemart.streaming.job import Job, catch_up
@@ -92,6 +93,13 @@ def test_a_rule_change_applies_from_its_arrival_on(spark, inputs, output):
     assert records(spark, f"{output}/routed/favors") == [{"id": "1"}, {"id": "2", "sku": "8"}]
 
 
+def test_current_rules_are_exported_with_camel_case_names(spark, inputs, output):
+    inputs.rows["table_process_dim"] = [{"source_table": "sku", "sink_row_key": "id"}]
+    routing_rules_current(spark, inputs.deliver(), output)
+    (rule,) = spark.read.json(current_edition(spark, f"{output}/routing_rules_export")).collect()
+    assert (rule.sourceTable, rule.sinkRowKey, rule.changeCt) == ("sku", "id", 0)
+
+
 def test_only_raised_cart_quantities_are_additions(spark, inputs):
     for former in ("9", "10", "11", "n/a"):
         inputs.change("cart_info", "update", 0, {"sku_num": former}, id=former, sku_num=10)

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemart.functions.columns import camel_case
 from tidemart.functions.payloads import fields_of, parse_payload
 from tidemart.operators.joins import join_on
 from tidemart.operators.keyed import stack, sum_by
 from tidemart.operators.routing import apply_rules, rule_periods
+from tidemart.session import scratch_folder
+from tidemart.sinks.editions import publish_edition
 from tidemart.sinks.table import save_table
 from tidemart.sources.rules import DIMENSION_RULES, FACT_RULES, RULE_FIELDS, RuleKind, read_rule_events
 from tidemart.sources.topics import CHANGE_TOPIC, read_messages
@@ -54,8 +57,10 @@ def _current_rules(spark: SparkSession, input_dir: str, kind: RuleKind) -> DataF
 def routing_rules_current(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the dimension and fact rules now in force, each with the number of changes it would match.
 
-    A rule that matches nothing usually has a misspelt table or type.
+    A rule that matches nothing usually has a misspelt table or type. For services that show or edit the rules,
+    `routing_rules_export` has them as JSON lines with camel-case names.
     """
+    output_dir = output_dir or scratch_folder(spark)
     rules = stack(*[_current_rules(spark, input_dir, kind) for kind in (DIMENSION_RULES, FACT_RULES)])
     changes = parse_payload(read_messages(spark, input_dir, CHANGE_TOPIC), "table: string, type: string")
     matches = changes.groupBy("body.table", "body.type").count().selectExpr(
@@ -65,4 +70,6 @@ def routing_rules_current(spark: SparkSession, input_dir: str, output_dir: str |
     )
     key = ["config_table", "source_table", "source_type"]
     counted = join_on(rules, sum_by(matches, key), key, "left").fillna({"change_ct": 0})
-    return save_table(counted, output_dir, "routing_rules")
+    stored = save_table(counted, output_dir, "routing_rules")
+    publish_edition(spark, f"{output_dir}/routing_rules_export", camel_case(stored).write.json)
+    return stored
