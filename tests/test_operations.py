@@ -58,7 +58,7 @@ def two_files_in_reverse(inputs, subfolder: str = "") -> list[str]:
     return ["--files-per-batch", "1", "--input", str(inputs.folder)]
 
 
-@pytest.mark.parametrize("job", ["province_order_window", "home_detail_window"])
+@pytest.mark.parametrize("job", ["province_order_window", "home_detail_window", "page_window_with_lateness"])
 def test_batches_out_of_order_stop_a_job_that_depends_on_it(spark, inputs, output, job):
     with pytest.raises(StreamingQueryException, match="must follow the order"):
         main(["stream", job, *two_files_in_reverse(inputs), "--output", output])

@@ -16,7 +16,7 @@ from tidemart.sinks.topics import as_messages
 from tidemart.sources.changes import shop_changes
 from tidemart.sources.topics import CHANGE_TOPIC
 from tidemart.streaming.job import Batch, Job, catch_up
-from tidemart.streaming.state import with_order_history
+from tidemart.streaming.state import require_topic_order, with_order_history
 
 DETAIL, ORDER, ACTIVITY, COUPON = "order_detail", "order_info", "order_detail_activity", "order_detail_coupon"
 
@@ -158,6 +158,7 @@ def start_order_detail_changelog(job: Job) -> StreamingQuery:
     """Append to the upsert topic `order_line_changelog`. At equal seq, a retraction comes first."""
 
     def step(batch: Batch, messages: DataFrame) -> None:
+        require_topic_order(batch, messages)
         records = earliest(order_records(messages, *CHANGELOG_FIELDS), ["table", "line_id", "order_id"], "seq")
         batch.publish(CHANGELOG_TOPIC, line_changelog(with_order_history(batch, records)))
 

@@ -19,7 +19,7 @@ from tidemart.session import materialize
 from tidemart.sources.logs import IS_VIEW, page_views, parse_logs
 from tidemart.sources.topics import LOG_TOPIC, read_event_times
 from tidemart.streaming.job import Batch, Job, catch_up
-from tidemart.streaming.state import add_to_windows, high_water
+from tidemart.streaming.state import add_to_windows, high_water, require_topic_order
 
 TRAFFIC_DELAY_SECONDS = 3
 CANDIDATE_DELAYS = (0, 3, 5, MINUTE, 15 * MINUTE, HOUR, DAY)
@@ -40,6 +40,7 @@ def start_page_window_with_lateness(job: Job, delay_seconds: int = TRAFFIC_DELAY
     """Keep the table `page_window`, and append the late views unchanged to the topic `late_page_views`."""
 
     def step(batch: Batch, messages: DataFrame) -> None:
+        require_topic_order(batch, messages)
         views = batch.screen(parse_logs(messages), IS_VIEW)
         views = views.select(F.lit(LOG_TOPIC).alias("topic"), "seq", whole_seconds("ts").alias("second"))
         time_so_far, _ = high_water(batch.state("stream_time"), views, "second")

@@ -111,3 +111,10 @@ def high_water(mark: Table, rows: DataFrame, column: str) -> tuple[int | None, i
     before = mark.stored(values)
     including = mark.overwrite(stack(values, before).agg(F.max(column).alias(column)))
     return (before.first() or [None])[0], including.first()[0]
+
+
+def require_topic_order(batch: Batch, messages: DataFrame) -> None:
+    """Stop the job if any of a batch's messages comes before one of an earlier batch."""
+    last_before, _ = high_water(batch.state("last_seq"), messages, "seq")
+    for message in messages.select("seq").where(F.col("seq") < F.lit(last_before)).head(1):
+        raise ValueError(_OUT_OF_ORDER % (message.seq, last_before))
