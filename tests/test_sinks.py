@@ -85,6 +85,12 @@ def test_small_files_are_folded_together(spark, output, monkeypatch):
     assert_rows(read_table(spark, output), rows)
 
 
+def test_a_batch_without_rows_leaves_no_file(spark, output):
+    for rows in ([("01", "a", 1)], [], []):
+        Table(spark, output).append(counts(spark, *rows))
+    assert len(list(Path(output).rglob("*.parquet"))) == 1
+
+
 def test_a_run_deletes_only_the_replaced_files_that_it_wrote(spark, output):
     for batch_id, run_id in enumerate(["earlier", "this", "this"]):
         add(spark, output, batch_id, ("01", "a", 1), run_id=run_id)

@@ -143,11 +143,11 @@ class Table:
             replaced = [f"{self._name}/{file}" for file in self._parent.files(self._name)]
             if replaced and not self._exists:
                 raise FileExistsError(f"{self.path} holds files, but is not a table.")
-            self._parent.write_text(f"{draft}/other/{_SCHEMA}/{uuid.uuid4().hex}.txt", rows.schema.simpleString())
+            self._parent.write_text(f"{draft}/other/all/{_SCHEMA}/{uuid.uuid4().hex}.txt", rows.schema.simpleString())
         else:
             replaced = self._rewrite(added, outdated(added) if outdated else None, f"{draft}/other")
         files = [file for file in self._parent.files(draft) if file.endswith((".parquet", ".txt"))]
-        moves = {file: join(self._name, *file.split("/")[1:-1], f"{self._run_id}-{basename(file)}") for file in files}
+        moves = {file: join(self._name, *file.split("/")[2:-1], f"{self._run_id}-{basename(file)}") for file in files}
         plan = {"run_id": self._run_id, "replaced": replaced, "moves": moves}
         self._parent.write_text(f"{draft}/plan.json", json.dumps(plan))
 
@@ -193,8 +193,9 @@ class Table:
         else:
             # Rebalancing keeps every task from writing to every partition, and still splits a large one.
             dealt = rows.hint("rebalance", *self._split) if self._split else rows
-        writer = dealt.write.option("maxRecordsPerFile", FILE_ROWS).partitionBy(*self._split)
-        writer.parquet(f"{self._parent.path}/{folder}")
+        # Only a partitioned write leaves no file when it has no rows, so every write has one partition level more.
+        writer = dealt.withColumn("_all", F.lit(0)).write.partitionBy("_all", *self._split)
+        writer.option("maxRecordsPerFile", FILE_ROWS).parquet(f"{self._parent.path}/{folder}")
         return self._read([folder], rows, folder)
 
     def _read(self, names: Sequence[str], like: DataFrame, base: str = "", more: Sequence[str] = ()) -> DataFrame:
