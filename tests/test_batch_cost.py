@@ -12,7 +12,9 @@ from tidemart.streaming.job import Job
 
 CUSTOMERS_PER_DAY = 500
 CUSTOMERS_PER_BATCH = 50
-FILE_ROWS = 250
+# How full the newest file happens to be varies from run to run, and a file is read up to four times.
+FILE_ROWS = 60
+CHANCE_ROWS = 4 * FILE_ROWS
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -75,7 +77,6 @@ def cost_after(spark, name: str, folder: Path, days: int) -> tuple[int, int]:
 def test_ten_times_the_history_hardly_changes_the_cost_of_a_batch(spark, tmp_path_factory, side_by_side, request, name):
     def check(name):
         short, long = (cost_after(spark, name, tmp_path_factory.mktemp(name), days) for days in (2, 20))
-        # How full the newest file happens to be makes a difference of up to one file.
-        assert all(0 < after <= 1.1 * before + FILE_ROWS for before, after in zip(short, long)), (short, long)
+        assert all(0 < after <= 1.1 * before + CHANCE_ROWS for before, after in zip(short, long)), (short, long)
 
     side_by_side(request, check)
