@@ -42,6 +42,7 @@ from tidemart.llm.batches import (
 TEXT_BYTES_PER_BUCKET = 16 << 20
 MIN_BUCKETS = 64
 HIT_BUCKETS_PER_BUCKET = 4
+HITS_AT_ONCE = 128_000
 # A block is crowded if it occurs more often than this in one chunk, or in all of them together.
 CROWD_IN_CHUNK = 16
 CROWD_IN_CORPUS = 4096
@@ -51,7 +52,6 @@ _PROBES, _ANCHORS, _CROWDS, _MEMBERS = _ROLES = range(4)
 # A stretch of words. Rows that share an id are told apart by a hash of their text.
 _SPAN = np.dtype([("text_hash", "<u8"), ("start", "<i4"), ("stop", "<i4")])
 _HIT = np.dtype([("route", "<u4"), ("doc_id", "<i8"), ("span", _SPAN)])
-_ROUTES = 2**31 - 1
 
 _HASH_PACKETS = "bucket int, role byte, keys array<int>, doc_ids array<long>"
 _HIT_PACKETS = "bucket int, hits binary, texts binary"
@@ -121,7 +121,8 @@ class _Search:
             news = members[np.unique(hashes[members], return_index=True)[1]]
             yield self._hash_packets(keys[news], routes[news], doc_ids[news], np.full(len(news), _CROWDS))
             # Members need no answer from their block's bucket, and pass through one that their id picks.
-            roles[members], routes[members] = _MEMBERS, doc_ids[members] % _ROUTES
+            own_routes = np.repeat([xxh32_intdigest(b"%d" % doc_id) for doc_id in chunk["doc_id"].to_pylist()], sizes)
+            roles[members], routes[members] = _MEMBERS, own_routes[members]
             yield self._hash_packets(keys, routes, doc_ids, roles)
 
     def _hash_packets(self, keys: np.ndarray, routes: np.ndarray, doc_ids: np.ndarray, roles: np.ndarray) -> Columns:
@@ -151,23 +152,24 @@ class _Search:
         return np.append(holders[hit], doc_ids[members]), np.append(marks[hit], keys[members] | 1)
 
     def send_hits(self, batches: Batches) -> Iterator[Columns]:
-        """Words that a chunk has already sent for a smaller id are a repeat as they stand, and go as a bare span."""
-        for chunk in chunks(batches):
-            first_holders, hits, texts = {}, [], []
-            for doc_id, packed, found in zip(*chunk.to_pydict().values()):
-                words, text_hash, settled = zstandard.decompress(packed).split(), xxh3_64_intdigest(packed), []
-                for route, start, stop in self._hits_in(words, np.frombuffer(b"".join(found), np.int64)):
-                    text = b" ".join(words[start:stop])
-                    if first_holders.setdefault(text, doc_id) < doc_id:
-                        settled.append((start, stop))
-                    else:
-                        meeting = xxh32_intdigest(text) if route is None else route
-                        hits.append((meeting, doc_id, (text_hash, start, stop)))
-                        texts.append(text)
-                for start, stop in _merged(settled):
-                    hits.append((doc_id % _ROUTES, doc_id, (text_hash, start, stop)))
-                    texts.append(b"")
-            yield self._hit_packets(np.array(hits, _HIT), np.array(texts, object))
+        """Words that are about to be sent for a smaller id are a repeat as they stand, and go as a bare span."""
+        first_holders, hits, texts = {}, [], []
+        for doc_id, packed, found in chain.from_iterable(zip(*chunk.to_pydict().values()) for chunk in chunks(batches)):
+            words, text_hash, settled = zstandard.decompress(packed).split(), xxh3_64_intdigest(packed), []
+            for route, start, stop in self._hits_in(words, np.frombuffer(b"".join(found), np.int64)):
+                text = b" ".join(words[start:stop])
+                if first_holders.setdefault(text, doc_id) < doc_id:
+                    settled.append((start, stop))
+                else:
+                    hits.append((xxh32_intdigest(text) if route is None else route, doc_id, (text_hash, start, stop)))
+                    texts.append(text)
+            for start, stop in _merged(settled):
+                hits.append((xxh32_intdigest(b"%d" % doc_id), doc_id, (text_hash, start, stop)))
+                texts.append(b"")
+            if len(hits) >= HITS_AT_ONCE:
+                yield self._hit_packets(np.array(hits, _HIT), np.array(texts, object))
+                first_holders, hits, texts = {}, [], []
+        yield self._hit_packets(np.array(hits, _HIT), np.array(texts, object))
 
     def _hits_in(self, words: list[bytes], hit_keys: np.ndarray) -> Iterator[tuple[int | None, int, int]]:
         """Route, start and stop of the words around each hit. A crowded hit gives each window, without a route.
