@@ -10,6 +10,7 @@ from tests.llm.corpora import frame, least_reachable, table_of
 from tidemart.llm.cap_filters import CapFilters, design_filters
 from tidemart.llm.embedding_dedup import embedding_clusters
 from tidemart.llm.queries import embedding_near_duplicates
+from tidemart.llm.sketches import BITS, as_signs, design_sketcher
 from tidemart.llm.vectors import directions
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
@@ -76,3 +77,15 @@ def test_close_vectors_share_a_filter_however_selective_the_filters_are(width, p
     first = directions(random.normal(size=(2000, width)))
     shared = set(zip(*filters.passed(first))) & set(zip(*filters.passed(turned(first, 0.93, random))))
     assert len({pair for pair, _ in shared}) == 2000
+
+
+@pytest.mark.parametrize("width", [3, 64, 768])
+def test_sketches_keep_pairs_at_the_threshold_and_part_distant_ones(width):
+    random, sketcher = np.random.default_rng(2), design_sketcher(width, 0.93, miss_rate=1e-8)
+    first = directions(random.normal(size=(5000, width)))
+
+    def kept_at(cosine):
+        one, other = (as_signs(sketcher.sketch(vectors)) for vectors in (first, turned(first, cosine, random)))
+        return (one * other).sum(axis=1) / BITS >= sketcher.min_cosine
+
+    assert kept_at(0.93).all() and not kept_at(0.2).any()

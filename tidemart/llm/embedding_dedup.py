@@ -1,8 +1,8 @@
 """Near-duplicate vectors, found by joining on spherical-cap filters.
 
-Equal vectors are collapsed first. Each distinct vector goes to the filters that it passes, and those that meet in
-a filter are verified by their exact cosine. A pair counts only in the first filter that it shares, so links can be
-added up where they are found, and no pair ever leaves a task.
+Equal vectors are collapsed first. Each distinct vector sends a short sketch to the filters that it passes, and follows
+only to those in which the sketch has found company. There it is verified by its exact cosine. A pair counts only in
+the first filter that it shares, so links can be added up where they are found, and no pair ever leaves a task.
 
 A crowd of near-copies shares nearly all its filters. Its members are compared with each other only in the fullest,
 their home, and in the other filters only with outsiders.
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tidemart.llm.batches import Batches, Columns, map_batches, whole_groups
 from tidemart.llm.cap_filters import CapFilters, design_filters
 from tidemart.llm.groups import TILE_PAIR, least_linked, salted_lookup, tile_buckets
+from tidemart.llm.sketches import Sketcher, as_signs, design_sketcher
 from tidemart.llm.vectors import as_matrix, has_direction, rescaled
 from tidemart.operators.graphs import connected_components
 from tidemart.operators.joins import join_on, lookup
@@ -28,6 +29,8 @@ from tidemart.session import write_out
 ROWS_PER_FILTER = 128
 TILE_ROWS = 512
 VECTORS_AT_ONCE = 128
+# Sketches miss this share of the number of pairs that filters miss.
+SKETCH_MISS_SHARE = 0.01
 
 _VECTOR = ["label", "embedding"]
 _BUCKET = ("label", "filter")
@@ -51,8 +54,12 @@ def embedding_clusters(
     labels = distinct.groupBy("label").agg(F.count("*").alias("rows"), F.max(F.size("embedding")).alias("width"))
     most_rows, width = labels.agg(F.max("rows"), F.max("width")).first()
     filters = design_filters(width or 1, ROWS_PER_FILTER / (most_rows or 1), min_cosine, miss_rate)
-    homes, crowds = _find_crowds(distinct, filters, tile_rows)
-    filtered = join_on(_with_filters(lookup(distinct, homes, "node"), filters), crowds, _BUCKET, "left")
+    sketcher = design_sketcher(width or 1, min_cosine, miss_rate * SKETCH_MISS_SHARE)
+    passes = write_out(_passes(distinct, filters, sketcher))
+    homes, crowds = _find_crowds(passes.drop("sketch"), tile_rows)
+
+    needed = _needed_visits(passes, homes, crowds, sketcher, tile_rows)
+    filtered = join_on(lookup(needed, lookup(distinct, homes, "node"), "node", "inner"), crowds, _BUCKET, "left")
     cells = tile_buckets(filtered, _BUCKET, "node", tile_rows, acquainted="(home = crowd AND home != filter) IS TRUE")
     found = write_out(map_batches(cells, partial(_verify, filters, min_cosine), "src long, dst long, links long"))
 
@@ -65,28 +72,59 @@ def embedding_clusters(
     return placed.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
-def _with_filters(rows: DataFrame, filters: CapFilters, *dropped: str) -> DataFrame:
-    """Each row once per `filter` that its vector passes, without the `dropped` columns."""
+def _passes(distinct: DataFrame, filters: CapFilters, sketcher: Sketcher) -> DataFrame:
+    """The `label`, `node` and `sketch` of each vector, once per `filter` that it passes."""
 
     def pass_filters(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             for start in range(0, len(batch), VECTORS_AT_ONCE):
                 part = batch.slice(start, VECTORS_AT_ONCE)
-                places, numbers = filters.passed(as_matrix(part["embedding"], filters.words.shape[-1]))
-                yield *part.drop_columns(list(dropped)).take(places).columns, numbers
+                vectors = as_matrix(part["embedding"], filters.words.shape[-1])
+                places, numbers = filters.passed(vectors)
+                yield *(own.take(places) for own in (part["label"], part["node"], sketcher.sketch(vectors))), numbers
 
-    return map_batches(rows, pass_filters, f"{rows.drop(*dropped).schema.toDDL()}, filter long")
+    schema = f"{distinct.select('label', 'node').schema.toDDL()}, sketch binary, filter long"
+    return map_batches(distinct, pass_filters, schema)
 
 
-def _find_crowds(distinct: DataFrame, filters: CapFilters, tile_rows: int) -> tuple[DataFrame, DataFrame]:
+def _find_crowds(passes: DataFrame, tile_rows: int) -> tuple[DataFrame, DataFrame]:
     """The `home` of each vector in a filter of more than one tile, and the commonest home, `crowd`, in that filter."""
-    passes = write_out(_with_filters(distinct, filters, "embedding", "copies"))
     crowded = join_on(passes, write_out(passes.groupBy(*_BUCKET).count().where(F.col("count") > tile_rows)), _BUCKET)
     homes = write_out(latest(crowded, ["node"], "count", "filter").selectExpr("node", "filter AS home"))
     visitors = lookup(crowded.drop("count"), homes, "node", "inner").groupBy(*_BUCKET, "home").count()
     return homes, write_out(latest(visitors, _BUCKET, "count", "home").selectExpr(*_BUCKET, "home AS crowd"))
 
 
+def _needed_visits(
+    passes: DataFrame, homes: DataFrame, crowds: DataFrame, sketcher: Sketcher, tile_rows: int
+) -> DataFrame:
+    """Each `node` with every `filter` in which one of its links may count: its home, and where it has company.
+
+    The same company often gathers in many filters. Only the first can be the first that two of its members share.
+    """
+    visits = join_on(lookup(passes, homes, "node"), crowds, _BUCKET, "left")
+    cells = tile_buckets(visits, _BUCKET, "node", tile_rows, acquainted="(home = crowd) IS TRUE")
+    cells = cells.drop("home", "crowd").withColumn("node_hash", F.xxhash64("node"))
+    companies = map_batches(cells, partial(_screen, sketcher.min_cosine), "node long, company long, filter long")
+    firsts = companies.groupBy("node", "company").agg(F.min("filter").alias("filter")).drop("company")
+    return firsts.unionByName(homes.selectExpr("node", "home AS filter")).distinct()
+
+
+def _screen(min_cosine: float, batches: Batches) -> Iterator[Columns]:
+    """Each vector whose sketch is close to another in a cell, with a hash of all that such pairs connect it with."""
+    for batch, bounds in whole_groups(batches, [*_BUCKET, *TILE_PAIR]):
+        nodes, hashes, sides, numbers = (batch[name].to_numpy() for name in ("node", "node_hash", "side", "filter"))
+        signs, roots = as_signs(batch["sketch"]), np.arange(len(batch))
+        for cell in starmap(slice, pairwise(bounds)):
+            left, right = _close_pairs(signs[cell], sides[cell], min_cosine)
+            if len(left):
+                roots[cell] = cell.start + least_linked(nodes[cell], left, right)
+        companies = np.zeros(len(batch), np.int64)
+        np.add.at(companies, roots, hashes)
+        accompanied = np.bincount(roots)[roots] > 1
+        yield nodes[accompanied], companies[roots[accompanied]], numbers[accompanied]
+
+
 def _verify(filters: CapFilters, min_cosine: float, batches: Batches) -> Iterator[Columns]:
     """For each vector with links in a cell: the least vector it is connected with there, and the copies it links to."""
     for batch, bounds in whole_groups(batches, [*_BUCKET, *TILE_PAIR]):
