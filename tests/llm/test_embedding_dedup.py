@@ -8,6 +8,7 @@ import pytest
 from tests.compare import assert_rows
 from tests.llm.corpora import frame, least_reachable, table_of
 from tidemart.llm.cap_filters import CapFilters, design_filters
+from tidemart.llm.cores import core_links, find_cores
 from tidemart.llm.embedding_dedup import embedding_clusters
 from tidemart.llm.queries import embedding_near_duplicates
 from tidemart.llm.sketches import BITS, as_signs, design_sketcher
@@ -48,6 +49,24 @@ def test_chains_at_the_threshold_and_a_crowd_of_near_copies(spark):
     assert_rows(embedding_clusters(frame(spark, rows, SCHEMA), tile_rows=40), plain_clusters(rows))
 
 
+def test_a_crowd_with_a_tight_core_and_a_loose_fringe(spark):
+    random = np.random.default_rng(3)
+    centre = np.repeat(directions(random.normal(size=(1, 64))), 80, axis=0)
+    rings = [turned(centre, cosine, random) for cosine in (0.999, 0.99, 0.9824, 0.982, 0.96, 0.93, 0.85, 0.0)]
+    vectors = np.vstack([*rings, rings[0][:9], 2 * rings[1][:9]])
+    ids = random.permutation(len(vectors)).tolist()
+    rows = [(vec_id, vector.tolist(), vec_id % 2) for vec_id, vector in zip(ids, vectors)]
+    assert_rows(embedding_clusters(frame(spark, rows, SCHEMA), tile_rows=40), plain_clusters(rows))
+
+
+def test_a_core_ends_at_half_the_angle(spark):
+    angles = math.acos(0.93) / 2 * np.array([0, 0.999, -0.999, 1.001, -1.001])
+    rows = [("fan", node, node + 1, [math.cos(angle), math.sin(angle)]) for node, angle in enumerate(angles)]
+    rows += [("no centre", 8, 1, [1.0, 0.0]), ("no centre", 9, 1, [-1.0, 0.0])]
+    members = spark.createDataFrame(rows, "crowd string, node long, copies long, embedding array<double>")
+    assert_rows(core_links(find_cores(members, ["crowd"], 2, 0.93), ["crowd"]), [(0, 0, 5), (1, 0, 4), (2, 0, 3)])
+
+
 def test_odd_rows(spark, fragmented):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(100 + at, vector, 1) for at, vector in enumerate(unusable * 2)]

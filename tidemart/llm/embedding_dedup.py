@@ -5,7 +5,7 @@ only to those in which the sketch has found company. There it is verified by its
 the first filter that it shares, so links can be added up where they are found, and no pair ever leaves a task.
 
 A crowd of near-copies shares nearly all its filters. Its members are compared with each other only in the fullest,
-their home, and in the other filters only with outsiders.
+their home, and in the other filters only with outsiders. Those in its core are known to link, and are not compared.
 """
 
 from collections.abc import Iterator
@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from tidemart.llm.batches import Batches, Columns, map_batches, whole_groups
 from tidemart.llm.cap_filters import CapFilters, design_filters
+from tidemart.llm.cores import core_links, find_cores
 from tidemart.llm.groups import TILE_PAIR, least_linked, salted_lookup, tile_buckets
 from tidemart.llm.sketches import Sketcher, as_signs, design_sketcher
 from tidemart.llm.vectors import as_matrix, has_direction, rescaled
 from tidemart.operators.graphs import connected_components
-from tidemart.operators.joins import join_on, lookup
-from tidemart.operators.keyed import latest
+from tidemart.operators.joins import join_on, lacking, lookup
+from tidemart.operators.keyed import latest, stack
 from tidemart.session import write_out
 
 ROWS_PER_FILTER = 128
@@ -34,6 +35,7 @@ SKETCH_MISS_SHARE = 0.01
 
 _VECTOR = ["label", "embedding"]
 _BUCKET = ("label", "filter")
+_LINKS = "src long, dst long, links long"
 
 
 def embedding_clusters(
@@ -59,9 +61,8 @@ def embedding_clusters(
     homes, crowds = _find_crowds(passes.drop("sketch"), tile_rows)
 
     needed = _needed_visits(passes, homes, crowds, sketcher, tile_rows)
-    filtered = join_on(lookup(needed, lookup(distinct, homes, "node"), "node", "inner"), crowds, _BUCKET, "left")
-    cells = tile_buckets(filtered, _BUCKET, "node", tile_rows, acquainted="(home = crowd AND home != filter) IS TRUE")
-    found = write_out(map_batches(cells, partial(_verify, filters, min_cosine), "src long, dst long, links long"))
+    visits = join_on(lookup(needed, lookup(distinct, homes, "node"), "node", "inner"), crowds, _BUCKET, "left")
+    found = write_out(_find_links(write_out(visits), filters, min_cosine, tile_rows))
 
     links = found.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
     classes = lookup(lookup(distinct, links, "node"), connected_components(found), "node").selectExpr(
@@ -102,7 +103,8 @@ def _needed_visits(
 
     The same company often gathers in many filters. Only the first can be the first that two of its members share.
     """
-    visits = join_on(lookup(passes, homes, "node"), crowds, _BUCKET, "left")
+    crowded = lookup(join_on(passes, crowds, _BUCKET), homes, "node", "inner")
+    visits = stack(crowded, lacking(passes, crowds, _BUCKET))
     cells = tile_buckets(visits, _BUCKET, "node", tile_rows, acquainted="(home = crowd) IS TRUE")
     cells = cells.drop("home", "crowd").withColumn("node_hash", F.xxhash64("node"))
     companies = map_batches(cells, partial(_screen, sketcher.min_cosine), "node long, company long, filter long")
@@ -125,6 +127,15 @@ def _screen(min_cosine: float, batches: Batches) -> Iterator[Columns]:
         yield nodes[accompanied], companies[roots[accompanied]], numbers[accompanied]
 
 
+def _find_links(visits: DataFrame, filters: CapFilters, min_cosine: float, tile_rows: int) -> DataFrame:
+    """Edges from `src` to `dst` that connect what links connect, with `links` that add up to those of each `src`."""
+    residents = visits.where("home = filter AND crowd = filter").select(*_BUCKET, "node", "copies", "embedding")
+    cores = write_out(find_cores(residents, _BUCKET, filters.words.shape[-1], min_cosine))
+    marked = lookup(visits, cores.selectExpr("node", "true AS in_core"), "node")
+    cells = tile_buckets(marked, _BUCKET, "node", tile_rows, "(home = crowd AND (home != filter OR in_core)) IS TRUE")
+    return map_batches(cells, partial(_verify, filters, min_cosine), _LINKS).unionByName(core_links(cores, _BUCKET))
+
+
 def _verify(filters: CapFilters, min_cosine: float, batches: Batches) -> Iterator[Columns]:
     """For each vector with links in a cell: the least vector it is connected with there, and the copies it links to."""
     for batch, bounds in whole_groups(batches, [*_BUCKET, *TILE_PAIR]):
