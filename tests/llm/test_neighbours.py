@@ -4,7 +4,7 @@ import numpy as np
 
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import frame, table_of
-from tidemart.llm.neighbours import build_index, nearest_neighbours, recall_by_probes
+from tidemart.llm.neighbours import build_index, first_copies, nearest_neighbours, recall_by_probes
 from tidemart.llm.queries import similar_vectors
 from tidemart.llm.router import balanced_parts, neighbour_graph
 from tidemart.llm.vectors import directions
@@ -85,3 +85,16 @@ def test_graph_parts_are_balanced_and_cut_few_edges():
     parts = balanced_parts(neighbours, 3)
     assert sorted(np.bincount(parts)) == [200] * 7 + [201]
     assert (parts[neighbours] == parts[:, None]).mean() > 0.9
+
+
+def test_a_large_group_of_copies_is_searched_through_its_first_ids(spark):
+    rows = [(vec_id, [3.0, 4.0]) for vec_id in range(500)] + [(500, [6.0, 8.0]), (501, [1.5, 2.0])]
+    vectors = frame(spark, rows, "vec_id long, embedding array<double>")
+    index = build_index(vectors)
+    assert index.sizes.sum() == 502
+    assert_rows(first_copies(index, 2).rows.select("vec_id"), [(0,), (1,), (500,), (501,)])
+
+    found = nearest_neighbours(index, vectors.where("vec_id IN (1, 499, 500)"), count=3)
+    nearest = {1: [500, 0, 2], 499: [500, 0, 1], 500: [0, 1, 2]}
+    expected = [(query, rank, one) for query, ids in nearest.items() for rank, one in enumerate(ids, 1)]
+    assert_rows(found.drop("score"), expected)

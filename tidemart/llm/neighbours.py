@@ -3,6 +3,9 @@
 Every vector is stored in the partition that the `router` finds most probable. A query visits several of its most
 probable partitions, whose vectors are ranked exactly. How many it must visit depends on how clustered the vectors
 are, so that is measured against a brute-force search before each run.
+
+Copies of a vector tie, and ties go to the smaller id. Only the first few copies can be in any result, so a search
+passes over the rest, and a vector that fills a third of the index costs a query no more than any other.
 """
 
 import math
@@ -19,6 +22,7 @@ from tidemart.llm.batches import Batches, Columns, list_array, map_batches, map_
 from tidemart.llm.learning import bounded_sample
 from tidemart.llm.router import Router, fit_router
 from tidemart.llm.vectors import as_matrix, has_direction
+from tidemart.operators.joins import having, lacking
 from tidemart.operators.keyed import latest, top
 from tidemart.session import write_out
 
@@ -55,6 +59,20 @@ def build_index(vectors: DataFrame, sample_rows: int = SAMPLE_ROWS) -> VectorInd
     router = fit_router(sample, int(math.log2(max(partitions, 1))))
 
     stored = write_out(map_batches(rows, partial(_assign, router), f"{rows.schema.toDDL()}, partition int"))
+    return _index_of(stored, router)
+
+
+def first_copies(index: VectorIndex, copies: int) -> VectorIndex:
+    """The index with only the `copies` smallest ids of each vector. Only vectors that have more are shuffled."""
+    rows = index.rows.withColumn("vector_hash", F.xxhash64("embedding"))
+    frequent = write_out(rows.groupBy("vector_hash").count().where(F.col("count") > copies))
+    if frequent.isEmpty():
+        return index
+    firsts = write_out(top(having(rows, frequent, ["vector_hash"]), ["embedding"], copies, "vec_id").drop("rank_no"))
+    return _index_of(lacking(rows, frequent, ["vector_hash"]).unionByName(firsts).drop("vector_hash"), index.router)
+
+
+def _index_of(stored: DataFrame, router: Router) -> VectorIndex:
     sizes = np.zeros(router.weights.shape[1], np.int64)
     for partition, size in stored.groupBy("partition").count().collect():
         sizes[partition] = size
@@ -70,6 +88,8 @@ def nearest_neighbours(
     never finds its own id. Queries visit as many partitions as `recall` takes, and more if those hold too few
     vectors, so a query gets fewer than `count` rows only if there are no more. Blocks have `block_rows` rows.
     """
+    # One copy more than `count`, as one of them may be the query itself.
+    index = first_copies(index, count + 1)
     probes = int(np.searchsorted(recall_by_probes(index, queries, count), recall)) + 1
     queries = _usable_queries(index, queries)
     query_blocks = max(math.ceil(queries.count() / block_rows), 1)
