@@ -65,6 +65,7 @@ def cost_after(spark, name: str, folder: Path, days: int) -> tuple[int, int]:
         "dim_sync",
         "traffic_window",
         "login_window",
+        "buyer_window",
         "sku_order_window",
         "order_detail_facts",
         "order_lifecycle",

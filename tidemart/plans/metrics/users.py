@@ -5,16 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemart.functions.clock import DAY, day_start, parse_date_time, shop_day, whole_seconds
+from tidemart.functions.payloads import may_mention
+from tidemart.operators.joins import having
 from tidemart.operators.keyed import stack
 from tidemart.operators.windows import window_start
 from tidemart.sources.changes import IN_SHOP, is_cart_add, is_insert, is_successful_payment, parse_change_fields
 from tidemart.sources.logs import IS_LOGIN, IS_VIEW, parse_logs
 from tidemart.sources.topics import CHANGE_TOPIC, LOG_TOPIC, parse_records
 from tidemart.streaming.job import Batch, Job, catch_up
-from tidemart.streaming.state import add_to_windows, first_seen, follow_on
+from tidemart.streaming.state import add_to_windows, first_seen, follow_on, require_topic_order
 
 AWAY_DAYS = 7
 
+_IS_DEED = f"{IN_SHOP} AND deed IS NOT NULL AND user_id IS NOT NULL AND dt IS NOT NULL"
+
 
 def start_login_window(job: Job, upstream: str | None = None, away_days: int = AWAY_DAYS) -> StreamingQuery:
     """Keep the table `login_window`, from the raw log or from an `upstream` topic of page views."""
@@ -88,23 +92,35 @@ def cart_user_window(
     return catch_up(start_cart_user_window, spark, input_dir, output_dir, restart_dir).table("cart_user_window")
 
 
+def _parse_deeds(messages: DataFrame) -> DataFrame:
+    """Change records with their day `dt` and their `deed`, which is 'order', 'payment' or null."""
+    parsed = parse_change_fields(messages, ["user_id", "payment_status"], old=["payment_status"])
+    deed = F.when(is_insert("order_info"), "order").when(is_successful_payment(), "payment")
+    return parsed.withColumns({"deed": deed, "dt": shop_day("ts")})
+
+
 def start_buyer_window(job: Job) -> StreamingQuery:
-    """Keep the table `buyer_window`."""
+    """Keep the table `buyer_window`.
+
+    First deeds belong to no day, so Spark's state store keeps them, and a batch looks up only its own users.
+    """
 
     def counted(deeds: DataFrame, measure: str) -> DataFrame:
         ones = [F.expr(f"bigint(deed = '{deed}') AS {deed}_{measure}") for deed in ("order", "payment")]
         return deeds.select(window_start("ts"), *ones)
 
-    def step(batch: Batch, messages: DataFrame) -> None:
-        parsed = parse_change_fields(messages, ["user_id", "payment_status"], old=["payment_status"])
-        deed = F.when(is_insert("order_info"), "order").when(is_successful_payment(), "payment")
-        changes = batch.screen(parsed.withColumn("deed", deed), f"{IN_SHOP} AND deed IS NOT NULL")
-        deeds = changes.select("user_id", "deed", "seq", "ts", shop_day("ts").alias("dt")).dropna()
+    def step(batch: Batch, messages: DataFrame, first_deeds: DataFrame) -> None:
+        require_topic_order(batch, messages)
+        deeds = batch.screen(_parse_deeds(messages), _IS_DEED).select("user_id", "deed", "seq", "ts", "dt")
         first_today = first_seen(batch.state("daily_buyers", split_by="dt"), deeds, ["dt", "user_id", "deed"])
-        first_ever = first_seen(batch.state("buyers", cluster_by="user_id"), first_today, ["user_id", "deed"])
+        first_ever = having(first_today, first_deeds, ["seq"])
         add_to_windows(batch, "buyer_window", stack(counted(first_today, "uu_ct"), counted(first_ever, "new_ct")))
 
-    return job.start("buyer_window", step, job.input_stream(CHANGE_TOPIC))
+    job = job.with_state_store()
+    changes = job.input_stream(CHANGE_TOPIC)
+    all_deeds = _parse_deeds(changes.where(may_mention("order_info", "payment_info"))).where(_IS_DEED)
+    firsts = all_deeds.groupBy("user_id", "deed").agg(F.min("seq").alias("seq"))
+    return job.start("buyer_window", step, changes, firsts, stateful=True)
 
 
 def buyer_window(
