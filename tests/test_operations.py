@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_rows
-from tests.inputs import SHOP_ZONE, instant
+from tests.inputs import DAY, SHOP_ZONE, instant
 from tidemart.cli import main
 from tidemart.plans.facts.interactions import cart_add_facts
 from tidemart.plans.registry import JOBS
@@ -33,14 +33,16 @@ def test_a_report_is_stored_and_can_be_shown(spark, inputs, output, capsys):
     assert "lamp" in capsys.readouterr().out
 
 
-def test_several_jobs_work_off_a_backlog_file_by_file(spark, inputs, output):
+@pytest.mark.parametrize("bound", ["--files-per-batch", "--bytes-per-batch"])
+def test_several_jobs_work_off_a_backlog_file_by_file(spark, inputs, output, bound):
     for at in (0, 20):
         inputs.view("m", at, uid="u")
         inputs.deliver()
     for age, file in enumerate(sorted(inputs.folder.glob("topic_log.parquet/*"))):
         os.utime(file, (age + 1, age + 1))
     locations = ["--input", str(inputs.folder), "--output", output]
-    main(["stream", "login_window", "home_detail_window", "--files-per-batch", "1", *locations])
+    main(["stream", "login_window", "home_detail_window", bound, "1", *locations])
+    assert os.path.exists(f"{output}/restart/login_window/checkpoint/commits/1")
     assert_rows(read_table(spark, f"{output}/login_window").select("stt", "uu_ct"), [("2024-03-01 00:00:00", 1)])
     assert_rows(read_table(spark, f"{output}/home_detail_window").select("home_uv_ct"), [(1,)])
 
@@ -64,6 +66,16 @@ def test_batches_out_of_order_stop_a_job_that_depends_on_it(spark, inputs, outpu
         main(["stream", job, *two_files_in_reverse(inputs), "--output", output])
 
 
+def test_days_out_of_order_stop_the_job_before_a_buyer_is_new_twice(spark, inputs, output):
+    inputs.sent = 10
+    inputs.change("order_info", "insert", DAY, id=2, user_id=1)
+    JOBS["buyer_window"](spark, inputs.deliver(), output)
+    inputs.sent = 0
+    inputs.change("order_info", "insert", 0, id=1, user_id=1)
+    with pytest.raises(StreamingQueryException, match="must follow the order"):
+        JOBS["buyer_window"](spark, inputs.deliver(), output)
+
+
 def test_the_files_of_a_landed_batch_come_together(spark, inputs, output):
     main(["stream", "province_order_window", *two_files_in_reverse(inputs, "batch-0"), "--output", output])
     assert_rows(read_table(spark, f"{output}/province_order_window").select("order_amount"), [(25,)])

@@ -29,7 +29,9 @@ def _parser() -> argparse.ArgumentParser:
     stream = commands.add_parser("stream", help="run streaming jobs batch by batch")
     stream.add_argument("jobs", nargs="+", choices=STARTERS, metavar="JOB")
     stream.add_argument("--every", help='keep running at this interval, such as "1 minute"')
-    stream.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
+    bound = stream.add_mutually_exclusive_group()
+    bound.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
+    bound.add_argument("--bytes-per-batch", type=int, help="or in batches of files with at most this many bytes")
     stream.add_argument("--state-partitions", type=int, help="into how many parts Spark's state store is split")
     stream.add_argument("--wall-clock-dates", action="store_true", help="file windows under the day of writing")
     stream.set_defaults(action=_stream)
@@ -65,7 +67,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     restart = args.restart or f"{args.output}/restart"
-    options = args.files_per_batch, args.state_partitions, args.wall_clock_dates
+    options = args.files_per_batch, args.state_partitions, args.wall_clock_dates, args.bytes_per_batch
     job = Job(spark, args.input, args.output, restart, args.every, *options)
     job.run([STARTERS[name] for name in args.jobs])
 

@@ -51,15 +51,22 @@ def read_event_times(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def stream_topic(
-    spark: SparkSession, path: str, schema: str = MESSAGE_SCHEMA, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str = MESSAGE_SCHEMA,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """The topic at `path` as a stream, from its first message on.
 
-    `files_per_batch` cuts only a topic of loose files. The files in a batch folder are in no order, and come together.
+    One of `files_per_batch` and `bytes_per_batch` may bound a batch, which still takes at least one whole file. They
+    cut only a topic of loose files. The files in a batch folder are in no order, and come together.
     """
+    if files_per_batch and bytes_per_batch:
+        raise ValueError("A batch is bounded by files or by bytes, not by both.")
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch and not any(Folder(spark, path).names("batch-*")):
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if (bound := files_per_batch or bytes_per_batch) and not any(Folder(spark, path).names("batch-*")):
+        reader = reader.option("maxFilesPerTrigger" if files_per_batch else "maxBytesPerTrigger", bound)
     parent, _, name = path.rpartition("/")
     # A stream takes a folder or a pattern, so a single file is given as a pattern that matches it.
     return reader.parquet(f"{parent}/{{{name}}}" if Folder(spark, parent).has_file(name) else path)

@@ -48,6 +48,7 @@ class Job:
     - `interval`, such as "1 minute", keeps a query running. Without it, it works off what is there and stops.
     - `files_per_batch` cuts a backlog of loose files into batches, by their age. A job whose result depends on
       the order of messages stops with an error if that turns out not to be the order of the files.
+    - `bytes_per_batch` does the same by the size of the files, which bounds what a batch has to cache.
     - `state_partitions` splits Spark's state store, by default once per core. The first start fixes it.
     - `wall_clock_dates` files window metrics under the day on which they are written, instead of their own.
     """
@@ -60,6 +61,7 @@ class Job:
     files_per_batch: int | None = None
     state_partitions: int | None = None
     wall_clock_dates: bool = False
+    bytes_per_batch: int | None = None
 
     def with_state_store(self) -> "Job":
         """The job on a session of its own, whose aggregates keep their state in RocksDB."""
@@ -71,7 +73,8 @@ class Job:
 
     def input_stream(self, topic: str) -> DataFrame:
         """One of the three input topics."""
-        return stream_topic(self.spark, input_path(self.input_dir, topic), files_per_batch=self.files_per_batch)
+        path = input_path(self.input_dir, topic)
+        return stream_topic(self.spark, path, MESSAGE_SCHEMA, self.files_per_batch, self.bytes_per_batch)
 
     def config_stream(self) -> DataFrame:
         """The changes to the rules. They are never held back, so a backlog meets the rules of its time."""
