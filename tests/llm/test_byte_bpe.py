@@ -1,6 +1,9 @@
 import random
+import sys
+import unicodedata
 
 import pytest
+import regex
 import tiktoken
 
 from tests.compare import assert_rows
@@ -31,6 +34,15 @@ def test_odd_rows(spark, odd_docs, ranks, library_ids, fragmented):
     assert_rows(decode(encoded, ranks), expected)
 
 
+def test_newly_assigned_letters_and_digits_split_as_in_the_library(spark, odd_docs, ranks, library_ids):
+    unknown = "".join(one for one in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(one) == "Cn")
+    # A contraction is a token of its own after a letter or digit, but not after a symbol.
+    texts = [f"{one}'s {one}'ll" for one in regex.findall(r"[\p{L}\p{N}]", unknown)]
+    texts += [f"{unknown[0]} {text}" for _, text in odd_docs if text]
+    expected = [(doc_id, library_ids(text)) for doc_id, text in enumerate(texts)]
+    assert_rows(encode(frame(spark, list(enumerate(texts))), ranks), expected)
+
+
 @pytest.mark.parametrize("docs", [[], [(1, None), (1, None), (2, "")]])
 def test_no_words(spark, ranks, docs):
     assert_rows(decode(encode(frame(spark, docs), ranks), ranks), [(doc_id, b"") for doc_id, _ in docs])

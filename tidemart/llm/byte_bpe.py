@@ -7,7 +7,8 @@ and laid out by position. A block asks for each word once, so frequent words do
 """
 
 import base64
-from collections.abc import Iterator
+import unicodedata
+from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
 from itertools import chain
@@ -20,6 +21,7 @@ import regex
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 from xxhash import xxh3_128_digest, xxh32_intdigest
 
 from tidemart.llm.batches import (
@@ -48,6 +50,7 @@ IDS_PER_ROW = 16
 
 # This byte occurs in no UTF-8 text.
 _WORD_END = b"\xff"
+_ASCII = bytes(range(128))
 
 Ranks = dict[bytes, int]
 
@@ -117,10 +120,27 @@ def merge_word(word: bytes, ranks: Ranks) -> tuple[int, ...]:
     return tuple([ranks[word[start:end]] for start, end in enumerate(ends) if end])
 
 
+def word_splitter(pattern: str) -> Callable[[bytes], list[str]]:
+    """A function that gives the matches of `pattern` in a UTF-8 text.
+
+    The regex module is the faster engine, but takes newly assigned characters for letters or digits before tokenizer
+    libraries do. A text with a character too new for Python is therefore split by the tokenizers library's engine.
+    """
+    fast, conservative = regex.compile(pattern), pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
+
+    def split(data: bytes) -> list[str]:
+        text, beyond_ascii = data.decode(errors="replace"), data.translate(None, _ASCII).decode(errors="replace")
+        if "Cn" in map(unicodedata.category, set(beyond_ascii)):
+            return [word for word, _ in conservative.pre_tokenize_str(text)]
+        return fast.findall(text)
+
+    return split
+
+
 def _explode(pattern: str, block_bytes: int, batches: Batches) -> Iterator[Columns]:
-    split = regex.compile(pattern).findall
+    split = word_splitter(pattern)
     for chunk in chunks(batches, max_bytes=block_bytes):
-        split_texts = [pa.array(split(text.as_py().decode(errors="replace")), pa.string()) for text in chunk["text"]]
+        split_texts = [pa.array(split(text.as_py()), pa.string()) for text in chunk["text"]]
         words = pa.concat_arrays(split_texts).dictionary_encode()
         distinct = _pack_words(words.dictionary.cast(pa.binary()).to_pylist())
         block = chunk["row"][0].as_py().to_bytes(8) + xxh3_128_digest(distinct)
